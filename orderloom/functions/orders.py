@@ -22,6 +22,11 @@ def is_sale() -> Column:
     return is_delivered() & ~F.col("is_refund")
 
 
+def is_timed_delivery() -> Column:
+    """Whether the order was delivered on a later day. The order's own date stands for an unknown one."""
+    return is_delivered() & (F.col("delivery_date") > F.col("order_date"))
+
+
 def sales(orders: DataFrame) -> DataFrame:
     """The orders that count as revenue."""
     return orders.where(is_sale())

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import lookup
+from orderloom.operators.ordered import OrderedGroups
+
 
 def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and value: its `frequency`, the rows `at_most` that value, and the `group_size`.
@@ -21,3 +24,11 @@ def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> Da
 def percentile(value: str, percent: int) -> Column:
     """Aggregates a cumulative histogram to the least value that `percent` of the rows do not exceed."""
     return F.min(F.when(F.col("at_most") * 100 >= F.col("group_size") * percent, F.col(value)))
+
+
+def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact `median`, the lower middle value, however many different values it has."""
+    counts = OrderedGroups.of(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")), keys, [value])
+    sizes = counts.rows().groupBy(*keys).agg(F.sum("frequency").alias("group_size"))
+    histogram = lookup(counts.running_sum("at_most", "frequency").rows(), sizes, keys)
+    return histogram.groupBy(*keys).agg(percentile(value, 50).alias("median"))

@@ -21,9 +21,9 @@ _SLICE, _POSITION = "_slice", "_position"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows sorted within their groups. Each method returns the rows with one more column.
+    """Rows sorted within their groups. Each method returns the rows with more columns.
 
-        OrderedGroups.of(payments, ["account"], ["paid_at", "payment_id"]).running_sum("balance", "amount").rows()
+        OrderedGroups.of(payments, ["account"], ["paid_at", "payment_id"]).running_sums(balance="amount").rows()
 
     The order should leave no ties, or else results differ between runs just as a window's would.
     """
@@ -51,51 +51,61 @@ class OrderedGroups:
         """Keep some rows; later steps see only these."""
         return self._map(lambda rows: rows.where(condition))
 
-    def running_sum(self, name: str, value: Column | str) -> "OrderedGroups":
-        """The sum of `value` over the group's rows up to and including this one."""
-        within = F.sum(value).over(self._in_slice().rowsBetween(Window.unboundedPreceding, 0))
-        carry = F.sum(F.sum(value)).over(self._over_slices().rowsBetween(Window.unboundedPreceding, -1))
-        return self._add(name, within, carry, lambda own, carried: own + or_zero(carried))
+    def running_sums(self, **values: Column | str) -> "OrderedGroups":
+        """Under each name, the sum of a value that is never null over the group's rows so far, this one included."""
+        steps = {
+            name: (F.sum(value).over(self._rows_so_far()), F.sum(F.sum(value)).over(self._earlier_slices()))
+            for name, value in values.items()
+        }
+        return self._add(steps, lambda own, carried: own + or_zero(carried))
 
     def row_number(self, name: str) -> "OrderedGroups":
         """The row's place in its group, from 1, as a 64-bit number."""
-        return self.running_sum(name, F.lit(1))
+        return self.running_sums(**{name: F.lit(1)})
 
     def running_max(self, name: str, value: Column | str) -> "OrderedGroups":
-        """The greatest `value` among the group's rows up to and including this one."""
-        within = F.max(value).over(self._in_slice().rowsBetween(Window.unboundedPreceding, 0))
-        carry = F.max(F.max(value)).over(self._over_slices().rowsBetween(Window.unboundedPreceding, -1))
-        return self._add(name, within, carry, F.greatest)
+        """The greatest `value` among the group's rows so far, this one included."""
+        carry = F.max(F.max(value)).over(self._earlier_slices())
+        return self._add({name: (F.max(value).over(self._rows_so_far()), carry)}, F.greatest)
 
     def lag(self, name: str, value: str) -> "OrderedGroups":
         """The previous row's `value`, which must not be null; null for a group's first row."""
-        carry = F.lag(F.max_by(value, _POSITION)).over(self._over_slices())
-        return self._add(name, F.lag(value).over(self._in_slice()), carry, F.coalesce)
+        carry = F.lag(F.max_by(value, _POSITION)).over(self._slices())
+        return self._add({name: (F.lag(value).over(self._rows()), carry)}, F.coalesce)
 
     def lead(self, name: str, value: str) -> "OrderedGroups":
         """The next row's `value`, which must not be null; null for a group's last row."""
-        carry = F.lead(F.min_by(value, _POSITION)).over(self._over_slices())
-        return self._add(name, F.lead(value).over(self._in_slice()), carry, F.coalesce)
+        carry = F.lead(F.min_by(value, _POSITION)).over(self._slices())
+        return self._add({name: (F.lead(value).over(self._rows()), carry)}, F.coalesce)
 
-    def _in_slice(self) -> WindowSpec:
+    def _rows(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self._keys).orderBy(_POSITION)
 
-    def _over_slices(self) -> WindowSpec:
+    def _rows_so_far(self) -> WindowSpec:
+        return self._rows().rowsBetween(Window.unboundedPreceding, 0)
+
+    def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy(_SLICE)
 
+    def _earlier_slices(self) -> WindowSpec:
+        return self._slices().rowsBetween(Window.unboundedPreceding, -1)
+
     def _map(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         return replace(self, _all=step(self._all), _at_edges=step(self._at_edges))
 
     def _add(
-        self, name: str, within: Column, carry: Column, combine: Callable[[Column, Column], Column]
+        self, steps: dict[str, tuple[Column, Column]], combine: Callable[[Column, Column], Column]
     ) -> "OrderedGroups":
+        """Add columns, each from its value within the slice and what other slices carry into it."""
         piece = [_SLICE, *self._keys]
+        carries = F.struct(*[carry.alias(name) for name, (_, carry) in steps.items()])
         # At most two rows per slice, whatever the size of the data.
-        carried = F.broadcast(self._at_edges.groupBy(piece).agg(carry.alias("_carried")))
+        carried = F.broadcast(self._at_edges.groupBy(piece).agg(carries.alias("_carried")))
 
         def add(rows: DataFrame) -> DataFrame:
-            joined = lookup(rows.withColumn(name, within), carried, piece, "left")
-            return joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
+            own = rows.withColumns({name: within for name, (within, _) in steps.items()})
+            whole = {name: combine(F.col(name), F.col("_carried")[name]) for name in steps}
+            return lookup(own, carried, piece, "left").withColumns(whole).drop("_carried")
 
         return self._map(add)
 
