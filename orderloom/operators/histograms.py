@@ -9,13 +9,14 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import OrderedGroups
 
 
-def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Per group and value: its `frequency`, the rows `at_most` that value, and the `group_size`.
 
-    Meant for values from a short range, such as days, since one task orders a group's values.
+    Meant for values from a short range, such as days, since one task orders a group's values. If
+    the rows are counts already, `weight` names that column.
     """
     group = Window.partitionBy(*keys)
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
+    counts = rows.groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("frequency"))
     return counts.withColumns(
         {"at_most": F.sum("frequency").over(group.orderBy(value)), "group_size": F.sum("frequency").over(group)}
     )
@@ -30,5 +31,5 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """Each group's exact `median`, the lower middle value, however many different values it has."""
     counts = OrderedGroups.of(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")), keys, [value])
     sizes = counts.rows().groupBy(*keys).agg(F.sum("frequency").alias("group_size"))
-    histogram = lookup(counts.running_sum("at_most", "frequency").rows(), sizes, keys)
+    histogram = lookup(counts.running_sums(at_most="frequency").rows(), sizes, keys)
     return histogram.groupBy(*keys).agg(percentile(value, 50).alias("median"))
