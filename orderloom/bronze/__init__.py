@@ -1,7 +1,7 @@
 """Bronze: raw orders stored exactly as they arrive, and reports on the state they arrive in."""
 
 from orderloom.bronze.export import bronze_load, orders_preview
-from orderloom.bronze.landing import bronze_ingest_csv, bronze_ingest_json, json_schema_drift
+from orderloom.bronze.landing import bronze_ingest_csv, bronze_ingest_json, json_schema_drift, landing_file_report
 from orderloom.bronze.profiles import bronze_column_profile, bronze_quality_profile, heavy_hitter_keys
 
 __all__ = [
@@ -12,5 +12,6 @@ __all__ = [
     "bronze_quality_profile",
     "heavy_hitter_keys",
     "json_schema_drift",
+    "landing_file_report",
     "orders_preview",
 ]

@@ -3,8 +3,7 @@
 import logging
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
 from orderloom.sources import inputs
@@ -32,11 +31,11 @@ def bronze_table(warehouse: AnyWarehouse) -> AnyTable:
 
 
 def load_export(export: DataFrame, table: AnyTable, **notes: Any) -> int:
-    """Replace the table with the export and return the number of rows, counted during the write.
+    """Replace the table with the export and return the number of rows stored.
 
     An export that does not fit the bronze schema raises `SchemaMismatch` before anything is written.
     """
-    loaded = Observation()
-    table.replace(schemas.conform(export, schemas.BRONZE).observe(loaded, F.count(F.lit(1)).alias("rows")), **notes)
-    logger.info("loaded %d raw orders", loaded.get["rows"])
-    return loaded.get["rows"]
+    table.replace(schemas.conform(export, schemas.BRONZE), **notes)
+    loaded = table.read().count()
+    logger.info("loaded %d raw orders", loaded)
+    return loaded

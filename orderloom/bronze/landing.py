@@ -1,9 +1,13 @@
 """Loading the order files that marketplaces deliver, and watching their format drift."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.functions.cleansing import is_admitted
+from orderloom.functions.numbers import total_if
 from orderloom.operators.joins import lacking_key
 from orderloom.sources import inputs
 from orderloom.sources.csv_lines import parse_csv_lines
@@ -30,6 +34,11 @@ def json_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return field_usage(inputs.landing_lines(spark, source_dir))
 
 
+def landing_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines of each landed file would reach silver, so that a bad delivery can be sent back."""
+    return file_yields(inputs.landing_lines(spark, source_dir))
+
+
 class LandedOrders:
     """The bronze table and the quarantine for landed files of one format."""
 
@@ -65,11 +74,27 @@ def _not_yet_in(table: Table, lines: DataFrame) -> DataFrame:
 
 def field_usage(lines: DataFrame) -> DataFrame:
     """Per top-level JSON field and value type: in how many lines and files it occurs, and the first file."""
-    fields = json_fields(lines.where(F.col("file_format") == "json"))
-    per_file = fields.groupBy("field_name", "value_type", "file_name").count()
+    per_file = json_fields(lines.where(F.col("file_format") == "json"))
     return per_file.groupBy("field_name", "value_type").agg(
-        F.sum("count").alias("line_count"),
+        F.sum("lines").alias("line_count"),
         F.count("*").alias("file_count"),
         F.min("file_name").alias("first_file"),
         F.col("field_name").isin(schemas.BRONZE.names).alias("is_declared"),
     )
+
+
+def file_yields(lines: DataFrame) -> DataFrame:
+    """Per file, its order lines split into malformed, rejected by cleansing, repeated within the file, and usable."""
+    by_format = [parse(lines.where(F.col("file_format") == name)) for name, parse in PARSERS.items()]
+    parsed = reduce(DataFrame.unionByName, by_format).withColumn("is_admitted", is_admitted())
+    orders = parsed.groupBy("file_name", "is_malformed", "is_admitted", *schemas.ORDER_KEY).count()
+    malformed, admitted = F.col("is_malformed"), F.col("is_admitted")
+    usable = F.count_if(admitted)
+    return orders.groupBy("file_name").agg(
+        F.sum("count").alias("order_lines"),
+        total_if(malformed, "count").alias("malformed_lines"),
+        total_if(~malformed & ~admitted, "count").alias("rejected_lines"),
+        (total_if(admitted, "count") - usable).alias("repeated_lines"),
+        usable.alias("usable_orders"),
+        (usable / F.sum("count")).alias("usable_share"),
+    )

@@ -1,13 +1,14 @@
 """Measurements of the raw export: its defects, its columns and its overused keys."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.cleansing import admission_checks, cleansed_columns
 from orderloom.functions.dates import ISO, strict_date
-from orderloom.functions.numbers import total_if
+from orderloom.functions.numbers import or_zero, total_if
 from orderloom.schemas import ORDER_KEY
 from orderloom.sources import inputs
 
@@ -63,21 +64,25 @@ def defect_counts(raw: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """One row of exact figures per column, values taken as text. On a tie the least value is the top one."""
-    value, copies = F.col("value"), F.col("copies")
-    cells = _cells(rows, rows.columns).withColumn("copies", F.lit(1))
-    # Weightless cells keep a row for every column of an empty table.
-    columns = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
-    weighted = cells.unionByName(columns.withColumn("copies", F.lit(0)), allowMissingColumns=True)
-    frequencies = weighted.groupBy("column_name", "value").agg(F.sum(copies).alias("copies"))
-    top = F.min(F.when(value.isNotNull(), F.struct(-copies, value)))
-    return frequencies.groupBy("column_name").agg(
+    """One row of exact figures per column, values taken as text. On a tie the least value is the top one.
+
+    Each column is scanned and counted on its own, which in a columnar file reads nothing twice.
+    """
+    return reduce(DataFrame.unionByName, [_profile(rows, name) for name in rows.columns])
+
+
+def _profile(rows: DataFrame, column: str) -> DataFrame:
+    value, copies = F.col("value").cast("string"), F.col("copies")
+    frequencies = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies"))
+    top = F.min(F.when(value.isNotNull(), F.struct((-copies).alias("rarity"), value.alias("text"))))
+    return frequencies.agg(
+        F.lit(column).alias("column_name"),
         total_if(value.isNull(), "copies").alias("null_count"),
         total_if(F.trim(value) == "", "copies").alias("blank_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
-        top["value"].alias("top_value"),
-        F.max(F.when(value.isNotNull(), copies).otherwise(0)).alias("top_count"),
+        top["text"].alias("top_value"),
+        or_zero(-top["rarity"]).alias("top_count"),
     )
 
 
@@ -87,8 +92,9 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_
     Nearly all ids and contacts are rare, so counting them exactly would shuffle the whole table.
     Each task keeps a frequent-items sketch instead, and the sketches are merged in two steps.
     """
-    merge_group = F.spark_partition_id() % SKETCH_MERGE_GROUPS
-    cells = _cells(rows, columns).withColumn("merge_group", merge_group)
+    merge_group = (F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("merge_group")
+    as_text = rows.select(merge_group, *[F.col(name).cast("string") for name in columns])
+    cells = as_text.unpivot("merge_group", list(columns), "column_name", "value")
     sketches = cells.groupBy("column_name", "merge_group").agg(
         _sketch_function("accumulate", F.col("value"), SKETCH_COUNTERS).alias("sketch"),
         F.count("*").alias("table_rows"),
@@ -104,10 +110,5 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_
     return heavy.select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))
 
 
-def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    as_text = rows.select([F.col(name).cast("string") for name in columns])
-    return as_text.unpivot([], list(columns), "column_name", "value")
-
-
 def _sketch_function(step: str, argument: Column, size: int) -> Column:
     return F.call_function(f"approx_top_k_{step}", argument, F.lit(size))

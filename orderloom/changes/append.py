@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_label
+from orderloom.functions.cleansing import is_admitted
+from orderloom.functions.dates import label_of_month_number, month_number, read_order_date
 from orderloom.functions.numbers import or_zero
-from orderloom.operators.joins import lacking_key
+from orderloom.operators.joins import having_key, lacking_key
 from orderloom.schemas import ORDER_KEY
-from orderloom.silver.orders import cleanse, seeded_silver_table
+from orderloom.silver.orders import cleanse, monthly_silver_table
 from orderloom.sources import inputs
 from orderloom.sources.scratch import spooled
 from orderloom.sources.tables import Table
@@ -16,38 +17,38 @@ from orderloom.sources.warehouse import Warehouse
 
 def silver_append_new_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the export's orders that silver lacks, each under its own month, and report on every month."""
-    table = seeded_silver_table(spark, source_dir, Warehouse(spark, output_dir))
+    table = monthly_silver_table(Warehouse(spark, output_dir), inputs.order_history(spark, source_dir))
     return append_new_orders(inputs.raw_orders(spark, source_dir), table)
 
 
 def append_new_orders(raw: DataFrame, table: Table) -> DataFrame:
-    """Cleanse `raw`, append the rows whose id, customer and date are not stored, and report by month.
-
-    The date is part of the key, so only months that occur in the export are searched.
-    """
-    candidates = spooled(cleanse(raw))
+    """Cleanse and append the raw orders whose id, customer and date are not stored, and report by month."""
     before = table.read()
-    stored_keys = table.read(table.partitions_of(candidates)).select(*ORDER_KEY).distinct()
-    table.append(lacking_key(candidates, stored_keys))
-    return _load_report(before, candidates, table.read())
+    skipped = spooled(_stored_already(raw, before))
+    table.append(cleanse(lacking_key(raw, skipped)))
+    return _load_report(before, skipped.select(read_order_date(F.col("order_date")).alias("order_date")), table.read())
+
 
+def _stored_already(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The raw keys of the admissible orders that are stored. Only key columns are shuffled to find them."""
+    offered = raw.where(is_admitted()).select(*ORDER_KEY, read_order_date(F.col("order_date")).alias("ordered_on"))
+    held = stored.select(*ORDER_KEY).withColumnRenamed("order_date", "ordered_on").distinct()
+    return having_key(offered, held).select(*ORDER_KEY).distinct()
 
-def _load_report(before: DataFrame, candidates: DataFrame, after: DataFrame) -> DataFrame:
-    def by_month(rows: DataFrame, count_name: str) -> DataFrame:
-        months = rows.groupBy(month_label("order_date").alias("order_month"))
-        return months.agg(F.count("*").alias(count_name), F.sum("amount").alias(f"{count_name}_amount"))
 
+def _load_report(before: DataFrame, skipped: DataFrame, after: DataFrame) -> DataFrame:
+    month, rows = month_number("order_date").alias("month"), F.count("*")
     months = (
-        by_month(after, "after")
-        .join(by_month(before, "before"), "order_month", "left")
-        .join(by_month(candidates, "offered"), "order_month", "left")
+        after.groupBy(month)
+        .agg(rows.alias("rows_after"), F.sum("amount").alias("amount_after"))
+        .join(before.groupBy(month).agg(rows.alias("before")), "month", "left")
+        .join(skipped.groupBy(month).agg(rows.alias("skipped")), "month", "left")
     )
-    added = F.col("after") - or_zero("before")
     return months.select(
-        "order_month",
+        label_of_month_number("month").alias("order_month"),
         or_zero("before").alias("rows_before"),
-        added.alias("rows_added"),
-        (or_zero("offered") - added).alias("rows_skipped"),
-        F.col("after").alias("rows_after"),
-        F.col("after_amount").alias("amount_after"),
+        (F.col("rows_after") - or_zero("before")).alias("rows_added"),
+        or_zero("skipped").alias("rows_skipped"),
+        "rows_after",
+        "amount_after",
     )

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.functions.cleansing import cleansed_columns, is_admitted
+from orderloom.functions.cleansing import is_admitted
 from orderloom.functions.messages import MESSAGE_ORDER, is_delete
 from orderloom.operators.duplicates import one_per_key
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import having_key, lookup
 from orderloom.operators.upsert import Upsert
-from orderloom.silver.orders import as_silver, seeded_silver_table
+from orderloom.silver.orders import as_silver, monthly_silver_table
 from orderloom.sources import inputs
 from orderloom.sources.scratch import spooled
 from orderloom.sources.warehouse import Warehouse
@@ -17,14 +17,14 @@ from orderloom.sources.warehouse import Warehouse
 
 def silver_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored silver table, in one commit, and return the table."""
-    table = seeded_silver_table(spark, source_dir, Warehouse(spark, output_dir))
+    table = monthly_silver_table(Warehouse(spark, output_dir), inputs.order_history(spark, source_dir))
     feed_upsert(inputs.order_feed(spark, source_dir)).write_to(table)
     return table.read()
 
 
 def silver_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """What merging the feed really changes for each order: rows, amount and columns."""
-    return change_log(inputs.order_history(spark, source_dir), inputs.order_feed(spark, source_dir))
+    return change_log(inputs.order_history(spark, source_dir), feed_upsert(inputs.order_feed(spark, source_dir)))
 
 
 def winning_messages(feed: DataFrame) -> DataFrame:
@@ -39,19 +39,21 @@ def feed_upsert(feed: DataFrame) -> Upsert:
     return Upsert(keys=winners.select("order_id"), rows=as_silver(winners.where(~is_delete())))
 
 
-def change_log(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per order id whose rows the merge adds, removes or changes, audit columns aside.
+def change_log(stored: DataFrame, change: Upsert) -> DataFrame:
+    """One row per order id whose rows the change adds, removes or alters, audit columns aside.
 
-    Only orders with a winning message can differ, so the merged table is never built.
+    The merged table is never built. Ids are matched first, and only the stored rows that go are
+    then compared with their successors.
     """
     compared = [name for name in schemas.ORDER_COLUMNS if name != "order_id"]
-    new_row = F.when(~is_delete(), F.struct(*cleansed_columns().values()))
-    outcomes = winning_messages(feed).select("order_id", new_row.alias("new"))
+    new_rows = change.rows.select("order_id", F.struct(*compared).alias("new"))
+    stored_ids = having_key(stored.select("order_id"), change.keys).distinct()
+    successors = spooled(stored_ids.join(new_rows, "order_id", "left"))
     differences = [(F.col("new").isNotNull() & ~F.col(c).eqNullSafe(F.col("new")[c])).alias(c) for c in compared]
-    going = lookup(stored, outcomes, ["order_id"]).select(
+    going = lookup(stored, successors, ["order_id"]).select(
         "order_id", F.lit(True).alias("is_old"), (-F.col("amount").cast("long")).alias("delta"), *differences
     )
-    coming = outcomes.select("order_id", F.col("new").isNotNull().alias("is_new"), F.col("new.amount").alias("delta"))
+    coming = change.rows.select("order_id", F.lit(True).alias("is_new"), F.col("amount").alias("delta"))
     orders = (
         going.unionByName(coming, allowMissingColumns=True)
         .groupBy("order_id")

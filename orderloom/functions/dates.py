@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The layouts in which order dates arrive, in the order they are tried: 03/04/2025 is 3 April.
-ISO, DAY_FIRST, MONTH_FIRST, YEAR_FIRST = ORDER_DATE_LAYOUTS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy/MM/dd")
+ISO, DAY_FIRST, MONTH_FIRST, YEAR_FIRST = "yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy/MM/dd"
+ORDER_DATE_LAYOUTS = (ISO, DAY_FIRST, MONTH_FIRST, YEAR_FIRST)
 LOOSE_ISO = "loose_iso"
 
 MICROS_PER_MINUTE = 60_000_000
@@ -36,8 +37,12 @@ def order_date_readings(text: Column) -> dict[str, Column]:
 
 
 def read_order_date(text: Column) -> Column:
-    """The first reading that gives a real date, else null."""
-    return F.coalesce(*order_date_readings(text).values())
+    """The first of the `order_date_readings` that gives a real date, else null.
+
+    The lenient cast reads every ISO date and no date with slashes, so it can stand in for the former.
+    """
+    slashed = [strict_date(text, layout) for layout in ORDER_DATE_LAYOUTS if layout != ISO]
+    return F.coalesce(text.try_cast("date"), *slashed)
 
 
 def order_date_layout(text: Column) -> Column:

@@ -13,6 +13,7 @@ from orderloom.gold.refresh import CUSTOMER_CLV, DAILY_SALES
 from orderloom.operators.joins import having_key
 from orderloom.operators.upsert import Upsert
 from orderloom.sources import inputs
+from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import cached, spooled
 from orderloom.sources.tables import Partitioning, Table
 from orderloom.sources.warehouse import GOLD, Warehouse
@@ -36,7 +37,7 @@ def customer_clv_incremental(spark: SparkSession, source_dir: str, output_dir: s
     """Store the lifetime value mart, redo the customers that the feed touches, and list whose value changed."""
     orders = inputs.order_history(spark, source_dir)
     mart = Warehouse(spark, output_dir).table(GOLD, CUSTOMER_CLV.name, BY_CUSTOMER_BUCKET)
-    mart.replace(sales_by_customer(orders))
+    mart.replace(mart.gathered(sales_by_customer(orders)))
     return refresh_customers(mart, orders, feed_upsert(inputs.order_feed(spark, source_dir)))
 
 
@@ -45,7 +46,7 @@ def refresh_days(mart: Table, orders: DataFrame, change: Upsert) -> list[str]:
     touched = change.touched(orders).select(F.col("order_date").cast("string")).dropna().distinct()
     # The calendar bounds this list, and as a literal filter it lets the scan skip files of other days.
     days = sorted(day for (day,) in touched.collect())
-    keys = mart.spark.range(1).select(F.explode(F.expr(f"array({_date_literals(days)})")).alias("order_date"))
+    keys = literal_rows(mart.spark, zip(days), "day string").select(F.to_date("day").alias("order_date"))
     with cached(sales_by_day(change.applied_to(orders.where(_is_ordered_on(days))))) as figures:
         Upsert(keys, figures).write_to(mart)
     return days
@@ -81,9 +82,8 @@ def value_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _is_ordered_on(days: list[str]) -> Column:
-    return F.expr(f"order_date IN ({_date_literals(days)})") if days else F.lit(False)
-
-
-def _date_literals(days: list[str]) -> str:
-    """As SQL text, which costs one call into the JVM rather than several for each day."""
-    return ", ".join(f"DATE '{day}'" for day in days)
+    """Written as SQL text, which costs one call into the JVM rather than several for each day."""
+    # A filter pushed into the scan misreads the days that the calendar reform skipped; one on text is not pushed.
+    kind = "string" if any(day.startswith("1582-10") for day in days) else "date"
+    listed = ", ".join(f"{kind}('{day}')" for day in days)
+    return F.expr(f"{kind}(order_date) IN ({listed})") if days else F.lit(False)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total
 from orderloom.gold import marts
-from orderloom.operators.concurrent import map_concurrently
+from orderloom.operators.concurrent import run_concurrently
 from orderloom.sources import inputs
 from orderloom.sources.warehouse import GOLD, AnyTable, AnyWarehouse, Warehouse
 
@@ -78,7 +78,7 @@ def store_marts(orders: DataFrame, warehouse: AnyWarehouse, chosen: Iterable[Mar
 
     Nothing is cached: each mart reads only a few columns, which Parquet serves faster than a cache fills.
     """
-    map_concurrently(orders.sparkSession, lambda mart: mart.store(orders, warehouse, **notes), chosen)
+    run_concurrently(orders.sparkSession, *[partial(mart.store, orders, warehouse, **notes) for mart in chosen])
 
 
 def control_totals(name: str, table: AnyTable, control_column: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Ratios pass through their decimal text here and in the other marts, so that 1.005 rounds up.
+-- Ratios pass through their decimal text here and in the other marts, so that 1.005 gives 1.01.
 SELECT order_date,
     count(*) AS total_orders,
     sum(amount)::BIGINT AS total_revenue,

@@ -1,21 +1,25 @@
 """Orders that deserve a look by a person.
 
 Each signal grades an order from 0, for ordinary, upwards. A grade is worth as many points as it is
-rare: 2 if one order in a hundred reaches it, 3 for one in a thousand. The points add up, so several
-mild oddities together can outrank a single strong one. This follows Li et al., "ECOD: Unsupervised
-Outlier Detection Using Empirical Cumulative Distribution Functions" (2022), and needs no labels.
+rare: 2 if one order in a hundred reaches it, 3 for one in a thousand. The signals of one aspect
+overlap, so it takes its strongest; the aspects add up, so several mild oddities together can outrank
+a single strong one. This follows Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical
+Cumulative Distribution Functions" (2022), and needs no labels.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.contacts import is_email, is_phone, phone_digits, tidy_email
+from orderloom.functions.contacts import PHONE_DIGITS, is_email, phone_digits, tidy_email
 from orderloom.functions.numbers import or_zero
 from orderloom.functions.orders import UNKNOWN
 from orderloom.models.prices import PriceModel
+from orderloom.operators.concurrent import run_concurrently
 from orderloom.operators.joins import lookup
 from orderloom.sources import inputs
-from orderloom.sources.scratch import checkpointed, spooled
+from orderloom.sources.scratch import spooled
 
 SIGNALS_BY_ASPECT = {
     "amount": ("odd_price", "bulk_quantity"),
@@ -24,6 +28,7 @@ SIGNALS_BY_ASPECT = {
     "pattern": ("order_burst", "stray_city"),
 }
 SIGNALS = [signal for signals in SIGNALS_BY_ASPECT.values() for signal in signals]
+SIGNAL_BY_HABIT = {"contact": "stray_contact", "place": "stray_city", "day": "order_burst"}
 SHOWN_COLUMNS = ("order_id", "customer_id", "order_date", "product_name", "quantity", "amount", "is_refund")
 
 # At most about this share of the orders is marked for review.
@@ -40,44 +45,56 @@ def suspicious_order_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def suspicion_scores(orders: DataFrame, review_share: float = REVIEW_SHARE) -> DataFrame:
     """One row per order: points per aspect, their sum, the signal with the most, and whether it `needs_review`."""
     graded = spooled(grades(orders))
-    pointed = graded.withColumns(_points(graded))
-    aspects = {f"{aspect}_score": sum(map(F.col, signals)) for aspect, signals in SIGNALS_BY_ASPECT.items()}
-    most = F.greatest(*SIGNALS)
-    scored = pointed.select(
+    # Few combinations of grades occur, so all statistics are taken from their counts.
+    combinations = spooled(graded.groupBy(SIGNALS).count())
+    points = _points(combinations)
+    aspects = {f"{aspect}_score": F.greatest(F.lit(0.0), *signals) for aspect, signals in SIGNALS_BY_ASPECT.items()}
+    score, most = sum(aspects.values()), F.greatest(*SIGNALS)
+    threshold = combinations.withColumns(points).agg(F.percentile(score, 1 - review_share, F.col("count"))).scalar()
+    return graded.withColumns(points).select(
         *SHOWN_COLUMNS,
-        *[points.alias(name) for name, points in aspects.items()],
-        sum(aspects.values()).alias("suspicion_score"),
+        *[aspect.alias(name) for name, aspect in aspects.items()],
+        score.alias("suspicion_score"),
         F.when(most > 0, F.coalesce(*[F.when(F.col(name) == most, name) for name in SIGNALS])).alias("main_reason"),
+        (score > threshold).alias("needs_review"),
     )
-    threshold = scored.agg(F.percentile_approx("suspicion_score", 1 - review_share)).scalar()
-    return scored.withColumn("needs_review", F.col("suspicion_score") > threshold)
 
 
 def grades(orders: DataFrame) -> DataFrame:
     """The orders with a grade per signal. Most grades count doublings over what is usual."""
-    phone = F.when(is_phone(F.col("phone")), phone_digits(F.col("phone")))
-    price_ratio = F.when(F.col("amount") != 0, F.abs(F.col("amount") / F.col("usual_amount")))
-    faults = [~is_email(F.col("email")), phone.isNull()]
-    own = PriceModel.fit(orders).with_usual_amount(orders).select(
-        *SHOWN_COLUMNS,
-        _doublings(F.greatest(price_ratio, 1 / price_ratio)).alias("odd_price"),
-        _doublings(F.col("quantity") / 2).alias("bulk_quantity"),
-        sum(fault.cast("int") for fault in faults).alias("invalid_contact"),
-        phone.cast("long").alias("number"),
-        F.xxhash64(tidy_email(F.col("email")), phone).alias("contact"),
-        F.when(F.col("city") != UNKNOWN, F.xxhash64("city")).alias("place"),
-        F.unix_date("order_date").cast("long").alias("day"),
-    )
-    rows = spooled(own)
+    rows = _with_habits(orders)
     known = rows.dropna(subset="customer_id")
-    breaks = spooled(_habit_breaks(known))
-    graded = lookup(rows, spooled(_refunders(known)), ["customer_id"], "left")
-    graded = lookup(graded, spooled(_shared_numbers(known)), ["number"], "left")
-    for habit, signal in {"contact": "stray_contact", "place": "stray_city", "day": "order_burst"}.items():
-        found = breaks.where(F.col("habit") == habit).select("customer_id", F.col("value").alias(habit), "grade")
-        graded = lookup(graded, found.withColumnRenamed("grade", signal), ["customer_id", habit], "left")
-    graded = graded.withColumn("refund", F.when(F.col("is_refund"), or_zero("refund_habit") + 1))
-    return graded.select(*SHOWN_COLUMNS, *SIGNALS).fillna(0, SIGNALS)
+    prices, breaks, refunders, shared_numbers = run_concurrently(
+        orders.sparkSession,
+        partial(PriceModel.fit, orders),
+        *[partial(spooled, find(known)) for find in (_habit_breaks, _refunders, _shared_numbers)],
+    )
+    joined = lookup(prices.with_usual_amount(rows), refunders, ["customer_id"], "left")
+    joined = lookup(joined, shared_numbers, ["number"], "left")
+    for habit, signal in SIGNAL_BY_HABIT.items():
+        found = breaks.where(F.col("habit") == habit).select("customer_id", "value", "grade")
+        joined = lookup(joined, found.toDF("customer_id", habit, signal), ["customer_id", habit], "left")
+
+    price_ratio = F.abs(F.col("amount") / F.col("usual_amount"))
+    own = {
+        "odd_price": F.abs(F.log2(price_ratio)).cast("int"),
+        "bulk_quantity": _doublings(F.col("quantity") / 2),
+        "refund": F.when(F.col("is_refund"), or_zero("refund_habit") + 1),
+        "invalid_contact": (~is_email(F.col("email"))).cast("int") + F.isnull("number").cast("int"),
+    }
+    return joined.withColumns(own).select(*SHOWN_COLUMNS, *SIGNALS).fillna(0, SIGNALS)
+
+
+def _with_habits(orders: DataFrame) -> DataFrame:
+    """Add the valid phone `number`, and numbers that stand for the order's `contact`, `place` and `day`."""
+    digits = F.col("digits")
+    habits = {
+        "number": F.when(F.length(digits) == PHONE_DIGITS, digits.try_cast("long")),
+        "contact": F.xxhash64(tidy_email(F.col("email")), digits),
+        "place": F.when(F.col("city") != UNKNOWN, F.xxhash64("city")),
+        "day": F.unix_date("order_date").cast("long"),
+    }
+    return orders.withColumn("digits", phone_digits(F.col("phone"))).withColumns(habits)
 
 
 def _habit_breaks(orders: DataFrame) -> DataFrame:
@@ -85,12 +102,13 @@ def _habit_breaks(orders: DataFrame) -> DataFrame:
 
     Measured against the customer's own mean, a guest account's ever new contacts are ordinary.
     """
-    values = orders.unpivot("customer_id", ["contact", "place", "day"], "habit", "value").dropna(subset="value")
-    uses = checkpointed(values.groupBy("customer_id", "habit", "value").count())
+    values = orders.unpivot("customer_id", list(SIGNAL_BY_HABIT), "habit", "value").dropna(subset="value")
+    uses = values.groupBy("customer_id", "habit", "value").count()
     means = uses.groupBy("customer_id", "habit").agg(F.avg("count").alias("mean"))
     excess = F.col("count") / F.col("mean")
-    grade = _doublings(F.when(F.col("habit") == "day", excess).otherwise(1 / excess))
-    return lookup(uses, means, ["customer_id", "habit"]).withColumn("grade", grade).where("grade > 0")
+    grade = _doublings(F.when(F.col("habit") == "day", excess).otherwise(1 / excess)).alias("grade")
+    compared = lookup(uses, means.where(F.col("mean") > 1), ["customer_id", "habit"])
+    return compared.select("customer_id", "habit", "value", grade).where(F.col("grade") > 0)
 
 
 def _refunders(orders: DataFrame) -> DataFrame:
@@ -99,12 +117,14 @@ def _refunders(orders: DataFrame) -> DataFrame:
     customers = orders.groupBy("customer_id").agg(F.count_if("is_refund").alias("refunds"), F.count("*").alias("all"))
     own_rate = (F.col("refunds") + shop_rate * PRIOR_ORDERS) / (F.col("all") + PRIOR_ORDERS)
     habits = customers.select("customer_id", _doublings(F.try_divide(own_rate, shop_rate)).alias("refund_habit"))
-    return habits.where("refund_habit > 0")
+    return habits.where(F.col("refund_habit") > 0)
 
 
 def _shared_numbers(orders: DataFrame) -> DataFrame:
-    numbers = orders.dropna(subset="number").groupBy("number")
-    return numbers.agg(_doublings(F.count_distinct("customer_id")).alias("shared_phone")).where("shared_phone > 0")
+    """Valid phone numbers that several accounts gave."""
+    accounts = F.count_distinct(F.when(F.isnotnull("number"), F.col("customer_id")))
+    numbers = orders.groupBy("number").agg(_doublings(accounts).alias("shared_phone"))
+    return numbers.where(F.col("shared_phone") > 0)
 
 
 def _doublings(ratio: Column) -> Column:
@@ -112,9 +132,10 @@ def _doublings(ratio: Column) -> Column:
     return F.log2(F.greatest(ratio, F.lit(1))).cast("int")
 
 
-def _points(graded: DataFrame) -> dict[str, Column]:
-    """Each signal's points as a lookup by grade. Doublings of 64-bit numbers leave at most 64 grades to count."""
-    counts = graded.unpivot([], SIGNALS, "signal", "grade").groupBy("signal", "grade").count().collect()
+def _points(combinations: DataFrame) -> dict[str, Column]:
+    """Each signal's points as a lookup by grade. Doublings of 64-bit numbers leave at most 64 grades to fetch."""
+    cells = combinations.unpivot("count", SIGNALS, "signal", "grade")
+    counts = cells.groupBy("signal", "grade").agg(F.sum("count")).collect()
     points = {}
     for name in SIGNALS:
         own = {grade: count for signal, grade, count in counts if signal == name} or {0: 1}

@@ -29,7 +29,8 @@ def cluster_customers(orders: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     Distances are taken between standardised logarithms, so resellers do not get a cluster each.
     """
     customers = checkpointed(rfm_measures(orders))
-    if customers.isEmpty():
+    if not any(customers.agg(*[F.min(name) < F.max(name) for name in MEASURES]).first()):
+        # K-means needs two different points.
         return customers.withColumn("cluster_id", F.lit(0))
     logarithms = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
     points = customers.withColumn("logarithms", array_to_vector(logarithms))

@@ -65,8 +65,9 @@ def busyness(totals: DataFrame, cutoff: Cutoff, days_ahead: int) -> DataFrame:
     lifted = compared.withColumn("lift", F.when(is_promotion, count / usual).when(~is_promotion, 1.0))
 
     weight = _weight(cutoff, RHYTHM_HALF_LIFE_WEEKS)
-    weighted_orders, weights = F.sum(weight * count / F.col("lift")), F.sum(weight)
-    means = [F.try_divide(weighted_orders.over(days), weights.over(days)) for days in (same_weekday, Window.partitionBy())]
+    ordinary, weights = F.sum(weight * count / F.col("lift")), F.sum(weight)
+    # A shop that is not a week old has weekdays without a mean; they get that of all days.
+    means = [F.try_divide(ordinary.over(days), weights.over(days)) for days in (same_weekday, Window.partitionBy())]
     yearly_lift = F.avg("lift").over(Window.partitionBy(F.month(date), F.dayofmonth(date)))
     return lifted.select("day", (F.coalesce(*means) * F.coalesce("lift", yearly_lift, F.lit(1.0))).alias("busyness"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import total_if
 from orderloom.functions.orders import customer_sales
 from orderloom.models.cutoff import HORIZON_DAYS, Cutoff
-from orderloom.models.regression import fit_linear_score
+from orderloom.models.regression import chance_of, fit_linear_score
 from orderloom.sources import inputs
 
 # A sale's weight in the buying rate falls to 1 / e in this many days.
@@ -43,8 +43,8 @@ def churn_scores(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
     sales = customer_sales(orders)
     churned = F.col("later_orders") == 0
     log_odds = fit_linear_score(_standings(sales, cutoff.earlier(HORIZON_DAYS)), _habits(), churned, "binomial")
-    chance = 1 / (1 + F.exp(-log_odds))
-    return _standings(sales, cutoff).select("customer_id", churned.alias("churned"), chance.alias("churn_probability"))
+    chance = chance_of(log_odds).alias("churn_probability")
+    return _standings(sales, cutoff).select("customer_id", churned.alias("churned"), chance)
 
 
 def value_forecast(orders: DataFrame, cutoff: Cutoff) -> DataFrame:

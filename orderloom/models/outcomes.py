@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.orders import CANCELLED, DELIVERED, RETURNED, delivery_days, is_timed_delivery
 from orderloom.models.cutoff import Cutoff
-from orderloom.models.regression import fit_on_traits
+from orderloom.models.effects import LOG_ODDS, PLAIN, EffectsModel
 from orderloom.sources import inputs
 
-# One cancellation says much less than one delivery time, so its effects are held back more.
-CANCELLATION_PRIOR_ROWS = 30
+# Whether one order was cancelled says much less than how long one delivery took.
+CANCELLATION_PRIOR_ROWS = 200
 DELIVERY_PRIOR_ROWS = 1
 # For learning, a longer wait counts as this long: it is a lost parcel or a mistyped date.
 LONGEST_WAIT_DAYS = 60
@@ -28,18 +28,13 @@ def delivery_days_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cancellation_risk(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """Each settled order after the cutoff, scored by its payment method, size, city and product."""
+    """Each settled order after the cutoff, scored by its payment method, size and city."""
     settled = orders.where(F.col("status").isin(DELIVERED, RETURNED, CANCELLED))
     cancelled = F.col("status") == CANCELLED
-    traits = {
-        "payment_method": F.col("payment_method"),
-        "city": F.col("city"),
-        "product": F.col("product_name"),
-        "amount_doublings": F.round(F.log2(F.greatest("amount", F.lit(1)))),
-        "has_amount": F.col("amount") > 0,
-    }
-    predict = fit_on_traits(settled.where(cutoff.is_known()), traits, cancelled, CANCELLATION_PRIOR_ROWS)
-    return predict(settled.where(~cutoff.is_known())).select(
+    # A size spans one doubling of the amount; a missing amount has none.
+    traits = {"payment_method": F.col("payment_method"), "size": F.floor(F.log2("amount")), "city": F.col("city")}
+    model = EffectsModel.fit(settled.where(cutoff.is_known()), traits, cancelled, LOG_ODDS, CANCELLATION_PRIOR_ROWS)
+    return model.with_estimate(settled.where(~cutoff.is_known())).select(
         "order_id", "order_date", cancelled.alias("was_cancelled"), F.col("estimate").alias("cancel_probability")
     )
 
@@ -47,9 +42,9 @@ def cancellation_risk(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
 def delivery_forecast(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
     """Each timed delivery ordered after the cutoff, with the days expected for its city, product and weekday."""
     timed = orders.where(is_timed_delivery()).withColumn("actual_days", delivery_days())
-    traits = {"city": F.col("city"), "product": F.col("product_name"), "weekday": F.weekday("order_date").cast("string")}
+    traits = {"city": F.col("city"), "product_name": F.col("product_name"), "weekday": F.weekday("order_date")}
     wait = F.least("actual_days", F.lit(LONGEST_WAIT_DAYS))
-    predict = fit_on_traits(timed.where(cutoff.is_known()), traits, wait, DELIVERY_PRIOR_ROWS)
-    return predict(timed.where(~cutoff.is_known())).select(
+    model = EffectsModel.fit(timed.where(cutoff.is_known()), traits, wait, PLAIN, DELIVERY_PRIOR_ROWS)
+    return model.with_estimate(timed.where(~cutoff.is_known())).select(
         "order_id", "order_date", "city", "actual_days", F.greatest("estimate", F.lit(1.0)).alias("predicted_days")
     )

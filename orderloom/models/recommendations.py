@@ -1,19 +1,20 @@
 """Products to offer each customer, learned from customers of the same taste.
 
 Customers and products are sorted into tastes together. Each best seller starts a taste; then, in
-turn, customers join the taste they bought most from, and products the taste whose customers favour
-them most. Every pass is linear in the purchases, where comparing products or customers in pairs is not.
+turn, customers join the taste they bought most from, and products the taste that favours them most.
+Every pass is linear in the purchases, where comparing products or customers in pairs is not.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import or_zero
 from orderloom.functions.orders import purchases
 from orderloom.models.cutoff import Cutoff
+from orderloom.operators.duplicates import one_per_key
 from orderloom.operators.joins import lookup
-from orderloom.operators.ordered import OrderedGroups
 from orderloom.sources import inputs
+from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import spooled
 
 OFFERS = 5
@@ -33,41 +34,56 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 def recommend(orders: DataFrame, cutoff: Cutoff, offers: int = OFFERS, refinements: int = 1) -> DataFrame:
     """Each customer's best unbought products. The `score` is the product's share of their taste's purchases."""
     bought = spooled(purchases(orders).where(cutoff.is_known()).groupBy("customer_id", "product_name").count())
-    products = spooled(bought.groupBy("product_name").agg(F.count("*").alias("buyers")))
-    best_sellers = products.orderBy(F.desc("buyers"), "product_name").limit(TASTES)
-    seeds = OrderedGroups.of(best_sellers, [], [F.desc("buyers"), "product_name"]).row_number("taste").rows()
-    product_tastes = seeds.select("product_name", "taste", F.lit(1.0).alias("pull"))
+    shop_share = F.col("count") / bought.agg(F.count("*")).scalar()
+    products = spooled(bought.groupBy("product_name").count().select("product_name", shop_share.alias("shop_share")))
+    best_sellers = products.orderBy(F.desc("shop_share"), "product_name").take(TASTES)
+    seeds = [(product.product_name, taste, 1.0) for taste, product in enumerate(best_sellers, start=NO_TASTE + 1)]
+    product_tastes = literal_rows(orders.sparkSession, seeds, "product_name string, taste int, pull double")
     for _ in range(refinements):
-        shares = _shares(_with_taste(bought, product_tastes), products)
-        favourite = F.max(F.struct((F.col("share") * F.log("lift")), "taste", F.log("lift").alias("pull")))
-        product_tastes = spooled(shares.where("taste > 0").groupBy("product_name").agg(favourite["taste"].alias("taste"), favourite["pull"].alias("pull")))
-    tasted = spooled(_with_taste(bought, product_tastes))
-    charts = OrderedGroups.of(_shares(tasted, products), ["taste"], [F.desc("share"), "product_name"])
-    return _best_unbought(tasted, spooled(charts.row_number("rank").rows()), offers)
+        product_tastes = spooled(_favouring_tastes(_shares(_with_customer_taste(bought, product_tastes), products)))
+    tasted = spooled(_with_customer_taste(bought, product_tastes))
+    return _best_unbought(tasted, _shares(tasted, products), offers)
 
 
-def _with_taste(bought: DataFrame, product_tastes: DataFrame) -> DataFrame:
+def _with_customer_taste(bought: DataFrame, product_tastes: DataFrame) -> DataFrame:
+    """Add each customer's `taste`: the one whose products pull them most."""
     votes = lookup(bought, product_tastes, ["product_name"]).groupBy("customer_id", "taste")
-    weights = votes.agg(F.sum(F.col("count") * F.col("pull")).alias("weight"))
-    chosen = weights.groupBy("customer_id").agg(F.max(F.struct("weight", "taste"))["taste"].alias("taste"))
-    return lookup(bought, chosen, ["customer_id"], "left").fillna({"taste": NO_TASTE})
+    # Summed as whole numbers, so that the order of rows cannot tip a tie.
+    pulls = votes.agg(F.sum(F.ceil(F.col("count") * F.col("pull") * 1000)).alias("pull"))
+    strongest = F.max_by("taste", F.col("pull") * (TASTES + 1) + F.col("taste"))
+    tastes = pulls.groupBy("customer_id").agg(strongest.alias("taste"))
+    return lookup(bought.drop("count"), tastes, ["customer_id"], "left").fillna({"taste": NO_TASTE})
 
 
 def _shares(tasted: DataFrame, products: DataFrame) -> DataFrame:
-    counts = tasted.groupBy("taste", "product_name").agg(F.count("*").alias("fans"))
-    sizes = counts.groupBy("taste").agg(F.sum("fans").alias("size"))
-    everywhere = F.col("buyers") / products.agg(F.sum("buyers")).scalar()
+    """Every product's `share` of every taste's purchases. A window holds one row per product."""
+    fans = tasted.groupBy("taste", "product_name").count()
     grid = products.withColumn("taste", F.explode(F.sequence(F.lit(NO_TASTE), F.lit(TASTES))))
-    counted = lookup(lookup(grid, counts, ["taste", "product_name"], "left"), sizes, ["taste"])
-    share = (or_zero("fans") + everywhere * PRIOR_PURCHASES) / (F.col("size") + PRIOR_PURCHASES)
-    return counted.select("taste", "product_name", share.alias("share"), (share / everywhere).alias("lift"))
+    size = or_zero(F.sum("count").over(Window.partitionBy("taste")))
+    share = (or_zero("count") + F.col("shop_share") * PRIOR_PURCHASES) / (size + PRIOR_PURCHASES)
+    return grid.join(fans, ["taste", "product_name"], "left").withColumn("share", share)
 
 
-def _best_unbought(tasted: DataFrame, charts: DataFrame, offers: int) -> DataFrame:
-    ranked = lookup(tasted, charts, ["taste", "product_name"])
-    free = F.array_except(F.sequence(F.lit(1), F.count("*") + offers), F.collect_list("rank"))
-    customers = ranked.groupBy("customer_id", "taste").agg(F.slice(free, 1, offers).alias("ranks"))
-    places = customers.select("customer_id", "taste", F.posexplode("ranks").alias("index", "rank"))
+def _favouring_tastes(shares: DataFrame) -> DataFrame:
+    """Each product's `taste`, and as `pull` the logarithm of how much more that buys it than the shop does."""
+    pull = F.log(F.col("share") / F.col("shop_share"))
+    favoured = shares.where((F.col("taste") != NO_TASTE) & (F.col("count") > 0) & (pull > 0))
+    weighed = favoured.select("product_name", (F.col("share") * pull).alias("weight"), "taste", pull.alias("pull"))
+    return one_per_key(weighed, ["product_name"], F.max).drop("weight")
+
+
+def _best_unbought(tasted: DataFrame, shares: DataFrame, offers: int) -> DataFrame:
+    """Whoever bought n products finds their best offers among the first n + `offers` of their taste.
+
+    That is exact without scoring the catalogue for everyone. A customer's list holds one integer per
+    product at most, however many orders they have.
+    """
+    rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("share"), "product_name"))
+    charts = spooled(shares.select("taste", "product_name", "share", rank.alias("rank")))
+    free = F.array_except(F.sequence(F.lit(1), F.count("*").cast("int") + offers), F.collect_list("rank"))
+    customers = lookup(tasted, charts, ["taste", "product_name"]).groupBy("customer_id", "taste")
+    chosen = customers.agg(F.slice(free, 1, offers).alias("ranks"))
+    places = chosen.select("customer_id", "taste", F.posexplode("ranks").alias("index", "rank"))
     return lookup(places, charts, ["taste", "rank"]).select(
         "customer_id", (F.col("index") + 1).alias("place"), "product_name", F.col("share").alias("score")
     )

@@ -1,28 +1,22 @@
-"""Fitting MLlib's linear models so that they cost few passes and bear with too few examples."""
+"""MLlib's generalised linear model, fitted on expressions and returned as one."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import cached
 
 RIDGE = 1e-3
-HASH_SLOTS = 2**15
-MAX_PASSES = 30
 TOLERANCE = 1e-5
 
-Predictor = Callable[[DataFrame], DataFrame]
-
 
 def fit_linear_score(
     examples: DataFrame, features: Sequence[Column], label: Column, family: str, offset: Column | float = 0.0
 ) -> Column:
-    """Fit a generalised linear model on a few numbers and return its weighted sum, without the offset.
+    """Fit a model on a few numbers and return its weighted sum, without the offset.
 
     As a plain expression the sum is compiled into the scoring query. If the labels do not vary there
     is nothing to learn, and it is 0.
@@ -41,30 +35,9 @@ def fit_linear_score(
     return sum((x * weight for x, weight in zip(features, model.coefficients.tolist())), F.lit(model.intercept))
 
 
-def fit_on_traits(examples: DataFrame, traits: Mapping[str, Column], label: Column, prior_rows: float) -> Predictor:
-    """Learn a label from traits and return a function that adds the `estimate` to rows.
-
-    A boolean label gives a probability and a number its mean. Text traits are categories. They are
-    hashed, so the model has a fixed size and takes null and unseen values. The effect of a category
-    with few rows is drawn towards 0, the more so the greater `prior_rows` is.
-
-    Equal examples are counted first, so the passes of the fit do not grow with the number of orders.
-    """
-    columns = {f"_trait_{name}": trait for name, trait in traits.items()}
-    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=HASH_SLOTS)
-    with cached(examples.withColumns(columns).groupBy(*columns, label.alias("outcome")).count()) as cells:
-        least, greatest, total = cells.agg(F.min("outcome"), F.max("outcome"), F.sum("count")).first()
-        if least == greatest:
-            return lambda rows: rows.withColumn("estimate", F.lit(float(least or 0)))
-        is_chance = isinstance(least, bool)
-        learner = (LogisticRegression if is_chance else LinearRegression)(
-            weightCol="count", regParam=prior_rows / total, standardization=False, maxIter=MAX_PASSES, tol=TOLERANCE
-        )
-        model = learner.fit(hasher.transform(cells.withColumn("label", F.col("outcome").cast("double"))))
-    estimate = vector_to_array(F.col("probability"))[1] if is_chance else F.col("prediction")
+def chance_of(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
-    def predict(rows: DataFrame) -> DataFrame:
-        scored = model.transform(hasher.transform(rows.withColumns(columns)))
-        return scored.select(*rows.columns, estimate.alias("estimate"))
 
-    return predict
+def log_odds_of(chance: Column) -> Column:
+    return F.log(chance) - F.log1p(-chance)

@@ -21,14 +21,17 @@ def pair_counts(items: DataFrame, items_per_part: int = ITEMS_PER_PART) -> DataF
     parts = sized.groupBy("basket", "parts", part).agg(F.collect_list("item").alias("items"))
 
     paired = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tile = ["basket", F.least("part", "other"), F.greatest("part", "other")]
+    placed = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    tile = ["basket", "low", "high"]
     # An explicit number keeps adaptive execution from merging tiles, which are small in bytes but not in work.
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = paired.repartition(tasks, *tile).groupBy(*tile).agg(F.collect_list("items").alias("sides"))
-
-    one_side = tiles.select("sides", F.posexplode(F.get("sides", 0)).alias("place", "one"))
-    # A tile of one part pairs each item with those behind it in the same part.
-    behind = F.slice(F.get("sides", 0), F.col("place") + 2, F.array_size(F.get("sides", 0)))
-    pairs = one_side.select("one", F.explode(F.coalesce(F.get("sides", 1), behind)).alias("two"))
+    tiles = placed.repartition(tasks, *tile).groupBy(*tile).agg(F.collect_list("items").alias("sides"))
+
+    first_side, second_side = F.get("sides", 0), F.get("sides", 1)
+    ones = tiles.select("*", F.posexplode(first_side).alias("place", "one"))
+    # The tile of a part with itself pairs each item with those behind it.
+    behind = F.slice(first_side, F.col("place") + 2, F.array_size(first_side))
+    partners = F.when(F.col("low") == F.col("high"), behind).otherwise(second_side)
+    pairs = ones.select("one", F.explode(partners).alias("two"))
     ordered = pairs.select(F.least("one", "two").alias("item_a"), F.greatest("one", "two").alias("item_b"))
     return ordered.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))

@@ -2,9 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import lookup
+from orderloom.sources.scratch import spooled
+
 COPIES_PER_BATCH = 10_000
 
 
@@ -20,13 +23,25 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], C
     return picked.select([name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
+def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and the rare other one whose key has the same hash.
+
+    Finding them shuffles eight bytes per row, so costlier steps need only see the few that repeat.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = spooled(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+
+
 def tally_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct row with `is_kept`, whether `one_per_key` keeps it, and its number of `surplus` copies."""
-    others = [name for name in rows.columns if name not in keys]
-    variants = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    is_kept = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(others)) == 1
-    marked = variants.withColumn("is_kept", is_kept)
-    return marked.withColumn("surplus", F.col("_copies") - F.col("is_kept").cast("long")).drop("_copies")
+    """Each distinct row with its `surplus`: the number of its copies that `one_per_key` drops.
+
+    A key may have any number of different rows, so they are compared with the kept one by a join.
+    """
+    variants = rows.groupBy(rows.columns).agg(F.count("*").alias("surplus"))
+    kept = one_per_key(variants, keys).withColumnRenamed("surplus", "_kept")
+    surplus = F.col("surplus") - F.isnotnull("_kept").cast("long")
+    return lookup(variants, kept, rows.columns, "left").withColumn("surplus", surplus).drop("_kept")
 
 
 def repeat_rows(rows: DataFrame, times: str, batch: int = COPIES_PER_BATCH) -> DataFrame:

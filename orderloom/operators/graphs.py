@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import or_zero
+from orderloom.operators.duplicates import with_repeated_key
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import spooled
 
@@ -23,11 +24,10 @@ def links_by_shared_token(holdings: DataFrame) -> DataFrame:
     Each is linked to the token's least holder alone, so a token held by millions gives that many
     edges and not their square.
     """
-    holders = holdings.groupBy(F.xxhash64("token"), "token").agg(
-        F.min("node").alias("parent"), F.max("node").alias("last")
-    )
-    shared = holders.where(F.col("parent") != F.col("last")).select("token", "parent")
-    return lookup(holdings, shared, ["token"]).select("node", "parent")
+    shared = with_repeated_key(holdings, ["token"]).distinct()
+    holders = shared.groupBy(F.xxhash64("token"), "token").agg(F.min("node").alias("parent"), F.count("*").alias("all"))
+    least = holders.where(F.col("all") > 1).select("token", "parent")
+    return lookup(shared, least, ["token"]).select("node", "parent")
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     downward = edges.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
         distinct = downward.where(F.col("node") != F.col("parent")).distinct()
-        downward = spooled(distinct.mapInArrow(_chunk_contraction(edges_per_chunk), distinct.schema))
+        downward = spooled(distinct.mapInArrow(_chunk_settler(edges_per_chunk), distinct.schema))
         if _is_forest_of_stars(downward):
             return downward.withColumnRenamed("parent", "root")
         downward = _small_star(_large_star(downward))
@@ -66,7 +66,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return degrees.where(F.col("is_child") & (F.col("edges") > 1)).isEmpty()
 
 
-def _chunk_contraction(edges_per_chunk: int) -> Callable[[Batches], Batches]:
+def _chunk_settler(edges_per_chunk: int) -> Callable[[Batches], Batches]:
     """A task function that turns each chunk of edges into stars with the same components.
 
     It is nested so that it travels with the task, and executors need not have this package.
@@ -84,7 +84,7 @@ def _chunk_contraction(edges_per_chunk: int) -> Callable[[Batches], Batches]:
         children = np.flatnonzero(root != np.arange(len(nodes)))
         return pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 
-    def contract(batches: Batches) -> Batches:
+    def settle(batches: Batches) -> Batches:
         chunk, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, edges_per_chunk):
@@ -96,7 +96,7 @@ def _chunk_contraction(edges_per_chunk: int) -> Callable[[Batches], Batches]:
         if chunk:
             yield stars(chunk)
 
-    return contract
+    return settle
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from orderloom.operators.joins import having_key, lacking_key
+from orderloom.sources.scratch import cached
 from orderloom.sources.tables import Table
 
 
@@ -33,10 +34,20 @@ class Upsert:
         return lacking_key(stored, self.keys).unionByName(self.rows)
 
     def write_to(self, table: Table, **notes: Any) -> None:
-        """Change a table in one commit, rewriting only the partitions that lose or gain a row."""
+        """Change a table in one commit, rewriting only the partitions that lose or gain a row.
+
+        The keys alone are matched first. Those really stored are mostly few enough for Spark to
+        broadcast them, and then the rows that stay are copied without a shuffle.
+        """
+        coming = table.gathered(self.rows)
         if not table.exists():
-            table.replace(self.rows, **notes)
+            table.replace(coming, **notes)
         elif not table.is_partitioned():
-            table.replace(self.applied_to(table.read()), **notes)
-        elif partitions := table.partitions_of(self.touched(table.read())):
-            table.replace_partitions(self.applied_to(table.read(partitions)), partitions, **notes)
+            table.replace(table.gathered(self.applied_to(table.read())), **notes)
+        else:
+            partition = table.partitioning.value().cast("string").alias("_partition")
+            with cached(self.displaced(table.read()).select(partition, *self.keys.columns).distinct()) as going:
+                losing = {name for (name,) in going.select("_partition").distinct().collect()}
+                if partitions := losing | table.partitions_of(self.rows):
+                    staying = lacking_key(table.read(partitions), going.drop("_partition"))
+                    table.replace_partitions(staying.unionByName(coming), partitions, **notes)

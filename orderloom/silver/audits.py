@@ -7,7 +7,7 @@ from orderloom.functions.cleansing import admission_checks, cleansed_columns, is
 from orderloom.functions.dates import month_label, read_delivery_date, read_order_date
 from orderloom.functions.numbers import total
 from orderloom.functions.orders import DELIVERED
-from orderloom.operators.duplicates import one_per_key
+from orderloom.operators.duplicates import one_per_key, with_repeated_key
 from orderloom.schemas import ORDER_KEY
 from orderloom.sources import inputs
 
@@ -75,7 +75,8 @@ def admitted_spellings(raw: DataFrame, column: str) -> DataFrame:
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """Ids with several silver rows: 'resent' if only the date's spelling differs, else a 'conflict'."""
     cleansed = cleansed_columns()
-    orders = raw.where(is_admitted()).groupBy(*ORDER_KEY).agg(F.min(cleansed["amount"]).alias("amount"))
+    suspects = with_repeated_key(raw, ["order_id"]).where(is_admitted())
+    orders = suspects.groupBy(*ORDER_KEY).agg(F.min(cleansed["amount"]).alias("amount"))
     per_id = orders.groupBy("order_id").agg(
         F.count("*").alias("row_count"),
         # Wrapped in a struct, a missing customer counts as one.

@@ -18,8 +18,21 @@ def silver_orders(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def silver_table(warehouse: AnyWarehouse) -> AnyTable:
-    """Filed by order month, so that later loads and merges leave other months alone."""
-    return warehouse.table(SILVER, "orders", BY_ORDER_MONTH)
+    """The table for full rebuilds, which write straight from their one shuffle and file nothing by month."""
+    return warehouse.table(SILVER, "orders")
+
+
+def monthly_silver_table(warehouse: Warehouse, history: DataFrame) -> Table:
+    """The same table filed by order month, so that loads and merges leave other months alone.
+
+    It is refiled once after a full rebuild. If there is no table yet, it starts as `history`.
+    """
+    table = warehouse.table(SILVER, "orders", BY_ORDER_MONTH)
+    if not table.exists():
+        table.replace(history)
+    elif not table.is_partitioned():
+        table.replace(table.gathered(table.read()))
+    return table
 
 
 def cleanse(raw: DataFrame) -> DataFrame:
@@ -34,11 +47,3 @@ def cleanse(raw: DataFrame) -> DataFrame:
 def as_silver(admitted: DataFrame) -> DataFrame:
     """The seventeen silver columns of raw orders that passed the checks."""
     return admitted.select(*cleansed_columns().values()).withColumns(audit_columns())
-
-
-def seeded_silver_table(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> Table:
-    """The warehouse's silver table, first filled with the order history if there is none yet."""
-    table = silver_table(warehouse)
-    if not table.exists():
-        table.replace(inputs.order_history(spark, source_dir))
-    return table

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.cleansing import admission_checks, is_admitted
-from orderloom.operators.duplicates import repeat_rows, tally_copies
+from orderloom.operators.concurrent import run_concurrently
+from orderloom.operators.duplicates import repeat_rows, tally_copies, with_repeated_key
 from orderloom.schemas import ORDER_KEY
-from orderloom.silver.orders import as_silver, silver_table
+from orderloom.silver.orders import cleanse, silver_table
 from orderloom.sources import inputs
-from orderloom.sources.scratch import cached
 from orderloom.sources.warehouse import SILVER, AnyTable, AnyWarehouse, Warehouse
 
 REASON_BY_CHECK = {
@@ -33,10 +33,17 @@ def quarantine_table(warehouse: AnyWarehouse) -> AnyTable:
 
 def cleanse_with_quarantine(raw: DataFrame, warehouse: AnyWarehouse) -> None:
     """Replace the silver table and its quarantine. Together they have as many rows as `raw`."""
-    with cached(tally_copies(raw.where(is_admitted()), ORDER_KEY)) as admitted:
-        silver_table(warehouse).replace(as_silver(admitted.where("is_kept")))
-        copies = repeat_rows(admitted.drop("is_kept"), "surplus").withColumn("reject_reason", F.lit(DUPLICATE))
-        quarantine_table(warehouse).replace(rejected(raw).unionByName(copies))
+    run_concurrently(
+        raw.sparkSession,
+        lambda: silver_table(warehouse).replace(cleanse(raw)),
+        lambda: quarantine_table(warehouse).replace(rejected(raw).unionByName(surplus_copies(raw))),
+    )
+
+
+def surplus_copies(raw: DataFrame) -> DataFrame:
+    """The rows that pass all checks and are dropped because another row of their order is kept."""
+    tallied = tally_copies(with_repeated_key(raw, ORDER_KEY).where(is_admitted()), ORDER_KEY)
+    return repeat_rows(tallied, "surplus").withColumn("reject_reason", F.lit(DUPLICATE))
 
 
 def rejected(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from orderloom import schemas
 from orderloom.functions.contacts import is_email, is_phone
 from orderloom.operators.joins import lookup
 from orderloom.sources import inputs
+from orderloom.sources.scratch import spooled
 from orderloom.sources.warehouse import SILVER, AnyTable, Warehouse
 
 
@@ -30,7 +31,8 @@ def validate(orders: DataFrame, side_table: AnyTable) -> DataFrame:
 
 def violations(orders: DataFrame) -> DataFrame:
     """The rows that fail a check, with the names of all they fail as `failed_checks`."""
-    repeated_keys = orders.groupBy(*schemas.ORDER_KEY).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
+    keys = orders.groupBy(*schemas.ORDER_KEY).agg((F.count("*") > 1).alias("_repeated"))
+    repeated_keys = spooled(keys.where("_repeated"))
     failures = _failures()
     failing = lookup(orders, repeated_keys, schemas.ORDER_KEY, "left").where(reduce(operator.or_, failures.values()))
     names = F.array_compact(F.array(*[F.when(fails, name) for name, fails in failures.items()]))

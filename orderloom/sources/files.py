@@ -10,7 +10,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._location = location
+        self.location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,6 +26,10 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def discard_at_exit(self) -> None:
+        """Have a folder that this run made removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -35,7 +39,7 @@ class StoragePath:
 
     def publish_text(self, text: str) -> None:
         """Make this file appear whole or not at all. Raises `FileExistsError` if it is there."""
-        folder = self._location.rpartition("/")[0]
+        folder = self.location.rpartition("/")[0]
         draft = StoragePath(self._spark, f"{folder}/{uuid.uuid4().hex}.draft")._path
         stream = self._files.create(draft, False)
         try:
@@ -43,4 +47,4 @@ class StoragePath:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._location)
+            raise FileExistsError(self.location)

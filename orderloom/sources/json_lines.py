@@ -33,11 +33,17 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
 
 
 def json_fields(lines: DataFrame) -> DataFrame:
-    """One row per top-level field of each line that is one JSON object: `field_name` and `value_type`."""
+    """Per `file_name`, top-level `field_name` and `value_type`: the `lines` that are one JSON object and hold it.
+
+    Most lines of a file have the same fields and types, so they are counted before being taken apart.
+    """
+    outlines = F.transform("_outlines", lambda outline: F.regexp_replace(outline, "[0-9]++", "0"))
+    shapes = _with_fields(lines).groupBy("file_name", "_names", outlines.alias("_outlines")).count()
     # The outer form keeps Spark from deriving a filter that would parse every line a second time.
-    fields = _with_fields(lines).select("*", F.posexplode_outer("_names").alias("_at", "field_name"))
-    counted = fields.where(F.col("_at") == _place_of(F.col("field_name")))
-    return counted.select(*lines.columns, "field_name", _value_type(F.col("_at")).alias("value_type"))
+    fields = shapes.select("*", F.posexplode_outer("_names").alias("_at", "field_name"))
+    last_of_name = fields.where(F.col("_at") == _place_of(F.col("field_name")))
+    value_type = _value_type(F.col("_at")).alias("value_type")
+    return last_of_name.groupBy("file_name", "field_name", value_type).agg(F.sum("count").alias("lines"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources.files import StoragePath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,14 +37,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def spooled(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet in the shared folder.
+    """Like `checkpointed`, but as Parquet in a new folder, which goes when the application ends.
 
-    That costs a little more to start and pays for large rows, which are compressed and can be read
-    by column, and in loops, where Spark's size estimates would otherwise compound from pass to pass.
+    That costs a little more to start. In return the rows can be read by column, and Spark knows their
+    real size: a join broadcasts them if they are small, leaving its other side unshuffled, and in a
+    loop no estimate compounds from pass to pass.
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    StoragePath(spark, folder).discard_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

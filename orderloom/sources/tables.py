@@ -52,7 +52,8 @@ class _Commit:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The partition that a folder holds. All folders of an unpartitioned table hold the same."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
 class Table:
@@ -62,11 +63,16 @@ class Table:
         self.spark = spark
         self.location = location
         self.partitioning = partitioning
+        self._version_seen = 0
 
     def version(self) -> int:
-        """The number of completed writes."""
-        names = StoragePath(self.spark, f"{self.location}/commits").child_names()
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The number of completed writes. A stream makes many, so they are listed only once."""
+        if not self._version_seen:
+            names = StoragePath(self.spark, f"{self.location}/commits").child_names()
+            self._version_seen = sum(name.endswith(".json") for name in names)
+        while self._commit_file(self._version_seen + 1).exists():
+            self._version_seen += 1
+        return self._version_seen
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -86,8 +92,8 @@ class Table:
     def retired_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They may go once no job is using the table."""
         writes = StoragePath(self.spark, f"{self.location}/data").child_names()
-        found = {f"{self.location}/data/{folder}" for write in writes for folder in self._folders_of(write)}
-        return sorted(found.difference(self.folders()))
+        found = {folder for write in writes for folder in self._partition_folders(write) or [write]}
+        return [f"{self.location}/data/{folder}" for folder in sorted(found.difference(self._latest().folders))]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, or only those of some partitions, whose folders alone are opened."""
@@ -108,6 +114,15 @@ class Table:
         values = rows.select(self.partitioning.value().cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition gets few files, and a large one still many tasks.
+
+        A write itself never shuffles: each task writes one file for every partition it has rows of.
+        """
+        if not self.partitioning:
+            return rows
+        return rows.withColumn("_folder", self.partitioning.value()).hint("rebalance", "_folder").drop("_folder")
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make these rows the whole table."""
         self._commit(rows, lambda folder: False, notes)
@@ -126,7 +141,7 @@ class Table:
         pieces = Counter(_partition_of(folder) for folder in commit.folders)
         scattered = {partition for partition, count in pieces.items() if count > most_folders}
         if scattered:
-            self.replace_partitions(self.read(scattered), scattered, **commit.notes)
+            self.replace_partitions(self.gathered(self.read(scattered)), scattered, **commit.notes)
 
     def _latest(self) -> _Commit:
         version = self.version()
@@ -152,13 +167,10 @@ class Table:
         if self.partitioning:
             name = self.partitioning.name
             filed = rows if name in rows.columns else rows.withColumn(name, self.partitioning.value())
-            # Rebalancing gathers each partition into few files and splits a hot one over many tasks.
-            writer = filed.hint("rebalance", name).write.partitionBy(name)
+            writer = filed.write.partitionBy(name)
         writer.parquet(f"{self.location}/data/{write}")
-        return self._folders_of(write)
+        return self._partition_folders(write) if self.partitioning else [write]
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partitioning:
-            return [write]
+    def _partition_folders(self, write: str) -> list[str]:
         names = StoragePath(self.spark, f"{self.location}/data/{write}").child_names()
-        return sorted(f"{write}/{name}" for name in names if name.startswith(f"{self.partitioning.name}="))
+        return sorted(f"{write}/{name}" for name in names if "=" in name)

@@ -73,5 +73,5 @@ def unseen_messages(messages: DataFrame, ledger: Table) -> DataFrame:
 
 def record_messages(messages: DataFrame, ledger: Table, **notes: object) -> None:
     """Append the unseen messages to a ledger."""
-    ledger.append(unseen_messages(messages, ledger), **notes)
+    ledger.append(ledger.gathered(unseen_messages(messages, ledger)), **notes)
     ledger.compact()

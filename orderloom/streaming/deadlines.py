@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import MICROS_PER_HOUR
-from orderloom.functions.messages import DELETED, is_insert, order_state
+from orderloom.functions.messages import is_delete, is_insert, order_state
 from orderloom.operators.joins import having_key, lookup
 from orderloom.operators.upsert import Upsert
 from orderloom.sources import inputs
@@ -13,7 +13,7 @@ from orderloom.sources.warehouse import GOLD, SILVER, Warehouse
 from orderloom.streaming.base import FeedStream, by_utc_month, record_messages
 
 DEADLINE_HOURS = 240
-CLOSING_STATES = ("delivered", "cancelled", "returned", DELETED)
+CLOSING_STATUSES = ("delivered", "cancelled", "returned")
 
 _CLOCK = "latest_change_micros"
 
@@ -37,7 +37,7 @@ class OrderDeadlines(FeedStream):
         self.ledger = warehouse.table(SILVER, f"{self.name}_messages", by_utc_month("changed_month", "changed_at"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        closes = order_state().isin(*CLOSING_STATES)
+        closes = is_delete() | order_state().isin(*CLOSING_STATUSES)
         return feed.select("message_id", "order_id", "changed_at", is_insert().alias("places"), closes.alias("closes"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -40,10 +40,10 @@ class CustomerSessions(FeedStream):
         """Sessions add up their orders, so they are committed with the batch id, which guards against a replay."""
         with cached(unseen_messages(batch, self.ledger)) as placed:
             if not self.table.exists():
-                self.table.replace(unite(bursts(placed)), batch_id=batch_id)
+                self.table.replace(self.table.gathered(unite(bursts(placed))), batch_id=batch_id)
             elif self.table.notes()["batch_id"] != batch_id:
                 self._extend(placed, batch_id)
-            self.ledger.append(placed.select("message_id", "changed_at"))
+            self.ledger.append(self.ledger.gathered(placed.select("message_id", "changed_at")))
         self.ledger.compact()
 
     def _extend(self, placed: DataFrame, batch_id: int) -> None:

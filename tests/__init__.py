@@ -1,0 +1,5 @@
+"""Tests of the library. Every order, name, email address and phone number in them is made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")
