@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.orders import purchases
 from orderloom.operators.cooccurrence import pair_counts
 from orderloom.operators.joins import lookup
+from orderloom.session import shuffle_partitions
 from orderloom.sources import inputs
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import checkpointed, spooled
@@ -79,9 +80,8 @@ def frequent_sets(
         frequent = bought.groupBy("product_name").agg((F.count("*") >= needed).alias("frequent")).where("frequent")
         items = F.collect_list(F.when(F.col("frequent"), F.col("product_name"))).alias("items")
         baskets = lookup(bought, frequent, ["product_name"], "left").groupBy("customer_id").agg(items)
-        tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Half a basket less, so that no rounding error can raise the threshold by one.
-        miner = FPGrowth(minSupport=(needed - 0.5) / customers, numPartitions=tasks)
+        miner = FPGrowth(minSupport=(needed - 0.5) / customers, numPartitions=shuffle_partitions(orders.sparkSession))
         sets = miner.fit(checkpointed(baskets.select("items"))).freqItemsets
     return sets.select(
         F.sort_array("items").alias("products"),

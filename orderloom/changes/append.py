@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.cleansing import is_admitted
 from orderloom.functions.dates import label_of_month_number, month_number, read_order_date
 from orderloom.functions.numbers import or_zero
-from orderloom.operators.joins import having_key, lacking_key
+from orderloom.functions.orders import latest_order_date
+from orderloom.operators.duplicates import one_per_key
+from orderloom.operators.joins import having_key
 from orderloom.schemas import ORDER_KEY
-from orderloom.silver.orders import cleanse, monthly_silver_table
+from orderloom.silver.orders import as_silver, monthly_silver_table
 from orderloom.sources import inputs
 from orderloom.sources.scratch import spooled
 from orderloom.sources.tables import Table
@@ -22,18 +24,28 @@ def silver_append_new_orders(spark: SparkSession, source_dir: str, output_dir: s
 
 
 def append_new_orders(raw: DataFrame, table: Table) -> DataFrame:
-    """Cleanse and append the raw orders whose id, customer and date are not stored, and report by month."""
-    before = table.read()
-    skipped = spooled(_stored_already(raw, before))
-    table.append(cleanse(lacking_key(raw, skipped)))
-    return _load_report(before, skipped.select(read_order_date(F.col("order_date")).alias("order_date")), table.read())
-
-
-def _stored_already(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """The raw keys of the admissible orders that are stored. Only key columns are shuffled to find them."""
-    offered = raw.where(is_admitted()).select(*ORDER_KEY, read_order_date(F.col("order_date")).alias("ordered_on"))
-    held = stored.select(*ORDER_KEY).withColumnRenamed("order_date", "ordered_on").distinct()
-    return having_key(offered, held).select(*ORDER_KEY).distinct()
+    """Cleanse and append the raw orders whose id, customer and date are not stored, and report by month.
+
+    A stored order enters duplicate removal as a bare key that beats its copies in the export. So one
+    shuffle of the export does both, and no join has to move it again.
+    """
+    before, admitted = table.read(), raw.where(is_admitted())
+    skipped = spooled(_stored_already(admitted, table))
+    blockers = skipped.select(F.lit(False), "order_id", "customer_id", "date_text").toDF("is_new", *ORDER_KEY)
+    rivals = blockers.unionByName(admitted.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    table.append(as_silver(one_per_key(rivals, ORDER_KEY).where("is_new")))
+    return _load_report(before, skipped, table.read())
+
+
+def _stored_already(admitted: DataFrame, table: Table) -> DataFrame:
+    """The key and raw `date_text` of each offered order that is stored.
+
+    Orders dated after the table's last day cannot be, and only the months of the others are searched.
+    """
+    text = F.col("order_date")
+    keys = admitted.select(*ORDER_KEY).withColumns({"date_text": text, "order_date": read_order_date(text)})
+    offered = spooled(keys.where(F.col("order_date") <= latest_order_date(table.read())).distinct())
+    return having_key(offered, table.read(table.partitions_of(offered)).select(*ORDER_KEY).distinct())
 
 
 def _load_report(before: DataFrame, skipped: DataFrame, after: DataFrame) -> DataFrame:

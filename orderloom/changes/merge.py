@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.functions.cleansing import is_admitted
 from orderloom.functions.messages import MESSAGE_ORDER, is_delete
+from orderloom.operators.concurrent import run_concurrently
 from orderloom.operators.duplicates import one_per_key
-from orderloom.operators.joins import having_key, lookup
+from orderloom.operators.joins import is_hot_key, lookup
 from orderloom.operators.upsert import Upsert
 from orderloom.silver.orders import as_silver, monthly_silver_table
 from orderloom.sources import inputs
@@ -18,13 +19,14 @@ from orderloom.sources.warehouse import Warehouse
 def silver_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored silver table, in one commit, and return the table."""
     table = monthly_silver_table(Warehouse(spark, output_dir), inputs.order_history(spark, source_dir))
-    feed_upsert(inputs.order_feed(spark, source_dir)).write_to(table)
+    feed_upsert(inputs.order_feed(spark, source_dir), table.read()).write_to(table)
     return table.read()
 
 
 def silver_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """What merging the feed really changes for each order: rows, amount and columns."""
-    return change_log(inputs.order_history(spark, source_dir), feed_upsert(inputs.order_feed(spark, source_dir)))
+    stored = inputs.order_history(spark, source_dir)
+    return change_log(stored, feed_upsert(inputs.order_feed(spark, source_dir), stored))
 
 
 def winning_messages(feed: DataFrame) -> DataFrame:
@@ -33,10 +35,12 @@ def winning_messages(feed: DataFrame) -> DataFrame:
     return one_per_key(usable.select(*MESSAGE_ORDER, "change_type", *schemas.BRONZE.names), ["order_id"], F.max)
 
 
-def feed_upsert(feed: DataFrame) -> Upsert:
+def feed_upsert(feed: DataFrame, stored: DataFrame) -> Upsert:
     """The feed's effect on silver: a winning message removes all rows of its order, or replaces them with one."""
-    winners = spooled(winning_messages(feed))
-    return Upsert(keys=winners.select("order_id"), rows=as_silver(winners.where(~is_delete())))
+    winners, hot = run_concurrently(
+        feed.sparkSession, lambda: spooled(winning_messages(feed)), lambda: is_hot_key(stored, "order_id")
+    )
+    return Upsert(keys=winners.select("order_id"), rows=as_silver(winners.where(~is_delete())), hot=hot)
 
 
 def change_log(stored: DataFrame, change: Upsert) -> DataFrame:
@@ -47,10 +51,10 @@ def change_log(stored: DataFrame, change: Upsert) -> DataFrame:
     """
     compared = [name for name in schemas.ORDER_COLUMNS if name != "order_id"]
     new_rows = change.rows.select("order_id", F.struct(*compared).alias("new"))
-    stored_ids = having_key(stored.select("order_id"), change.keys).distinct()
+    stored_ids = change.displaced(stored.select("order_id")).distinct()
     successors = spooled(stored_ids.join(new_rows, "order_id", "left"))
     differences = [(F.col("new").isNotNull() & ~F.col(c).eqNullSafe(F.col("new")[c])).alias(c) for c in compared]
-    going = lookup(stored, successors, ["order_id"]).select(
+    going = lookup(stored, successors, ["order_id"], hot=change.hot).select(
         "order_id", F.lit(True).alias("is_old"), (-F.col("amount").cast("long")).alias("delta"), *differences
     )
     coming = change.rows.select("order_id", F.lit(True).alias("is_new"), F.col("amount").alias("delta"))

@@ -27,12 +27,12 @@ def is_phone(text: Column) -> Column:
     return text.isNotNull() & text.rlike(rf"\A(?:[^0-9]*+[0-9]){{{PHONE_DIGITS}}}[^0-9]*+\z")
 
 
-def phone_digits(text: Column) -> Column:
+def digits_of(text: Column) -> Column:
     """The ASCII digits of the text."""
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
 def phone_ending(text: Column, digits: int) -> Column:
     """The last digits of a phone number, or null if it has too few."""
-    ending = F.right(phone_digits(text), F.lit(digits))
+    ending = F.right(digits_of(text), F.lit(digits))
     return F.when(F.length(ending) == digits, ending)

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.changes.merge import feed_upsert
+from orderloom.functions.orders import sales
 from orderloom.gold.marts import sales_by_customer, sales_by_day
 from orderloom.gold.refresh import CUSTOMER_CLV, DAILY_SALES
-from orderloom.operators.joins import having_key
+from orderloom.operators.concurrent import run_concurrently
+from orderloom.operators.joins import having_key, is_hot_key
 from orderloom.operators.upsert import Upsert
 from orderloom.sources import inputs
 from orderloom.sources.literals import literal_rows
@@ -26,36 +28,39 @@ BY_CUSTOMER_BUCKET = Partitioning("customer_bucket", lambda: F.pmod(F.xxhash64("
 
 def daily_sales_incremental(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily sales mart, redo the days that the feed touches, and return it with those marked."""
-    orders = inputs.order_history(spark, source_dir)
+    orders, feed = inputs.order_history(spark, source_dir), inputs.order_feed(spark, source_dir)
     mart = Warehouse(spark, output_dir).table(GOLD, DAILY_SALES.name, BY_ORDER_YEAR)
-    mart.replace(sales_by_day(orders))
-    days = refresh_days(mart, orders, feed_upsert(inputs.order_feed(spark, source_dir)))
+    _, change = run_concurrently(spark, lambda: mart.replace(sales_by_day(orders)), lambda: feed_upsert(feed, orders))
+    days = refresh_days(mart, orders, change)
     return mart.read().withColumn("was_refreshed", _is_ordered_on(days))
 
 
 def customer_clv_incremental(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lifetime value mart, redo the customers that the feed touches, and list whose value changed."""
-    orders = inputs.order_history(spark, source_dir)
+    orders, feed = inputs.order_history(spark, source_dir), inputs.order_feed(spark, source_dir)
     mart = Warehouse(spark, output_dir).table(GOLD, CUSTOMER_CLV.name, BY_CUSTOMER_BUCKET)
-    mart.replace(mart.gathered(sales_by_customer(orders)))
-    return refresh_customers(mart, orders, feed_upsert(inputs.order_feed(spark, source_dir)))
+    figures = mart.gathered(sales_by_customer(orders))
+    _, change = run_concurrently(spark, lambda: mart.replace(figures), lambda: feed_upsert(feed, orders))
+    return refresh_customers(mart, orders, change)
 
 
 def refresh_days(mart: Table, orders: DataFrame, change: Upsert) -> list[str]:
     """Make the daily sales of `orders` show the change, and return the days that lose or gain an order."""
-    touched = change.touched(orders).select(F.col("order_date").cast("string")).dropna().distinct()
-    # The calendar bounds this list, and as a literal filter it lets the scan skip files of other days.
-    days = sorted(day for (day,) in touched.collect())
-    keys = literal_rows(mart.spark, zip(days), "day string").select(F.to_date("day").alias("order_date"))
-    with cached(sales_by_day(change.applied_to(orders.where(_is_ordered_on(days))))) as figures:
-        Upsert(keys, figures).write_to(mart)
+    with change.matched(orders, F.col("order_date").cast("string")) as (matched, touched):
+        # The calendar bounds this list, and as a literal filter it lets the scan skip files of other days.
+        days = sorted(day for (day,) in touched.collect() if day)
+        keys = literal_rows(mart.spark, zip(days), "day string").select(F.to_date("day").alias("order_date"))
+        with cached(sales_by_day(matched.applied_to(sales(orders).where(_is_ordered_on(days))))) as figures:
+            Upsert(keys, figures).write_to(mart)
     return days
 
 
 def refresh_customers(mart: Table, orders: DataFrame, change: Upsert) -> DataFrame:
     """Make the lifetime values of `orders` show the change, and return the `value_changes`."""
-    touched = spooled(change.touched(orders).select("customer_id").distinct())
-    redone = Upsert(touched, spooled(sales_by_customer(change.applied_to(having_key(orders, touched)))))
+    with change.matched(orders, F.col("customer_id")) as (matched, touched):
+        customers = spooled(touched.toDF("customer_id"))
+        their_sales = having_key(sales(orders), customers, is_hot_key(orders, "customer_id"))
+        redone = Upsert(customers, spooled(sales_by_customer(matched.applied_to(their_sales))))
     outdated = redone.displaced(mart.read())
     redone.write_to(mart)
     return value_changes(outdated, redone.rows)

@@ -33,8 +33,9 @@ class Mart:
         self.table(warehouse).replace(self._sorted(self.build(orders)), **notes)
 
     def read(self, warehouse: AnyWarehouse) -> DataFrame:
-        """The stored rows, sorted again because Spark reads files in no fixed order."""
-        return self._sorted(self.table(warehouse).read())
+        """The stored rows in order. Spark reads several files in no fixed order, so those are sorted again."""
+        stored = self.table(warehouse).read()
+        return self._sorted(stored) if len(stored.inputFiles()) > 1 else stored
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sort(*self.sorted_by, ascending=self.ascending) if self.sorted_by else rows

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.contacts import is_email, is_phone, phone_digits, tidy_email
+from orderloom.functions.contacts import digits_of, is_email, is_phone, tidy_email
 from orderloom.functions.numbers import total_if
 from orderloom.functions.orders import is_sale
 from orderloom.operators.graphs import connected_components, links_by_shared_token
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import is_hot_key, lookup
 from orderloom.sources import inputs
 from orderloom.sources.scratch import spooled
 
@@ -24,9 +24,9 @@ def identity_groups(orders: DataFrame) -> DataFrame:
     # An email holds an '@' and a phone only digits, so the two kinds of token cannot be confused.
     tokens = F.explode(F.array(F.when(is_email(email), email), F.when(is_phone(phone), phone)))
     holdings = contacts.select(F.col("customer_id").alias("node"), tokens.alias("token")).dropna()
-    members = with_group(contacts.groupBy("customer_id").agg(F.sum("sales").alias("sales")), holdings)
+    members = spooled(with_group(contacts.groupBy("customer_id").agg(F.sum("sales").alias("sales")), holdings))
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("sales").alias("group_value"))
-    return lookup(members.drop("sales"), groups, ["group_id"])
+    return lookup(members.drop("sales"), groups, ["group_id"], hot=is_hot_key(members, "group_id"))
 
 
 def contact_usage(orders: DataFrame) -> DataFrame:
@@ -40,11 +40,11 @@ def contact_usage(orders: DataFrame) -> DataFrame:
         total_if(is_sale(), "amount").alias("sales"),
         F.max("order_date").alias("last_order_date"),
     )
-    return spooled(usage.withColumns({"email": tidy_email(F.col("email")), "phone": phone_digits(F.col("phone"))}))
+    return spooled(usage.withColumns({"email": tidy_email(F.col("email")), "phone": digits_of(F.col("phone"))}))
 
 
 def with_group(customers: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Add `group_id`: the least customer reached through chains of shared tokens, or the customer's own id."""
+    """Add to each customer's one row the `group_id`: the least customer reached through shared tokens."""
     roots = connected_components(links_by_shared_token(holdings)).withColumnRenamed("node", "customer_id")
     rooted = lookup(customers, roots, ["customer_id"], "left")
     return rooted.withColumn("group_id", F.coalesce("root", "customer_id")).drop("root")

@@ -15,10 +15,11 @@ nothing about a person and link nobody. Every account is in the result all the s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.contacts import PHONE_DIGITS, is_email, is_phone
+from orderloom.functions.contacts import PHONE_DIGITS, digits_of, is_email, is_phone
 from orderloom.functions.spelling import cut, fingerprint
 from orderloom.matching.accounts import contact_usage, with_group
-from orderloom.operators.joins import lacking_key, lookup
+from orderloom.operators.duplicates import with_repeated_key
+from orderloom.operators.joins import is_hot_key, lacking_key, lookup
 from orderloom.sources import inputs
 from orderloom.sources.scratch import spooled
 
@@ -39,48 +40,61 @@ def merged_customers(orders: DataFrame) -> DataFrame:
     and phone with which they ordered most, since a mistyped one is rarely repeated.
     """
     contacts = contact_usage(orders)
-    usage = with_group(contacts, _typo_tokens(_personal_contacts(contacts))).withColumnRenamed("group_id", "person_id")
-    people = usage.groupBy("person_id").agg(
-        F.count_distinct("customer_id").alias("account_count"),
-        _most_used("email", is_email(F.col("email"))),
-        _most_used("phone", is_phone(F.col("phone"))),
-        F.sum("orders").alias("order_count"),
-        F.sum("sales").alias("lifetime_value"),
-        F.max("last_order_date").alias("last_order_date"),
+    claims = {"email": _claim("email", is_email(F.col("email"))), "phone": _claim("phone", is_phone(F.col("phone")))}
+    # The same figures sum up an account's contacts and then a person's accounts.
+    figures = [F.max(name).alias(name) for name in (*claims, "last_order_date")]
+    figures += [F.sum(name).alias(name) for name in ("orders", "sales")]
+    accounts = contacts.withColumns(claims).groupBy("customer_id").agg(*figures)
+    members = spooled(with_group(accounts, _typo_tokens(_personal_contacts(contacts))))
+    people = members.groupBy("group_id").agg(F.count("*").alias("account_count"), *figures)
+    ids = members.select("customer_id", "group_id")
+    return lookup(ids, people, ["group_id"], hot=is_hot_key(ids, "group_id")).select(
+        "customer_id",
+        F.col("group_id").alias("person_id"),
+        "account_count",
+        "email.email",
+        "phone.phone",
+        F.col("orders").alias("order_count"),
+        F.col("sales").alias("lifetime_value"),
+        "last_order_date",
     )
-    return lookup(usage.select("customer_id", "person_id").distinct(), people, ["person_id"])
 
 
-def _most_used(contact: str, is_valid: Column) -> Column:
-    return F.max(F.when(is_valid, F.struct("orders", "last_order_date", contact)))[contact].alias(contact)
+def _claim(contact: str, is_valid: Column) -> Column:
+    """A valid contact behind what speaks for it, so that the greatest claim is the most used one."""
+    return F.when(is_valid, F.struct("orders", "last_order_date", contact))
 
 
 def _personal_contacts(contacts: DataFrame) -> DataFrame:
-    """Rows of `customer_id` and `contact`; a phone comes with the `name` that must agree, an email with none."""
+    """Rows of `customer_id`, `contact`, whether it `is_phone`, and the `block` that must agree exactly.
+
+    That is an email's digits, or for a phone the name at the start of the email given with it.
+    """
     email, phone = F.col("email"), F.col("phone")
     name = F.regexp_extract(email, r"\A\p{L}+", 0)
     # An address that lost its '@' to a typing error still has the dot of its domain.
     usable_email = F.when(email.rlike("[@.]"), email)
     usable_phone = F.when((F.abs(F.length(phone) - PHONE_DIGITS) <= 1) & (name != ""), phone)
-    kinds = F.stack(F.lit(2), usable_email, F.lit(None), usable_phone, name).alias("contact", "name")
-    given = contacts.select("customer_id", kinds).dropna(subset="contact")
-    shared_accounts = _exceeding(contacts, "customer_id", "email", MAX_EMAILS_OF_ONE_PERSON)
-    placeholders = _exceeding(given, "contact", "customer_id", MAX_ACCOUNTS_OF_ONE_PERSON)
-    return spooled(lacking_key(lacking_key(given, shared_accounts), placeholders).distinct())
+    kinds = F.stack(F.lit(2), usable_email, F.lit(False), digits_of(email), usable_phone, F.lit(True), name)
+    own = _without_shared(contacts, "customer_id", "email", MAX_EMAILS_OF_ONE_PERSON)
+    given = own.select("customer_id", kinds.alias("contact", "is_phone", "block")).dropna(subset="contact")
+    return spooled(_without_shared(spooled(given.distinct()), "contact", "customer_id", MAX_ACCOUNTS_OF_ONE_PERSON))
 
 
-def _exceeding(rows: DataFrame, key: str, counted: str, limit: int) -> DataFrame:
+def _without_shared(rows: DataFrame, key: str, counted: str, limit: int) -> DataFrame:
+    """The rows whose `key` goes with no more different values of `counted` than one person has."""
     counts = rows.groupBy(key).agg(F.count_distinct(counted).alias("count"))
-    return counts.where(F.col("count") > limit).select(key)
+    return lacking_key(rows, counts.where(F.col("count") > limit).select(key), is_hot_key(rows, key))
 
 
 def _typo_tokens(personal: DataFrame) -> DataFrame:
-    """Rows of `node` and `token`: each contact whole, and without each character that may be a typing error."""
-    contact, kept = F.col("contact"), F.col("kept")
-    is_long_email = F.length(F.substring_index(contact, "@", 1)) >= MIN_MAILBOX_LENGTH
-    at_digit = F.substring(contact, kept + 1, 1).between("0", "9")
-    is_whole_email = (kept == F.length(contact)) & is_email(contact)
-    places = personal.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length(contact))))
-    allowed = places.where(F.isnotnull("name") | is_whole_email | (is_long_email & ~at_digit))
-    token = fingerprint(F.col("name"), cut(contact, kept, F.lit(1)))
-    return allowed.select(F.col("customer_id").alias("node"), token.alias("token"))
+    """Rows of `node` and `token`: each contact whole, and without each character that may be a typing error.
+
+    A contact that is alone in its block can have no partner and needs no tokens.
+    """
+    contact, length = F.col("contact"), F.length("contact")
+    bears_typos = F.col("is_phone") | (F.length(F.substring_index(contact, "@", 1)) >= MIN_MAILBOX_LENGTH)
+    comparable = with_repeated_key(personal, ["block"]).where(bears_typos | is_email(contact))
+    places = comparable.withColumn("kept", F.explode(F.sequence(F.when(bears_typos, 0).otherwise(length), length)))
+    token = fingerprint(F.col("block"), cut(contact, F.col("kept"), F.lit(1)))
+    return places.select(F.col("customer_id").alias("node"), token.alias("token"))

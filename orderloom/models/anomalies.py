@@ -7,17 +7,15 @@ a single strong one. This follows Li et al., "ECOD: Unsupervised Outlier Detecti
 Cumulative Distribution Functions" (2022), and needs no labels.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.contacts import PHONE_DIGITS, is_email, phone_digits, tidy_email
+from orderloom.functions.contacts import PHONE_DIGITS, digits_of, is_email, tidy_email
 from orderloom.functions.numbers import or_zero
 from orderloom.functions.orders import UNKNOWN
 from orderloom.models.prices import PriceModel
 from orderloom.operators.concurrent import run_concurrently
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import is_hot_key, lookup
 from orderloom.sources import inputs
 from orderloom.sources.scratch import spooled
 
@@ -64,16 +62,20 @@ def grades(orders: DataFrame) -> DataFrame:
     """The orders with a grade per signal. Most grades count doublings over what is usual."""
     rows = _with_habits(orders)
     known = rows.dropna(subset="customer_id")
-    prices, breaks, refunders, shared_numbers = run_concurrently(
+    hot_customer = is_hot_key(rows, "customer_id")
+    prices, breaks, refunders, shared_numbers, hot_number = run_concurrently(
         orders.sparkSession,
-        partial(PriceModel.fit, orders),
-        *[partial(spooled, find(known)) for find in (_habit_breaks, _refunders, _shared_numbers)],
+        lambda: PriceModel.fit(orders),
+        lambda: spooled(_habit_breaks(known, hot_customer)),
+        lambda: spooled(_refunders(known)),
+        lambda: spooled(_shared_numbers(known)),
+        lambda: is_hot_key(rows, "number"),
     )
-    joined = lookup(prices.with_usual_amount(rows), refunders, ["customer_id"], "left")
-    joined = lookup(joined, shared_numbers, ["number"], "left")
+    joined = lookup(prices.with_usual_amount(rows), refunders, ["customer_id"], "left", hot_customer)
+    joined = lookup(joined, shared_numbers, ["number"], "left", hot_number)
     for habit, signal in SIGNAL_BY_HABIT.items():
-        found = breaks.where(F.col("habit") == habit).select("customer_id", "value", "grade")
-        joined = lookup(joined, found.toDF("customer_id", habit, signal), ["customer_id", habit], "left")
+        found = breaks.where(F.col("habit") == habit).drop("habit").toDF("customer_id", habit, signal)
+        joined = lookup(joined, found, ["customer_id", habit], "left", hot_customer)
 
     price_ratio = F.abs(F.col("amount") / F.col("usual_amount"))
     own = {
@@ -94,20 +96,20 @@ def _with_habits(orders: DataFrame) -> DataFrame:
         "place": F.when(F.col("city") != UNKNOWN, F.xxhash64("city")),
         "day": F.unix_date("order_date").cast("long"),
     }
-    return orders.withColumn("digits", phone_digits(F.col("phone"))).withColumns(habits)
+    return orders.withColumn("digits", digits_of(F.col("phone"))).withColumns(habits)
 
 
-def _habit_breaks(orders: DataFrame) -> DataFrame:
+def _habit_breaks(orders: DataFrame, hot_customer: Column) -> DataFrame:
     """Contacts and places that a customer used far less than their others, and days with far more orders.
 
     Measured against the customer's own mean, a guest account's ever new contacts are ordinary.
     """
     values = orders.unpivot("customer_id", list(SIGNAL_BY_HABIT), "habit", "value").dropna(subset="value")
-    uses = values.groupBy("customer_id", "habit", "value").count()
+    uses = spooled(values.groupBy("customer_id", "habit", "value").count())
     means = uses.groupBy("customer_id", "habit").agg(F.avg("count").alias("mean"))
     excess = F.col("count") / F.col("mean")
     grade = _doublings(F.when(F.col("habit") == "day", excess).otherwise(1 / excess)).alias("grade")
-    compared = lookup(uses, means.where(F.col("mean") > 1), ["customer_id", "habit"])
+    compared = lookup(uses, means.where(F.col("mean") > 1), ["customer_id", "habit"], hot=hot_customer)
     return compared.select("customer_id", "habit", "value", grade).where(F.col("grade") > 0)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
+from orderloom.session import shuffle_partitions
 
 ITEMS_PER_PART = 256
 
@@ -24,7 +25,7 @@ def pair_counts(items: DataFrame, items_per_part: int = ITEMS_PER_PART) -> DataF
     placed = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     tile = ["basket", "low", "high"]
     # An explicit number keeps adaptive execution from merging tiles, which are small in bytes but not in work.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(items.sparkSession)
     tiles = placed.repartition(tasks, *tile).groupBy(*tile).agg(F.collect_list("items").alias("sides"))
 
     first_side, second_side = F.get("sides", 0), F.get("sides", 1)

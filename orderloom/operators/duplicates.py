@@ -5,10 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import having_key, lookup
+from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import spooled
 
 COPIES_PER_BATCH = 10_000
+# The most frequent keys are salted: up to this many, if they have more than a batch of rows.
+MOST_SALTED_KEYS = 100
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column] = F.min) -> DataFrame:
@@ -29,8 +32,10 @@ def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Finding them shuffles eight bytes per row, so costlier steps need only see the few that repeat.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    repeated = spooled(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
-    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+    repeated = spooled(hashed.groupBy("_hash").count().where(F.col("count") > 1))
+    largest = repeated.where(F.col("count") > COPIES_PER_BATCH).orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
+    hot = F.col("_hash").isin([key["_hash"] for key in largest]) if largest else None
+    return having_key(hashed, repeated.select("_hash"), hot).drop("_hash")
 
 
 def tally_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,7 +57,6 @@ def repeat_rows(rows: DataFrame, times: str, batch: int = COPIES_PER_BATCH) -> D
     count = F.col(times)
     batches = rows.where(count > 0).withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(batch))))
     # An explicit number keeps adaptive execution from merging the batches, which are small in bytes.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = batches.repartition(tasks, *batches.columns)
+    spread = batches.repartition(shuffle_partitions(rows.sparkSession), *batches.columns)
     copy = F.explode(F.sequence(F.lit(1), F.least(count - F.col("_done"), F.lit(batch))))
     return spread.withColumn("_copy", copy).drop(times, "_done", "_copy")

@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import or_zero
 from orderloom.operators.duplicates import with_repeated_key
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import is_hot_key, lookup
 from orderloom.sources.scratch import spooled
 
 EDGES_PER_CHUNK = 1_000_000
@@ -24,10 +24,10 @@ def links_by_shared_token(holdings: DataFrame) -> DataFrame:
     Each is linked to the token's least holder alone, so a token held by millions gives that many
     edges and not their square.
     """
-    shared = with_repeated_key(holdings, ["token"]).distinct()
+    shared = spooled(with_repeated_key(holdings, ["token"]).distinct())
     holders = shared.groupBy(F.xxhash64("token"), "token").agg(F.min("node").alias("parent"), F.count("*").alias("all"))
     least = holders.where(F.col("all") > 1).select("token", "parent")
-    return lookup(shared, least, ["token"]).select("node", "parent")
+    return lookup(shared, least, ["token"], hot=is_hot_key(shared, "token")).select("node", "parent")
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -43,20 +43,21 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         downward = spooled(distinct.mapInArrow(_chunk_settler(edges_per_chunk), distinct.schema))
         if _is_forest_of_stars(downward):
             return downward.withColumnRenamed("parent", "root")
-        downward = _small_star(_large_star(downward))
+        downward = _small_star(_large_star(downward), is_hot_key(downward, "node"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's least neighbour."""
     least = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    return lookup(edges, least, ["parent"], "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    onward = lookup(edges, least, ["parent"], "left", is_hot_key(edges, "parent"))
+    return onward.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_hub: Column) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return lookup(edges, least, ["node"]).select(moved.alias("node"), F.col("least").alias("parent"))
+    return lookup(edges, least, ["node"], hot=is_hub).select(moved.alias("node"), F.col("least").alias("parent"))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

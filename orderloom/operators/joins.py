@@ -1,30 +1,54 @@
-"""Joins of many rows with one row per key, shaped so that a hot key can be split."""
+"""Joins of many rows with one row per key, shaped so that a hot key does not end up in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.session import shuffle_partitions
 
-def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+HOT_SHARE = 0.01
+
+
+def lookup(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", hot: Column | None = None
+) -> DataFrame:
     """Join `rows` with a `side` that has one row per key. Null keys match each other.
 
-    Adaptive execution broadcasts the side if it measures small, and otherwise splits the hot keys
-    of `rows` over many tasks. It splits only a join that shuffles both inputs itself and whose
-    partitioning no later step reuses, which rules out the usual join of a table with its own
-    aggregate. Null-safe keys are partitioned differently from the plain columns, so here both
-    conditions hold, unless two lookups on the same keys follow each other.
+    Spark broadcasts the side if it measures small. Otherwise the keys named by `hot`, from
+    `is_hot_key`, are salted: their side row goes to every task and their rows stay spread out.
+
+    Adaptive execution splits any other large key. It splits only a join that shuffles both inputs
+    itself and whose partitioning no later step reuses, which rules out the usual join of a table
+    with its own aggregate. Null-safe keys are partitioned differently from the plain columns, so
+    here both conditions hold, unless two lookups on the same keys follow each other.
     """
+    if hot is not None:
+        salts = shuffle_partitions(rows.sparkSession)
+        # The task's number spreads even identical rows, and is the same when a lost task runs again.
+        salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+        copied = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+        return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
     renamed = {key: f"_side_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(side.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def having_key(rows: DataFrame, keys: DataFrame, hot: Column | None = None) -> DataFrame:
     """The rows whose key is among `keys`, all of whose columns are compared."""
-    return lookup(rows, keys, keys.columns, "left_semi")
+    return lookup(rows, keys, keys.columns, "left_semi", hot)
 
 
-def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def lacking_key(rows: DataFrame, keys: DataFrame, hot: Column | None = None) -> DataFrame:
     """The rows whose key is not among `keys`, all of whose columns are compared."""
-    return lookup(rows, keys, keys.columns, "left_anti")
+    return lookup(rows, keys, keys.columns, "left_anti", hot)
+
+
+def is_hot_key(rows: DataFrame, *keys: str) -> Column:
+    """A test that holds for every key in over `HOT_SHARE` of the rows, and for at most 1 / `HOT_SHARE` keys.
+
+    Finding them takes one pass over the key columns that shuffles no rows.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    (hashes,) = rows.select(F.expr(key_hash).alias("hash")).freqItems(["hash"], HOT_SHARE).first()
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)

@@ -1,9 +1,11 @@
 """Insert, replace and delete by key, on a DataFrame or in a stored table."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from orderloom.operators.joins import having_key, lacking_key
 from orderloom.sources.scratch import cached
@@ -12,42 +14,42 @@ from orderloom.sources.tables import Table
 
 @dataclass(frozen=True)
 class Upsert:
-    """Every stored row that has one of the distinct `keys` goes, and `rows` come.
+    """Every stored row that has one of the `keys` goes, and `rows` come.
 
     A key without a new row is a delete. Both frames are read more than once, so pass them cached or
-    checkpointed.
+    checkpointed. If the stored rows may repeat a key without end, pass their `is_hot_key` as `hot`.
     """
 
     keys: DataFrame
     rows: DataFrame
+    hot: Column | None = None
 
     def displaced(self, stored: DataFrame) -> DataFrame:
         """The stored rows that go."""
-        return having_key(stored, self.keys)
-
-    def touched(self, stored: DataFrame) -> DataFrame:
-        """The rows that go and the rows that come: all that can move a figure derived from the table."""
-        return self.displaced(stored).unionByName(self.rows)
+        return having_key(stored, self.keys, self.hot)
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """The rows afterwards."""
-        return lacking_key(stored, self.keys).unionByName(self.rows)
+        return lacking_key(stored, self.keys, self.hot).unionByName(self.rows)
 
-    def write_to(self, table: Table, **notes: Any) -> None:
-        """Change a table in one commit, rewriting only the partitions that lose or gain a row.
+    @contextmanager
+    def matched(self, stored: DataFrame, group: Column) -> Iterator[tuple["Upsert", DataFrame]]:
+        """Within a block: this change with only the keys that are stored, and each `group` that loses or gains a row.
 
-        The keys alone are matched first. Those really stored are mostly few enough for Spark to
-        broadcast them, and then the rows that stay are copied without a shuffle.
+        Only keys are moved to find them. The stored ones are mostly few enough for Spark to broadcast,
+        and then the rows that stay are not shuffled at all.
         """
-        coming = table.gathered(self.rows)
-        if not table.exists():
-            table.replace(coming, **notes)
-        elif not table.is_partitioned():
-            table.replace(table.gathered(self.applied_to(table.read())), **notes)
-        else:
-            partition = table.partitioning.value().cast("string").alias("_partition")
-            with cached(self.displaced(table.read()).select(partition, *self.keys.columns).distinct()) as going:
-                losing = {name for (name,) in going.select("_partition").distinct().collect()}
-                if partitions := losing | table.partitions_of(self.rows):
-                    staying = lacking_key(table.read(partitions), going.drop("_partition"))
-                    table.replace_partitions(staying.unionByName(coming), partitions, **notes)
+        label = group.alias("_group")
+        with cached(self.displaced(stored).select(label, *self.keys.columns).distinct()) as going:
+            touched = going.select("_group").union(self.rows.select(label)).distinct()
+            yield replace(self, keys=going.drop("_group")), touched
+
+    def write_to(self, table: Table, **notes: Any) -> None:
+        """Change a table in one commit, rewriting only the partitions that lose or gain a row."""
+        if not table.is_partitioned():
+            table.replace(table.gathered(self.applied_to(table.read()) if table.exists() else self.rows), **notes)
+            return
+        with self.matched(table.read(), table.partitioning.value().cast("string")) as (change, touched):
+            if partitions := {name for (name,) in touched.collect()}:
+                filed = replace(change, rows=table.gathered(self.rows))
+                table.replace_partitions(filed.applied_to(table.read(partitions)), partitions, **notes)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution sizes shuffles, broadcasts sides that turn out small and splits hot join keys.
@@ -16,6 +18,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketch aggregates have thousands of groups per task; by default Spark starts sorting at 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Ten marts side by side, or the batches of a stream, reuse more compiled stages than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -30,6 +34,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings within a block."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.cleansing import admission_checks
-from orderloom.functions.contacts import phone_digits, tidy_email
+from orderloom.functions.contacts import digits_of, tidy_email
 from orderloom.operators.duplicates import one_per_key
 from orderloom.operators.joins import lookup
 from orderloom.schemas import ORDER_KEY
@@ -46,7 +46,7 @@ def recover_contacts(raw: DataFrame) -> DataFrame:
 
 def _hint(column: str) -> Column:
     """One contact as the `answer`, and the other as the `clue` by which it is found."""
-    contacts = {"email": tidy_email(F.col("email")), "phone": F.concat(F.lit("+"), phone_digits(F.col("phone")))}
+    contacts = {"email": tidy_email(F.col("email")), "phone": F.concat(F.lit("+"), digits_of(F.col("phone")))}
     answer = contacts.pop(column)
     (clue,) = contacts.values()
     return F.struct(F.lit(column).alias("recovered_column"), clue.alias("clue"), answer.alias("answer"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.functions.contacts import is_email, is_phone
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import is_hot_key, lookup
 from orderloom.sources import inputs
 from orderloom.sources.scratch import spooled
 from orderloom.sources.warehouse import SILVER, AnyTable, Warehouse
@@ -34,7 +34,8 @@ def violations(orders: DataFrame) -> DataFrame:
     keys = orders.groupBy(*schemas.ORDER_KEY).agg((F.count("*") > 1).alias("_repeated"))
     repeated_keys = spooled(keys.where("_repeated"))
     failures = _failures()
-    failing = lookup(orders, repeated_keys, schemas.ORDER_KEY, "left").where(reduce(operator.or_, failures.values()))
+    marked = lookup(orders, repeated_keys, schemas.ORDER_KEY, "left", is_hot_key(orders, *schemas.ORDER_KEY))
+    failing = marked.where(reduce(operator.or_, failures.values()))
     names = F.array_compact(F.array(*[F.when(fails, name) for name, fails in failures.items()]))
     return failing.select(*orders.columns, names.alias("failed_checks"))
 

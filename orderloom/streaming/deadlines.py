@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import MICROS_PER_HOUR
 from orderloom.functions.messages import is_delete, is_insert, order_state
-from orderloom.operators.joins import having_key, lookup
+from orderloom.operators.joins import having_key, is_hot_key, lookup
 from orderloom.operators.upsert import Upsert
 from orderloom.sources import inputs
 from orderloom.sources.scratch import cached
@@ -60,11 +60,13 @@ class OrderDeadlines(FeedStream):
 
 def match_closings(milestones: DataFrame, order_ids: DataFrame) -> DataFrame:
     """For those of the orders that were placed: when first, and the first closing up to the deadline."""
-    placings = having_key(milestones.where("places"), order_ids)
+    hot = is_hot_key(milestones, "order_id")
+    placings = having_key(milestones.where("places"), order_ids, hot)
     placed = placings.groupBy("order_id").agg(F.min("changed_at").alias("placed_at"))
     in_time = F.unix_micros("changed_at").between(F.unix_micros("placed_at"), _deadline_micros())
     closed_at = F.min(F.when(F.col("closes") & in_time, F.col("changed_at")))
-    return lookup(milestones, placed, ["order_id"]).groupBy("order_id", "placed_at").agg(closed_at.alias("closed_at"))
+    timed = lookup(milestones, placed, ["order_id"], hot=hot)
+    return timed.groupBy("order_id", "placed_at").agg(closed_at.alias("closed_at"))
 
 
 def _deadline_micros() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.cleansing import admission_checks
 from orderloom.functions.messages import is_delete
 from orderloom.operators.upsert import Upsert
-from orderloom.session import temporary_setting
+from orderloom.session import SHUFFLE_PARTITIONS_SETTING, temporary_setting
 from orderloom.sources import inputs
 from orderloom.sources.scratch import cached
 from orderloom.sources.warehouse import GOLD, Warehouse
@@ -58,5 +58,5 @@ class QualityMonitor(FeedStream):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """A stream keeps one state store per shuffle partition; this small state needs only a few."""
-        with temporary_setting(feed.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        with temporary_setting(feed.sparkSession, SHUFFLE_PARTITIONS_SETTING, str(STATE_PARTITIONS)):
             return super().start(feed, every)

@@ -17,18 +17,16 @@ def test_latest_usable_message_wins_and_other_months_keep_their_files(warehouse)
     stored = history(silver_order("quiet"), twice, twice, silver_order("gone", "2024-03-01"))
     table = monthly_silver_table(warehouse, stored)
     january = table.folders()[0]
-    change = feed_upsert(
-        feed(
-            message("twice", "update", minute=2, amount=2),
-            message("twice", "update", minute=1, amount=1),
-            message("twice", "update", minute=3, amount=3, phone="cut"),
-            message("gone", "delete"),
-            message("back", "delete"),
-            message("back", "insert", amount=4),
-        )
+    messages = feed(
+        message("twice", "update", minute=2, amount=2),
+        message("twice", "update", minute=1, amount=1),
+        message("twice", "update", minute=3, amount=3, phone="cut"),
+        message("gone", "delete"),
+        message("back", "delete"),
+        message("back", "insert", amount=4),
     )
     for _ in range(2):
-        change.write_to(table)
+        feed_upsert(messages, table.read()).write_to(table)
         assert values(table.read(), "order_id", "amount") == [("back", 4), ("quiet", 100), ("twice", 2)]
     assert january in table.folders() and len(table.folders()) == 2
 
@@ -36,7 +34,7 @@ def test_latest_usable_message_wins_and_other_months_keep_their_files(warehouse)
 def test_change_log_ignores_a_message_that_changes_nothing():
     stored = history(*[silver_order(order_id, "2025-01-15") for order_id in ("same", "twin", "twin", "moved")])
     messages = feed(message("same"), message("twin"), message("moved", city="Weston", amount=-130))
-    assert values(change_log(stored, feed_upsert(messages))) == [
+    assert values(change_log(stored, feed_upsert(messages, stored))) == [
         ("moved", "changed", 1, 1, 30, "amount,city,is_refund"),
         ("twin", "changed", 2, 1, -100, ""),
     ]
@@ -68,13 +66,15 @@ def test_a_moved_order_refreshes_both_days_and_no_other_year(warehouse):
     mart = warehouse.table("gold", "daily_sales", BY_ORDER_YEAR)
     mart.replace(marts.sales_by_day(orders))
     quiet_year = mart.folders()[0]
-    assert refresh_days(mart, orders, feed_upsert(feed(message("moved", "update")))) == ["2024-01-15", "2025-01-15"]
+    change = feed_upsert(feed(message("moved", "update")), orders)
+    assert refresh_days(mart, orders, change) == ["2024-01-15", "2025-01-15"]
     assert values(mart.read(), "order_date") == [date(2023, 5, 1), date(2025, 1, 15)]
     assert quiet_year in mart.folders()
 
 
 def test_refreshed_customer_mart_equals_a_full_rebuild(spark, warehouse, any_shop):
-    orders, change = inputs.order_history(spark, any_shop), feed_upsert(inputs.order_feed(spark, any_shop))
+    orders = inputs.order_history(spark, any_shop)
+    change = feed_upsert(inputs.order_feed(spark, any_shop), orders)
     mart = warehouse.table("gold", "customer_clv", BY_CUSTOMER_BUCKET)
     mart.replace(marts.sales_by_customer(orders))
     refresh_customers(mart, orders, change)

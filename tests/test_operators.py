@@ -12,9 +12,10 @@ from orderloom.operators.concurrent import run_concurrently
 from orderloom.operators.cooccurrence import pair_counts
 from orderloom.operators.duplicates import repeat_rows, with_repeated_key
 from orderloom.operators.graphs import connected_components, follow_pointers, links_by_shared_token
-from orderloom.operators.joins import having_key, lacking_key
+from orderloom.operators.joins import having_key, is_hot_key, lacking_key, lookup
 from orderloom.operators.markov import absorption_odds
 from orderloom.operators.ordered import OrderedGroups
+from orderloom.session import temporary_setting
 from tests.brute_force import least_connected, walk_outcomes
 from tests.comparing import values
 from tests.rows import frame
@@ -45,6 +46,18 @@ def test_null_keys_match_each_other():
     assert values(lacking_key(rows, keys), "key") == ["b"]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_keys_and_changes_no_row(spark, how):
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, -1)
+    rows = spark.range(3000, numPartitions=6).select(key.alias("key"))
+    side = frame("key long, label string", [(None, "hot"), (3, "rare")]).hint("merge")
+    salted = lookup(rows, side, ["key"], how, is_hot_key(rows, "key"))
+    assert values(salted) == values(lookup(rows, side, ["key"], how))
+    with temporary_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        placed = values(salted.select("key", F.spark_partition_id().alias("task")))
+    assert len({task for key, task in placed if key in (None, -1)}) > 1
+
+
 def test_rows_with_a_repeated_key():
     rows = frame("key string, x int", [("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 4)])
     assert values(with_repeated_key(rows, ["key"]), "x") == [1, 2, 4, 4]
