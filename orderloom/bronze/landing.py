@@ -12,7 +12,7 @@ from orderloom.operators.joins import lacking_key
 from orderloom.sources import inputs
 from orderloom.sources.csv_lines import parse_csv_lines
 from orderloom.sources.json_lines import json_fields, parse_json_lines
-from orderloom.sources.scratch import cached
+from orderloom.sources.scratch import cached, spooled
 from orderloom.sources.tables import Table
 from orderloom.sources.warehouse import BRONZE, Warehouse
 
@@ -54,7 +54,8 @@ class LandedOrders:
         first, so a run that stops between the two writes is completed by the next.
         """
         new_lines = _not_yet_in(self.orders, lines.where(F.col("file_format") == self.file_format))
-        with cached(PARSERS[self.file_format](new_lines)) as parsed:
+        text_if_malformed = F.when(F.col("is_malformed"), F.col("line_text"))
+        with cached(PARSERS[self.file_format](new_lines).withColumn("line_text", text_if_malformed)) as parsed:
             malformed = parsed.where("is_malformed").select("line_id", "file_name", "line_text")
             self.quarantine.append(_not_yet_in(self.quarantine, malformed))
             self.orders.append(parsed.where("NOT is_malformed").select("line_id", "file_name", *schemas.BRONZE.names))
@@ -69,7 +70,7 @@ class LandedOrders:
 
 
 def _not_yet_in(table: Table, lines: DataFrame) -> DataFrame:
-    return lacking_key(lines, table.read().select("file_name").distinct()) if table.exists() else lines
+    return lacking_key(lines, spooled(table.read().select("file_name").distinct())) if table.exists() else lines
 
 
 def field_usage(lines: DataFrame) -> DataFrame:

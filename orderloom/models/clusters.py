@@ -29,11 +29,11 @@ def cluster_customers(orders: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     Distances are taken between standardised logarithms, so resellers do not get a cluster each.
     """
     customers = checkpointed(rfm_measures(orders))
-    if not any(customers.agg(*[F.min(name) < F.max(name) for name in MEASURES]).first()):
+    logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
+    if not any(customers.agg(*[F.min(x) < F.max(x) for x in logarithms]).first()):
         # K-means needs two different points.
         return customers.withColumn("cluster_id", F.lit(0))
-    logarithms = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
-    points = customers.withColumn("logarithms", array_to_vector(logarithms))
+    points = customers.withColumn("logarithms", array_to_vector(F.array(*logarithms)))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     model = Pipeline(stages=[scaler, KMeans(k=clusters, seed=SEED, tol=SETTLED)]).fit(points)
     centres = model.stages[-1].clusterCenters()

@@ -3,6 +3,7 @@
 The jobs give the same results in any session; these settings only make them faster.
 """
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,7 +16,6 @@ SETTINGS = {
     # Adaptive execution sizes shuffles, broadcasts sides that turn out small and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketch aggregates have thousands of groups per task; by default Spark starts sorting at 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Ten marts side by side, or the batches of a stream, reuse more compiled stages than the default 100.
@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave `master` unset under spark-submit; `settings` override the defaults."""
@@ -41,13 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings within a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
+    """Change one of the session's settings within a block. Threads take turns, so each restores the real value."""
+    with _changing_settings:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
             spark.conf.set(name, before)

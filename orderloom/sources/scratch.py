@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.session import temporary_setting
 from orderloom.sources.files import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,7 +54,9 @@ def spooled(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors within a block. Lost partitions are recomputed from lineage."""
-    rows.persist()
+    # Otherwise a few cached rows keep all of the session's shuffle partitions, and every reader pays for each.
+    with temporary_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
-from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from orderloom.gold import marts
 from orderloom.gold.refresh import MARTS
 from orderloom.operators.joins import lookup
-from orderloom.session import temporary_setting
 from orderloom.silver.orders import cleanse
 from orderloom.sources import inputs
 
@@ -49,10 +47,10 @@ def test_a_lookup_in_the_tables_own_aggregate_splits_a_hot_key(spark, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
-    with ExitStack() as stack:
-        for name, value in settings.items():
-            stack.enter_context(temporary_setting(spark, name, value))
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"])
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_of(joined)
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    rows = session.range(60_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
