@@ -29,7 +29,7 @@ BY_CUSTOMER_BUCKET = Partitioning("customer_bucket", lambda: F.pmod(F.xxhash64("
 def daily_sales_incremental(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily sales mart, redo the days that the feed touches, and return it with those marked."""
     orders, feed = inputs.order_history(spark, source_dir), inputs.order_feed(spark, source_dir)
-    mart = Warehouse(spark, output_dir).table(GOLD, DAILY_SALES.name, BY_ORDER_YEAR)
+    mart = daily_mart(Warehouse(spark, output_dir))
     _, change = run_concurrently(spark, lambda: mart.replace(sales_by_day(orders)), lambda: feed_upsert(feed, orders))
     days = refresh_days(mart, orders, change)
     return mart.read().withColumn("was_refreshed", _is_ordered_on(days))
@@ -38,12 +38,20 @@ def daily_sales_incremental(spark: SparkSession, source_dir: str, output_dir: st
 def customer_clv_incremental(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lifetime value mart, redo the customers that the feed touches, and list whose value changed."""
     orders, feed = inputs.order_history(spark, source_dir), inputs.order_feed(spark, source_dir)
-    mart = Warehouse(spark, output_dir).table(GOLD, CUSTOMER_CLV.name, BY_CUSTOMER_BUCKET)
+    mart = customer_mart(Warehouse(spark, output_dir))
     figures = mart.gathered(sales_by_customer(orders))
     _, change = run_concurrently(spark, lambda: mart.replace(figures), lambda: feed_upsert(feed, orders))
     return refresh_customers(mart, orders, change)
 
 
+def daily_mart(warehouse: Warehouse) -> Table:
+    return warehouse.table(GOLD, DAILY_SALES.name, BY_ORDER_YEAR)
+
+
+def customer_mart(warehouse: Warehouse) -> Table:
+    return warehouse.table(GOLD, CUSTOMER_CLV.name, BY_CUSTOMER_BUCKET)
+
+
 def refresh_days(mart: Table, orders: DataFrame, change: Upsert) -> list[str]:
     """Make the daily sales of `orders` show the change, and return the days that lose or gain an order."""
     with change.matched(orders, F.col("order_date").cast("string")) as (matched, touched):

@@ -70,8 +70,7 @@ def gold_refresh(spark: SparkSession, source_dir: str, output_dir: str | None =
     """Rebuild all ten marts and return each stored table's row count and control total."""
     warehouse = Warehouse(spark, output_dir)
     store_marts(inputs.order_history(spark, source_dir), warehouse)
-    totals = [control_totals(mart.name, mart.table(warehouse), mart.control_column) for mart in MARTS]
-    return reduce(DataFrame.unionByName, totals)
+    return mart_totals(warehouse)
 
 
 def store_marts(orders: DataFrame, warehouse: AnyWarehouse, chosen: Iterable[Mart] = MARTS, **notes: Any) -> None:
@@ -82,6 +81,12 @@ def store_marts(orders: DataFrame, warehouse: AnyWarehouse, chosen: Iterable[Mar
     run_concurrently(orders.sparkSession, *[partial(mart.store, orders, warehouse, **notes) for mart in chosen])
 
 
+def mart_totals(warehouse: AnyWarehouse) -> DataFrame:
+    """The `control_totals` of all ten stored marts."""
+    totals = [control_totals(mart.name, mart.table(warehouse), mart.control_column) for mart in MARTS]
+    return reduce(DataFrame.unionByName, totals)
+
+
 def control_totals(name: str, table: AnyTable, control_column: str) -> DataFrame:
     """One row with what a stored table holds, for checking it against its neighbours."""
     return table.read().agg(

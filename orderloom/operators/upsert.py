@@ -44,12 +44,16 @@ class Upsert:
             touched = going.select("_group").union(self.rows.select(label)).distinct()
             yield replace(self, keys=going.drop("_group")), touched
 
-    def write_to(self, table: Table, **notes: Any) -> None:
-        """Change a table in one commit, rewriting only the partitions that lose or gain a row."""
+    def write_to(self, table: Table, among: Column | None = None, **notes: Any) -> None:
+        """Change a table in one commit, rewriting only the partitions that lose or gain a row.
+
+        If all rows that go are known to meet a condition, pass it as `among` to spare reading the rest.
+        """
         if not table.is_partitioned():
             table.replace(table.gathered(self.applied_to(table.read()) if table.exists() else self.rows), **notes)
             return
-        with self.matched(table.read(), table.partitioning.value().cast("string")) as (change, touched):
+        searched = table.read() if among is None else table.read().where(among)
+        with self.matched(searched, table.partitioning.value().cast("string")) as (change, touched):
             if partitions := {name for (name,) in touched.collect()}:
                 filed = replace(change, rows=table.gathered(self.rows))
                 table.replace_partitions(filed.applied_to(table.read(partitions)), partitions, **notes)

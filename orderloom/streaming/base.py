@@ -21,9 +21,9 @@ class FeedStream(ABC):
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, warehouse: Warehouse, layer: str, partitioning: Partitioning):
+    def __init__(self, warehouse: Warehouse, table: Table):
         self.warehouse = warehouse
-        self.table = warehouse.table(layer, self.name, partitioning)
+        self.table = table
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output is cut into batches."""

@@ -29,7 +29,7 @@ class HourlyBookings(FeedStream):
     name = "hourly_bookings"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, GOLD, by_utc_month("booking_month", "hour_start"))
+        super().__init__(warehouse, warehouse.table(GOLD, self.name, by_utc_month("booking_month", "hour_start")))
         self.ledger = warehouse.table(SILVER, f"{self.name}_messages", by_utc_day("changed_date", "changed_at"))
         self.late = warehouse.table(SILVER, "late_bookings", by_utc_month("changed_month", "changed_at"))
 

@@ -33,7 +33,7 @@ class OrderDeadlines(FeedStream):
     name = "order_deadlines"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, GOLD, by_utc_month("placed_month", "placed_at"))
+        super().__init__(warehouse, warehouse.table(GOLD, self.name, by_utc_month("placed_month", "placed_at")))
         self.ledger = warehouse.table(SILVER, f"{self.name}_messages", by_utc_month("changed_month", "changed_at"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:

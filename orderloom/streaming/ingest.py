@@ -19,7 +19,7 @@ class MessageArchive(FeedStream):
     name = "order_messages"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, BRONZE, by_utc_day("received_date", "received_at"))
+        super().__init__(warehouse, warehouse.table(BRONZE, self.name, by_utc_day("received_date", "received_at")))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.withColumn("received_date", utc_date("received_at"))

@@ -1,24 +1,14 @@
 """The current state of every order, and the daily sales that follow from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.changes.merge import winning_messages
-from orderloom.functions.cleansing import cleansed_columns
-from orderloom.functions.dates import month_label
-from orderloom.functions.messages import DELETED, MESSAGE_ORDER, is_delete
 from orderloom.gold.incremental import BY_ORDER_YEAR, refresh_days
 from orderloom.gold.marts import sales_by_day
-from orderloom.operators.joins import having_key
-from orderloom.operators.upsert import Upsert
 from orderloom.sources import inputs
 from orderloom.sources.scratch import cached
-from orderloom.sources.tables import Partitioning, Table
-from orderloom.sources.warehouse import GOLD, SILVER, Warehouse
+from orderloom.sources.warehouse import GOLD, Warehouse
 from orderloom.streaming.base import FeedStream
-
-# A deleted order leaves a tombstone, which has no values and keeps an older message from reviving it.
-BY_MONTH_OR_DELETED = Partitioning("order_month", lambda: F.coalesce(month_label("order_date"), F.lit(DELETED)))
+from orderloom.streaming.versions import OrderVersions, replacing_orders
 
 
 def stream_silver_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,46 +27,31 @@ class CurrentOrders(FeedStream):
     name = "current_orders"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, SILVER, BY_MONTH_OR_DELETED)
+        self.orders = OrderVersions(warehouse, self.name)
+        super().__init__(warehouse, self.orders.settled)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(newer_versions(batch, self.table)) as versions:
-            Upsert(versions.select("order_id"), versions).write_to(self.table)
+        with cached(self.orders.newer_versions(batch)) as versions:
+            self.orders.store(versions)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("order_date").isNotNull())
+        return self.orders.read()
 
 
 class LiveDailySales(FeedStream):
-    """The daily sales mart over the orders' current states, which it keeps in a table of its own."""
+    """The daily sales mart over the orders' current states, which it keeps in tables of its own."""
 
     name = "live_daily_sales"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, GOLD, BY_ORDER_YEAR)
-        self.orders = warehouse.table(SILVER, f"{self.name}_orders", BY_MONTH_OR_DELETED)
+        super().__init__(warehouse, warehouse.table(GOLD, self.name, BY_ORDER_YEAR))
+        self.orders = OrderVersions(warehouse, f"{self.name}_orders")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """The mart goes first: once the orders are replaced, nothing tells which days they left."""
-        with cached(newer_versions(batch, self.orders)) as versions:
-            change = Upsert(versions.select("order_id"), versions)
-            if self.orders.exists():
-                refresh_days(self.table, self.orders.read(), change)
+        with cached(self.orders.newer_versions(batch)) as versions:
+            if self.orders.settled.exists():
+                refresh_days(self.table, self.orders.read(), replacing_orders(versions))
             else:
                 self.table.replace(sales_by_day(versions))
-            change.write_to(self.orders)
-
-
-def newer_versions(messages: DataFrame, orders: Table) -> DataFrame:
-    """Each order's winning message as a cleansed row or a tombstone, if it is newer than the stored one."""
-    values = [
-        column if name == "order_id" else F.when(~is_delete(), column).alias(name)
-        for name, column in cleansed_columns().items()
-    ]
-    versions = winning_messages(messages).select(*values, "message_id", "changed_at")
-    if not orders.exists():
-        return versions
-    age = F.struct(*MESSAGE_ORDER)
-    # Narrowed to this batch's orders first, so that a small batch does not shuffle the whole table.
-    stored = having_key(orders.read(), messages.select("order_id").distinct()).select("order_id", age.alias("stored"))
-    return versions.join(stored, "order_id", "left").where(F.isnull("stored") | (age > F.col("stored"))).drop("stored")
+            self.orders.store(versions)

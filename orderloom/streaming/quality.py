@@ -35,7 +35,7 @@ class QualityMonitor(FeedStream):
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, GOLD, by_utc_month("period_month", "period_start"))
+        super().__init__(warehouse, warehouse.table(GOLD, self.name, by_utc_month("period_month", "period_start")))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         failures = [(~passes).alias(COUNT_BY_CHECK[name]) for name, passes in admission_checks().items()]

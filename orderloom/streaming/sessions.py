@@ -29,7 +29,7 @@ class CustomerSessions(FeedStream):
     name = "customer_sessions"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, GOLD, by_utc_month("session_month", "session_start"))
+        super().__init__(warehouse, warehouse.table(GOLD, self.name, by_utc_month("session_month", "session_start")))
         self.ledger = warehouse.table(SILVER, f"{self.name}_messages", by_utc_day("changed_date", "changed_at"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -47,12 +47,16 @@ class CustomerSessions(FeedStream):
         self.ledger.compact()
 
     def _extend(self, placed: DataFrame, batch_id: int) -> None:
-        stored = self.table.read()
+        """Redo the stored sessions that the orders reach. Files of sessions that ended long before are skipped."""
+        horizon = placed.agg(F.timestamp_micros(F.unix_micros(F.min("changed_at")) - LONGEST_PAUSE_MICROS)).scalar()
+        is_recent = F.col("session_end") >= horizon
+        stored = self.table.read().where(is_recent)
         spans = placed.groupBy("customer_id").agg(F.min("changed_at").alias("first"), F.max("changed_at").alias("last"))
         in_reach = ~_is_long_pause("session_end", "first") & ~_is_long_pause("last", "session_start")
         near = lookup(stored, spans, ["customer_id"]).where(in_reach).select(stored.columns)
         with cached(near), cached(unite(near.unionByName(bursts(placed)))) as sessions:
-            Upsert(near.select("customer_id", "session_start"), sessions).write_to(self.table, batch_id=batch_id)
+            change = Upsert(near.select("customer_id", "session_start"), sessions)
+            change.write_to(self.table, among=is_recent, batch_id=batch_id)
 
 
 def bursts(placed: DataFrame) -> DataFrame:

@@ -1,0 +1,69 @@
+"""The latest version of every order, as the state of a stream."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.changes.merge import winning_messages
+from orderloom.functions.cleansing import cleansed_columns
+from orderloom.functions.dates import month_label
+from orderloom.functions.messages import DELETED, MESSAGE_ORDER, is_delete
+from orderloom.operators.joins import having_key
+from orderloom.operators.upsert import Upsert
+from orderloom.sources.tables import Partitioning
+from orderloom.sources.warehouse import SILVER, Warehouse
+
+# A deleted order leaves a tombstone, which has no values and keeps an older message from reviving it.
+BY_MONTH_OR_DELETED = Partitioning("order_month", lambda: F.coalesce(month_label("order_date"), F.lit(DELETED)))
+SETTLE_SHARE = 0.01
+
+
+class OrderVersions:
+    """A `settled` table filed by month, and a small one of `recent` versions that is laid over it.
+
+    Corrections reach back into nearly every month, so merging each batch would rewrite nearly all
+    orders. The recent versions are merged only once they exceed `SETTLE_SHARE` of the settled ones.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.settled = warehouse.table(SILVER, name, BY_MONTH_OR_DELETED)
+        self.recent = warehouse.table(SILVER, f"{name}_recent")
+
+    def read(self) -> DataFrame:
+        """The orders that are not deleted."""
+        orders = self.settled.read()
+        if self.recent.exists():
+            orders = replacing_orders(self.recent.read()).applied_to(orders)
+        return orders.where(F.col("order_date").isNotNull())
+
+    def newer_versions(self, messages: DataFrame) -> DataFrame:
+        """Each order's winning message as a cleansed row or a tombstone, if it is newer than any stored one."""
+        values = [
+            column if name == "order_id" else F.when(~is_delete(), column).alias(name)
+            for name, column in cleansed_columns().items()
+        ]
+        versions = winning_messages(messages).select(*values, "message_id", "changed_at")
+        stored = [table.read() for table in (self.settled, self.recent) if table.exists()]
+        if not stored:
+            return versions
+        age = F.struct(*MESSAGE_ORDER)
+        # Narrowed to this batch's orders first, so that a small batch does not shuffle the whole table.
+        rivals = having_key(reduce(DataFrame.unionByName, stored), messages.select("order_id").distinct())
+        ages = rivals.select(F.col("order_id").alias("rival_id"), age.alias("rival_age"))
+        return versions.join(ages, (F.col("rival_id") == F.col("order_id")) & (F.col("rival_age") >= age), "left_anti")
+
+    def store(self, versions: DataFrame) -> None:
+        """Take in `newer_versions`. Wherever this stops, readers see all of them or none."""
+        if not self.settled.exists():
+            replacing_orders(versions).write_to(self.settled)
+            return
+        replacing_orders(versions).write_to(self.recent)
+        recent = self.recent.read()
+        if recent.count() > self.settled.read().count() * SETTLE_SHARE:
+            replacing_orders(recent).write_to(self.settled)
+            self.recent.replace(recent.limit(0))
+
+
+def replacing_orders(versions: DataFrame) -> Upsert:
+    return Upsert(versions.select("order_id"), versions)

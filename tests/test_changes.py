@@ -5,7 +5,7 @@ from datetime import date
 from orderloom.changes.append import append_new_orders
 from orderloom.changes.merge import change_log, feed_upsert
 from orderloom.gold import marts
-from orderloom.gold.incremental import BY_CUSTOMER_BUCKET, BY_ORDER_YEAR, refresh_customers, refresh_days
+from orderloom.gold.incremental import customer_mart, daily_mart, refresh_customers, refresh_days
 from orderloom.silver.orders import monthly_silver_table, silver_table
 from orderloom.sources import inputs
 from tests.comparing import assert_same_table, values
@@ -63,7 +63,7 @@ def test_a_fully_rebuilt_table_is_refiled_by_month(warehouse):
 
 def test_a_moved_order_refreshes_both_days_and_no_other_year(warehouse):
     orders = history(silver_order(order_date="2023-05-01"), silver_order("moved", "2024-01-15"))
-    mart = warehouse.table("gold", "daily_sales", BY_ORDER_YEAR)
+    mart = daily_mart(warehouse)
     mart.replace(marts.sales_by_day(orders))
     quiet_year = mart.folders()[0]
     change = feed_upsert(feed(message("moved", "update")), orders)
@@ -75,7 +75,7 @@ def test_a_moved_order_refreshes_both_days_and_no_other_year(warehouse):
 def test_refreshed_customer_mart_equals_a_full_rebuild(spark, warehouse, any_shop):
     orders = inputs.order_history(spark, any_shop)
     change = feed_upsert(inputs.order_feed(spark, any_shop), orders)
-    mart = warehouse.table("gold", "customer_clv", BY_CUSTOMER_BUCKET)
+    mart = customer_mart(warehouse)
     mart.replace(marts.sales_by_customer(orders))
     refresh_customers(mart, orders, change)
     assert_same_table(mart.read().toArrow(), marts.sales_by_customer(change.applied_to(orders)).toArrow())

@@ -1,14 +1,22 @@
 """Every job that SQL can state, against that SQL, on the supplied, the odd and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from orderloom import crosscheck
 from orderloom.jobs import JOBS
+from orderloom.operators.concurrent import run_concurrently
 from tests.comparing import assert_matches_sql
 
 
-@pytest.mark.parametrize("tables", ["shop", "odd_shop", "empty_shop"])
 @pytest.mark.parametrize("name", [name for name in JOBS if crosscheck.has_statement(name)])
-def test_job_returns_what_its_sql_states(spark, request, name, tables):
-    source_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, source_dir), name, source_dir)
+def test_job_returns_what_its_sql_states(spark, shop, odd_shop, empty_shop, name):
+    def check(source_dir: str) -> None:
+        try:
+            assert_matches_sql(JOBS[name](spark, source_dir), name, source_dir)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {source_dir}")
+            raise
+
+    run_concurrently(spark, *[partial(check, source_dir) for source_dir in (shop, odd_shop, empty_shop)])

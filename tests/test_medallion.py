@@ -1,21 +1,39 @@
 """The three-layer run when things go wrong, and on catalog tables."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from orderloom.gold.refresh import MARTS, Mart
+from orderloom.gold.refresh import MARTS, Mart, gold_refresh
 from orderloom.plans.medallion import MedallionRun
+from orderloom.plans.update import medallion_update
 from orderloom.schemas import SchemaMismatch
+from orderloom.silver.orders import monthly_silver_table
 from orderloom.sources import inputs
 from orderloom.sources.files import StoragePath
 from orderloom.sources.warehouse import SILVER, CatalogWarehouse
-from tests.comparing import assert_matches_sql, values
+from tests.comparing import assert_matches_sql, assert_same_table, values
 from tests.rows import export, raw_order
 
 REPORT_COLUMNS = ("table_name", "layer", "row_count", "control_total")
 
 
+@contextmanager
+def stopping_before_commit_of(table: str):
+    """Expect the block to fail once it has written the table's files."""
+    publish = StoragePath.publish_text
+
+    def publish_others(path, text):
+        if f"/{table}/" in path.location:
+            raise OSError("the cluster was lost")
+        publish(path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(StoragePath, "publish_text", publish_others)
+        yield
+
+
 def test_no_later_layer_runs_after_a_failure(warehouse):
     run = MedallionRun(warehouse, "nightly")
     with pytest.raises(SchemaMismatch):
@@ -25,17 +43,9 @@ def test_no_later_layer_runs_after_a_failure(warehouse):
         run.report()
 
 
-def test_a_mart_written_but_not_committed_is_redone_alone(spark, warehouse, odd_shop, monkeypatch):
-    publish = StoragePath.publish_text
-
-    def stop_before_one_commit(path, text):
-        if "mom_growth_pct" in text:
-            raise OSError("the cluster was lost")
-        publish(path, text)
-
+def test_a_mart_written_but_not_committed_is_redone_alone(spark, warehouse, odd_shop):
     raw = inputs.raw_orders(spark, odd_shop)
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoragePath, "publish_text", stop_before_one_commit)
+    with stopping_before_commit_of("gold/monthly_trend"):
         MedallionRun(warehouse, "nightly").attempt(raw)
     resumed = MedallionRun(warehouse, "nightly")
     resumed.attempt(raw)
@@ -54,6 +64,17 @@ def test_a_new_run_takes_nothing_from_an_older_one(warehouse):
     assert values(run.silver.read(), "order_id") == ["fresh"]
 
 
+def test_an_update_that_stopped_and_ran_again_equals_a_rebuild(spark, warehouse, odd_shop):
+    gold_refresh(spark, odd_shop, warehouse.location)
+    silver = monthly_silver_table(warehouse, inputs.order_history(spark, odd_shop))
+    with stopping_before_commit_of("silver/orders"):
+        medallion_update(spark, odd_shop, warehouse.location)
+    assert medallion_update(spark, odd_shop, warehouse.location).count() == len(MARTS)
+    assert_matches_sql(silver.read(), "silver_upsert", odd_shop)
+    for mart in MARTS:
+        assert_same_table(mart.read(warehouse).toArrow(), mart.build(silver.read()).toArrow())
+
+
 def test_run_on_catalog_tables(spark, odd_shop, monkeypatch):
     catalog = CatalogWarehouse(spark)
     MedallionRun(catalog, "monday").attempt(export(raw_order()), last_layer=SILVER)

@@ -78,6 +78,20 @@ def test_an_older_message_does_not_revive_a_deleted_order(warehouse):
     assert values(orders.read(), "order_id") == ["A"]
 
 
+def test_small_batches_show_at_once_but_rewrite_no_month(warehouse):
+    orders = CurrentOrders(warehouse)
+    orders.apply(feed(*[message(str(number)) for number in range(300)]), 0)
+    settled_folders = orders.table.folders()
+    orders.apply(feed(message("1", "update", minute=2, amount=7), message("2", "delete", minute=2)), 1)
+    orders.apply(feed(message("1", "update", minute=1, amount=8), message("2", "update", minute=1)), 2)
+    assert values(orders.read(), "amount") == [7] + [100] * 298
+    assert orders.table.folders() == settled_folders
+
+    orders.apply(feed(message(amount=9), message(amount=9)), 3)
+    assert values(orders.read(), "amount") == [7, 9, 9] + [100] * 298
+    assert orders.orders.recent.read().isEmpty()
+
+
 def test_a_day_goes_with_its_last_sale(warehouse):
     sales = LiveDailySales(warehouse)
     sales.apply(feed(message("A"), message("B", order_date="2025-01-16", amount=7)), 0)
