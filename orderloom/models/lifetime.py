@@ -11,6 +11,7 @@ from orderloom.functions.numbers import total_if
 from orderloom.functions.orders import customer_sales
 from orderloom.models.cutoff import HORIZON_DAYS, Cutoff
 from orderloom.models.regression import chance_of, fit_linear_score
+from orderloom.operators.histograms import cumulative_histogram, percentile
 from orderloom.sources import inputs
 
 # A sale's weight in the buying rate falls to 1 / e in this many days.
@@ -19,8 +20,8 @@ MEMORY_DAYS = 180
 PRIOR_GAP_DAYS = 60
 # A customer's mean order value is mixed with the shop's as if that were this many of their orders.
 PRIOR_ORDERS = 3
-# An amount counts towards a mean up to this quantile, since a mistyped one will not come again.
-AMOUNT_CEILING_QUANTILE = 0.999
+# An amount counts towards a mean up to this percentile, since a mistyped one will not come again.
+CEILING_PERCENTILE = 99.9
 # The greatest learned rise over a customer's own rate, as a natural logarithm.
 MAX_LOG_RISE = 2.0
 MONTH_DAYS = 30
@@ -60,7 +61,7 @@ def value_forecast(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
     expected_orders = at_own_rate * F.exp(F.least(log_rise, F.lit(MAX_LOG_RISE)))
 
     known = cutoff.is_known()
-    (ceiling,) = sales.where(known).agg(F.percentile_approx("amount", AMOUNT_CEILING_QUANTILE)).first()
+    ceiling = _amount_ceiling(sales.where(known))
     tamed = sales.withColumn("plausible", F.greatest(F.least("amount", F.lit(ceiling)), F.lit(0)))
     shop_mean = tamed.where(known).agg(F.avg("plausible")).scalar()
     customers = _standings(
@@ -75,6 +76,13 @@ def value_forecast(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
     return customers.select("customer_id", "past_value", "actual_value", predicted)
 
 
+def _amount_ceiling(sales: DataFrame) -> int:
+    """The least power of two that `CEILING_PERCENTILE` of the amounts do not exceed."""
+    sizes = sales.select(F.ceil(F.log2(F.greatest("amount", F.lit(1)))).alias("bits"))
+    (bits,) = cumulative_histogram(sizes, [], "bits").agg(percentile("bits", CEILING_PERCENTILE)).first()
+    return 2 ** (bits or 0)
+
+
 def _standings(sales: DataFrame, cutoff: Cutoff, *more_figures: Column) -> DataFrame:
     """What was known of each customer at the cutoff, and their `later_orders` within the horizon."""
     known = cutoff.is_known()

@@ -1,6 +1,6 @@
 """Connected components and pointer chains, in a number of passes that grows with the logarithm of their length."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import or_zero
 from orderloom.operators.duplicates import with_repeated_key
-from orderloom.operators.joins import is_hot_key, lookup
+from orderloom.operators.joins import having_key, is_hot_key, lacking_key, lookup
 from orderloom.sources.scratch import spooled
 
-EDGES_PER_CHUNK = 1_000_000
+# No task holds more than two chunks in memory at a time.
+EDGES_PER_CHUNK = 250_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,16 +35,25 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """From edges between `node` and `parent`: each `node` with the least node of its component as `root`.
 
     Roots themselves are not listed. This is the alternating algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014). Before each pass, every task also settles the edges
-    it happens to hold, which saves most passes once few edges are left.
+    Components in MapReduce and Beyond" (2014). Before each pass every task settles the edges it
+    happens to hold, and nodes that hang on one edge alone are set aside. So a pass costs only as much
+    as is still tangled, and one long chain does not keep all finished components in the loop.
     """
     downward = edges.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
-    while True:
-        distinct = downward.where(F.col("node") != F.col("parent")).distinct()
-        downward = spooled(distinct.mapInArrow(_chunk_settler(edges_per_chunk), distinct.schema))
-        if _is_forest_of_stars(downward):
-            return downward.withColumnRenamed("parent", "root")
-        downward = _small_star(_large_star(downward), is_hot_key(downward, "node"))
+    settled = _settled(downward.where(F.col("node") != F.col("parent")).distinct(), edges_per_chunk)
+    degrees = settled.select(F.explode(F.array("node", "parent")).alias("node")).groupBy("node").count()
+    is_hub = is_hot_key(settled, "node")
+    tangled = spooled(having_key(settled, degrees.where(F.col("count") > 1).select("node"), is_hub))
+    tangled_count = tangled.count()
+    if not tangled_count:
+        return settled.toDF("node", "root")
+    if tangled_count <= edges_per_chunk:
+        inner = _settled(tangled.coalesce(1), edges_per_chunk)
+    else:
+        inner = connected_components(_small_star(_large_star(tangled), is_hub), edges_per_chunk)
+    leaves = lacking_key(settled, inner.select("node"), is_hub)
+    rooted = lookup(leaves, inner.toDF("parent", "root"), ["parent"], "left", is_hot_key(settled, "parent"))
+    return spooled(rooted.select("node", F.coalesce("root", "parent").alias("root")).union(inner))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -60,17 +70,10 @@ def _small_star(edges: DataFrame, is_hub: Column) -> DataFrame:
     return lookup(edges, least, ["node"], hot=is_hub).select(moved.alias("node"), F.col("least").alias("parent"))
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
-    ends = edges.unpivot([], ["node", "parent"], "role", "end")
-    degrees = ends.groupBy("end").agg(F.count("*").alias("edges"), F.bool_or(F.col("role") == "node").alias("is_child"))
-    return degrees.where(F.col("is_child") & (F.col("edges") > 1)).isEmpty()
+def _settled(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
+    """Turn each chunk of a task's edges into stars with the same components.
 
-
-def _chunk_settler(edges_per_chunk: int) -> Callable[[Batches], Batches]:
-    """A task function that turns each chunk of edges into stars with the same components.
-
-    It is nested so that it travels with the task, and executors need not have this package.
+    The functions are nested so that they travel with the task, and executors need not have this package.
     """
 
     def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -97,7 +100,7 @@ def _chunk_settler(edges_per_chunk: int) -> Callable[[Batches], Batches]:
         if chunk:
             yield stars(chunk)
 
-    return settle
+    return spooled(edges.mapInArrow(settle, edges.schema))
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str, weigh
     )
 
 
-def percentile(value: str, percent: int) -> Column:
+def percentile(value: str, percent: float) -> Column:
     """Aggregates a cumulative histogram to the least value that `percent` of the rows do not exceed."""
     return F.min(F.when(F.col("at_most") * 100 >= F.col("group_size") * percent, F.col(value)))
 

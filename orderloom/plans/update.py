@@ -20,7 +20,7 @@ def medallion_update(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def apply_feed(feed: DataFrame, silver: Table, warehouse: Warehouse) -> None:
-    """Update silver and the marts. After a stop, run it again with the same feed.
+    """Update silver and the marts that were built from it. After a stop, run it again with the same feed.
 
     Stored marts by day and by customer are patched, and before silver changes, since afterwards
     nothing tells which days and customers an order left. The others have few, large groups that
