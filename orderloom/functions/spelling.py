@@ -1,14 +1,34 @@
 """Keys under which texts that differ by a typing error meet, so that no pairs need be compared."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEIGHT_SEED = 11
 
-def cut(text: Column, kept: Column, dropped: Column) -> Column:
-    """The text without the `dropped` characters that follow its first `kept` ones."""
-    return F.overlay(text, F.lit(""), kept + 1, dropped)
 
+def deletion_keys(text: Column) -> Column:
+    """For a non-null text of n characters, n + 1 keys: of the text without each character in turn, then of all of it.
 
-def fingerprint(*values: Column) -> Column:
-    """128 bits that stand for the values, so that the keys of a long text stay short."""
-    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+    A key stands for its text in two 64-bit sums of the characters, each times a random weight for its
+    place. Dropping a character moves those behind it up one place, so running sums give all keys in
+    linear time. Cutting and hashing each variant with built-in functions takes quadratic time.
+    """
+
+    @F.arrow_udf("array<struct<high: long, low: long>>")
+    def keys(texts: pa.Array) -> pa.Array:
+        padded = [text + " " for text in texts.to_pylist()]
+        sizes = np.array([len(text) for text in padded])
+        ends = np.cumsum(sizes)
+        codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64) + 1
+        codes[ends - 1] = 0
+        first, last = np.repeat(ends - sizes, sizes), np.repeat(ends - 1, sizes)
+        place = np.arange(len(codes)) - first
+        weights = np.random.PCG64(WEIGHT_SEED).random_raw((sizes.max(), 2)).view(np.int64)
+        in_place, moved_up = codes[:, None] * weights[place], codes[:, None] * weights[place - 1]
+        before, through = np.cumsum(in_place, axis=0) - in_place, np.cumsum(moved_up, axis=0)
+        high, low = (before - before[first] + through[last] - through).T
+        return pa.ListArray.from_arrays([0, *ends], pa.StructArray.from_arrays([high, low], ["high", "low"]))
+
+    return keys(text)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import or_zero
 from orderloom.functions.orders import UNKNOWN
-from orderloom.functions.spelling import cut, fingerprint
+from orderloom.functions.spelling import deletion_keys
 from orderloom.operators.graphs import follow_pointers
 from orderloom.operators.joins import lookup
 from orderloom.sources import inputs
@@ -41,10 +41,10 @@ def _pointers(spellings: DataFrame) -> DataFrame:
     neighbours exactly if they share such a pattern. A pattern has at most one spelling per possible
     character, and only its best matters, so no pairs are formed.
     """
-    city, kept, covered = F.col("city"), F.col("kept"), F.col("covered")
-    wildcards = spellings.withColumn("covered", F.explode(F.lit([0, 1])))
-    places = wildcards.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length(city) - covered)))
-    patterns = places.select("node", "row_count", fingerprint(kept, cut(city, kept, covered)).alias("pattern"))
-    alike = Window.partitionBy("pattern.high", "pattern.low")
+    keyed = spellings.withColumn("keys", deletion_keys(F.col("city"))).withColumn("whole", F.element_at("keys", -1))
+    places = keyed.select("node", "row_count", "whole", F.posexplode_outer("keys").alias("at", "cut"))
+    # A pattern is the wildcard's place and the characters around it.
+    patterns = places.select("node", "row_count", "at", F.inline(F.array("cut", "whole")))
+    alike = Window.partitionBy("high", "low", "at")
     rivals = patterns.withColumns({"best": F.min("node").over(alike), "best_count": F.max("row_count").over(alike)})
     return rivals.where(F.col("best_count") > F.col("row_count")).groupBy("node").agg(F.min("best").alias("target"))

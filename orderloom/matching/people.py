@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import PHONE_DIGITS, digits_of, is_email, is_phone
-from orderloom.functions.spelling import cut, fingerprint
+from orderloom.functions.spelling import deletion_keys
 from orderloom.matching.accounts import contact_usage, with_group
 from orderloom.operators.duplicates import with_repeated_key
 from orderloom.operators.joins import is_hot_key, lacking_key, lookup
@@ -92,9 +92,11 @@ def _typo_tokens(personal: DataFrame) -> DataFrame:
 
     A contact that is alone in its block can have no partner and needs no tokens.
     """
-    contact, length = F.col("contact"), F.length("contact")
+    contact = F.col("contact")
     bears_typos = F.col("is_phone") | (F.length(F.substring_index(contact, "@", 1)) >= MIN_MAILBOX_LENGTH)
     comparable = with_repeated_key(personal, ["block"]).where(bears_typos | is_email(contact))
-    places = comparable.withColumn("kept", F.explode(F.sequence(F.when(bears_typos, 0).otherwise(length), length)))
-    token = fingerprint(F.col("block"), cut(contact, F.col("kept"), F.lit(1)))
-    return places.select(F.col("customer_id").alias("node"), token.alias("token"))
+    keyed = comparable.withColumn("keys", deletion_keys(contact))
+    usable = F.when(bears_typos, F.col("keys")).otherwise(F.slice("keys", -1, 1))
+    # The outer form keeps Spark from deriving a filter that would make the keys a second time.
+    spread = keyed.select("customer_id", "block", F.inline_outer(usable))
+    return spread.select(F.col("customer_id").alias("node"), F.struct("high", "low", "block").alias("token"))

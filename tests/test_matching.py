@@ -1,14 +1,20 @@
 """Uniting accounts and spellings. The contact details and their typing errors are made up for the tests."""
 
+import random
 import re
 from collections import Counter
+from itertools import combinations, product
 
+from pyspark.sql import functions as F
+
+from orderloom.functions.spelling import deletion_keys
 from orderloom.matching import customer_identity_groups, fuzzy_customer_matching
 from orderloom.matching.cities import canonical_cities
 from orderloom.matching.people import merged_customers
 from tests.brute_force import least_connected
 from tests.comparing import assert_same_rows, values
-from tests.rows import history, read_rows, read_sales, silver_order
+from tests.odd_rows import ASTRAL
+from tests.rows import frame, history, read_rows, read_sales, silver_order
 
 
 def test_identity_groups_equal_a_plain_search(spark, any_shop):
@@ -47,6 +53,33 @@ def test_typing_errors_unite_accounts_and_mere_likeness_does_not():
     ]
 
 
+def test_people_equal_those_found_by_comparing_all_pairs():
+    draw = random.Random(4)
+
+    def spelled(letters: str, *sizes: int) -> str:
+        return "".join(draw.choices(letters, k=draw.choice(sizes)))
+
+    def are_near(one: str, two: str) -> bool:
+        shortened = [{text[:at] + text[at + 1 :] for at in range(len(text) + 1)} for text in (one, two)]
+        return bool(set.intersection(*shortened))
+
+    accounts = {
+        f"{number:03d}": (spelled("abcdé", 3, 4), spelled("12345", 2), "99900000" + spelled("123", 3, 4))
+        for number in range(200)
+    }
+    links = [
+        (one, two)
+        for (one, (name, digits, phone)), (two, other) in combinations(accounts.items(), 2)
+        if (digits == other[1] and are_near(name, other[0])) or (name == other[0] and are_near(phone, other[2]))
+    ]
+    orders = [
+        silver_order(customer_id=account, email=f"{name}.family{digits}@shop.example", phone=phone)
+        for account, (name, digits, phone) in accounts.items()
+    ]
+    found = values(merged_customers(history(*orders)), "customer_id", "person_id")
+    assert len(links) > 50 and found == sorted(least_connected(accounts, links).items())
+
+
 def test_guest_accounts_and_placeholders_unite_nobody():
     people = [{"email": f"person{n:03d}@shop.example", "phone": "+999000000000"} for n in range(25)]
     orders = [silver_order(customer_id=name, **person) for person in people for name in ("guest", person["email"])]
@@ -61,6 +94,19 @@ def test_merged_records_keep_every_account_and_all_sales(spark, any_shop):
     assert sum(row.lifetime_value for row in rows if row.customer_id == row.person_id) == sales
 
 
+def test_deletion_keys_are_equal_exactly_where_the_remaining_texts_are():
+    texts = ["".join(letters) for size in range(5) for letters in product(f"a \0{ASTRAL}", repeat=size)] + ["ab" * 300]
+    keyed = frame("text string", zip(texts)).repartition(3).select("text", deletion_keys(F.col("text")))
+    pairs = {(text[:at] + text[at + 1 :], keys[at]) for text, keys in keyed.collect() for at in range(len(text) + 1)}
+    assert len(pairs) == len({text for text, _ in pairs}) == len({key for _, key in pairs})
+
+
+def test_a_typing_error_at_the_end_of_a_very_long_name_is_found():
+    directions = "past the mill, " * 5000
+    orders = history(*[silver_order(city=directions + turn) for turn in ("left", "left", "lft", "right")])
+    assert values(canonical_cities(orders), "row_count", "hops") == [(1, 0), (1, 1), (2, 0)]
+
+
 def test_spellings_lead_step_by_step_to_the_usual_one():
     counts = {"Öston": 5, "Östo": 3, "Östa": 2, "Westen": 1, "Weston": 1, "Unknown": 9, "Unknowm": 1, "": 4, "X": 1}
     orders = history(*[silver_order(city=city) for city, count in counts.items() for _ in range(count)])
