@@ -1,13 +1,10 @@
 """Lines of landed CSV files as bronze orders."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderloom.schemas import BRONZE
+from orderloom.sources.text_fields import AS_TEXT, with_order_columns
 
 HEADER = ",".join(BRONZE.names)
 
@@ -15,26 +12,14 @@ HEADER = ",".join(BRONZE.names)
 # short in its last field would pass. The shape of the line is therefore tested separately.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _WHOLE_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(BRONZE) - 1}}}\z"
-_WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
-
-_AS_TEXT = ", ".join(f"{name} string" for name in BRONZE.names)
-_NUMBERS = [column.name for column in BRONZE if column.dataType == T.IntegerType()]
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """The lines, without headers and empty ones, with `is_malformed` and the twelve order columns.
 
     A line is malformed if it has not twelve fields, leaves a quote open, or has a quantity or amount
-    that is no 32-bit integer; its order columns are then null. An empty field is null.
+    that is no 32-bit integer. An empty field is null.
     """
     text = F.col("line_text")
-    fields = F.when(text.rlike(_WHOLE_LINE), F.from_csv(text, _AS_TEXT, {"escape": '"'}))
-    split = lines.where(~text.isin("", HEADER)).withColumn("_fields", fields)
-    faults = [F.col("_fields").isNull(), *[_is_bad_number(F.col("_fields")[name]) for name in _NUMBERS]]
-    judged = split.withColumn("is_malformed", reduce(operator.or_, faults))
-    values = {c.name: F.when(~F.col("is_malformed"), F.col("_fields")[c.name].try_cast(c.dataType)) for c in BRONZE}
-    return judged.withColumns(values).drop("_fields")
-
-
-def _is_bad_number(text: Column) -> Column:
-    return text.isNotNull() & ~(text.rlike(_WHOLE_NUMBER) & text.try_cast("int").isNotNull())
+    fields = F.when(text.rlike(_WHOLE_LINE), F.from_csv(text, AS_TEXT.simpleString(), {"escape": '"'}))
+    return with_order_columns(lines.where(~text.isin("", HEADER)).withColumn("_fields", fields), "_fields")

@@ -1,88 +1,72 @@
 """Lines of landed JSON files as bronze orders, or as the fields they really hold."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.schemas import BRONZE
+from orderloom.sources.text_fields import AS_TEXT, NUMBERS, with_order_columns
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'(?s)"(?:[^"\\]++|\\.)*+"'
-_NUMBERS = [column.name for column in BRONZE if column.dataType == T.IntegerType()]
+_ANY_FIELDS = T.MapType(T.StringType(), T.StringType())
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """The lines, without empty ones, with `is_malformed` and the twelve order columns.
 
-    Absent fields are null and unknown ones are ignored. A text column takes any other kind of value
-    as its JSON text. A line is malformed if it is not one JSON object, or has a quantity or amount
-    that is no 32-bit integer literal; its order columns are then null.
+    Absent fields are null, unknown ones are ignored, and of a repeated name the last counts. A text
+    column takes any other kind of value as its JSON text. A line is malformed if it is not one JSON
+    object, or has a quantity or amount that is no 32-bit integer literal.
     """
-    parsed = _with_fields(lines.where(F.col("line_text") != ""))
-    places = {f"_at_{name}": _place_of(F.lit(name)) for name in BRONZE.names}
-    faults = [F.col("_names").isNull(), *[_is_bad_number(F.col(f"_at_{name}")) for name in _NUMBERS]]
-    judged = parsed.withColumns(places).withColumn("is_malformed", reduce(operator.or_, faults))
-    values = [
-        F.when(~F.col("is_malformed"), F.get("_texts", f"_at_{c.name}").try_cast(c.dataType)).alias(c.name)
-        for c in BRONZE
-    ]
-    return judged.select(*lines.columns, "is_malformed", *values)
+    parsed = _with_fields(lines.where(F.col("line_text") != ""), AS_TEXT)
+    return with_order_columns(parsed, "_fields", *map(_is_quoted_number, NUMBERS))
 
 
 def json_fields(lines: DataFrame) -> DataFrame:
     """Per `file_name`, top-level `field_name` and `value_type`: the `lines` that are one JSON object and hold it.
 
-    Most lines of a file have the same fields and types, so they are counted before being taken apart.
+    Types are read from a line's outline, in which strings are emptied and digits become 0. Most lines
+    of a file have the same names and outline, so they are counted before being taken apart.
     """
-    outlines = F.transform("_outlines", lambda outline: F.regexp_replace(outline, "[0-9]++", "0"))
-    shapes = _with_fields(lines).groupBy("file_name", "_names", outlines.alias("_outlines")).count()
+    outline = F.regexp_replace(F.regexp_replace("line_text", _STRING_LITERAL, '""'), "[0-9]++", "0").alias("outline")
+    named = _with_fields(lines, _ANY_FIELDS).withColumn("names", F.map_keys("_fields"))
+    values = F.map_values(F.from_json("outline", _ANY_FIELDS, _STRICT))
+    shapes = named.groupBy("file_name", "names", outline).count().withColumn("values", values)
     # The outer form keeps Spark from deriving a filter that would parse every line a second time.
-    fields = shapes.select("*", F.posexplode_outer("_names").alias("_at", "field_name"))
-    last_of_name = fields.where(F.col("_at") == _place_of(F.col("field_name")))
-    value_type = _value_type(F.col("_at")).alias("value_type")
-    return last_of_name.groupBy("file_name", "field_name", value_type).agg(F.sum("count").alias("lines"))
-
+    fields = shapes.select("*", F.posexplode_outer("names").alias("at", "field_name"))
+    is_last_of_name = F.col("at") == F.array_size("names") - F.array_position(F.reverse("names"), F.col("field_name"))
+    typed = fields.where(is_last_of_name).withColumn("value_type", _type_of(F.get("values", "at")))
+    return typed.groupBy("file_name", "field_name", "value_type").agg(F.sum("count").alias("lines"))
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add arrays of the fields' `_names`, `_texts` and `_outlines`, or nulls if the line is no object.
 
-    They run backwards, so that a search finds the last of a repeated name. Read as text, 2 and "2"
-    look the same; the outline is the value with all strings emptied, which tells them apart.
-    """
+def _with_fields(lines: DataFrame, kind: T.DataType) -> DataFrame:
+    """Add `_fields`, which is null unless the line is exactly one JSON object."""
     text = F.col("line_text")
     # Spark ignores whatever follows a JSON value. Inside a list that must end in a marker which the
     # line cannot hold, its own hash, anything after the object is noticed.
     marker = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(',{"end":'), marker, F.lit("}]"))
-    parsed = lines.withColumn("_objects", F.from_json(listed, "array<map<string,string>>", _STRICT))
-    is_one_object = (F.array_size("_objects") == 2) & (F.try_element_at(F.get("_objects", 1), F.lit("end")) == marker)
-    fields = F.when(is_one_object, F.get("_objects", 0))
-    outline = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '""'), "map<string,string>", _STRICT)
-    arrays = {"_names": F.map_keys(fields), "_texts": F.map_values(fields), "_outlines": F.map_values(outline)}
-    return parsed.withColumns({name: F.reverse(array) for name, array in arrays.items()}).drop("_objects")
+    listed = F.concat(F.lit("["), text, F.lit(',{"order_id":'), marker, F.lit("}]"))
+    parsed = lines.withColumn("_objects", F.from_json(listed, T.ArrayType(kind), _STRICT))
+    is_one_object = (F.array_size("_objects") == 2) & (F.get("_objects", 1)["order_id"] == marker)
+    return parsed.withColumn("_fields", F.when(is_one_object, F.get("_objects", 0))).drop("_objects")
 
 
-def _place_of(name: Column) -> Column:
-    """The index of a field in the three arrays; -1 if it is absent."""
-    return (F.array_position("_names", name) - 1).cast("int")
+def _is_quoted_number(name: str) -> Column:
+    """Read as text, 2 and "2" look the same. The few lines that could hold the latter are parsed again."""
+    text = F.col("line_text")
+    quoted = F.concat(F.lit('"'), F.col("_fields")[name], F.lit('"'))
+    has_escaped_digit = text.contains("\\u002") | text.contains("\\u003")
+    kind = F.schema_of_variant(F.from_json(text, f"{name} variant", _STRICT)[name])
+    return F.when(text.contains(quoted) | has_escaped_digit, kind == "STRING")
 
 
-def _value_type(place: Column) -> Column:
-    outline = F.get("_outlines", place)
+def _type_of(outline: Column) -> Column:
     return (
         F.when(outline.isNull(), "null")
         .when(outline == "", "string")
         .when(outline.isin("true", "false"), "boolean")
         .when(outline.startswith("{"), "object")
         .when(outline.startswith("["), "array")
-        .when(outline.rlike(r"\A-?[0-9]++\z"), "integer")
+        .when(outline.isin("0", "-0"), "integer")
         .otherwise("decimal")
     )
-
-
-def _is_bad_number(place: Column) -> Column:
-    text = F.get("_texts", place)
-    return text.isNotNull() & ~((_value_type(place) == "integer") & text.try_cast("int").isNotNull())

@@ -37,6 +37,12 @@ TRICKY_JSON = [
     '{"quantity": 2, "quantity": "2"}',
     '{"qu\\u0061ntity": -0, "City": "a", "city": "\\"\\\\\\u00e9", "status": ""}',
     '{"note": {"quantity": "2"}, "phone": 999000000001, "": 1}',
+    '{"amount": "\\u0032"}',
+    '{"amount": "\\u002d2"}',
+    '{"amount": 2, "note": "2", "city": "\\u0033"}',
+    '{"amount": {"a": 1, "a": 2}}',
+    '{"amount": {"a": 1, "a": 2}, "amount": "2"}',
+    '{"amount": ""}',
     '{"amount": 2.0}',
     '{"amount": 1e2}',
     '{"amount": 01}',
