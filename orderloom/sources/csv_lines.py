@@ -12,6 +12,8 @@ HEADER = ",".join(BRONZE.names)
 # short in its last field would pass. The shape of the line is therefore tested separately.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _WHOLE_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(BRONZE) - 1}}}\z"
+# Left at its default, the second option makes the reader drop a NUL character beside a quote.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -21,5 +23,5 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     that is no 32-bit integer. An empty field is null.
     """
     text = F.col("line_text")
-    fields = F.when(text.rlike(_WHOLE_LINE), F.from_csv(text, AS_TEXT.simpleString(), {"escape": '"'}))
+    fields = F.when(text.rlike(_WHOLE_LINE), F.from_csv(text, AS_TEXT.simpleString(), _DOUBLED_QUOTES))
     return with_order_columns(lines.where(~text.isin("", HEADER)).withColumn("_fields", fields), "_fields")

@@ -40,15 +40,19 @@ def json_fields(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, kind: T.DataType) -> DataFrame:
-    """Add `_fields`, which is null unless the line is exactly one JSON object."""
-    text = F.col("line_text")
-    # Spark ignores whatever follows a JSON value. Inside a list that must end in a marker which the
-    # line cannot hold, its own hash, anything after the object is noticed.
-    marker = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(',{"order_id":'), marker, F.lit("}]"))
-    parsed = lines.withColumn("_objects", F.from_json(listed, T.ArrayType(kind), _STRICT))
-    is_one_object = (F.array_size("_objects") == 2) & (F.get("_objects", 1)["order_id"] == marker)
-    return parsed.withColumn("_fields", F.when(is_one_object, F.get("_objects", 0))).drop("_objects")
+    """Add `_fields`, which is null unless the line is exactly one valid JSON object.
+
+    Spark ignores whatever follows a JSON value. So the line is parsed inside a list, between two
+    markers that it cannot hold itself, its own hash; anything beside the object is then noticed.
+    """
+    line_hash = F.xxhash64("line_text").cast("string")
+    marker = F.concat(F.lit('{"order_id":'), line_hash, F.lit("}"))
+    framed = F.concat(F.lit('{"list":['), F.concat_ws(",", marker, "line_text", marker), F.lit("]}"))
+    frame = T.StructType().add("list", T.ArrayType(kind)).add("fault", T.StringType())
+    parsed = lines.withColumn("_frame", F.from_json(framed, frame, _STRICT | {"columnNameOfCorruptRecord": "fault"}))
+    before, fields, after = (F.get("_frame.list", place) for place in range(3))
+    is_intact = F.isnull("_frame.fault") & (before["order_id"] == line_hash) & (after["order_id"] == line_hash)
+    return parsed.withColumn("_fields", F.when(is_intact, fields)).drop("_frame")
 
 
 def _is_quoted_number(name: str) -> Column:

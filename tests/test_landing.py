@@ -24,6 +24,7 @@ TRICKY_CSV = [
     '"A","",,"Pan, 14"" wide",+2,"-3", a ,\\,#,"""",a"b,',
     'A,,,,,,,,,,,"left open',
     'A,,,,,,,,,,,"ends in a doubled quote""',
+    'A,,,"""\0",,,,,,,,',
     "#A,,,,007,2147483647,,,,,,",
     "A,,,,1,2147483648,,,,,,",
     "A,,,,١,1,,,,,,",
@@ -49,6 +50,8 @@ TRICKY_JSON = [
     '{"city": NaN}',
     '{"city": "a"},{"city": "b"}',
     '{"city": "a",}',
+    '{"city": "\t, "amount": 1}',
+    '{}], "list": [{}, {"city": "a"}',
     '{"city": "a\tb"}',
     "{'city': 'a'}",
     '[{"city": "a"}]',
