@@ -20,12 +20,12 @@ MIN_SET_PERCENT = 1
 
 
 def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs of products bought by the same customers, with confidence and lift, for cross-selling."""
+    """Tell what to show beside a product: which others its buyers own, and how far above chance."""
     return product_pairs(inputs.order_history(spark, source_dir))
 
 
 def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All sets of products, of any size, that many customers have bought, as candidates for bundles."""
+    """Suggest bundles: every combination of products that one customer in a hundred owns."""
     return frequent_sets(inputs.order_history(spark, source_dir))
 
 

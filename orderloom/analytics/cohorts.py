@@ -18,12 +18,12 @@ NO_SEGMENT = "None"
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Retention and cumulative revenue per customer for each cohort, by months since the first order."""
+    """Compare cohorts at the same age: how many still buy, and what each member has brought so far."""
     return retention(inputs.order_history(spark, source_dir))
 
 
 def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Month by month, how buying customers move between the lifetime value segments."""
+    """Follow buyers up the value segments, to see whether the top tiers are being refilled."""
     return segment_moves(inputs.order_history(spark, source_dir))
 
 

@@ -12,14 +12,14 @@ FAVOURITES = {"top_product": "product_name", "top_city": "city", "top_payment_me
 
 
 def customer_contact_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return a customer dimension with every email and phone and the period in which it was in use."""
+    """Store how each customer could be reached at any past date, as dated versions."""
     table = Warehouse(spark, output_dir).table(GOLD, "customer_contacts")
     table.replace(contact_versions(inputs.order_history(spark, source_dir)))
     return table.read()
 
 
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per customer for marketing and support: latest contact details, habits and troubles."""
+    """What support wants on screen when a customer calls: how to reach them, what they like, what went wrong."""
     return profiles(inputs.order_history(spark, source_dir))
 
 

@@ -13,17 +13,17 @@ OVERDUE_FACTOR = 2
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every customer from 1 to 5 on recency, frequency and money spent."""
+    """Sort customers into fifths by how lately, how often and how much they bought, to aim campaigns."""
     return rfm_scores(inputs.order_history(spark, source_dir))
 
 
 def customer_revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank all customers by lifetime value with the running share of revenue, to show how few carry the shop."""
+    """Measure how much the shop depends on its best customers: a ranking with a running share."""
     return revenue_concentration(inputs.order_history(spark, source_dir))
 
 
 def repurchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each repeat customer's buying rhythm, and whether their next order is overdue."""
+    """Find regulars who have stayed away much longer than their own habit, for a reminder."""
     return buying_rhythm(inputs.order_history(spark, source_dir))
 
 

@@ -26,7 +26,7 @@ def approx_customer_reach(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of order value per month and over all time."""
+    """Show what a typical and a large sale are worth each month, without sorting all sales."""
     return order_value_quantiles(inputs.order_history(spark, source_dir))
 
 

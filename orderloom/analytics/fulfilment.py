@@ -23,17 +23,17 @@ SPIKE_MIN_ORDERS = 5
 
 
 def delivery_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact delivery time percentiles and the share delivered within a week, per city and month."""
+    """Check the one-week delivery promise by city and month, including the slow tail that a mean hides."""
     return delivery_percentiles(inputs.order_history(spark, source_dir))
 
 
 def open_order_aging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per city, how long unfinished orders have been waiting and how much money they hold."""
+    """Find money stuck in pending, shipped or held orders, by city and age."""
     return aging(inputs.order_history(spark, source_dir))
 
 
 def city_order_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare each city's daily orders with its last four weeks and flag sudden peaks."""
+    """Mark days on which a city ordered over three times its recent mean, as couriers must know."""
     return order_spikes(inputs.order_history(spark, source_dir))
 
 

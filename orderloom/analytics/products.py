@@ -19,17 +19,17 @@ OUTLIER_FACTOR = 10
 
 
 def product_revenue_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank products against each other by revenue and class them A, B or C."""
+    """Pick out the products that matter for stock: class A earns the first 80 percent, B the next 15."""
     return revenue_ranking(inputs.order_history(spark, source_dir))
 
 
 def top_products_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three best-selling products of each city in each month."""
+    """Show local tastes: each city's three leading products, month by month."""
     return best_sellers(inputs.order_history(spark, source_dir))
 
 
 def product_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders per product with one column per outcome, and its cancellation and return rates."""
+    """Expose products that are often cancelled or sent back."""
     return status_mix(inputs.order_history(spark, source_dir))
 
 

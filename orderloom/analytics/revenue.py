@@ -14,22 +14,22 @@ ACTIVE_DAYS = 30
 
 
 def payment_refund_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Real refund rates and net revenue per payment method and month, which the payment mart cannot show."""
+    """Show what is left of each payment method's monthly sales once refunds are taken off."""
     return refund_rates(inputs.order_history(spark, source_dir))
 
 
 def rolling_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A gap-free daily series of trailing and year-to-date revenue, and customers active in the last 30 days."""
+    """Smooth daily sales for charts: every calendar day with its week, its year so far and its active buyers."""
     return rolling_sales(inputs.order_history(spark, source_dir))
 
 
 def city_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each city's revenue growth against the previous calendar month and the same month a year before."""
+    """Separate a city's trend from its season: revenue against one and twelve months earlier."""
     return growth_by_city(inputs.order_history(spark, source_dir))
 
 
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales by every combination of month, city and payment method, with subtotals and exact customer counts."""
+    """Precompute every slice by month, city and payment method, as distinct buyers cannot be added up later."""
     return cube(inputs.order_history(spark, source_dir))
 
 

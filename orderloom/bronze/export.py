@@ -22,7 +22,7 @@ def bronze_load(spark: SparkSession, source_dir: str, output_dir: str | None = N
 
 
 def orders_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Any twenty raw orders, for a quick look that reads no more of the table than it must."""
+    """Show what the export looks like: any twenty rows, read without scanning the rest."""
     return inputs.raw_orders(spark, source_dir).limit(PREVIEW_ROWS)
 
 

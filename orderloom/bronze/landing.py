@@ -30,7 +30,7 @@ def bronze_ingest_json(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def json_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which fields and value types the landed JSON files hold, and whether bronze declares them."""
+    """Catch a marketplace that adds, renames or retypes a JSON field, which the load would pass over."""
     return field_usage(inputs.landing_lines(spark, source_dir))
 
 

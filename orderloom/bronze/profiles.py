@@ -23,7 +23,7 @@ SKETCH_MERGE_GROUPS = 1024
 
 
 def bronze_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row that counts each known kind of defect in the raw orders."""
+    """A one-row health check of the export, so that a worse delivery is noticed before it is loaded."""
     return defect_counts(inputs.raw_orders(spark, source_dir))
 
 
@@ -33,7 +33,7 @@ def bronze_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def heavy_hitter_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ids, emails and phones that fill an outsized share of the raw orders, such as guest accounts."""
+    """Spot guest accounts and placeholder contacts, which distort customer figures and overload joins."""
     return heavy_hitters(inputs.raw_orders(spark, source_dir), KEY_COLUMNS)
 
 

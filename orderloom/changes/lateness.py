@@ -9,7 +9,7 @@ from orderloom.sources import inputs
 
 
 def feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per day of arrival: how late, how disordered and how often twice the change messages came."""
+    """Grade the feed's delays, overtakings and resends by day, to know how long live figures keep moving."""
     return lateness_by_day(inputs.order_feed(spark, source_dir))
 
 

@@ -23,12 +23,12 @@ def order_status_history(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many orders, and how much money, stood in each state at the end of every day."""
+    """Replay the feed into a closing stock of orders per day and state, to see work pile up or clear."""
     return backlog(inputs.order_feed(spark, source_dir))
 
 
 def open_order_outcome_odds(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The chance that an order in each open state ends delivered, cancelled or deleted."""
+    """Value the open order book: how orders in each state usually end, going by past changes."""
     return outcome_odds(inputs.order_feed(spark, source_dir))
 
 

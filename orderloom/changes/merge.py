@@ -1,4 +1,4 @@
-"""Merging inserts, corrections and deletes from the change feed into silver."""
+"""Applying the change feed to silver, and telling what that altered."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from orderloom.sources.warehouse import Warehouse
 
 
 def silver_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the change feed into the stored silver table, in one commit, and return the table."""
+    """Bring stored silver in line with each order's latest message, in one commit, and return it."""
     table = monthly_silver_table(Warehouse(spark, output_dir), inputs.order_history(spark, source_dir))
     feed_upsert(inputs.order_feed(spark, source_dir), table.read()).write_to(table)
     return table.read()

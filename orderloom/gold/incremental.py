@@ -1,4 +1,4 @@
-"""Bringing stored marts up to date after a merge, by redoing only the days or customers it touched.
+"""Patching stored marts after a merge: days and customers without a changed order stay as they are.
 
 Distinct counts, first dates and last dates cannot be adjusted by a difference, so a touched key is
 worked out anew from its orders. That also makes a refresh safe to repeat.

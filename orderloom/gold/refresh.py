@@ -95,37 +95,37 @@ def control_totals(name: str, table: AnyTable, control_column: str) -> DataFrame
 
 
 def daily_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return orders, revenue, units and customers per day."""
+    """Store the mart of each day's trade, the shop's main dashboard series."""
     return _refreshed(DAILY_SALES, spark, source_dir, output_dir)
 
 
 def customer_clv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return each customer's lifetime value, tenure, order frequency and segment."""
+    """Store the mart of what each customer has been worth so far, and the segment that this earns."""
     return _refreshed(CUSTOMER_CLV, spark, source_dir, output_dir)
 
 
 def product_performance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return orders, revenue, units and buyers per product."""
+    """Store the mart of what each product earns, in all and per unit, and how many people buy it."""
     return _refreshed(PRODUCT_PERFORMANCE, spark, source_dir, output_dir)
 
 
 def city_performance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return orders, revenue, customers and product range per city."""
+    """Store the mart that compares cities as markets: their sales, buyers and breadth of products."""
     return _refreshed(CITY_PERFORMANCE, spark, source_dir, output_dir)
 
 
 def payment_analysis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return transactions and amounts per payment method."""
+    """Store the mart of how much money comes in through each way to pay."""
     return _refreshed(PAYMENT_ANALYSIS, spark, source_dir, output_dir)
 
 
 def monthly_trend(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return sales per month, with growth over the month before."""
+    """Store the mart that shows whether the shop grows, from each month with sales to the next."""
     return _refreshed(MONTHLY_TREND, spark, source_dir, output_dir)
 
 
 def status_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return the number, amount and share of orders per status."""
+    """Store the mart of where all orders stand, by count, money and percentage."""
     return _refreshed(STATUS_SUMMARY, spark, source_dir, output_dir)
 
 
@@ -135,12 +135,12 @@ def delivery_performance(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def cohort_analysis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return customers and revenue by month of first delivered order and month of order."""
+    """Store the mart that follows each month's new customers through the months after."""
     return _refreshed(COHORT_ANALYSIS, spark, source_dir, output_dir)
 
 
 def quality_dashboard(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return one row of data quality figures for the silver table."""
+    """Store the one-row mart that says how far silver can be trusted, from its stored flags."""
     return _refreshed(QUALITY_DASHBOARD, spark, source_dir, output_dir)
 
 

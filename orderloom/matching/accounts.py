@@ -13,7 +13,7 @@ from orderloom.sources.scratch import spooled
 
 
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unite accounts that share an email or phone, directly or through others, and value each group."""
+    """Count households and multiple accounts as one: all accounts joined by a chain of shared contacts."""
     return identity_groups(inputs.order_history(spark, source_dir))
 
 

@@ -13,7 +13,7 @@ from orderloom.sources.scratch import checkpointed
 
 
 def city_spelling_repair(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Map misspelled city names to their usual spelling, so that the marts stop splitting one city."""
+    """Give each city name its most common form, so that typing errors do not scatter a city's figures."""
     return canonical_cities(inputs.order_history(spark, source_dir))
 
 

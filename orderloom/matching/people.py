@@ -29,7 +29,7 @@ MIN_MAILBOX_LENGTH = 8
 
 
 def fuzzy_customer_matching(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find accounts of one person despite mistyped emails and phones, and merge them into one record."""
+    """Give a person with several accounts one record, even where they mistyped an email or phone."""
     return merged_customers(inputs.order_history(spark, source_dir))
 
 

@@ -10,7 +10,7 @@ from orderloom.sources import inputs
 
 
 def missing_amount_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the missing amounts, so that the revenue which the marts lack can be judged."""
+    """Price the orders that came without an amount, to size the revenue that the marts leave out."""
     orders = inputs.order_history(spark, source_dir)
     return estimate_amounts(orders, Cutoff.before_end(orders))
 

@@ -36,7 +36,7 @@ PRIOR_ORDERS = 10
 
 
 def suspicious_order_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every order for manual review by how unusual its amount, refund, contacts and pattern are together."""
+    """Fill the fraud team's queue: every order with an oddness score and its main reason."""
     return suspicion_scores(inputs.order_history(spark, source_dir))
 
 

@@ -19,7 +19,7 @@ SETTLED = 0.02
 
 
 def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn four customer segments from recency, frequency and spend."""
+    """Let the customers fall into four kinds by their buying, with no thresholds set by hand."""
     return cluster_customers(inputs.order_history(spark, source_dir))
 
 

@@ -18,7 +18,7 @@ PROMOTION_FACTOR, PROMOTION_DEVIATIONS, SURROUNDING_WEEKS = 1.5, 4, 3
 
 
 def city_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Forecast each city's daily number of orders four weeks ahead, tested on the last four weeks."""
+    """Plan couriers: the orders each city will place on each of 28 days, beside those it did."""
     orders = inputs.order_history(spark, source_dir)
     return order_forecast(orders, Cutoff.before_end(orders, FORECAST_DAYS))
 

@@ -28,13 +28,13 @@ MONTH_DAYS = 30
 
 
 def customer_churn_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn how likely each customer is to buy nothing in the next 90 days, tested on the last 90."""
+    """Aim retention offers: each customer's chance of 90 days without a purchase, beside what happened."""
     orders = inputs.order_history(spark, source_dir)
     return churn_scores(orders, Cutoff.before_end(orders))
 
 
 def customer_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict each customer's revenue in the next 90 days, tested on the last 90."""
+    """Budget per customer: what each should spend in the 90 days to come, beside what they did."""
     orders = inputs.order_history(spark, source_dir)
     return value_forecast(orders, Cutoff.before_end(orders))
 

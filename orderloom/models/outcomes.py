@@ -16,13 +16,13 @@ LONGEST_WAIT_DAYS = 60
 
 
 def order_cancellation_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn how likely an order is to be cancelled, tested on the last 90 days."""
+    """Warn of orders that may not be worth packing early: each one's chance of cancellation."""
     orders = inputs.order_history(spark, source_dir)
     return cancellation_risk(orders, Cutoff.before_end(orders))
 
 
 def delivery_days_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn how many days a delivery will take, tested on the last 90 days."""
+    """Quote a delivery time at checkout, beside the time that the delivery really took."""
     orders = inputs.order_history(spark, source_dir)
     return delivery_forecast(orders, Cutoff.before_end(orders))
 

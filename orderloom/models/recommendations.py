@@ -26,7 +26,7 @@ PRIOR_PURCHASES = 200
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn five products to offer each customer that they have not bought, holding back the last 90 days."""
+    """Choose five new products for each customer from what people of their taste buy."""
     orders = inputs.order_history(spark, source_dir)
     return recommend(orders, Cutoff.before_end(orders))
 

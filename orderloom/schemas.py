@@ -65,7 +65,7 @@ ORDER_COLUMNS = tuple(name for name in SILVER.names if name not in AUDIT_COLUMNS
 
 
 class SchemaMismatch(ValueError):
-    """An input lacks a declared column or holds it in another type."""
+    """An input's columns or their types are not the declared ones."""
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -16,27 +16,27 @@ KEPT_BUCKETS = ("refund", "revenue", "padded_delivered", "other_status")
 
 
 def silver_row_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows left after each cleansing stage, to show where orders are lost."""
+    """Tell which cleansing step costs how many rows on the way from the export to silver."""
     return row_funnel(inputs.raw_orders(spark, source_dir))
 
 
 def nonpositive_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The orders with a zero or negative quantity, before cleansing sets it to 1."""
+    """Review the quantities below 1 that cleansing would silently turn into 1."""
     return bad_quantities(inputs.raw_orders(spark, source_dir))
 
 
 def distinct_payment_methods(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw spellings of payment methods among the orders that reach silver."""
+    """See how admitted orders spell their payment method, to check that the tidying rule still fits."""
     return admitted_spellings(inputs.raw_orders(spark, source_dir), "payment_method")
 
 
 def repeated_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order ids that still occur more than once after cleansing, and so inflate the marts."""
+    """Trace revenue that may count twice: ids with several silver rows, resent or in conflict."""
     return repeated_ids(inputs.raw_orders(spark, source_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per month, which of the export's money becomes gold revenue and where the rest goes."""
+    """Explain to finance, month by month, the gap between the export's amounts and the marts' revenue."""
     return reconcile(inputs.raw_orders(spark, source_dir))
 
 

@@ -12,12 +12,12 @@ LONGEST_PLAUSIBLE_DELIVERY_DAYS = 30
 
 
 def parse_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw spelling of an order date, how it is read, and how many rows use it."""
+    """Check the date rule against the export: each date text with its reading and its number of rows."""
     return date_spellings(inputs.raw_orders(spark, source_dir))
 
 
 def ambiguous_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders whose date reads both day-first and month-first, and which reading the delivery supports."""
+    """Find orders that may be booked on the wrong day because their day and month can be swapped."""
     return ambiguous_dates(inputs.raw_orders(spark, source_dir))
 
 

@@ -25,7 +25,7 @@ SHARED_COLUMNS = (
 
 
 def silver_masked_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the stored orders to one folder per month, with email and phone masked."""
+    """Hand analysts the stored orders without usable contact details, filed by month."""
     table = export_table(Warehouse(spark, output_dir))
     table.replace(masked(inputs.order_history(spark, source_dir)))
     return table.read()

@@ -69,7 +69,8 @@ class Table:
         """The number of completed writes. A stream makes many, so they are listed only once."""
         if not self._version_seen:
             names = StoragePath(self.spark, f"{self.location}/commits").child_names()
-            self._version_seen = sum(name.endswith(".json") for name in names)
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._version_seen = max(numbers, default=0)
         while self._commit_file(self._version_seen + 1).exists():
             self._version_seen += 1
         return self._version_seen

@@ -16,7 +16,7 @@ LATE_AFTER_HOURS = 24
 
 
 def stream_hourly_bookings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count newly placed orders and their value per hour of event time, setting very late messages aside."""
+    """Follow order intake hour by hour. Messages over a day late are counted and kept apart."""
     return HourlyBookings(Warehouse(spark, output_dir)).catch_up(inputs.order_feed_stream(spark, source_dir))
 
 

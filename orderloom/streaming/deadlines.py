@@ -19,7 +19,7 @@ _CLOCK = "latest_change_micros"
 
 
 def stream_overdue_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match placed orders with the message that closes them, and flag those not closed within ten days."""
+    """Tell support which orders are still unfinished ten days after they were placed."""
     return OrderDeadlines(Warehouse(spark, output_dir)).catch_up(inputs.order_feed_stream(spark, source_dir))
 
 

@@ -9,7 +9,7 @@ from orderloom.streaming.base import FeedStream, by_utc_day, record_messages
 
 
 def stream_bronze_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the live feed to a bronze table, each message exactly once, and return the table."""
+    """Archive the feed as it arrives, without its resent copies, so that it can be replayed later."""
     return MessageArchive(Warehouse(spark, output_dir)).catch_up(inputs.order_feed_stream(spark, source_dir))
 
 

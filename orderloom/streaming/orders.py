@@ -12,12 +12,12 @@ from orderloom.streaming.versions import OrderVersions, replacing_orders
 
 
 def stream_silver_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a cleansed table of every order's current state up to date from the live feed."""
+    """Mirror the shop's orders as they stand now, cleansed by the same rules as silver."""
     return CurrentOrders(Warehouse(spark, output_dir)).catch_up(inputs.order_feed_stream(spark, source_dir))
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep daily sales live, taking back sales that are later returned, corrected or deleted."""
+    """Serve daily sales between batch runs; a return, correction or delete undoes its sale."""
     return LiveDailySales(Warehouse(spark, output_dir)).catch_up(inputs.order_feed_stream(spark, source_dir))
 
 

@@ -1,4 +1,4 @@
-"""A watch on the share of incoming orders that cleansing would reject."""
+"""An early warning for when the feed starts to deliver unusable orders."""
 
 import logging
 

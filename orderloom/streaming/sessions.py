@@ -16,7 +16,7 @@ LONGEST_PAUSE_MICROS = 30 * MICROS_PER_MINUTE
 
 
 def stream_customer_sessions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group each customer's newly placed orders into sessions that end after thirty quiet minutes."""
+    """Turn arriving orders into visits to the shop; a customer's visit ends after thirty quiet minutes."""
     return CustomerSessions(Warehouse(spark, output_dir)).catch_up(inputs.order_feed_stream(spark, source_dir))
 
 
