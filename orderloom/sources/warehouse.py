@@ -1,6 +1,7 @@
 """The places that hold the layers' tables: a folder, or databases of a Spark catalog."""
 
 import json
+import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from orderloom.sources.tables import Partitioning, Table
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables at `<location>/<layer>/<name>`. Without a location, a new scratch folder is used."""
@@ -17,6 +20,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = str(location).rstrip("/") if location else new_scratch_folder(spark)
+        if not location:
+            logger.info("no warehouse was named, so tables go to %s", self.location)
 
     def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
         return Table(self.spark, f"{self.location}/{layer}/{name}", partitioning)
