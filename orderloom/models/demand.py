@@ -36,6 +36,7 @@ def order_forecast(orders: DataFrame, cutoff: Cutoff, days: int = FORECAST_DAYS)
     recency = _weight(cutoff, LEVEL_HALF_LIFE_WEEKS)
     recent_busyness = F.sum(recency * F.col("busyness")).over(Window.partitionBy())
     ahead = calendar.select("day", F.try_divide("busyness", recent_busyness).alias("share")).where(~is_known)
+    # One entry per day ahead, which every city takes along as a value.
     shares = ahead.agg(F.collect_list(F.struct("day", "share"))).scalar()
     cities = daily.where(is_known).groupBy("city").agg(F.sum(recency * F.col("count")).alias("recent_orders"))
     forecasts = cities.withColumn("shares", shares).select("city", "recent_orders", F.inline("shares"))

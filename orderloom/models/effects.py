@@ -52,9 +52,10 @@ class EffectsModel:
         expected = F.sum(F.col("estimate") * F.col("rows")) / F.sum("rows")
         observed = (F.sum("labels") + expected * prior_rows) / (F.sum("rows") + prior_rows)
         effect = (scale.onto(observed) - scale.onto(expected)).alias("effect")
+        cell_traits = {name: F.col(name) for name in traits}
         for name in traits:
-            so_far = model._estimate(cells, {name: F.col(name) for name in traits})
-            model = replace(model, effects={**model.effects, name: spooled(so_far.groupBy(name).agg(effect))})
+            table = spooled(model._estimate(cells, cell_traits).groupBy(name).agg(effect))
+            model = replace(model, effects={**model.effects, name: table})
         return model
 
     def with_estimate(self, rows: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ TASTES = 64
 NO_TASTE = 0
 # A taste's purchases are mixed with so many of the whole shop's, which ranks what it never bought.
 PRIOR_PURCHASES = 200
+# Pulls are summed in whole units, so that the order of rows cannot tip a tie.
+PULL_UNIT = 0.001
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,20 +38,26 @@ def recommend(orders: DataFrame, cutoff: Cutoff, offers: int = OFFERS, refinemen
     bought = spooled(purchases(orders).where(cutoff.is_known()).groupBy("customer_id", "product_name").count())
     shop_share = F.col("count") / bought.agg(F.count("*")).scalar()
     products = spooled(bought.groupBy("product_name").count().select("product_name", shop_share.alias("shop_share")))
-    best_sellers = products.orderBy(F.desc("shop_share"), "product_name").take(TASTES)
-    seeds = [(product.product_name, taste, 1.0) for taste, product in enumerate(best_sellers, start=NO_TASTE + 1)]
-    product_tastes = literal_rows(orders.sparkSession, seeds, "product_name string, taste int, pull double")
+    product_tastes = _seed_tastes(products)
     for _ in range(refinements):
-        product_tastes = spooled(_favouring_tastes(_shares(_with_customer_taste(bought, product_tastes), products)))
+        shares = _shares(_with_customer_taste(bought, product_tastes), products)
+        product_tastes = spooled(_favouring_tastes(shares))
     tasted = spooled(_with_customer_taste(bought, product_tastes))
     return _best_unbought(tasted, _shares(tasted, products), offers)
 
 
+def _seed_tastes(products: DataFrame) -> DataFrame:
+    """One taste for each of the best sellers."""
+    best_sellers = products.orderBy(F.desc("shop_share"), "product_name").take(TASTES)
+    seeds = [(product.product_name, taste, 1.0) for taste, product in enumerate(best_sellers, start=NO_TASTE + 1)]
+    return literal_rows(products.sparkSession, seeds, "product_name string, taste int, pull double")
+
+
 def _with_customer_taste(bought: DataFrame, product_tastes: DataFrame) -> DataFrame:
     """Add each customer's `taste`: the one whose products pull them most."""
     votes = lookup(bought, product_tastes, ["product_name"]).groupBy("customer_id", "taste")
-    # Summed as whole numbers, so that the order of rows cannot tip a tie.
-    pulls = votes.agg(F.sum(F.ceil(F.col("count") * F.col("pull") * 1000)).alias("pull"))
+    pulls = votes.agg(F.sum(F.ceil(F.col("count") * F.col("pull") / PULL_UNIT)).alias("pull"))
+    # On a tie the taste with the greater number, and so the rarer seed, wins.
     strongest = F.max_by("taste", F.col("pull") * (TASTES + 1) + F.col("taste"))
     tastes = pulls.groupBy("customer_id").agg(strongest.alias("taste"))
     return lookup(bought.drop("count"), tastes, ["customer_id"], "left").fillna({"taste": NO_TASTE})

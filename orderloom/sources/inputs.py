@@ -58,7 +58,10 @@ def order_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 
 def landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The .csv and .json files below a folder, one row per line as in the `landing_lines` table."""
+    """The .csv and .json files below a folder, one row per line as in the `landing_lines` table.
+
+    Line ids are unique within one reading only; across loads, a line is told by its file and id.
+    """
     lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{csv,json}")
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),

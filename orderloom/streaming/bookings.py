@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import MICROS_PER_HOUR, period_start
 from orderloom.functions.messages import booked_amount, is_insert
 from orderloom.functions.numbers import total
+from orderloom.operators.concurrent import run_concurrently
 from orderloom.operators.upsert import Upsert
 from orderloom.sources import inputs
 from orderloom.sources.scratch import cached
@@ -38,8 +39,11 @@ class HourlyBookings(FeedStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the messages, then count the batch's days anew from the ledger."""
-        record_messages(batch.where(_is_late()), self.late)
-        record_messages(batch.select("message_id", "changed_at", "received_at", "amount"), self.ledger)
+        run_concurrently(
+            batch.sparkSession,
+            lambda: record_messages(batch.where(_is_late()), self.late),
+            lambda: record_messages(batch.select("message_id", "changed_at", "received_at", "amount"), self.ledger),
+        )
         with cached(bookings_by_hour(self.ledger.read(self.ledger.partitions_of(batch)))) as hours:
             Upsert(hours.select("hour_start"), hours).write_to(self.table)
 

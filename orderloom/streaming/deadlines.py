@@ -44,6 +44,9 @@ class OrderDeadlines(FeedStream):
         clock = F.greatest(F.max(F.unix_micros("changed_at")), self._clock())
         milestones = batch.where(F.col("order_id").isNotNull() & (F.col("places") | F.col("closes")))
         record_messages(milestones, self.ledger, **{_CLOCK: batch.agg(clock).first()[0]})
+        if not self.table.exists():
+            self.table.replace(self.table.gathered(match_closings(self.ledger.read())))
+            return
         with cached(match_closings(self.ledger.read(), milestones.select("order_id").distinct())) as orders:
             Upsert(orders.select("order_id"), orders).write_to(self.table)
 
@@ -58,10 +61,12 @@ class OrderDeadlines(FeedStream):
         return F.lit(self.ledger.notes().get(_CLOCK)).cast("long")
 
 
-def match_closings(milestones: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """For those of the orders that were placed: when first, and the first closing up to the deadline."""
+def match_closings(milestones: DataFrame, order_ids: DataFrame | None = None) -> DataFrame:
+    """For each placed order, or those among `order_ids`: when first, and its first closing up to the deadline."""
     hot = is_hot_key(milestones, "order_id")
-    placings = having_key(milestones.where("places"), order_ids, hot)
+    placings = milestones.where("places")
+    if order_ids is not None:
+        placings = having_key(placings, order_ids, hot)
     placed = placings.groupBy("order_id").agg(F.min("changed_at").alias("placed_at"))
     in_time = F.unix_micros("changed_at").between(F.unix_micros("placed_at"), _deadline_micros())
     closed_at = F.min(F.when(F.col("closes") & in_time, F.col("changed_at")))
