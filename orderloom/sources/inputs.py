@@ -41,8 +41,12 @@ def order_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The lines of the order files that marketplaces delivered."""
-    return read_declared(spark, source_dir, LANDING_LINES)
+    """The lines of the order files that marketplaces delivered.
+
+    Parsing a line costs far more than moving it, so a table too small to occupy half the cores is spread.
+    """
+    lines, cores = read_declared(spark, source_dir, LANDING_LINES), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores / 2 else lines
 
 
 def order_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:

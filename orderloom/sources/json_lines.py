@@ -32,10 +32,11 @@ def json_fields(lines: DataFrame) -> DataFrame:
     named = _with_fields(lines, _ANY_FIELDS).withColumn("names", F.map_keys("_fields"))
     values = F.map_values(F.from_json("outline", _ANY_FIELDS, _STRICT))
     shapes = named.groupBy("file_name", "names", outline).count().withColumn("values", values)
-    # The outer form keeps Spark from deriving a filter that would parse every line a second time.
+    # The outer and null-safe forms keep Spark from deriving a filter that would parse every line a second time.
     fields = shapes.select("*", F.posexplode_outer("names").alias("at", "field_name"))
-    is_last_of_name = F.col("at") == F.array_size("names") - F.array_position(F.reverse("names"), F.col("field_name"))
-    typed = fields.where(is_last_of_name).withColumn("value_type", _type_of(F.get("values", "at")))
+    last_place = F.array_size("names") - F.array_position(F.reverse("names"), F.col("field_name"))
+    counted = fields.where((F.col("at") == last_place).eqNullSafe(True))
+    typed = counted.withColumn("value_type", _type_of(F.get("values", "at")))
     return typed.groupBy("file_name", "field_name", "value_type").agg(F.sum("count").alias("lines"))
 
 

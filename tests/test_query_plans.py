@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.bronze.landing import field_usage, file_yields
 from orderloom.gold import marts
 from orderloom.gold.refresh import MARTS
 from orderloom.operators.joins import lookup
@@ -39,6 +40,11 @@ def test_the_sales_filter_reaches_the_scan(spark, shop, plan_of):
     assert "EqualTo(status,Delivered)" in re.search("PushedFilters: .*", plan).group()
 
 
+@pytest.mark.parametrize("report", [field_usage, file_yields])
+def test_no_filter_parses_landed_lines_a_second_time(spark, shop, plan_of, report):
+    assert not re.search("Filter .*from_(json|csv)", plan_of(report(inputs.landing_lines(spark, shop))))
+
+
 def test_a_lookup_in_the_tables_own_aggregate_splits_a_hot_key(spark, plan_of):
     # Limits so low that these rows count as large.
     settings = {
