@@ -14,7 +14,7 @@ from orderloom.operators.upsert import Upsert
 from orderloom.sources.tables import Partitioning
 from orderloom.sources.warehouse import SILVER, Warehouse
 
-# A deleted order leaves a tombstone, which has no values and keeps an older message from reviving it.
+# A deleted order leaves a tombstone, which has no date or status and keeps an older message from reviving it.
 BY_MONTH_OR_DELETED = Partitioning("order_month", lambda: F.coalesce(month_label("order_date"), F.lit(DELETED)))
 SETTLE_SHARE = 0.01
 
@@ -39,11 +39,9 @@ class OrderVersions:
 
     def newer_versions(self, messages: DataFrame) -> DataFrame:
         """Each order's winning message as a cleansed row or a tombstone, if it is newer than any stored one."""
-        values = [
-            column if name == "order_id" else F.when(~is_delete(), column).alias(name)
-            for name, column in cleansed_columns().items()
-        ]
-        versions = winning_messages(messages).select(*values, "message_id", "changed_at")
+        blanked = {name: F.when(~is_delete(), F.col(name)) for name in ("order_date", "status")}
+        winners = winning_messages(messages).withColumns(blanked)
+        versions = winners.select(*cleansed_columns().values(), "message_id", "changed_at")
         stored = [table.read() for table in (self.settled, self.recent) if table.exists()]
         if not stored:
             return versions

@@ -93,7 +93,7 @@ def _message(draw: random.Random, order: dict) -> dict:
     minute = draw.choice([0, 1, 10, 11, 20]) * 24 * 60 + draw.choice([0, 30, 60, 61, 150, 719, 720])
     delay = timedelta(hours=draw.choice([0, 0, 0, -1, 1, 24, 500]), microseconds=draw.choice([0, 0, 1]))
     change_type = draw.choice(["insert", "insert", "update", "update", "update", "delete"])
-    values = {"order_id": order["order_id"]} if change_type == "delete" else order
+    values = {"order_id": order["order_id"]} if change_type == "delete" and draw.random() < 0.7 else order
     return message(change_type=change_type, minute=minute, delay=delay, **values)
 
 
