@@ -25,16 +25,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _samples(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
+@pytest.fixture(scope="session")
+def small_shop() -> str:
+    """The smallest supplied tables, for comparisons with slow brute force."""
+    return _samples("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def shop() -> str:
     """The supplied tables with about fifteen thousand orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
     """Ten times as many, which a fair test of a model needs."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
