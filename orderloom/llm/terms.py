@@ -19,12 +19,16 @@ from orderloom.llm import ragged
 from orderloom.llm.block_max import SparseRows
 from orderloom.llm.texts import NOT_ALPHANUMERIC, SLICE_BYTES, Words, slices
 
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = range(3, 9)
 
 # A term is telling if a G-test finds it tied to the label at about p = 0.00001, and if it is
 # at least this many times as common among texts with the label as among those without.
 MIN_G = 19.5
-MIN_RATE_RATIO = 10
+MIN_RATE_RATIO = 5
+
+# A cosine cannot tell one stray term from many. So one more term, worth about three others, stands for the rest
+# of the text, and the direction of a vector then shows how much the text has of the telling ones.
+REST_WEIGHT = 12.0
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -53,11 +57,19 @@ class TermSpace:
         docs[found[0].to_numpy()] = found[1].to_numpy()
         return cls(vocabulary, np.log((docs[-1] + 1) / (docs[:-1] + 1)) + 1)
 
+    @property
+    def n_terms(self) -> int:
+        """The vocabulary, and last the term for the rest of a text."""
+        return len(self.vocabulary) + 1
+
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of (1 + log count) times inverse document frequency. A text without any term has none."""
+        """Unit vectors of count times inverse document frequency. A text without a term of the vocabulary has none."""
         counts = term_counts(texts, self.vocabulary)
-        weights, text = (1 + np.log(counts.weights)) * self.idf[counts.terms], ragged.owners(counts.offsets)
-        return SparseRows(counts.terms, weights / np.sqrt(np.bincount(text, weights**2))[text], counts.offsets)
+        lengths = np.diff(counts.offsets)
+        ends, offsets = counts.offsets[1:][lengths > 0], ragged.offsets_of(lengths + (lengths > 0))
+        terms = np.insert(counts.terms, ends, self.n_terms - 1)
+        weights, text = np.insert(counts.weights * self.idf[counts.terms], ends, REST_WEIGHT), ragged.owners(offsets)
+        return SparseRows(terms, weights / np.sqrt(np.bincount(text, weights**2))[text], offsets)
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.StringArray) -> SparseRows:

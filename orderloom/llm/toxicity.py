@@ -86,7 +86,7 @@ def fit_model(
     table = _example_vectors(examples, space, max_examples)
     (terms, offsets), (weights, _) = ragged.from_arrow(table["terms"]), ragged.from_arrow(table["weights"])
     vectors = SparseRows(terms, weights, offsets)
-    index = BlockMaxIndex(vectors, len(space.vocabulary))
+    index = BlockMaxIndex(vectors, space.n_terms)
     model = ToxicityModel(space, index, table["doc_id"].to_numpy(), table["label"].to_numpy(), neighbours)
     return model.calibrated(vectors) if model.labels.any() else model
 

@@ -8,6 +8,7 @@ import pytest
 from orderloom.llm import ragged
 from orderloom.llm.block_max import BlockMaxIndex, SparseRows
 from orderloom.llm.queries import read_table, toxicity_scores
+from orderloom.llm.terms import REST_WEIGHT
 from orderloom.llm.toxicity import drop_toxic, fit_model, platt_scaling, score_toxicity
 from orderloom.sources.literals import literal_rows
 from tests.comparing import values
@@ -58,10 +59,10 @@ def test_blocks_that_cannot_compete_are_skipped(monkeypatch):
 
 
 def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, corpus, model):
-    assert sorted(model.space.vocabulary.to_pylist()) == sorted(INSULTS)
+    assert sorted(model.space.vocabulary.to_pylist()) == sorted(word + stem for word in INSULTS for stem in ("", "*"))
     counts = [Counter(word for word in (text or "").split() if word in INSULTS) for _, text in corpus]
     idf = {word: math.log((len(corpus) + 1) / (sum(word in one for one in counts) + 1)) + 1 for word in INSULTS}
-    vectors = np.array([[one[word] and (1 + math.log(one[word])) * idf[word] for word in INSULTS] for one in counts])
+    vectors = np.array([[one[word] * idf[word] for word in INSULTS] * 2 + [REST_WEIGHT] for one in counts])
     units = vectors[:400:5] / np.linalg.norm(vectors[:400:5], axis=1)[:, None]
     for row in score_toxicity(documents(spark, corpus[300:400:5]), model).collect():
         cosines = units[:60] @ units[row.doc_id // 5]
