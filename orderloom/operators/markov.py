@@ -2,74 +2,66 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import or_zero, total_if
-from orderloom.operators.joins import lookup
-from orderloom.sources.literals import literal_rows
-from orderloom.sources.scratch import checkpointed, spooled
+from orderloom.functions.numbers import total_if
+from orderloom.operators.joins import having_key, lookup
+from orderloom.sources.scratch import spooled
 
-# Up to this many kinds of move, the chain is a small linear system and is solved directly.
-DIRECT_SOLVE_LIMIT = 1_000
 TOLERANCE = 1e-12
 
+# The first pass skips states that have more pairs of a move in and a move out than this. Each pass allows more.
+FIRST_ALLOWANCE = 10_000
+ALLOWANCE_GROWTH = 4
 
-def absorption_odds(moves: DataFrame, finals: Sequence[str], direct_limit: int = DIRECT_SOLVE_LIMIT) -> DataFrame:
+
+def absorption_odds(moves: DataFrame, finals: Sequence[str]) -> DataFrame:
     """Per state with a move out: its `move_count`, and `p_<final>`, the chance to end in each final state.
 
     `moves` has one row per `state` and `next_state` with their `count`. A walk stops at a final state
     or at one without moves out, so a state's chances may add up to less than 1.
+
+    Each pass joins the steps with themselves, which doubles their length, and cancels those that lead
+    back to their start. It ends when next to no chance is left on steps that may still reach a final state.
+    """
+    counted = spooled(moves.where(~F.col("state").isin(*finals)).select("state", "next_state", "count"))
+    steps = _normalised(counted.select("state", "next_state", F.col("count").cast("double").alias("chance")), finals)
+    allowance = float(FIRST_ALLOWANCE)
+    while _is_unsettled(steps):
+        steps = _normalised(_lengthened(steps, allowance), finals)
+        allowance *= ALLOWANCE_GROWTH
+    odds = [total_if(F.col("next_state") == final, "chance").alias(f"p_{final}") for final in finals]
+    both = counted.unionByName(steps, allowMissingColumns=True)
+    return both.groupBy("state").agg(F.sum("count").alias("move_count"), *odds)
+
+
+def _normalised(steps: DataFrame, finals: Sequence[str]) -> DataFrame:
+    """One step per pair of different states, with chances that add up to 1, and whether the state `can_end` in one."""
+    leaving = steps.where(F.col("state") != F.col("next_state"))
+    summed = leaving.groupBy("state", "next_state").agg(F.sum("chance").alias("chance"))
+    can_end = F.bool_or(F.col("next_state").isin(*finals)).alias("can_end")
+    totals = summed.groupBy("state").agg(F.sum("chance").alias("total"), F.count("*").alias("ways_out"), can_end)
+    return spooled(lookup(summed, totals, ["state"]).withColumn("chance", F.try_divide("chance", "total")))
+
+
+def _is_unsettled(steps: DataFrame) -> bool:
+    """Whether a state has yet to find its way to an end, or some of its chance may still get there."""
+    hopeful = having_key(steps, steps.where("can_end").select(F.col("state").alias("next_state")).distinct())
+    pending = hopeful.groupBy("state", "can_end").agg(F.sum("chance").alias("chance"))
+    return not pending.where(~F.col("can_end") | (F.col("chance") > TOLERANCE)).isEmpty()
+
+
+def _lengthened(steps: DataFrame, allowance: float) -> DataFrame:
+    """Each step followed by every step out of the state it leads to.
+
+    A hub among thousands of rare states would pair them all up. So it waits while they are stepped over.
     """
-    open_moves = checkpointed(moves.where(~F.col("state").isin(*finals)).select("state", "next_state", "count"))
-    few = open_moves.take(direct_limit + 1)
-    if len(few) > direct_limit:
-        return _iterate(open_moves, finals)
-    columns = ", ".join(["state string", "move_count long", *[f"p_{final} double" for final in finals]])
-    return literal_rows(moves.sparkSession, _solve(few, finals), columns)
-
-
-def _solve(moves: list[Row], finals: Sequence[str]) -> list[tuple]:
-    states = sorted({move.state for move in moves})
-    size = len(states)
-    place = {state: number for number, state in enumerate([*states, *finals])}
-    dead_end = len(place)
-    counts = np.zeros((size, dead_end + 1), dtype=np.int64)
-    for state, next_state, count in moves:
-        counts[place[state], place.get(next_state, dead_end)] += count
-    totals = counts.sum(axis=1)
-    shares = counts / totals[:, None]
-    odds = np.zeros((size, len(finals)))
-    for column, final in enumerate(finals):
-        # Leaving out states with no path to the final keeps their 0 exact and the system solvable.
-        live = _leading_to(counts[:, place[final]] > 0, counts[:, :size] > 0)
-        system = np.eye(len(live)) - shares[np.ix_(live, live)]
-        odds[live, column] = np.linalg.solve(system, shares[live, place[final]])
-    odds /= np.maximum(odds.sum(axis=1, keepdims=True), 1)
-    return [(state, count, *chances) for state, count, chances in zip(states, totals.tolist(), odds.tolist())]
-
-
-def _leading_to(marked: np.ndarray, has_move: np.ndarray) -> np.ndarray:
-    """The numbers of the marked states and of all states with a path to one."""
-    while True:
-        wider = marked | has_move[:, marked].any(axis=1)
-        if (wider == marked).all():
-            return np.flatnonzero(marked)
-        marked = wider
-
-
-def _iterate(moves: DataFrame, finals: Sequence[str]) -> DataFrame:
-    """Add up walks of one move, of two moves and so on, by a join each, until longer ones add nothing."""
-    odds = [f"p_{final}" for final in finals]
-    first_move = [(total_if(F.col("next_state") == f, "count") / F.sum("count")).alias(f"p_{f}") for f in finals]
-    states = moves.groupBy("state").agg(F.sum("count").alias("move_count"), *first_move)
-    states = spooled(states.withColumn("latest", F.struct(*odds)))
-    while not states.where(F.greatest(F.lit(0), *[f"latest.{name}" for name in odds]) > TOLERANCE).isEmpty():
-        onward = lookup(moves, states.select(F.col("state").alias("next_state"), "latest"), ["next_state"])
-        sums = [F.sum(F.col("count") * F.col("latest")[name]).alias(name) for name in odds]
-        longer = states.join(onward.groupBy("state").agg(F.struct(*sums).alias("sums")), "state", "left")
-        gains = {name: (or_zero(F.col("sums")[name]) / F.col("move_count")).alias(name) for name in odds}
-        summed = [(F.col(name) + gain).alias(name) for name, gain in gains.items()]
-        states = spooled(longer.select("state", "move_count", *summed, F.struct(*gains.values()).alias("latest")))
-    return states.drop("latest")
+    ways_in = steps.groupBy(F.col("next_state").alias("state")).agg(F.count("*").alias("ways_in"))
+    passable = lookup(steps, ways_in, ["state"]).where(F.col("ways_in") <= allowance / F.col("ways_out"))
+    onward = passable.select("state", "next_state", "chance").toDF("next_state", "beyond", "share")
+    return steps.join(onward, "next_state", "left").select(
+        "state",
+        F.coalesce("beyond", "next_state").alias("next_state"),
+        (F.col("chance") * F.coalesce("share", F.lit(1.0))).alias("chance"),
+    )

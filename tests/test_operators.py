@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderloom.operators import markov
 from orderloom.operators.concurrent import run_concurrently
 from orderloom.operators.cooccurrence import pair_counts
 from orderloom.operators.duplicates import repeat_rows, with_repeated_key
@@ -97,17 +98,33 @@ def test_pointers_are_followed_to_their_end():
     assert values(follow_pointers(pointers)) == [(node, 11, 11 - node) for node in range(11)] + [(20, 11, 7)]
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 0], ids=["solved directly", "iterated"])
-def test_walks_with_loops_traps_and_dead_ends(direct_limit):
+def test_walks_with_loops_traps_and_dead_ends():
     finals = ["won", "lost"]
     moves = Counter({("a", "b"): 1, ("a", "won"): 900, ("a", "nowhere"): 99, ("b", "a"): 1, ("b", "lost"): 50})
     moves.update({("b", "trap"): 49, ("trap", "pit"): 1, ("pit", "trap"): 1, ("won", "a"): 5})
     table = frame("state string, next_state string, count long", [(*move, count) for move, count in moves.items()])
-    found = {state: figures for state, *figures in absorption_odds(table, finals, direct_limit).collect()}
+    found = {state: figures for state, *figures in absorption_odds(table, finals).collect()}
     assert found == {state: pytest.approx(figures) for state, figures in walk_outcomes(moves, finals).items()}
     assert found["trap"] == [1, 0.0, 0.0]
 
 
+STUBBORN_LOOPS = {
+    "two states": [("0", "1", 99), ("1", "0", 1), ("0", "won", 1)],
+    "hub": [*(move for n in range(1, 2501) for move in (("0", str(n), 99), (str(n), "0", 1))), ("0", "won", 2500)],
+    "ring": [*((str(n), str((n + 1) % 30), 99) for n in range(30)), ("0", "won", 1)],
+}
+
+
+@pytest.mark.parametrize("shape", STUBBORN_LOOPS)
+def test_a_loop_that_is_left_once_in_a_hundred_times_takes_few_passes(monkeypatch, shape):
+    passes, lengthened = [], markov._lengthened
+    monkeypatch.setattr(markov, "_lengthened", lambda *given: passes.append(1) or lengthened(*given))
+    moves = frame("state string, next_state string, count long", STUBBORN_LOOPS[shape])
+    chances = values(absorption_odds(moves, ["won"]), "p_won")
+    assert chances == pytest.approx([1.0] * len({move[0] for move in STUBBORN_LOOPS[shape]}), abs=1e-9)
+    assert len(passes) <= (15 if shape == "ring" else 3)
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
