@@ -5,11 +5,13 @@ a wrong, a missing, a surplus and two swapped characters. Two accounts are one p
 
 - their emails are equal, or long and near with the same digits: 'anna@' and 'hanna@' are different
   people, and so are 'customer17@' and 'customer18@'; or
-- their phones are near and their emails start with the same name. Among many customers most numbers
-  have a stranger's one digit away, and a household shares one number.
+- their phones are near and their emails start with the same name and have the same digits. Among many
+  customers most numbers have a stranger's one digit away, and a household shares one number.
 
-Contacts of accounts that many people order through, and placeholders that many accounts give, say
-nothing about a person and link nobody. Every account is in the result all the same.
+Placeholders and guest accounts are told by the company that a contact keeps, never by a count. An email
+links only if at least half of its orders give one phone, and a phone only if half of its orders give one
+name. An account links only by contacts whose name or phone is on most of its orders. So one person may
+have any number of accounts. Every account is in the result, linked or not.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +21,10 @@ from orderloom.functions.contacts import PHONE_DIGITS, digits_of, is_email, is_p
 from orderloom.functions.spelling import deletion_keys
 from orderloom.matching.accounts import contact_usage, with_group
 from orderloom.operators.duplicates import with_repeated_key
-from orderloom.operators.joins import is_hot_key, lacking_key, lookup
+from orderloom.operators.joins import is_hot_key, lookup
 from orderloom.sources import inputs
 from orderloom.sources.scratch import spooled
 
-MAX_EMAILS_OF_ONE_PERSON = 20
-MAX_ACCOUNTS_OF_ONE_PERSON = 10
 MIN_MAILBOX_LENGTH = 8
 
 
@@ -68,23 +68,33 @@ def _claim(contact: str, is_valid: Column) -> Column:
 def _personal_contacts(contacts: DataFrame) -> DataFrame:
     """Rows of `customer_id`, `contact`, whether it `is_phone`, and the `block` that must agree exactly.
 
-    That is an email's digits, or for a phone the name at the start of the email given with it.
+    That is an email's digits, or for a phone the name and digits of the email given with it.
     """
-    email, phone = F.col("email"), F.col("phone")
-    name = F.regexp_extract(email, r"\A\p{L}+", 0)
+    email, phone, name = F.col("email"), F.col("phone"), F.col("name")
+    name_and_digits = F.concat(F.regexp_extract(email, r"\p{L}+", 0), digits_of(email))
+    named = contacts.select("customer_id", "email", "phone", "orders", name_and_digits.alias("name"))
+    judged = lookup(named, _most_used(named, "email", "phone"), ["email"], hot=is_hot_key(named, "email"))
+    judged = lookup(judged, _most_used(named, "phone", "name"), ["phone"], hot=is_hot_key(named, "phone"))
     # An address that lost its '@' to a typing error still has the dot of its domain.
-    usable_email = F.when(email.rlike("[@.]"), email)
-    usable_phone = F.when((F.abs(F.length(phone) - PHONE_DIGITS) <= 1) & (name != ""), phone)
-    kinds = F.stack(F.lit(2), usable_email, F.lit(False), digits_of(email), usable_phone, F.lit(True), name)
-    own = _without_shared(contacts, "customer_id", "email", MAX_EMAILS_OF_ONE_PERSON)
-    given = own.select("customer_id", kinds.alias("contact", "is_phone", "block")).dropna(subset="contact")
-    return spooled(_without_shared(spooled(given.distinct()), "contact", "customer_id", MAX_ACCOUNTS_OF_ONE_PERSON))
-
-
-def _without_shared(rows: DataFrame, key: str, counted: str, limit: int) -> DataFrame:
-    """The rows whose `key` goes with no more different values of `counted` than one person has."""
-    counts = rows.groupBy(key).agg(F.count_distinct(counted).alias("count"))
-    return lacking_key(rows, counts.where(F.col("count") > limit).select(key), is_hot_key(rows, key))
+    is_own_email = email.rlike("[@.]") & (F.col("phone_share") >= 0.5)
+    is_own_phone = (F.abs(F.length(phone) - PHONE_DIGITS) <= 1) & (name != "") & (F.col("name_share") >= 0.5)
+    personal = {"email": F.when(is_own_email, email), "phone": F.when(is_own_phone, phone)}
+    usable = spooled(judged.withColumns(personal).select(named.columns))
+
+    habits = _most_used(usable, "customer_id", "name").join(_most_used(usable, "customer_id", "phone"), "customer_id")
+    own = lookup(usable, habits, ["customer_id"], hot=is_hot_key(usable, "customer_id")).where(
+        "(name = usual_name AND name_share > 0.5) OR (phone = usual_phone AND phone_share > 0.5)"
+    )
+    kinds = F.stack(F.lit(2), email, F.lit(False), digits_of(email), phone, F.lit(True), name)
+    given = own.select("customer_id", kinds.alias("contact", "is_phone", "block"))
+    return spooled(given.dropna(subset="contact").distinct())
+
+
+def _most_used(rows: DataFrame, key: str, other: str) -> DataFrame:
+    """Per `key`: the value that most of its orders give as `usual_<other>`, and their `<other>_share` of all."""
+    uses = rows.groupBy(key, other).agg(F.sum("orders").alias("orders"))
+    share = F.max("orders") / F.sum("orders")
+    return uses.groupBy(key).agg(F.max_by(other, "orders").alias(f"usual_{other}"), share.alias(f"{other}_share"))
 
 
 def _typo_tokens(personal: DataFrame) -> DataFrame:

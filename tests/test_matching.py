@@ -2,9 +2,10 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, namedtuple
 from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.spelling import deletion_keys
@@ -16,6 +17,8 @@ from tests.comparing import assert_same_rows, values
 from tests.odd_rows import ASTRAL
 from tests.rows import frame, history, read_rows, read_sales, silver_order
 
+Account = namedtuple("Account", "email phone name digits")
+
 
 def test_identity_groups_equal_a_plain_search(spark, any_shop):
     orders = [order for order in read_rows(any_shop, "order_history") if order["customer_id"] is not None]
@@ -63,19 +66,27 @@ def test_people_equal_those_found_by_comparing_all_pairs():
         shortened = [{text[:at] + text[at + 1 :] for at in range(len(text) + 1)} for text in (one, two)]
         return bool(set.intersection(*shortened))
 
-    accounts = {
-        f"{number:03d}": (spelled("abcdé", 3, 4), spelled("12345", 2), "99900000" + spelled("123", 3, 4))
-        for number in range(200)
-    }
+    accounts = {}
+    for number in range(300):
+        name, digits, kin = spelled("abé", 2, 3), spelled("12", 2), draw.choice(["family", "office", "spares"])
+        phone = "99900000" + spelled("123", 3, 4)
+        accounts[f"{number:03d}"] = Account(f"{name}.{kin}{digits}@shop.example", phone, name + digits, digits)
+
+    def keeps_company(account: Account, contact: str, other: str) -> bool:
+        seen = [getattr(one, other) for one in accounts.values() if getattr(one, contact) == getattr(account, contact)]
+        return 2 * max(Counter(seen).values()) >= len(seen)
+
+    def are_linked(one: Account, two: Account, contact: str, block: str, other: str) -> bool:
+        alike = getattr(one, block) == getattr(two, block) and are_near(getattr(one, contact), getattr(two, contact))
+        return alike and keeps_company(one, contact, other) and keeps_company(two, contact, other)
+
     links = [
         (one, two)
-        for (one, (name, digits, phone)), (two, other) in combinations(accounts.items(), 2)
-        if (digits == other[1] and are_near(name, other[0])) or (name == other[0] and are_near(phone, other[2]))
-    ]
-    orders = [
-        silver_order(customer_id=account, email=f"{name}.family{digits}@shop.example", phone=phone)
-        for account, (name, digits, phone) in accounts.items()
+        for one, two in combinations(accounts, 2)
+        for rule in (("email", "digits", "phone"), ("phone", "name", "name"))
+        if are_linked(accounts[one], accounts[two], *rule)
     ]
+    orders = [silver_order(customer_id=key, email=one.email, phone=one.phone) for key, one in accounts.items()]
     found = values(merged_customers(history(*orders)), "customer_id", "person_id")
     assert len(links) > 50 and found == sorted(least_connected(accounts, links).items())
 
@@ -86,6 +97,16 @@ def test_guest_accounts_and_placeholders_unite_nobody():
     assert values(merged_customers(history(*orders)), "account_count") == [1] * 26
 
 
+@pytest.mark.parametrize("n_accounts", [11, 1000])
+def test_one_person_may_have_any_number_of_accounts(n_accounts):
+    emails = ["marlowe.finch@shop.example", "marlowe.finch@shop.example", "marlwoe.finch@shop.example"]
+    orders = [silver_order(customer_id=f"m{number}", email=emails[number % 3]) for number in range(n_accounts)]
+    for name in ("anna.reed", "anna.stone", "boris", "carla", "dmitri"):
+        stranger = {"email": f"{name}@shop.example", "phone": "+999999999999"}
+        orders += [silver_order(customer_id=account, **stranger) for account in (name, "guest")]
+    assert values(merged_customers(history(*orders)), "account_count") == [1] * 6 + [n_accounts] * n_accounts
+
+
 def test_merged_records_keep_every_account_and_all_sales(spark, any_shop):
     accounts = {order["customer_id"] for order in read_rows(any_shop, "order_history")} - {None}
     sales = sum(sale["amount"] for sale in read_sales(any_shop) if sale["customer_id"] is not None)
