@@ -10,16 +10,25 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'(?s)"(?:[^"\\]++|\\.)*+"'
 _ANY_FIELDS = T.MapType(T.StringType(), T.StringType())
 
+# Spark reads a fraction as a double and gives up on a very long integer. This finds the next such number
+# outside strings, as group 2, after all that may be left alone, as group 1.
+_NEXT_DELICATE_NUMBER = (
+    rf'\G((?:{_STRING_LITERAL}|[^"0-9-]++|-?[0-9]{{1,18}}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
+)
+
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """The lines, without empty ones, with `is_malformed` and the twelve order columns.
 
     Absent fields are null, unknown ones are ignored, and of a repeated name the last counts. A text
-    column takes any other kind of value as its JSON text. A line is malformed if it is not one JSON
-    object, or has a quantity or amount that is no 32-bit integer literal.
+    column takes any other kind of value as its JSON text, with every number as it was written. A line
+    is malformed if it is not one JSON object, or has a quantity or amount that is no 32-bit integer literal.
     """
     parsed = _with_fields(lines.where(F.col("line_text") != ""), AS_TEXT)
-    return with_order_columns(parsed, "_fields", *map(_is_quoted_number, NUMBERS))
+    orders = with_order_columns(parsed, "_fields", *map(_is_quoted_number, NUMBERS))
+    restored = {name: _unwrapped(F.col(name)) for name in AS_TEXT.names if name not in NUMBERS}
+    return orders.withColumns(restored).drop("_wrapper", "_wrapped")
 
 
 def json_fields(lines: DataFrame) -> DataFrame:
@@ -45,10 +54,14 @@ def _with_fields(lines: DataFrame, kind: T.DataType) -> DataFrame:
 
     Spark ignores whatever follows a JSON value. So the line is parsed inside a list, between two
     markers that it cannot hold itself, its own hash; anything beside the object is then noticed.
+    What is parsed is the line `_wrapped`: each delicate number is a string, with a `_wrapper` at both ends.
     """
-    line_hash = F.xxhash64("line_text").cast("string")
+    line_hash, wrapper = F.xxhash64("line_text").cast("string"), F.col("_wrapper")
+    as_string = F.concat(F.lit('$1"'), wrapper, F.lit("$2"), wrapper, F.lit('"'))
+    lines = lines.withColumn("_wrapper", F.concat(F.lit("<"), line_hash, F.lit(">")))
+    lines = lines.withColumn("_wrapped", F.regexp_replace("line_text", _NEXT_DELICATE_NUMBER, as_string))
     marker = F.concat(F.lit('{"order_id":'), line_hash, F.lit("}"))
-    framed = F.concat(F.lit('{"list":['), F.concat_ws(",", marker, "line_text", marker), F.lit("]}"))
+    framed = F.concat(F.lit('{"list":['), F.concat_ws(",", marker, "_wrapped", marker), F.lit("]}"))
     frame = T.StructType().add("list", T.ArrayType(kind)).add("fault", T.StringType())
     parsed = lines.withColumn("_frame", F.from_json(framed, frame, _STRICT | {"columnNameOfCorruptRecord": "fault"}))
     before, fields, after = (F.get("_frame.list", place) for place in range(3))
@@ -56,9 +69,15 @@ def _with_fields(lines: DataFrame, kind: T.DataType) -> DataFrame:
     return parsed.withColumn("_fields", F.when(is_intact, fields)).drop("_frame")
 
 
+def _unwrapped(value: Column) -> Column:
+    """A value with its wrapped numbers as they were written, whether it is one or holds some."""
+    wrapper_and_quote = F.concat(F.lit('"?'), "_wrapper", F.lit('"?'))
+    return F.when(value.contains(F.col("_wrapper")), F.regexp_replace(value, wrapper_and_quote, "")).otherwise(value)
+
+
 def _is_quoted_number(name: str) -> Column:
     """Read as text, 2 and "2" look the same. The few lines that could hold the latter are parsed again."""
-    text = F.col("line_text")
+    text = F.col("_wrapped")
     quoted = F.concat(F.lit('"'), F.col("_fields")[name], F.lit('"'))
     has_escaped_digit = text.contains("\\u002") | text.contains("\\u003")
     kind = F.schema_of_variant(F.from_json(text, f"{name} variant", _STRICT)[name])

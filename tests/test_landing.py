@@ -112,6 +112,27 @@ def test_json_ingest(spark, source_dir):
     assert_same_rows(bronze_ingest_json(spark, source_dir).collect(), expected)
 
 
+def test_numbers_in_text_columns_keep_every_digit(spark, tmp_path):
+    huge = "7" * 1100
+    lines = [
+        '{"order_id": 12345678901234567890.25, "phone": 919876543210.0, "city": 1e400, "amount": 5}',
+        '{"order_id": "1.50, \\" 2.5]", "phone": -1.50E+2 , "city": [1.10, {"a": 0.0, "b": "3.0"}]}',
+        f'{{"order_id": "A", "phone": {huge}, "amount": -7}}',
+        f'{{"phone": {huge}, "amount": "7"}}',
+        '{"phone": 1.5.2}',
+        '{1.5: "a"}',
+    ]
+    source_dir = write_tables(tmp_path, landing_lines=landed("a.json", *lines))
+    assert values(bronze_ingest_json(spark, source_dir), "is_malformed", "order_id", "phone", "city", "amount") == [
+        (False, '1.50, " 2.5]', "-1.50E+2", '[1.10,{"a":0.0,"b":"3.0"}]', None),
+        (False, "12345678901234567890.25", "919876543210.0", "1e400", 5),
+        (False, "A", huge, None, -7),
+        *[(True, None, None, None, None)] * 3,
+    ]
+    phones = json_schema_drift(spark, source_dir).where("field_name = 'phone'")
+    assert values(phones, "value_type", "line_count") == [("decimal", 2), ("integer", 2)]
+
+
 def test_schema_drift(spark, source_dir):
     files = defaultdict(list)
     for line in order_lines(source_dir, "json"):
