@@ -96,15 +96,25 @@ def status_mix(orders: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(orders: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
-    """The rows whose unit price is more than `factor` times above or below their product's exact median."""
-    price, median = F.col("unit_price"), F.col("median_unit_price")
+def price_outliers(orders: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """The rows whose unit price is more than `factor` times above or below their product's exact median.
+
+    Prices are ordered and compared as fractions of integers, since in doubles 1010/3 exceeds ten times 101/3.
+    """
     usable = orders.where(F.col("product_name").isNotNull() & (F.col("amount") > 0) & (F.col("quantity") > 0))
-    priced = usable.select(
-        "order_id", "product_name", "quantity", "amount", F.try_divide("amount", "quantity").alias("unit_price")
-    )
+    priced = usable.select("order_id", "product_name", "quantity", "amount")
+    # Two steps of long division give 62 binary places, which tell any two fractions of 32-bit integers apart.
+    shifted = "shiftleft(bigint(amount), 31)"
+    places = f"{shifted} div quantity, shiftleft({shifted} % quantity, 31) div quantity"
+    price = F.expr(f"struct({places}, amount, quantity)")
     # Written out so that Spark knows their size, and leaves the orders unshuffled if they are few.
-    medians = spooled(lower_medians(priced, ["product_name"], "unit_price"))
-    compared = lookup(priced, medians.withColumnRenamed("median", "median_unit_price"), ["product_name"])
-    direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
-    return compared.withColumn("direction", direction).dropna(subset="direction")
+    medians = spooled(lower_medians(priced.withColumn("price", price), ["product_name"], "price"))
+    own = (F.col("amount").cast("long") * F.col("median.quantity")).cast("decimal(19)")
+    usual = (F.col("median.amount").cast("long") * F.col("quantity")).cast("decimal(19)")
+    compared = lookup(priced, medians, ["product_name"]).select(
+        *priced.columns,
+        F.try_divide("amount", "quantity").alias("unit_price"),
+        F.try_divide("median.amount", "median.quantity").alias("median_unit_price"),
+        F.when(own > usual * factor, "high").when(own * factor < usual, "low").alias("direction"),
+    )
+    return compared.dropna(subset="direction")

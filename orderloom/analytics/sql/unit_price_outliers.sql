@@ -4,10 +4,13 @@ WITH priced AS (
     WHERE product_name IS NOT NULL AND amount > 0 AND quantity > 0
 ),
 medians AS (
-    SELECT product_name, list_sort(list(unit_price))[(count(*) + 1) // 2] AS median_unit_price
+    SELECT product_name, amount::HUGEINT AS median_amount, quantity::HUGEINT AS median_quantity
     FROM priced
-    GROUP BY product_name
+    QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY (amount::HUGEINT << 64) // quantity)
+        = (count(*) OVER (PARTITION BY product_name) + 1) // 2
 )
-SELECT *, if(unit_price > median_unit_price, 'high', 'low') AS direction
+SELECT priced.*, median_amount / median_quantity AS median_unit_price,
+    if(amount * median_quantity > median_amount * quantity, 'high', 'low') AS direction
 FROM priced JOIN medians USING (product_name)
-WHERE unit_price > 10 * median_unit_price OR unit_price < median_unit_price / 10
+WHERE amount * median_quantity > 10 * median_amount * quantity
+    OR 10 * median_quantity * amount < median_amount * quantity
