@@ -125,7 +125,7 @@ def orders_by_status(orders: DataFrame) -> DataFrame:
     statuses = summarise(
         orders, "status", order_count=m.orders(), total_amount=m.revenue(), average_amount=m.order_value()
     )
-    return statuses.withColumn("percentage", percent("order_count", orders.agg(m.orders()).scalar()))
+    return statuses.withColumn("percentage", percent("order_count", F.sum("order_count").over(Window.partitionBy())))
 
 
 def delivery_times_by_city(orders: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ SIGNALS_BY_ASPECT = {
     "pattern": ("order_burst", "stray_city"),
 }
 SIGNALS = [signal for signals in SIGNALS_BY_ASPECT.values() for signal in signals]
-SIGNAL_BY_HABIT = {"contact": "stray_contact", "place": "stray_city", "day": "order_burst"}
+# The signals that compare an order with what its customer, or the other holders of its phone, usually do.
+HABITS = ("stray_contact", "stray_city", "order_burst", "refund", "shared_phone")
 SHOWN_COLUMNS = ("order_id", "customer_id", "order_date", "product_name", "quantity", "amount", "is_refund")
 
 # At most about this share of the orders is marked for review.
@@ -59,74 +60,69 @@ def suspicion_scores(orders: DataFrame, review_share: float = REVIEW_SHARE) -> D
 
 
 def grades(orders: DataFrame) -> DataFrame:
-    """The orders with a grade per signal. Most grades count doublings over what is usual."""
-    rows = _with_habits(orders)
-    known = rows.dropna(subset="customer_id")
-    hot_customer = is_hot_key(rows, "customer_id")
-    prices, breaks, refunders, shared_numbers, hot_number = run_concurrently(
+    """The orders with a grade per signal. Most grades count doublings over what is usual.
+
+    All comparisons run on narrow rows that carry an order's number. Only grades above 0 come back, in one join.
+    """
+    numbered = _with_habits(orders).withColumn("row", F.monotonically_increasing_id())
+    invalid = (~is_email(F.col("email"))).cast("int") + F.isnull("shared_phone").cast("int")
+    rows = spooled(numbered.select("row", *SHOWN_COLUMNS, *HABITS, invalid.alias("invalid_contact")))
+    habits = rows.unpivot(["row", "customer_id"], list(HABITS), "signal", "value").dropna(subset="value")
+    use = ["customer_id", "signal", "value"]
+    prices, odd_uses, hot_use = run_concurrently(
         orders.sparkSession,
-        lambda: PriceModel.fit(orders),
-        lambda: spooled(_habit_breaks(known, hot_customer)),
-        lambda: spooled(_refunders(known)),
-        lambda: spooled(_shared_numbers(known)),
-        lambda: is_hot_key(rows, "number"),
+        lambda: PriceModel.fit(rows),
+        lambda: spooled(_odd_uses(spooled(habits.groupBy(use).count()))),
+        lambda: is_hot_key(habits, *use),
     )
-    joined = lookup(prices.with_usual_amount(rows), refunders, ["customer_id"], "left", hot_customer)
-    joined = lookup(joined, shared_numbers, ["number"], "left", hot_number)
-    for habit, signal in SIGNAL_BY_HABIT.items():
-        found = breaks.where(F.col("habit") == habit).drop("habit").toDF("customer_id", habit, signal)
-        joined = lookup(joined, found, ["customer_id", habit], "left", hot_customer)
-
-    price_ratio = F.abs(F.col("amount") / F.col("usual_amount"))
+    price_grade = F.abs(F.log2(F.abs(F.col("amount") / F.col("usual_amount")))).cast("int").alias("grade")
+    odd_prices = prices.with_usual_amount(rows).select("row", F.lit("odd_price").alias("signal"), price_grade)
+    found = lookup(habits, odd_uses, use, hot=hot_use).select(odd_prices.columns).union(odd_prices.where("grade > 0"))
+    by_signal = [F.max(F.when(F.col("signal") == name, F.col("grade"))).alias(name) for name in (*HABITS, "odd_price")]
     own = {
-        "odd_price": F.abs(F.log2(price_ratio)).cast("int"),
         "bulk_quantity": _doublings(F.col("quantity") / 2),
-        "refund": F.when(F.col("is_refund"), or_zero("refund_habit") + 1),
-        "invalid_contact": (~is_email(F.col("email"))).cast("int") + F.isnull("number").cast("int"),
+        "refund": F.when(F.col("is_refund"), or_zero("refund") + 1),
     }
+    joined = rows.drop(*HABITS).join(found.groupBy("row").agg(*by_signal), "row", "left")
     return joined.withColumns(own).select(*SHOWN_COLUMNS, *SIGNALS).fillna(0, SIGNALS)
 
 
 def _with_habits(orders: DataFrame) -> DataFrame:
-    """Add the valid phone `number`, and numbers that stand for the order's `contact`, `place` and `day`."""
+    """Under the name of each of the `HABITS`, add a number that stands for what the customer did."""
     digits = F.col("digits")
     habits = {
-        "number": F.when(F.length(digits) == PHONE_DIGITS, digits.try_cast("long")),
-        "contact": F.xxhash64(tidy_email(F.col("email")), digits),
-        "place": F.when(F.col("city") != UNKNOWN, F.xxhash64("city")),
-        "day": F.unix_date("order_date").cast("long"),
+        "stray_contact": F.xxhash64(tidy_email(F.col("email")), digits),
+        "stray_city": F.when(F.col("city") != UNKNOWN, F.xxhash64("city")),
+        "order_burst": F.unix_date("order_date").cast("long"),
+        "refund": F.col("is_refund").cast("long"),
+        "shared_phone": F.when(F.length(digits) == PHONE_DIGITS, digits.try_cast("long")),
     }
     return orders.withColumn("digits", digits_of(F.col("phone"))).withColumns(habits)
 
 
-def _habit_breaks(orders: DataFrame, hot_customer: Column) -> DataFrame:
-    """Contacts and places that a customer used far less than their others, and days with far more orders.
+def _odd_uses(uses: DataFrame) -> DataFrame:
+    """From the `count` per `customer_id`, `signal` and `value`: the `grade` of those that stand out.
 
-    Measured against the customer's own mean, a guest account's ever new contacts are ordinary.
+    These are phones that several accounts gave, refunds to customers who get twice the shop's share,
+    days with far more orders than the customer's others, and contacts and places used far less.
+    Measured against its own mean, a guest account's ever new contacts are ordinary.
     """
-    values = orders.unpivot("customer_id", list(SIGNAL_BY_HABIT), "habit", "value").dropna(subset="value")
-    uses = spooled(values.groupBy("customer_id", "habit", "value").count())
-    means = uses.groupBy("customer_id", "habit").agg(F.avg("count").alias("mean"))
-    excess = F.col("count") / F.col("mean")
-    grade = _doublings(F.when(F.col("habit") == "day", excess).otherwise(1 / excess)).alias("grade")
-    compared = lookup(uses, means.where(F.col("mean") > 1), ["customer_id", "habit"], hot=hot_customer)
-    return compared.select("customer_id", "habit", "value", grade).where(F.col("grade") > 0)
-
-
-def _refunders(orders: DataFrame) -> DataFrame:
-    """Customers who are paid back at least twice as often as the shop's mean."""
-    shop_rate = orders.agg(F.avg(F.col("is_refund").cast("int"))).scalar()
-    customers = orders.groupBy("customer_id").agg(F.count_if("is_refund").alias("refunds"), F.count("*").alias("all"))
-    own_rate = (F.col("refunds") + shop_rate * PRIOR_ORDERS) / (F.col("all") + PRIOR_ORDERS)
-    habits = customers.select("customer_id", _doublings(F.try_divide(own_rate, shop_rate)).alias("refund_habit"))
-    return habits.where(F.col("refund_habit") > 0)
-
-
-def _shared_numbers(orders: DataFrame) -> DataFrame:
-    """Valid phone numbers that several accounts gave."""
-    accounts = F.count_distinct(F.when(F.isnotnull("number"), F.col("customer_id")))
-    numbers = orders.groupBy("number").agg(_doublings(accounts).alias("shared_phone"))
-    return numbers.where(F.col("shared_phone") > 0)
+    signal, count = F.col("signal"), F.col("count")
+    # A phone is compared across customers, and everything else within one.
+    peer_key = F.when(signal == "shared_phone", F.col("value").cast("string")).otherwise(F.col("customer_id"))
+    peers = uses.withColumn("peers", peer_key).dropna(subset="peers")
+    totals = peers.groupBy("signal", "peers").agg(F.sum("count").alias("all"), F.count("customer_id").alias("kinds"))
+    shop_rate = peers.where(signal == "refund").agg(F.sum(count * F.col("value")) / F.sum("count")).scalar()
+    own_rate = (count + shop_rate * PRIOR_ORDERS) / (F.col("all") + PRIOR_ORDERS)
+    excess = count / (F.col("all") / F.col("kinds"))
+    ratio = (
+        F.when(signal == "shared_phone", F.col("kinds"))
+        .when(signal == "refund", F.try_divide(own_rate, shop_rate) * F.col("value"))
+        .when(signal == "order_burst", excess)
+        .otherwise(1 / excess)
+    )
+    compared = lookup(peers, totals, ["signal", "peers"], hot=is_hot_key(peers, "signal", "peers"))
+    return compared.select("customer_id", "signal", "value", _doublings(ratio).alias("grade")).where("grade > 0")
 
 
 def _doublings(ratio: Column) -> Column:

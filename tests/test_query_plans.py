@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.bronze.landing import field_usage, file_yields
 from orderloom.gold import marts
 from orderloom.gold.refresh import MARTS
+from orderloom.models.anomalies import grades
 from orderloom.operators.joins import lookup
 from orderloom.silver.orders import cleanse
 from orderloom.sources import inputs
@@ -45,6 +46,13 @@ def test_no_filter_parses_landed_lines_a_second_time(spark, shop, plan_of, repor
     assert not re.search("Filter .*from_(json|csv)", plan_of(report(inputs.landing_lines(spark, shop))))
 
 
+def test_suspicion_grades_shuffle_the_orders_once_without_broadcasts(spark, shop, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(grades(inputs.order_history(session, shop)), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*order_id", plan)) == 1
+
+
 def test_a_lookup_in_the_tables_own_aggregate_splits_a_hot_key(spark, plan_of):
     # Limits so low that these rows count as large.
     settings = {
