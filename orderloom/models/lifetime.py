@@ -48,7 +48,12 @@ def churn_scores(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
     return _standings(sales, cutoff).select("customer_id", churned.alias("churned"), chance)
 
 
-def value_forecast(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
+def value_forecast(
+    orders: DataFrame,
+    cutoff: Cutoff,
+    ceiling_percentile: float = CEILING_PERCENTILE,
+    max_log_rise: float = MAX_LOG_RISE,
+) -> DataFrame:
     """Per customer with a sale by the cutoff: their past, actual and predicted value.
 
     A Poisson model corrects the orders that the customer's own rate would give, and their usual
@@ -58,10 +63,10 @@ def value_forecast(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
     at_own_rate = F.col("daily_rate") * HORIZON_DAYS
     training = _standings(sales, cutoff.earlier(HORIZON_DAYS))
     log_rise = fit_linear_score(training, _habits(), F.col("later_orders"), "poisson", F.log(at_own_rate))
-    expected_orders = at_own_rate * F.exp(F.least(log_rise, F.lit(MAX_LOG_RISE)))
+    expected_orders = at_own_rate * F.exp(F.least(log_rise, F.lit(max_log_rise)))
 
     known = cutoff.is_known()
-    ceiling = _amount_ceiling(sales.where(known))
+    ceiling = _amount_ceiling(sales.where(known), ceiling_percentile)
     tamed = sales.withColumn("plausible", F.greatest(F.least("amount", F.lit(ceiling)), F.lit(0)))
     shop_mean = tamed.where(known).agg(F.avg("plausible")).scalar()
     customers = _standings(
@@ -76,10 +81,10 @@ def value_forecast(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
     return customers.select("customer_id", "past_value", "actual_value", predicted)
 
 
-def _amount_ceiling(sales: DataFrame) -> int:
-    """The least power of two that `CEILING_PERCENTILE` of the amounts do not exceed."""
+def _amount_ceiling(sales: DataFrame, percent: float) -> int:
+    """The least power of two that `percent` of the amounts do not exceed."""
     sizes = sales.select(F.ceil(F.log2(F.greatest("amount", F.lit(1)))).alias("bits"))
-    (bits,) = cumulative_histogram(sizes, [], "bits").agg(percentile("bits", CEILING_PERCENTILE)).first()
+    (bits,) = cumulative_histogram(sizes, [], "bits").agg(percentile("bits", percent)).first()
     return 2 ** (bits or 0)
 
 

@@ -39,11 +39,11 @@ def cancellation_risk(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
     )
 
 
-def delivery_forecast(orders: DataFrame, cutoff: Cutoff) -> DataFrame:
+def delivery_forecast(orders: DataFrame, cutoff: Cutoff, longest_wait_days: int = LONGEST_WAIT_DAYS) -> DataFrame:
     """Each timed delivery ordered after the cutoff, with the days expected for its city, product and weekday."""
     timed = orders.where(is_timed_delivery()).withColumn("actual_days", delivery_days())
     traits = {"city": F.col("city"), "product_name": F.col("product_name"), "weekday": F.weekday("order_date")}
-    wait = F.least("actual_days", F.lit(LONGEST_WAIT_DAYS))
+    wait = F.least("actual_days", F.lit(longest_wait_days))
     model = EffectsModel.fit(timed.where(cutoff.is_known()), traits, wait, PLAIN, DELIVERY_PRIOR_ROWS)
     return model.with_estimate(timed.where(~cutoff.is_known())).select(
         "order_id", "order_date", "city", "actual_days", F.greatest("estimate", F.lit(1.0)).alias("predicted_days")

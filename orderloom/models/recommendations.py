@@ -33,40 +33,42 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend(orders, Cutoff.before_end(orders))
 
 
-def recommend(orders: DataFrame, cutoff: Cutoff, offers: int = OFFERS, refinements: int = 1) -> DataFrame:
+def recommend(
+    orders: DataFrame, cutoff: Cutoff, offers: int = OFFERS, refinements: int = 1, n_tastes: int = TASTES
+) -> DataFrame:
     """Each customer's best unbought products. The `score` is the product's share of their taste's purchases."""
     bought = spooled(purchases(orders).where(cutoff.is_known()).groupBy("customer_id", "product_name").count())
     shop_share = F.col("count") / bought.agg(F.count("*")).scalar()
     products = spooled(bought.groupBy("product_name").count().select("product_name", shop_share.alias("shop_share")))
-    product_tastes = _seed_tastes(products)
+    product_tastes = _seed_tastes(products, n_tastes)
     for _ in range(refinements):
-        shares = _shares(_with_customer_taste(bought, product_tastes), products)
+        shares = _shares(_with_customer_taste(bought, product_tastes, n_tastes), products, n_tastes)
         product_tastes = spooled(_favouring_tastes(shares))
-    tasted = spooled(_with_customer_taste(bought, product_tastes))
-    return _best_unbought(tasted, _shares(tasted, products), offers)
+    tasted = spooled(_with_customer_taste(bought, product_tastes, n_tastes))
+    return _best_unbought(tasted, _shares(tasted, products, n_tastes), offers)
 
 
-def _seed_tastes(products: DataFrame) -> DataFrame:
+def _seed_tastes(products: DataFrame, n_tastes: int) -> DataFrame:
     """One taste for each of the best sellers."""
-    best_sellers = products.orderBy(F.desc("shop_share"), "product_name").take(TASTES)
+    best_sellers = products.orderBy(F.desc("shop_share"), "product_name").take(n_tastes)
     seeds = [(product.product_name, taste, 1.0) for taste, product in enumerate(best_sellers, start=NO_TASTE + 1)]
     return literal_rows(products.sparkSession, seeds, "product_name string, taste int, pull double")
 
 
-def _with_customer_taste(bought: DataFrame, product_tastes: DataFrame) -> DataFrame:
+def _with_customer_taste(bought: DataFrame, product_tastes: DataFrame, n_tastes: int) -> DataFrame:
     """Add each customer's `taste`: the one whose products pull them most."""
     votes = lookup(bought, product_tastes, ["product_name"]).groupBy("customer_id", "taste")
     pulls = votes.agg(F.sum(F.ceil(F.col("count") * F.col("pull") / PULL_UNIT)).alias("pull"))
     # On a tie the taste with the greater number, and so the rarer seed, wins.
-    strongest = F.max_by("taste", F.col("pull") * (TASTES + 1) + F.col("taste"))
+    strongest = F.max_by("taste", F.col("pull") * (n_tastes + 1) + F.col("taste"))
     tastes = pulls.groupBy("customer_id").agg(strongest.alias("taste"))
     return lookup(bought.drop("count"), tastes, ["customer_id"], "left").fillna({"taste": NO_TASTE})
 
 
-def _shares(tasted: DataFrame, products: DataFrame) -> DataFrame:
+def _shares(tasted: DataFrame, products: DataFrame, n_tastes: int) -> DataFrame:
     """Every product's `share` of every taste's purchases. A window holds one row per product."""
     fans = tasted.groupBy("taste", "product_name").count()
-    grid = products.withColumn("taste", F.explode(F.sequence(F.lit(NO_TASTE), F.lit(TASTES))))
+    grid = products.withColumn("taste", F.explode(F.sequence(F.lit(NO_TASTE), F.lit(n_tastes))))
     size = or_zero(F.sum("count").over(Window.partitionBy("taste")))
     share = (or_zero("count") + F.col("shop_share") * PRIOR_PURCHASES) / (size + PRIOR_PURCHASES)
     return grid.join(fans, ["taste", "product_name"], "left").withColumn("share", share)
