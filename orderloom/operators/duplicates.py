@@ -49,8 +49,8 @@ def tally_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(variants, kept, rows.columns, "left").withColumn("surplus", surplus).drop("_kept")
 
 
-def repeat_rows(rows: DataFrame, times: str, batch: int = COPIES_PER_BATCH) -> DataFrame:
-    """Each row as often as its column `times` says, without that column.
+def repeat_rows(rows: DataFrame, times: str, batch: int = COPIES_PER_BATCH, number: str | None = None) -> DataFrame:
+    """Each row as often as its column `times` says, without that column. Copies may get a `number`, from 1.
 
     Counts are cut into batches that are shuffled apart first, so one huge count keeps all tasks busy.
     """
@@ -59,4 +59,6 @@ def repeat_rows(rows: DataFrame, times: str, batch: int = COPIES_PER_BATCH) -> D
     # An explicit number keeps adaptive execution from merging the batches, which are small in bytes.
     spread = batches.repartition(shuffle_partitions(rows.sparkSession), *batches.columns)
     copy = F.explode(F.sequence(F.lit(1), F.least(count - F.col("_done"), F.lit(batch))))
-    return spread.withColumn("_copy", copy).drop(times, "_done", "_copy")
+    copies = spread.withColumn("_copy", copy)
+    numbered = copies.withColumn(number, F.col("_done") + F.col("_copy")) if number else copies
+    return numbered.drop(times, "_done", "_copy")
