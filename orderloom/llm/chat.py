@@ -155,11 +155,12 @@ def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     """Give each turn its `part`; in a split conversation also the `state` before it and its `offset` in bytes."""
     weight = (F.octet_length("text") + _TURN_BYTES).cast("long")
     large = staged(rows.groupBy("conv_id").agg(F.sum(weight).alias("total")).where(F.col("total") > part_bytes))
-    whole = {"is_split": False, "part": 0, "offset": 0, "is_last": True}
-    whole = {name: F.lit(value) for name, value in whole.items()} | {"state": F.lit(None).cast("string")}
+    zero, no_state = F.lit(0).cast("long"), F.lit(None).cast("string")
+    whole = {"is_split": F.lit(False), "part": zero, "offset": zero, "is_last": F.lit(True), "state": no_state}
     if large.isEmpty():
         return rows.withColumns(whole)
-    numbered = lookup(rows, large, ["conv_id"]).withColumn("copy", F.monotonically_increasing_id())
+    # Row numbers let even equal turns be split. Once stored, they no longer change when a task runs again.
+    numbered = staged(lookup(rows, large, ["conv_id"]).withColumn("copy", F.monotonically_increasing_id()))
     ordered = OrderedGroups.of(numbered, ["conv_id"], ["turn", "role", "text", "copy"])
     placed = ordered.running_sums(end=weight).lag("state", "role").rows().withColumn("offset", F.col("end") - weight)
     split = {"is_split": F.lit(True), "part": F.expr(f"offset div {part_bytes}"), "is_last": F.expr("end = total")}

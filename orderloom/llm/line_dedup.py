@@ -80,7 +80,8 @@ class LineDeduplicator:
         rows = boxed(docs).select("*", row_key()).join(places, "row_key", "left").withColumn("lines", _lines())
         short = F.array_compact(F.transform("lines", lambda line, place: F.when(~self._is_long(line), place)))
         rows = rows.withColumn("kept", F.sort_array(F.concat(short, F.coalesce("surviving", F.array()))))
-        text = F.when(F.isnotnull("text"), F.array_join(F.transform("kept", lambda place: F.col("lines")[place]), "\n"))
+        kept_lines = F.transform("kept", lambda place: F.col("lines")[place])
+        text = F.when(F.isnotnull("text"), F.array_join(kept_lines, "\n"))
         n_lines = F.size("lines").cast("long")
         return unboxed(rows.withColumn("text", text), docs, n_lines=n_lines, n_dropped=n_lines - F.size("kept"))
 

@@ -1,9 +1,9 @@
 """What a growing corpus has seen of each line, kept as levelled sorted runs of line hashes.
 
-A run is a folder of Parquet, bucketed and sorted by hash, so runs merge with each other and join a
-batch bucket by bucket, without being shuffled. Each batch adds a run of level 0, and `fanout` runs of
-one level are compacted into one of the next. So there are only logarithmically many runs to read,
-and an entry is rewritten only logarithmically often.
+A run is a folder of Parquet, bucketed and sorted by hash, so runs merge bucket by bucket without
+being shuffled. Each batch adds a run of level 0, and `fanout` runs of one level are compacted into one
+of the next. So there are only logarithmically many runs to read, and an entry is rewritten only
+logarithmically often.
 """
 
 import json

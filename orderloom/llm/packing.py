@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import group_count, staged
+from orderloom.operators.duplicates import repeat_rows
 
 # The cost of training on one sequence of each permitted length: a fixed 64 for handling it, 1 for each
 # token, and the square of the length over 65,536 for attention. Per token, 2,048 is the cheapest.
@@ -77,7 +78,7 @@ def pack_sequences(
     groups = group_count(copies, F.col("count") * (last_piece + 1), pieces_per_group)
 
     # Copies are numbered, so that they too spread over the groups, and in the same way in every run.
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    numbered = repeat_rows(copies, "count", number="copy")
     first_token = F.col("piece").cast("long") * longest
     pieces = numbered.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))).select(
         "doc_id",

@@ -107,6 +107,6 @@ def _prefix(depth: str | int) -> Column:
 
 def _overflowing(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Number the equal rows of each bucket, over many tasks, and fill one shard after the other."""
-    ordered = OrderedGroups.of(rows.withColumn("copy", F.monotonically_increasing_id()), ["shard"], ["copy"])
+    ordered = OrderedGroups.of(staged(rows.withColumn("copy", F.monotonically_increasing_id())), ["shard"], ["copy"])
     page = F.expr(f"(place - 1) div greatest({max_bytes} div greatest(n_bytes, 1), 1)")
     return ordered.row_number("place").rows().withColumn("shard", F.concat_ws("-", "shard", page)).select(rows.columns)
