@@ -14,7 +14,7 @@ FAVOURITES = {"top_product": "product_name", "top_city": "city", "top_payment_me
 def customer_contact_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store how each customer could be reached at any past date, as dated versions."""
     table = Warehouse(spark, output_dir).table(GOLD, "customer_contacts")
-    table.replace(contact_versions(inputs.order_history(spark, source_dir)))
+    table.replace(contact_versions(inputs.checked_history(spark, source_dir)))
     return table.read()
 
 

@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 2_000
 def approx_customer_reach(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small buyer summary per city and day, and estimate buyers per month, year and all time from it."""
     table = Warehouse(spark, output_dir).table(GOLD, "daily_buyer_sketches")
-    table.replace(daily_buyer_sketches(inputs.order_history(spark, source_dir)))
+    table.replace(daily_buyer_sketches(inputs.checked_history(spark, source_dir)))
     return reach(table.read())
 
 

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
 from orderloom.sources import inputs
-from orderloom.sources.warehouse import BRONZE, AnyTable, AnyWarehouse, Warehouse
+from orderloom.sources.warehouse import BRONZE, AnyTable, AnyWarehouse, CatalogOptions, open_warehouse
 
 PREVIEW_ROWS = 20
 
 logger = logging.getLogger(__name__)
 
 
-def bronze_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def bronze_load(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Replace the bronze table with the raw export, unchanged, and return what it then holds."""
-    table = bronze_table(Warehouse(spark, output_dir))
-    load_export(inputs.read_checked(spark, source_dir, inputs.RAW_ORDERS), table)
+    table = bronze_table(open_warehouse(spark, output_dir, **options))
+    load_export(inputs.checked_export(spark, source_dir), table)
     return table.read()
 
 

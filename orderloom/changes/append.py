@@ -19,21 +19,21 @@ from orderloom.sources.warehouse import Warehouse
 
 def silver_append_new_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the export's orders that silver lacks, each under its own month, and report on every month."""
-    table = monthly_silver_table(Warehouse(spark, output_dir), inputs.order_history(spark, source_dir))
-    return append_new_orders(inputs.raw_orders(spark, source_dir), table)
+    table = monthly_silver_table(Warehouse(spark, output_dir), inputs.checked_history(spark, source_dir))
+    return append_new_orders(inputs.checked_export(spark, source_dir), table)
 
 
 def append_new_orders(raw: DataFrame, table: Table) -> DataFrame:
     """Cleanse and append the raw orders whose id, customer and date are not stored, and report by month.
 
     A stored order enters duplicate removal as a bare key that beats its copies in the export. So one
-    shuffle of the export does both, and no join has to move it again.
+    shuffle of the export does both, and a second gathers each month into few files.
     """
     before, admitted = table.read(), raw.where(is_admitted())
     skipped = spooled(_stored_already(admitted, table))
     blockers = skipped.select(F.lit(False), "order_id", "customer_id", "date_text").toDF("is_new", *ORDER_KEY)
     rivals = blockers.unionByName(admitted.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    table.append(as_silver(one_per_key(rivals, ORDER_KEY).where("is_new")))
+    table.append(table.gathered(as_silver(one_per_key(rivals, ORDER_KEY).where("is_new"))))
     return _load_report(before, skipped, table.read())
 
 

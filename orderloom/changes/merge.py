@@ -18,7 +18,7 @@ from orderloom.sources.warehouse import Warehouse
 
 def silver_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring stored silver in line with each order's latest message, in one commit, and return it."""
-    table = monthly_silver_table(Warehouse(spark, output_dir), inputs.order_history(spark, source_dir))
+    table = monthly_silver_table(Warehouse(spark, output_dir), inputs.checked_history(spark, source_dir))
     feed_upsert(inputs.order_feed(spark, source_dir), table.read()).write_to(table)
     return table.read()
 
@@ -29,10 +29,15 @@ def silver_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_log(stored, feed_upsert(inputs.order_feed(spark, source_dir), stored))
 
 
+def usable_messages(feed: DataFrame) -> DataFrame:
+    """The messages that count. A delete needs only an id; others must pass silver's checks."""
+    return feed.where(F.col("order_id").isNotNull() & (is_delete() | is_admitted()))
+
+
 def winning_messages(feed: DataFrame) -> DataFrame:
-    """Each order's latest usable message. A delete needs only an id; others must pass silver's checks."""
-    usable = feed.where(F.col("order_id").isNotNull() & (is_delete() | is_admitted()))
-    return one_per_key(usable.select(*MESSAGE_ORDER, "change_type", *schemas.BRONZE.names), ["order_id"], F.max)
+    """Each order's latest usable message."""
+    usable = usable_messages(feed).select(*MESSAGE_ORDER, "change_type", *schemas.BRONZE.names)
+    return one_per_key(usable, ["order_id"], F.max)
 
 
 def feed_upsert(feed: DataFrame, stored: DataFrame) -> Upsert:

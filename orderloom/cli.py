@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from orderloom.jobs import JOBS
 from orderloom.session import build_session
@@ -11,32 +11,42 @@ from orderloom.session import build_session
 JOB_OPTIONS = {
     "output_dir": "the warehouse folder for the job's tables (default: a new scratch folder)",
     "run_id": "the name of the run; give that of a stopped run to finish it",
+    "catalog": "store managed tables such as gold.daily_sales in this catalog, for example spark_catalog",
+    "table_format": "the format of managed tables, for example parquet or delta",
+    "buckets": "the number of folders that the customers are dealt into",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     job_options = {name: options[name] for name in JOB_OPTIONS if options.get(name)}
-    result = JOBS[options["job"]](build_session(options["master"]), options["source_dir"], **job_options)
+    result = jobs[options["job"]](build_session(options["master"]), options["source_dir"], **job_options)
     if options["save"]:
         result.write.parquet(options["save"], mode="errorifexists")
     else:
         result.show(options["rows"], truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="orderloom", description="Run one job on the shop's order tables.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="orderloom", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("source_dir", help="the folder that holds the input tables")
-        for option in inspect.signature(job).parameters:
-            if option in JOB_OPTIONS:
-                command.add_argument(f"--{option.replace('_', '-')}", help=JOB_OPTIONS[option])
+        for option in _options_of(job):
+            kind = int if option == "buckets" else str
+            command.add_argument(f"--{option.replace('_', '-')}", type=kind, help=JOB_OPTIONS[option])
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
+
+
+def _options_of(job: Callable) -> list[str]:
+    names = set(inspect.signature(job).parameters)
+    if "options" in names:
+        names |= {"catalog", "table_format"}
+    return [option for option in JOB_OPTIONS if option in names]

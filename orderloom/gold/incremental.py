@@ -4,6 +4,8 @@ Distinct counts, first dates and last dates cannot be adjusted by a difference,
 worked out anew from its orders. That also makes a refresh safe to repeat.
 """
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +16,34 @@ from orderloom.gold.refresh import CUSTOMER_CLV, DAILY_SALES
 from orderloom.operators.concurrent import run_concurrently
 from orderloom.operators.joins import having_key, is_hot_key
 from orderloom.operators.upsert import Upsert
+from orderloom.session import shuffle_partitions
 from orderloom.sources import inputs
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import cached, spooled
 from orderloom.sources.tables import Partitioning, Table
 from orderloom.sources.warehouse import GOLD, Warehouse
 
-CUSTOMER_BUCKETS = 16
+FEWEST_DEFAULT_BUCKETS = 16
+_BUCKET_OF = "customer_bucket_of_"
 
 BY_ORDER_YEAR = Partitioning("order_year", lambda: F.year("order_date"))
-BY_CUSTOMER_BUCKET = Partitioning("customer_bucket", lambda: F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)))
 
 
 def daily_sales_incremental(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily sales mart, redo the days that the feed touches, and return it with those marked."""
-    orders, feed = inputs.order_history(spark, source_dir), inputs.order_feed(spark, source_dir)
+    orders, feed = inputs.checked_history(spark, source_dir), inputs.order_feed(spark, source_dir)
     mart = daily_mart(Warehouse(spark, output_dir))
     _, change = run_concurrently(spark, lambda: mart.replace(sales_by_day(orders)), lambda: feed_upsert(feed, orders))
     days = refresh_days(mart, orders, change)
     return mart.read().withColumn("was_refreshed", _is_ordered_on(days))
 
 
-def customer_clv_incremental(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_clv_incremental(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Store the lifetime value mart, redo the customers that the feed touches, and list whose value changed."""
-    orders, feed = inputs.order_history(spark, source_dir), inputs.order_feed(spark, source_dir)
-    mart = customer_mart(Warehouse(spark, output_dir))
+    orders, feed = inputs.checked_history(spark, source_dir), inputs.order_feed(spark, source_dir)
+    mart = customer_mart(Warehouse(spark, output_dir), buckets)
     figures = mart.gathered(sales_by_customer(orders))
     _, change = run_concurrently(spark, lambda: mart.replace(figures), lambda: feed_upsert(feed, orders))
     return refresh_customers(mart, orders, change)
@@ -48,29 +53,38 @@ def daily_mart(warehouse: Warehouse) -> Table:
     return warehouse.table(GOLD, DAILY_SALES.name, BY_ORDER_YEAR)
 
 
-def customer_mart(warehouse: Warehouse) -> Table:
-    return warehouse.table(GOLD, CUSTOMER_CLV.name, BY_CUSTOMER_BUCKET)
+def customer_mart(warehouse: Warehouse, buckets: int | None = None) -> Table:
+    """The lifetime value mart, dealt into folders of which a refresh rewrites those with a touched customer.
+
+    The number of `buckets` is stored in the folders' names and holds until another is given. It should
+    be several times the customers that a feed touches. A new mart takes the session's shuffle partitions.
+    """
+    stored = (CUSTOMER_CLV.table(warehouse).partition_column() or "").removeprefix(_BUCKET_OF)
+    default = int(stored) if stored.isdigit() else max(shuffle_partitions(warehouse.spark), FEWEST_DEFAULT_BUCKETS)
+    count = buckets or default
+    by_bucket = Partitioning(f"{_BUCKET_OF}{count}", lambda: F.pmod(F.xxhash64("customer_id"), F.lit(count)))
+    return warehouse.table(GOLD, CUSTOMER_CLV.name, by_bucket)
 
 
-def refresh_days(mart: Table, orders: DataFrame, change: Upsert) -> list[str]:
+def refresh_days(mart: Table, orders: DataFrame, change: Upsert, **notes: Any) -> list[str]:
     """Make the daily sales of `orders` show the change, and return the days that lose or gain an order."""
     with change.matched(orders, F.col("order_date").cast("string")) as (matched, touched):
         # The calendar bounds this list, and as a literal filter it lets the scan skip files of other days.
         days = sorted(day for (day,) in touched.collect() if day)
         keys = literal_rows(mart.spark, zip(days), "day string").select(F.to_date("day").alias("order_date"))
         with cached(sales_by_day(matched.applied_to(sales(orders).where(_is_ordered_on(days))))) as figures:
-            Upsert(keys, figures).write_to(mart)
+            Upsert(keys, figures).write_to(mart, **notes)
     return days
 
 
-def refresh_customers(mart: Table, orders: DataFrame, change: Upsert) -> DataFrame:
+def refresh_customers(mart: Table, orders: DataFrame, change: Upsert, **notes: Any) -> DataFrame:
     """Make the lifetime values of `orders` show the change, and return the `value_changes`."""
     with change.matched(orders, F.col("customer_id")) as (matched, touched):
         customers = spooled(touched.toDF("customer_id"))
         their_sales = having_key(sales(orders), customers, is_hot_key(orders, "customer_id"))
         redone = Upsert(customers, spooled(sales_by_customer(matched.applied_to(their_sales))))
     outdated = redone.displaced(mart.read())
-    redone.write_to(mart)
+    redone.write_to(mart, **notes)
     return value_changes(outdated, redone.rows)
 
 

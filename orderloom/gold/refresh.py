@@ -12,7 +12,7 @@ from orderloom.functions.numbers import total
 from orderloom.gold import marts
 from orderloom.operators.concurrent import run_concurrently
 from orderloom.sources import inputs
-from orderloom.sources.warehouse import GOLD, AnyTable, AnyWarehouse, Warehouse
+from orderloom.sources.warehouse import GOLD, AnyTable, AnyWarehouse, CatalogOptions, open_warehouse
 
 
 @dataclass(frozen=True)
@@ -66,10 +66,12 @@ MARTS = (
 )
 
 
-def gold_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Rebuild all ten marts and return each stored table's row count and control total."""
-    warehouse = Warehouse(spark, output_dir)
-    store_marts(inputs.order_history(spark, source_dir), warehouse)
+    warehouse = open_warehouse(spark, output_dir, **options)
+    store_marts(inputs.checked_history(spark, source_dir), warehouse)
     return mart_totals(warehouse)
 
 
@@ -94,57 +96,76 @@ def control_totals(name: str, table: AnyTable, control_column: str) -> DataFrame
     )
 
 
-def daily_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_sales(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store the mart of each day's trade, the shop's main dashboard series."""
-    return _refreshed(DAILY_SALES, spark, source_dir, output_dir)
+    return _refreshed(DAILY_SALES, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def customer_clv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_clv(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store the mart of what each customer has been worth so far, and the segment that this earns."""
-    return _refreshed(CUSTOMER_CLV, spark, source_dir, output_dir)
+    return _refreshed(CUSTOMER_CLV, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def product_performance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_performance(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store the mart of what each product earns, in all and per unit, and how many people buy it."""
-    return _refreshed(PRODUCT_PERFORMANCE, spark, source_dir, output_dir)
+    return _refreshed(PRODUCT_PERFORMANCE, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def city_performance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def city_performance(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store the mart that compares cities as markets: their sales, buyers and breadth of products."""
-    return _refreshed(CITY_PERFORMANCE, spark, source_dir, output_dir)
+    return _refreshed(CITY_PERFORMANCE, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def payment_analysis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def payment_analysis(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store the mart of how much money comes in through each way to pay."""
-    return _refreshed(PAYMENT_ANALYSIS, spark, source_dir, output_dir)
+    return _refreshed(PAYMENT_ANALYSIS, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def monthly_trend(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_trend(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store the mart that shows whether the shop grows, from each month with sales to the next."""
-    return _refreshed(MONTHLY_TREND, spark, source_dir, output_dir)
+    return _refreshed(MONTHLY_TREND, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def status_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def status_summary(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store the mart of where all orders stand, by count, money and percentage."""
-    return _refreshed(STATUS_SUMMARY, spark, source_dir, output_dir)
+    return _refreshed(STATUS_SUMMARY, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def delivery_performance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def delivery_performance(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store and return the mean, least, greatest and median delivery time per city."""
-    return _refreshed(DELIVERY_PERFORMANCE, spark, source_dir, output_dir)
+    return _refreshed(DELIVERY_PERFORMANCE, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def cohort_analysis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def cohort_analysis(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store the mart that follows each month's new customers through the months after."""
-    return _refreshed(COHORT_ANALYSIS, spark, source_dir, output_dir)
+    return _refreshed(COHORT_ANALYSIS, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def quality_dashboard(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def quality_dashboard(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Store the one-row mart that says how far silver can be trusted, from its stored flags."""
-    return _refreshed(QUALITY_DASHBOARD, spark, source_dir, output_dir)
+    return _refreshed(QUALITY_DASHBOARD, source_dir, open_warehouse(spark, output_dir, **options))
 
 
-def _refreshed(mart: Mart, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
-    warehouse = Warehouse(spark, output_dir)
-    mart.store(inputs.order_history(spark, source_dir), warehouse)
+def _refreshed(mart: Mart, source_dir: str, warehouse: AnyWarehouse) -> DataFrame:
+    mart.store(inputs.checked_history(warehouse.spark, source_dir), warehouse)
     return mart.read(warehouse)

@@ -1,6 +1,6 @@
 """Plans: jobs that take data through several layers in order."""
 
-from orderloom.plans.medallion import medallion_restart, medallion_run
+from orderloom.plans.medallion import medallion_catalog_run, medallion_restart, medallion_run
 from orderloom.plans.update import medallion_update
 
-__all__ = ["medallion_restart", "medallion_run", "medallion_update"]
+__all__ = ["medallion_catalog_run", "medallion_restart", "medallion_run", "medallion_update"]

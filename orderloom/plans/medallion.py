@@ -12,23 +12,45 @@ from orderloom.bronze.export import bronze_table, load_export
 from orderloom.gold.refresh import MARTS, control_totals, store_marts
 from orderloom.silver.orders import cleanse, silver_table
 from orderloom.sources import inputs
-from orderloom.sources.warehouse import BRONZE, GOLD, LAYERS, SILVER, AnyTable, AnyWarehouse, Warehouse
+from orderloom.sources.warehouse import (
+    BRONZE,
+    GOLD,
+    LAYERS,
+    SILVER,
+    AnyTable,
+    AnyWarehouse,
+    CatalogOptions,
+    CatalogWarehouse,
+    Warehouse,
+    open_warehouse,
+)
 
 logger = logging.getLogger(__name__)
 
 
 def medallion_run(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    **options: CatalogOptions,
 ) -> DataFrame:
     """Build all twelve tables from the raw export and return their row counts and control totals.
 
     Give the `run_id` of a run that stopped to finish it instead of starting anew.
     """
-    run = MedallionRun(Warehouse(spark, output_dir), run_id or uuid.uuid4().hex)
-    run.attempt(inputs.read_checked(spark, source_dir, inputs.RAW_ORDERS))
+    run = MedallionRun(open_warehouse(spark, output_dir, **options), run_id or uuid.uuid4().hex)
+    run.attempt(inputs.checked_export(spark, source_dir))
     return run.report().select("table_name", "layer", "row_count", "control_total")
 
 
+def medallion_catalog_run(spark: SparkSession, source_dir: str, **options: CatalogOptions) -> DataFrame:
+    """Build all twelve tables in a catalog, where anyone can query them by name, and list them with their columns."""
+    run = MedallionRun(CatalogWarehouse(spark, **options), uuid.uuid4().hex)
+    run.attempt(inputs.checked_export(spark, source_dir))
+    return run.report().select(F.col("full_name").alias("table_name"), "column_names", "row_count", "control_total")
+
+
 def medallion_restart(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_id: str = "staged"
 ) -> DataFrame:
@@ -37,7 +59,7 @@ def medallion_restart(
     The second attempt knows only what the first left in storage, as after a lost cluster.
     """
     location = Warehouse(spark, output_dir).location
-    export = inputs.read_checked(spark, source_dir, inputs.RAW_ORDERS)
+    export = inputs.checked_export(spark, source_dir)
     MedallionRun(Warehouse(spark, location), run_id).attempt(export, last_layer=SILVER)
     resumed = MedallionRun(Warehouse(spark, location), run_id)
     resumed.attempt(export)
@@ -51,6 +73,17 @@ class _Output:
     table: AnyTable
     control_column: str
 
+    def summary(self, attempt: int) -> DataFrame:
+        """One row that names the stored table and gives its columns and control totals."""
+        labels = {
+            "layer": self.layer,
+            "full_name": f"{self.layer}.{self.name.removeprefix(f'{self.layer}_')}",
+            "column_names": ",".join(self.table.columns()),
+            "written_in_attempt": attempt,
+        }
+        totals = control_totals(self.name, self.table, self.control_column)
+        return totals.withColumns({name: F.lit(label) for name, label in labels.items()})
+
 
 class MedallionRun:
     """The load of one export, which may take several attempts.
@@ -87,9 +120,7 @@ class MedallionRun:
     def report(self) -> DataFrame:
         """One row per table that this run has stored, with figures read back from it."""
         rows = [
-            control_totals(output.name, output.table, output.control_column).withColumns(
-                {"layer": F.lit(output.layer), "written_in_attempt": F.lit(attempt)}
-            )
+            output.summary(attempt)
             for output in self._outputs
             if (attempt := self._stored_in(output.table))
         ]

@@ -14,31 +14,31 @@ from orderloom.sources.warehouse import Warehouse
 def medallion_update(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into silver, bring all ten marts up to date, and return their control totals."""
     warehouse = Warehouse(spark, output_dir)
-    silver = monthly_silver_table(warehouse, inputs.order_history(spark, source_dir))
+    silver = monthly_silver_table(warehouse, inputs.checked_history(spark, source_dir))
     apply_feed(inputs.order_feed(spark, source_dir), silver, warehouse)
     return mart_totals(warehouse)
 
 
 def apply_feed(feed: DataFrame, silver: Table, warehouse: Warehouse) -> None:
-    """Update silver and the marts that were built from it. After a stop, run it again with the same feed.
+    """Update silver and then the marts. After a stop, run it again with the same feed or a longer one.
 
-    Stored marts by day and by customer are patched, and before silver changes, since afterwards
-    nothing tells which days and customers an order left. The others have few, large groups that
-    nearly any feed touches, so they are rebuilt.
+    Each mart is committed with the version of silver that it shows. The marts by day and by customer
+    are patched if that is exactly the version before this change. Otherwise another job or a stop came
+    in between, and they are rebuilt. So are the others, whose few large groups nearly any feed touches.
 
     Silver does not remember which message wrote a row. For each order that it mentions, the feed
     must therefore hold the latest message so far.
     """
-    orders = silver.read()
-    change = feed_upsert(feed, orders)
+    version_before, orders_before = silver.version(), silver.read()
+    change = feed_upsert(feed, orders_before)
+    change.write_to(silver)
     patches = {
         DAILY_SALES: (daily_mart(warehouse), refresh_days),
         CUSTOMER_CLV: (customer_mart(warehouse), refresh_customers),
     }
     outdated = list(MARTS)
     for mart, (table, refresh) in patches.items():
-        if table.exists():
-            refresh(table, orders, change)
+        if table.notes().get("silver_version") == version_before:
+            refresh(table, orders_before, change, silver_version=silver.version())
             outdated.remove(mart)
-    change.write_to(silver)
-    store_marts(silver.read(), warehouse, outdated)
+    store_marts(silver.read(), warehouse, outdated, silver_version=silver.version())

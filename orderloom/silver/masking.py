@@ -1,12 +1,14 @@
 """An export of silver for analysts, who need the orders but not the contact details."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.contacts import email_domain, phone_ending
 from orderloom.functions.dates import month_label
 from orderloom.sources import inputs
-from orderloom.sources.tables import BY_ORDER_MONTH, Table
+from orderloom.sources.files import StoragePath
 from orderloom.sources.warehouse import Warehouse
 
 # Named one by one, so that a column added to silver stays private until someone lists it here.
@@ -25,15 +27,19 @@ SHARED_COLUMNS = (
 
 
 def silver_masked_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand analysts the stored orders without usable contact details, filed by month."""
-    table = export_table(Warehouse(spark, output_dir))
-    table.replace(masked(inputs.order_history(spark, source_dir)))
-    return table.read()
-
-
-def export_table(warehouse: Warehouse) -> Table:
-    """`read(["2024-03"])` opens one month's folder; `folders()` names them all for other tools."""
-    return warehouse.table("exports", "masked_orders", BY_ORDER_MONTH)
+    """Hand analysts the stored orders without usable contact details, filed by month.
+
+    The export is plain Parquet in `exports/masked_orders/order_month=<month>`, for any tool to read. It is
+    written aside and then takes the place of the earlier export, which moves to `exports/_retired`.
+    """
+    exports, run = f"{Warehouse(spark, output_dir).location}/exports", uuid.uuid4().hex
+    rows = masked(inputs.checked_history(spark, source_dir))
+    draft, export = StoragePath(spark, f"{exports}/_drafts/{run}"), StoragePath(spark, f"{exports}/masked_orders")
+    rows.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(draft.location)
+    if export.exists():
+        export.move_to(f"{exports}/_retired/{run}")
+    draft.move_to(export.location)
+    return spark.read.schema(rows.schema).parquet(export.location).select(rows.columns)
 
 
 def masked(orders: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from orderloom.operators.duplicates import one_per_key
 from orderloom.schemas import ORDER_KEY
 from orderloom.sources import inputs
 from orderloom.sources.tables import BY_ORDER_MONTH, Table
-from orderloom.sources.warehouse import SILVER, AnyTable, AnyWarehouse, Warehouse
+from orderloom.sources.warehouse import SILVER, AnyTable, AnyWarehouse, CatalogOptions, Warehouse, open_warehouse
 
 
-def silver_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_orders(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Replace the silver table with the cleansed raw orders and return what it then holds."""
-    table = silver_table(Warehouse(spark, output_dir))
-    table.replace(cleanse(inputs.raw_orders(spark, source_dir)))
+    table = silver_table(open_warehouse(spark, output_dir, **options))
+    table.replace(cleanse(inputs.checked_export(spark, source_dir)))
     return table.read()
 
 
@@ -29,7 +31,7 @@ def monthly_silver_table(warehouse: Warehouse, history: DataFrame) -> Table:
     """
     table = warehouse.table(SILVER, "orders", BY_ORDER_MONTH)
     if not table.exists():
-        table.replace(history)
+        table.replace(table.gathered(history))
     elif not table.is_partitioned():
         table.replace(table.gathered(table.read()))
     return table

@@ -9,7 +9,7 @@ from orderloom.operators.duplicates import repeat_rows, tally_copies, with_repea
 from orderloom.schemas import ORDER_KEY
 from orderloom.silver.orders import cleanse, silver_table
 from orderloom.sources import inputs
-from orderloom.sources.warehouse import SILVER, AnyTable, AnyWarehouse, Warehouse
+from orderloom.sources.warehouse import SILVER, AnyTable, AnyWarehouse, CatalogOptions, open_warehouse
 
 REASON_BY_CHECK = {
     "order_id": "missing_order_id",
@@ -20,10 +20,12 @@ REASON_BY_CHECK = {
 DUPLICATE = "duplicate"
 
 
-def silver_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def silver_quarantine(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: CatalogOptions
+) -> DataFrame:
     """Cleanse the raw orders into silver and keep each dropped row, with the reason, for repair."""
-    warehouse = Warehouse(spark, output_dir)
-    cleanse_with_quarantine(inputs.raw_orders(spark, source_dir), warehouse)
+    warehouse = open_warehouse(spark, output_dir, **options)
+    cleanse_with_quarantine(inputs.checked_export(spark, source_dir), warehouse)
     return quarantine_table(warehouse).read()
 
 

@@ -16,7 +16,7 @@ from orderloom.sources.warehouse import SILVER, AnyTable, Warehouse
 
 def silver_validation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the stored silver rows that break each rule, and write them to a side table."""
-    orders = inputs.read_checked(spark, source_dir, inputs.ORDER_HISTORY)
+    orders = inputs.checked_history(spark, source_dir)
     return validate(orders, Warehouse(spark, output_dir).table(SILVER, "orders_violations"))
 
 

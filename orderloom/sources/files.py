@@ -26,6 +26,13 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def move_to(self, location: str) -> None:
+        """Give this file or folder a name that is not in use. Raises `FileExistsError` if it is."""
+        target = StoragePath(self._spark, location)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(location)
+
     def discard_at_exit(self) -> None:
         """Have a folder that this run made removed when the application ends."""
         self._files.deleteOnExit(self._path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.sources.files import StoragePath
+from orderloom.sources.footers import read_conforming
 
 RAW_ORDERS, ORDER_HISTORY, ORDER_FEED, LANDING_LINES = "raw_orders", "order_history", "order_feed", "landing_lines"
 SCHEMAS = {
@@ -20,9 +21,14 @@ def read_declared(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
 
 
-def read_checked(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a table, refusing it unless its files have the declared columns and types."""
-    return schemas.conform(spark.read.parquet(f"{source_dir}/{name}.parquet"), SCHEMAS[name])
+def checked_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The `raw_orders` for a job that stores them: refused unless every file has the declared columns and types."""
+    return read_conforming(spark, f"{source_dir}/{RAW_ORDERS}.parquet", schemas.BRONZE)
+
+
+def checked_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The `order_history`, held to its schema in the same way."""
+    return read_conforming(spark, f"{source_dir}/{ORDER_HISTORY}.parquet", schemas.SILVER)
 
 
 def raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:

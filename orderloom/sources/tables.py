@@ -80,7 +80,14 @@ class Table:
 
     def is_partitioned(self) -> bool:
         """Whether the stored rows are filed by this object's partitioning."""
-        return self.partitioning is not None and self._latest().partition_column == self.partitioning.name
+        return self.partitioning is not None and self.partition_column() == self.partitioning.name
+
+    def partition_column(self) -> str | None:
+        """The name by which the stored rows are filed, if they are."""
+        return self._latest().partition_column
+
+    def columns(self) -> list[str]:
+        return T.StructType.fromJson(self._latest().schema).names
 
     def notes(self) -> dict[str, Any]:
         """The notes of the latest write."""

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from typing import Any
+from typing import Any, TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +52,9 @@ class CatalogTable:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         return json.loads(properties.get(self._NOTES, "{}"))
 
+    def columns(self) -> list[str]:
+        return self.read().columns
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -69,12 +72,12 @@ class CatalogTable:
 
 
 class CatalogWarehouse:
-    """Managed tables named `<catalog>.<layer>.<name>`, in any installed format such as 'delta'."""
+    """Managed tables named `<catalog>.<layer>.<name>`, in any installed format. Both default to the session's."""
 
-    def __init__(self, spark: SparkSession, catalog: str = "spark_catalog", table_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, catalog: str | None = None, table_format: str | None = None):
         self.spark = spark
-        self.catalog = catalog
-        self.table_format = table_format
+        self.catalog = catalog or spark.catalog.currentCatalog()
+        self.table_format = table_format or spark.conf.get("spark.sql.sources.default")
 
     def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> CatalogTable:
         """File layout is left to the format, since a partition column would show in the table."""
@@ -84,3 +87,19 @@ class CatalogWarehouse:
 
 AnyWarehouse = Warehouse | CatalogWarehouse
 AnyTable = Table | CatalogTable
+
+
+class _CatalogOptions(TypedDict, total=False):
+    catalog: str
+    table_format: str
+
+
+# The keywords by which a job is told to store managed tables, as in `**options: CatalogOptions`.
+CatalogOptions = Unpack[_CatalogOptions]
+
+
+def open_warehouse(spark: SparkSession, output_dir: str | None = None, **options: CatalogOptions) -> AnyWarehouse:
+    """The catalog if a `catalog` or `table_format` is named, and otherwise a folder."""
+    if options and output_dir:
+        raise ValueError("tables go either to a folder or to a catalog")
+    return CatalogWarehouse(spark, **options) if options else Warehouse(spark, output_dir)

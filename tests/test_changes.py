@@ -1,11 +1,13 @@
 """Merges and appends: who wins, what is left alone, and that repeating one changes nothing."""
 
 from datetime import date
+from pathlib import Path
 
 from orderloom.changes.append import append_new_orders
 from orderloom.changes.merge import change_log, feed_upsert
 from orderloom.gold import marts
 from orderloom.gold.incremental import customer_mart, daily_mart, refresh_customers, refresh_days
+from orderloom.session import temporary_setting
 from orderloom.silver.orders import monthly_silver_table, silver_table
 from orderloom.sources import inputs
 from tests.comparing import assert_same_table, values
@@ -54,6 +56,25 @@ def test_append_skips_stored_orders_and_rewrites_no_file(warehouse):
     assert stored_folders < set(table.folders())
 
 
+def test_a_load_writes_one_file_per_small_month_however_many_tasks_it_has(spark, warehouse):
+    days = [f"2024-{1 + number % 4:02d}-10" for number in range(120)]
+    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        table = monthly_silver_table(warehouse, history(*[silver_order(order_date=day) for day in days]).repartition(6))
+        append_new_orders(export(*[raw_order(order_date=day) for day in days]).repartition(6), table)
+    assert [len(list(Path(folder).glob("*.parquet"))) for folder in table.folders()] == [1] * 8
+
+
+def test_a_small_feed_leaves_most_customer_folders_alone(warehouse):
+    orders = history(*[silver_order(str(number), customer_id=f"c{number}") for number in range(300)])
+    mart = customer_mart(warehouse, buckets=40)
+    mart.replace(mart.gathered(marts.sales_by_customer(orders)))
+    before = set(mart.folders())
+    deletes = feed(*[message(str(number), "delete") for number in range(3)])
+    refresh_customers(customer_mart(warehouse), orders, feed_upsert(deletes, orders))
+    assert len(before) == 40 and 37 <= len(before & set(mart.folders())) < 40
+    assert mart.read().count() == 297
+
+
 def test_a_fully_rebuilt_table_is_refiled_by_month(warehouse):
     silver_table(warehouse).replace(history(silver_order("A"), silver_order("B", "2024-02-01")))
     table = monthly_silver_table(warehouse, history(silver_order("unused")))

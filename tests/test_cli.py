@@ -4,7 +4,8 @@ import pytest
 
 from orderloom import cli
 from orderloom.jobs import JOBS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, values
+from tests.rows import raw_order, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +25,14 @@ def test_a_job_stores_its_table_in_the_given_warehouse(odd_shop, warehouse, caps
     assert_matches_sql(warehouse.table("gold", "status_summary").read(), "status_summary", odd_shop)
 
 
+def test_a_run_leaves_tables_that_can_be_queried_by_name(spark, tmp_path):
+    for amount in (5, 7):
+        source_dir = write_tables(tmp_path / str(amount), raw_orders=[raw_order(amount=amount)])
+        cli.main(["medallion_run", source_dir, "--catalog", "spark_catalog", "--table-format", "orc"])
+    assert values(spark.table("gold.daily_sales"), "total_revenue") == [7]
+    assert all(file.endswith(".orc") for file in spark.table("silver.orders").inputFiles())
+
+
 def test_a_report_is_saved(spark, odd_shop, tmp_path):
     cli.main(["silver_row_funnel", odd_shop, "--save", str(tmp_path / "funnel")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "funnel")), "silver_row_funnel", odd_shop)

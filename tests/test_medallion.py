@@ -1,20 +1,24 @@
 """The three-layer run when things go wrong, and on catalog tables."""
 
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from orderloom.changes.append import append_new_orders
+from orderloom.changes.merge import feed_upsert
 from orderloom.gold.refresh import MARTS, Mart, gold_refresh
-from orderloom.plans.medallion import MedallionRun
-from orderloom.plans.update import medallion_update
+from orderloom.operators.concurrent import run_concurrently
+from orderloom.plans.medallion import MedallionRun, medallion_catalog_run
+from orderloom.plans.update import apply_feed, medallion_update
 from orderloom.schemas import SchemaMismatch
-from orderloom.silver.orders import monthly_silver_table
+from orderloom.silver.orders import monthly_silver_table, silver_table
 from orderloom.sources import inputs
 from orderloom.sources.files import StoragePath
 from orderloom.sources.warehouse import SILVER, CatalogWarehouse
 from tests.comparing import assert_matches_sql, assert_same_table, values
-from tests.rows import export, raw_order
+from tests.rows import export, feed, history, message, raw_order, silver_order, write_tables
 
 REPORT_COLUMNS = ("table_name", "layer", "row_count", "control_total")
 
@@ -64,6 +68,15 @@ def test_a_new_run_takes_nothing_from_an_older_one(warehouse):
     assert values(run.silver.read(), "order_id") == ["fresh"]
 
 
+def assert_marts_equal_a_rebuild(warehouse):
+    orders = silver_table(warehouse).read()
+
+    def check(mart):
+        assert_same_table(mart.read(warehouse).toArrow(), mart.build(orders).toArrow())
+
+    run_concurrently(warehouse.spark, *[partial(check, mart) for mart in MARTS])
+
+
 def test_an_update_that_stopped_and_ran_again_equals_a_rebuild(spark, warehouse, odd_shop):
     gold_refresh(spark, odd_shop, warehouse.location)
     silver = monthly_silver_table(warehouse, inputs.order_history(spark, odd_shop))
@@ -71,8 +84,26 @@ def test_an_update_that_stopped_and_ran_again_equals_a_rebuild(spark, warehouse,
         medallion_update(spark, odd_shop, warehouse.location)
     assert medallion_update(spark, odd_shop, warehouse.location).count() == len(MARTS)
     assert_matches_sql(silver.read(), "silver_upsert", odd_shop)
-    for mart in MARTS:
-        assert_same_table(mart.read(warehouse).toArrow(), mart.build(silver.read()).toArrow())
+    assert_marts_equal_a_rebuild(warehouse)
+
+
+@pytest.mark.parametrize("event", ["nothing", "append", "upsert", "silver/orders", "gold/customer_clv"])
+def test_an_update_equals_a_rebuild_whatever_came_since_the_last(warehouse, monkeypatch, event):
+    silver = monthly_silver_table(warehouse, history(silver_order("A"), silver_order("B", customer_id="bob")))
+    apply_feed(feed(), silver, warehouse)
+    first_move = message("A", "update", order_date="2025-01-01", customer_id="cy")
+    if event == "append":
+        append_new_orders(export(raw_order("C", order_date="2025-03-03", customer_id="di")), silver)
+    elif event == "upsert":
+        feed_upsert(feed(first_move), silver.read()).write_to(silver)
+    elif event != "nothing":
+        with stopping_before_commit_of(event):
+            apply_feed(feed(first_move), silver, warehouse)
+    rebuilt, store = [], Mart.store
+    monkeypatch.setattr(Mart, "store", lambda *given, **notes: rebuilt.append(store(*given, **notes)))
+    apply_feed(feed(first_move, message("A", "update", minute=1, order_date="2025-02-02")), silver, warehouse)
+    assert_marts_equal_a_rebuild(warehouse)
+    assert len(rebuilt) == {"nothing": 8, "silver/orders": 8, "gold/customer_clv": 9}.get(event, 10)
 
 
 def test_run_on_catalog_tables(spark, odd_shop, monkeypatch):
@@ -87,3 +118,14 @@ def test_run_on_catalog_tables(spark, odd_shop, monkeypatch):
     monkeypatch.setattr(Mart, "store", lambda *args, **notes: pytest.fail("a finished mart was stored again"))
     run.attempt(export())
     assert not run.bronze.read().isEmpty()
+
+
+def test_a_catalog_run_lists_its_tables_and_leaves_others_alone(spark, tmp_path):
+    source_dir = write_tables(tmp_path, raw_orders=[raw_order("A"), raw_order("A"), raw_order(None, amount=5)])
+    medallion_catalog_run(spark, source_dir)
+    spark.range(3).write.saveAsTable("bronze.unrelated")
+    report = {name: figures for name, *figures in medallion_catalog_run(spark, source_dir).collect()}
+    assert set(report) == {"bronze.orders", "silver.orders", *(f"gold.{mart.name}" for mart in MARTS)}
+    assert report["bronze.orders"][1:] == [3, 205]
+    assert report["gold.status_summary"] == ["status,order_count,total_amount,average_amount,percentage", 1, 100]
+    assert spark.table("bronze.unrelated").count() == 3

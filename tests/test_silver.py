@@ -7,7 +7,6 @@ import pytest
 
 from orderloom.schemas import SchemaMismatch
 from orderloom.silver import silver_masked_export
-from orderloom.silver.masking import export_table
 from orderloom.silver.orders import cleanse, silver_table
 from orderloom.silver.quarantine import cleanse_with_quarantine, quarantine_table
 from orderloom.silver.recovery import recover_contacts
@@ -53,12 +52,13 @@ def test_masked_export_has_a_folder_per_month_and_no_contacts(spark, warehouse,
     orders = [silver_order("A", "2024-01-31"), silver_order("B", "2024-02-01")]
     silver_masked_export(spark, write_tables(tmp_path / "earlier", order_history=earlier), warehouse.location)
     silver_masked_export(spark, write_tables(tmp_path / "later", order_history=orders), warehouse.location)
-    table = export_table(warehouse)
-    assert [Path(folder).name for folder in table.folders()] == ["order_month=2024-01", "order_month=2024-02"]
-    february = table.read(["2024-02"])
+    folder = Path(warehouse.location, "exports", "masked_orders")
+    months = sorted(str(file.parent.relative_to(folder)) for file in folder.rglob("*.parquet"))
+    assert months == ["order_month=2024-01", "order_month=2024-02"]
+    assert pq.read_table(folder)["order_id"].to_pylist() == ["A", "B"]
+    february = spark.read.parquet(str(folder / "order_month=2024-02"))
     assert values(february, "order_id", "email_domain", "phone_last4") == [("B", "shop.example", "0001")]
-    assert all("order_month=2024-02" in file for file in february.inputFiles())
-    for file in Path(table.location).rglob("*.parquet"):
+    for file in Path(warehouse.location).rglob("*.parquet"):
         assert not {"email", "phone"} & set(pq.read_schema(file).names)
 
 
