@@ -1,6 +1,6 @@
 """Insert, replace and delete by key, on a DataFrame or in a stored table."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
@@ -55,5 +55,10 @@ class Upsert:
         searched = table.read() if among is None else table.read().where(among)
         with self.matched(searched, table.partitioning.value().cast("string")) as (change, touched):
             if partitions := {name for (name,) in touched.collect()}:
-                filed = replace(change, rows=table.gathered(self.rows))
-                table.replace_partitions(filed.applied_to(table.read(partitions)), partitions, **notes)
+                change.write_to_partitions(table, partitions, **notes)
+
+    def write_to_partitions(self, table: Table, partitions: Collection[str], **notes: Any) -> None:
+        """Like `write_to`, where all rows that go or come are known to lie in these partitions. No other is opened."""
+        filed = replace(self, rows=table.gathered(self.rows))
+        rows = filed.applied_to(table.read(partitions)) if table.exists() else filed.rows
+        table.replace_partitions(rows, partitions, **notes)

@@ -45,9 +45,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings within a block. Threads take turns, so each restores the real value."""
     with _changing_settings:
-        before = spark.conf.get(name)
+        before = spark.conf.get(name, None)
         spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(name, before)
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)

@@ -1,19 +1,25 @@
 """What all streams on the change feed share: starting, resuming, and remembering messages."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import schemas
 from orderloom.functions.dates import month_label, utc_date
 from orderloom.operators.duplicates import one_per_key
 from orderloom.operators.joins import lacking_key
+from orderloom.session import temporary_setting
 from orderloom.sources.literals import no_rows
 from orderloom.sources.tables import Partitioning, Table
 from orderloom.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class FeedStream(ABC):
     """A streaming job that keeps `table` up to date. It resumes from its checkpoint in the warehouse."""
@@ -52,6 +58,34 @@ class FeedStream(ABC):
         return self.read()
 
 
+class KeyedStream(FeedStream):
+    """A stream with Spark state for every order. A batch holds the new state of the orders that got a message."""
+
+    output_mode = "update"
+
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """The state outgrows memory, so it lives in RocksDB, and a batch uploads only its changes."""
+        with (
+            temporary_setting(feed.sparkSession, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+            temporary_setting(feed.sparkSession, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+        ):
+            return super().start(feed, every)
+
+
+def week_number(date: Column) -> Column:
+    """The whole weeks from 1 January 1970 to a date, as the name of a partition."""
+    return F.floor(F.unix_date(date) / 7).cast("string")
+
+
+def by_week(name: str, date: Callable[[], Column]) -> Partitioning:
+    return Partitioning(name, lambda: week_number(date()))
+
+
+def listed_weeks(rows: DataFrame) -> set[str]:
+    """All partitions that the rows list as their `weeks`. The calendar bounds their number."""
+    return {week for (week,) in rows.select(F.explode("weeks")).distinct().collect()}
+
+
 def by_utc_day(name: str, instant: str) -> Partitioning:
     return Partitioning(name, lambda: utc_date(instant))
 

@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import MICROS_PER_HOUR
+from orderloom.functions.dates import MICROS_PER_HOUR, utc_date
 from orderloom.functions.messages import is_delete, is_insert, order_state
-from orderloom.operators.joins import having_key, is_hot_key, lookup
+from orderloom.operators.joins import lookup
 from orderloom.operators.upsert import Upsert
 from orderloom.sources import inputs
 from orderloom.sources.scratch import cached
 from orderloom.sources.warehouse import GOLD, SILVER, Warehouse
-from orderloom.streaming.base import FeedStream, by_utc_month, record_messages
+from orderloom.streaming.base import KeyedStream, by_week, listed_weeks, week_number
 
 DEADLINE_HOURS = 240
 CLOSING_STATUSES = ("delivered", "cancelled", "returned")
 
+BY_PLACED_WEEK = by_week("placed_week", lambda: utc_date("placed_at"))
+BY_CLOSING_WEEK = by_week("closing_week", lambda: utc_date("closing"))
+
 _CLOCK = "latest_change_micros"
 
 
@@ -23,32 +26,44 @@ def stream_overdue_orders(spark: SparkSession, source_dir: str, output_dir: str
     return OrderDeadlines(Warehouse(spark, output_dir)).catch_up(inputs.order_feed_stream(spark, source_dir))
 
 
-class OrderDeadlines(FeedStream):
+class OrderDeadlines(KeyedStream):
     """Each placed order as 'closed' in time, 'overdue' or still 'waiting'.
 
-    A closing message may arrive before its insert, and an earlier insert may move the deadline, so
-    the ledger keeps both kinds and an order is matched anew whenever it gets another.
+    Spark's state for an order is of fixed size: its first insert, and its first and last closing. That
+    settles it, unless it was closed both before and after it was placed. Only then is the ledger of
+    `closings` opened, and only for the weeks up to the order's deadline.
     """
 
     name = "order_deadlines"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, warehouse.table(GOLD, self.name, by_utc_month("placed_month", "placed_at")))
-        self.ledger = warehouse.table(SILVER, f"{self.name}_messages", by_utc_month("changed_month", "changed_at"))
+        super().__init__(warehouse, warehouse.table(GOLD, self.name, BY_PLACED_WEEK))
+        self.closings = warehouse.table(SILVER, f"{self.name}_closings", BY_CLOSING_WEEK)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        """One row per order, with a null `closing`, and one more for each time at which it was closed."""
         closes = is_delete() | order_state().isin(*CLOSING_STATUSES)
-        return feed.select("message_id", "order_id", "changed_at", is_insert().alias("places"), closes.alias("closes"))
+        changed_at = F.col("changed_at")
+        times = feed.withColumns({"placed_at": F.when(is_insert(), changed_at), "closed": F.when(closes, changed_at)})
+        keyed = times.withColumn("closing", F.explode(F.array_distinct(F.array(F.lit(None), "closed"))))
+        return keyed.groupBy(F.xxhash64("order_id").alias("hash"), "order_id", "closing").agg(
+            F.min("placed_at").alias("placed_at"),
+            F.min("closed").alias("first_closing"),
+            F.max("closed").alias("last_closing"),
+            F.max(F.unix_micros("changed_at")).alias("clock"),
+            F.collect_set(BY_PLACED_WEEK.value()).alias("weeks"),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        clock = F.greatest(F.max(F.unix_micros("changed_at")), self._clock())
-        milestones = batch.where(F.col("order_id").isNotNull() & (F.col("places") | F.col("closes")))
-        record_messages(milestones, self.ledger, **{_CLOCK: batch.agg(clock).first()[0]})
-        if not self.table.exists():
-            self.table.replace(self.table.gathered(match_closings(self.ledger.read())))
-            return
-        with cached(match_closings(self.ledger.read(), milestones.select("order_id").distinct())) as orders:
-            Upsert(orders.select("order_id"), orders).write_to(self.table)
+        """A batch that is offered again repeats rows in the ledger, which changes no first closing."""
+        with cached(batch) as changed:
+            (clock,) = changed.agg(F.greatest(F.max("clock"), self._clock())).first()
+            named = changed.dropna(subset="order_id")
+            self.closings.append(self.closings.gathered(named.select("order_id", "closing").dropna()))
+            self.closings.compact()
+            placed = named.where(F.isnull("closing") & F.isnotnull("placed_at"))
+            change = Upsert(placed.select("order_id"), self._matched(placed))
+            change.write_to_partitions(self.table, listed_weeks(placed), **{_CLOCK: clock})
 
     def read(self) -> DataFrame:
         """The outcome is worked out on reading, so an order becomes overdue without being rewritten."""
@@ -56,22 +71,21 @@ class OrderDeadlines(FeedStream):
         outcome = F.when(F.isnotnull("closed_at"), "closed").when(is_overdue, "overdue").otherwise("waiting")
         return self.table.read().withColumn("outcome", outcome)
 
+    def _matched(self, placed: DataFrame) -> DataFrame:
+        """Each order with `closed_at`, its first closing from its placement up to the deadline."""
+        unclear = placed.where("first_closing < placed_at AND placed_at < last_closing").select("order_id", "placed_at")
+        days = F.sequence(F.lit(0), F.lit(DEADLINE_HOURS // 24 + 1))
+        weeks = F.transform(days, lambda day: week_number(F.date_add(utc_date("placed_at"), day)))
+        looked_up = lookup(self.closings.read(listed_weeks(unclear.withColumn("weeks", weeks))), unclear, ["order_id"])
+        known = placed.select("order_id", "placed_at", F.explode(F.array("first_closing", "last_closing")))
+        closings = known.toDF("order_id", "placed_at", "closing").unionByName(looked_up)
+        in_time = F.unix_micros("closing").between(F.unix_micros("placed_at"), _deadline_micros())
+        closed_at = F.min(F.when(in_time, F.col("closing")))
+        return closings.groupBy("order_id", "placed_at").agg(closed_at.alias("closed_at"))
+
     def _clock(self) -> Column:
         """The latest change in the whole feed so far, which stands for the present."""
-        return F.lit(self.ledger.notes().get(_CLOCK)).cast("long")
-
-
-def match_closings(milestones: DataFrame, order_ids: DataFrame | None = None) -> DataFrame:
-    """For each placed order, or those among `order_ids`: when first, and its first closing up to the deadline."""
-    hot = is_hot_key(milestones, "order_id")
-    placings = milestones.where("places")
-    if order_ids is not None:
-        placings = having_key(placings, order_ids, hot)
-    placed = placings.groupBy("order_id").agg(F.min("changed_at").alias("placed_at"))
-    in_time = F.unix_micros("changed_at").between(F.unix_micros("placed_at"), _deadline_micros())
-    closed_at = F.min(F.when(F.col("closes") & in_time, F.col("changed_at")))
-    timed = lookup(milestones, placed, ["order_id"], hot=hot)
-    return timed.groupBy("order_id", "placed_at").agg(closed_at.alias("closed_at"))
+        return F.lit(self.table.notes().get(_CLOCK)).cast("long")
 
 
 def _deadline_micros() -> Column:

@@ -1,14 +1,30 @@
-"""The current state of every order, and the daily sales that follow from it."""
+"""The current state of every order, and the daily sales that follow from it.
+
+Spark's keyed state holds each order's winning message and every week that the order has been filed
+under. A batch therefore has only the orders that got a message, and opens only their weeks. There is
+no watermark, so no message is too late, and a deleted order stays in the state to fend off older ones.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.gold.incremental import BY_ORDER_YEAR, refresh_days
+from orderloom import schemas
+from orderloom.changes.merge import usable_messages
+from orderloom.functions.cleansing import cleansed_columns
+from orderloom.functions.messages import MESSAGE_ORDER, is_delete
+from orderloom.functions.orders import sales
 from orderloom.gold.marts import sales_by_day
+from orderloom.operators.upsert import Upsert
 from orderloom.sources import inputs
 from orderloom.sources.scratch import cached
-from orderloom.sources.warehouse import GOLD, Warehouse
-from orderloom.streaming.base import FeedStream
-from orderloom.streaming.versions import OrderVersions, replacing_orders
+from orderloom.sources.warehouse import GOLD, SILVER, Warehouse
+from orderloom.streaming.base import KeyedStream, by_week, listed_weeks
+
+BY_ORDER_WEEK = by_week("order_week", lambda: F.col("order_date"))
+
+_SALE_COLUMNS = ("order_id", "customer_id", "order_date", "quantity", "amount", "status", "is_refund")
 
 
 def stream_silver_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,37 +37,53 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, output_dir: str | N
     return LiveDailySales(Warehouse(spark, output_dir)).catch_up(inputs.order_feed_stream(spark, source_dir))
 
 
-class CurrentOrders(FeedStream):
+class CurrentOrders(KeyedStream):
     """One cleansed row per order that is not deleted, with the id and time of the message it came from."""
 
     name = "current_orders"
 
     def __init__(self, warehouse: Warehouse):
-        self.orders = OrderVersions(warehouse, self.name)
-        super().__init__(warehouse, self.orders.settled)
+        super().__init__(warehouse, warehouse.table(SILVER, self.name, BY_ORDER_WEEK))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.orders.newer_versions(batch)) as versions:
-            self.orders.store(versions)
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return _latest_versions(feed, [*schemas.ORDER_COLUMNS, "message_id", "changed_at"])
 
-    def read(self) -> DataFrame:
-        return self.orders.read()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changed:
+            Upsert(changed.select("order_id"), _living(changed)).write_to_partitions(self.table, listed_weeks(changed))
 
 
-class LiveDailySales(FeedStream):
-    """The daily sales mart over the orders' current states, which it keeps in tables of its own."""
+class LiveDailySales(KeyedStream):
+    """The daily sales mart. Distinct customers cannot be adjusted by a difference, so it keeps the sales too."""
 
     name = "live_daily_sales"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, warehouse.table(GOLD, self.name, BY_ORDER_YEAR))
-        self.orders = OrderVersions(warehouse, f"{self.name}_orders")
+        super().__init__(warehouse, warehouse.table(GOLD, self.name))
+        self.sales = warehouse.table(SILVER, f"{self.name}_orders", BY_ORDER_WEEK)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return _latest_versions(feed, _SALE_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """The mart goes first: once the orders are replaced, nothing tells which days they left."""
-        with cached(self.orders.newer_versions(batch)) as versions:
-            if self.orders.settled.exists():
-                refresh_days(self.table, self.orders.read(), replacing_orders(versions))
-            else:
-                self.table.replace(sales_by_day(versions))
-            self.orders.store(versions)
+        with cached(batch) as changed:
+            weeks = listed_weeks(changed)
+            Upsert(changed.select("order_id"), sales(_living(changed))).write_to_partitions(self.sales, weeks)
+        days = sales_by_day(self.sales.read(weeks))
+        if self.table.exists():
+            days = days.unionByName(self.table.read().where(~BY_ORDER_WEEK.value().isin(weeks)))
+        self.table.replace(days.hint("rebalance"))
+
+
+def _latest_versions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per `order_id`: some cleansed columns of the winning message as `order`, null for a delete, and all `weeks`."""
+    cleansed = usable_messages(feed).select("change_type", *MESSAGE_ORDER, *cleansed_columns().values())
+    version = F.struct(*MESSAGE_ORDER, F.when(~is_delete(), F.struct(*columns)).alias("order"))
+    weeks = F.collect_set(BY_ORDER_WEEK.value())
+    # This aggregate sorts, and ids that start alike sort slowly; a leading hash settles most comparisons.
+    by_order = cleansed.groupBy(F.xxhash64("order_id").alias("hash"), "order_id")
+    return by_order.agg(F.max(version)["order"].alias("order"), weeks.alias("weeks"))
+
+
+def _living(versions: DataFrame) -> DataFrame:
+    return versions.where(F.isnotnull("order")).select("order.*")

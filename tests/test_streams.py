@@ -1,7 +1,8 @@
 """Streams end with the same tables however the feed is cut into batches and wherever they are stopped."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from orderloom import schemas
 from orderloom.sources.files import StoragePath
 from orderloom.sources.inputs import order_feed_stream
+from orderloom.sources.tables import Table
 from orderloom.streaming.bookings import HourlyBookings
 from orderloom.streaming.deadlines import OrderDeadlines
 from orderloom.streaming.ingest import MessageArchive
@@ -27,7 +29,7 @@ STREAMS = {
     "stream_customer_sessions": CustomerSessions,
     "stream_overdue_orders": OrderDeadlines,
 }
-TEN_DAYS = 10 * 24 * 60
+WEEK, TEN_DAYS = 7 * 24 * 60, 10 * 24 * 60
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -35,7 +37,7 @@ def test_shuffled_batches_with_a_stop_after_every_table(spark, warehouse, odd_sh
     messages = read_rows(odd_shop, "order_feed")
     publish, stopped_after = StoragePath.publish_text, set()
 
-    def deliver(part: int) -> None:
+    def add_file(part: int) -> None:
         write_file(tmp_path / "order_feed.parquet" / f"{part}.parquet", messages[part::3], schemas.FEED)
 
     def run():
@@ -48,10 +50,10 @@ def test_shuffled_batches_with_a_stop_after_every_table(spark, warehouse, odd_sh
             stopped_after.add(table)
             raise OSError("the cluster was lost")
 
-    deliver(0)
+    add_file(0)
     run()
-    deliver(1)
-    deliver(2)
+    add_file(1)
+    add_file(2)
     monkeypatch.setattr(StoragePath, "publish_text", commit_and_stop)
     result = None
     while result is None:
@@ -69,34 +71,46 @@ def test_feed_without_files(spark, warehouse, empty_shop, tmp_path, name):
     assert_matches_sql(STREAMS[name](warehouse).catch_up(order_feed_stream(spark, str(tmp_path))), name, empty_shop)
 
 
-def test_an_older_message_does_not_revive_a_deleted_order(warehouse):
-    orders = CurrentOrders(warehouse)
-    orders.apply(feed(message("A", "delete", minute=5)), 0)
-    orders.apply(feed(message("A", minute=4)), 1)
-    assert orders.read().isEmpty()
-    orders.apply(feed(message("A", minute=6)), 2)
-    assert values(orders.read(), "order_id") == ["A"]
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Hands a stream one more batch of messages, and returns its result."""
+    numbers = count()
+
+    def catch_up(stream, *messages):
+        write_file(tmp_path / "order_feed.parquet" / f"{next(numbers)}.parquet", messages, schemas.FEED)
+        return stream.catch_up(order_feed_stream(spark, str(tmp_path)))
+
+    return catch_up
 
 
-def test_small_batches_show_at_once_but_rewrite_no_month(warehouse):
+def test_an_older_message_neither_revives_nor_overwrites_an_order(warehouse, deliver):
     orders = CurrentOrders(warehouse)
-    orders.apply(feed(*[message(str(number)) for number in range(300)]), 0)
-    settled_folders = orders.table.folders()
-    orders.apply(feed(message("1", "update", minute=2, amount=7), message("2", "delete", minute=2)), 1)
-    orders.apply(feed(message("1", "update", minute=1, amount=8), message("2", "update", minute=1)), 2)
-    assert values(orders.read(), "amount") == [7] + [100] * 298
-    assert orders.table.folders() == settled_folders
+    deliver(orders, message("A", "delete", minute=5), message("B", "update", minute=5, amount=7))
+    assert values(deliver(orders, message("A", minute=4), message("B", minute=4)), "order_id", "amount") == [("B", 7)]
+    assert values(deliver(orders, message("A", minute=6)), "order_id") == ["A", "B"]
+
+
+@pytest.mark.parametrize("kind", [CurrentOrders, LiveDailySales, OrderDeadlines])
+def test_a_batch_of_one_message_opens_one_week_of_twenty(warehouse, deliver, monkeypatch, kind):
+    stream, opened, read = kind(warehouse), [], Table.read
+    days = [str(date(2025, 1, 15) + timedelta(weeks=week)) for week in range(20)]
+    deliver(stream, *[message(day, minute=week * WEEK, order_date=day) for week, day in enumerate(days)])
 
-    orders.apply(feed(message(amount=9), message(amount=9)), 3)
-    assert values(orders.read(), "amount") == [7, 9, 9] + [100] * 298
-    assert orders.orders.recent.read().isEmpty()
+    def counting_read(table, partitions=None):
+        rows = read(table, partitions)
+        opened.extend(file for file in rows.inputFiles() if "_week=" in file)
+        return rows
 
+    monkeypatch.setattr(Table, "read", counting_read)
+    monkeypatch.setattr(stream, "read", lambda: None)
+    deliver(stream, message(days[0], "update", minute=1, amount=7))
+    assert len(set(opened)) == (2 if kind is LiveDailySales else 1)
 
-def test_a_day_goes_with_its_last_sale(warehouse):
+
+def test_a_day_goes_with_its_last_sale(warehouse, deliver):
     sales = LiveDailySales(warehouse)
-    sales.apply(feed(message("A"), message("B", order_date="2025-01-16", amount=7)), 0)
-    sales.apply(feed(message("A", "update", minute=1, status="Returned")), 1)
-    assert values(sales.read(), "total_revenue") == [7]
+    deliver(sales, message("A"), message("B", order_date="2025-01-14", amount=7))
+    assert values(deliver(sales, message("A", "update", minute=1, status="Returned")), "total_revenue") == [7]
 
 
 def test_a_late_order_unites_two_sessions(warehouse):
@@ -107,16 +121,22 @@ def test_a_late_order_unites_two_sessions(warehouse):
     assert values(sessions.read(), "order_count", "total_amount") == [(1, 100), (3, 200)]
 
 
-def test_an_order_waits_turns_overdue_and_is_closed_by_a_late_message(warehouse):
+def test_an_order_waits_turns_overdue_and_is_closed_by_a_late_message(warehouse, deliver):
     deadlines = OrderDeadlines(warehouse)
     steps = [
         ([message("A", status="Pending"), message(None, "update", minute=TEN_DAYS)], "waiting"),
         ([message("A", "update", minute=TEN_DAYS + 1)], "overdue"),
         ([message("A", "update", minute=TEN_DAYS, status=" CANCELLED ")], "closed"),
     ]
-    for batch_id, (messages, outcome) in enumerate(steps):
-        deadlines.apply(deadlines.prepare(feed(*messages)), batch_id)
-        assert values(deadlines.read(), "outcome") == [outcome]
+    for messages, outcome in steps:
+        assert values(deliver(deadlines, *messages), "outcome") == [outcome]
+
+
+def test_a_late_insert_finds_its_closing_among_earlier_and_later_ones(warehouse, deliver):
+    deadlines = OrderDeadlines(warehouse)
+    deliver(deadlines, *[message("A", "delete", minute=minute) for minute in (-5, TEN_DAYS, TEN_DAYS + 5)])
+    closed = deliver(deadlines, message("A", status="Pending")).selectExpr("closed_at - placed_at AS wait")
+    assert values(closed, "wait") == [timedelta(days=10)]
 
 
 def test_very_late_bookings_are_set_aside_once(warehouse):
