@@ -27,9 +27,10 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that three or more documents share from all but one, and bring `n_chars` up to date.
 
-    Every document stays, even if nothing is left of it.
+    A document goes only if this leaves nothing of it but white space.
     """
-    cleaned = unboxed(drop_repeated_lines(boxed(docs)), docs)
+    is_emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    cleaned = unboxed(drop_repeated_lines(boxed(docs)).where(~is_emptied), docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
