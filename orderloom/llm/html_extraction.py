@@ -175,7 +175,7 @@ def _extract(rule: TemplateRule, pages: pa.Table, template: pa.Table) -> pa.Tabl
 
     # Where a page marks its main text, everything outside the mark goes.
     best_zone = np.full(len(pages), Zone.PLAIN, zones.dtype)
-    np.maximum.at(best_zone, page, zones)
+    np.maximum.at(best_zone, page, zones * ~repeated)
     kept = ~repeated & (zones == best_zone[page])
     texts = ragged.to_arrow(stream.blocks.filter(kept).combine_chunks(), ragged.offsets_of(kept)[offsets])
     return pa.table(

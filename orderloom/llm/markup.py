@@ -15,7 +15,8 @@ class Zone(IntEnum):
     FURNITURE = 2
     PLAIN = 3
     MAIN = 4
-    ARTICLE = 5
+    TITLED = 5
+    ARTICLE = 6
 
 
 # HTML elements by how they are displayed and closed.
@@ -43,8 +44,8 @@ _FURNITURE_WORDS = frozenset(
     "copyright footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# A class such as `has-sidebar` describes the layout around the article.
-_LAYOUT_WORDS = frozenset("has layout no with without".split())
+# A class such as `has-sidebar` or `tag-cookies` describes the layout or the topic, and not the element.
+_LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
 
 # Whatever is left open runs to the end of the page, as in a browser, which also keeps the search linear.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -56,14 +57,25 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_ARTICLE_START = re.compile(r"<article[\s>]", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class _Open(NamedTuple):
+    """An open element. Its `path` numbers the chain of names and classes that leads to it from the root."""
+
     name: str
     zone: Zone
     block: str
     in_link: bool
+    path: int
+
+
+class _Block(NamedTuple):
+    tags_before: str
+    text: str
+    zone: Zone
+    element: _Open
 
 
 def split_page(page: str) -> tuple[list[str], list[Zone]]:
@@ -71,38 +83,71 @@ def split_page(page: str) -> tuple[list[str], list[Zone]]:
 
     Before each block, and after the last, stands one of zone `TAGS` that names the tags in between.
     """
-    reader = _Reader()
-    pieces = _MARKUP.split(page)
-    reader.text(pieces[0])
-    for closing, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
-        if name:
-            reader.tag(closing, name.lower(), attributes)
-        if text:
-            reader.text(text)
-    reader.end_block()
-    return [*reader.blocks, " ".join(reader.tags)], [*reader.zones, Zone.TAGS]
+    reader = _Reader(page)
+    if reader.best_zone() < Zone.PLAIN and (article := _ARTICLE_START.search(page)):
+        # A form around the whole page, or a menu that was never closed, has swallowed the article.
+        reader = _Reader(page[article.start() :])
+    titled = reader.titled_paths() if reader.best_zone() < Zone.ARTICLE else set()
+    texts, zones = [], []
+    for block in reader.blocks:
+        texts += [block.tags_before, block.text]
+        zones += [Zone.TAGS, Zone.TITLED if block.element.path in titled and block.zone >= Zone.PLAIN else block.zone]
+    return [*texts, " ".join(reader.tags)], [*zones, Zone.TAGS]
 
 
 class _Reader:
-    """Follows which elements are open, forgiving missing and stray end tags."""
-
-    def __init__(self):
-        self.blocks, self.zones, self.tags = [], [], []
-        self.texts, self.zone, self.link_chars = [], Zone.PLAIN, 0
-        self.stack, self.open_counts = [_Open("", Zone.PLAIN, "", False)], Counter()
-
-    def text(self, text: str) -> None:
-        inner = self.stack[-1]
-        if inner.zone != Zone.HIDDEN:
+    """Goes through a page and follows which elements are open, forgiving missing and stray end tags."""
+
+    def __init__(self, page: str):
+        self.blocks: list[_Block] = []
+        self.paths: dict[tuple[int, str, str | None], int] = {}
+        self.stack, self.open_counts = [_Open("", Zone.PLAIN, "", False, 0)], Counter()
+        self.tags, self.texts, self.element, self.link_chars = [], [], self.stack[0], 0
+        pieces = _MARKUP.split(page)
+        self._text(pieces[0])
+        for closing, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
+            if name:
+                self._tag(closing, name.lower(), attributes)
+            if text:
+                self._text(text)
+        self._end_block()
+
+    def best_zone(self) -> Zone:
+        return max((block.zone for block in self.blocks), default=Zone.TAGS)
+
+    def titled_paths(self) -> set[int]:
+        """The paths at and below the smallest element around the headline that holds a quarter of the other text."""
+        parents, headlines = [0, *(parent for parent, _, _ in self.paths)], []
+        chars = [0] * len(parents)
+        for block in (block for block in self.blocks if block.zone >= Zone.PLAIN):
+            if block.element.block == "h1":
+                headlines.append((len(block.text), block.element.path))
+            else:
+                chars[block.element.path] += len(block.text)
+        if not headlines:
+            return set()
+        for path in range(len(parents) - 1, 0, -1):
+            chars[parents[path]] += chars[path]
+        _, anchor = max(headlines)
+        while 4 * chars[anchor] < chars[0]:
+            anchor = parents[anchor]
+        titled = {anchor}
+        for path, parent in enumerate(parents):
+            if parent in titled:
+                titled.add(path)
+        return titled
+
+    def _text(self, text: str) -> None:
+        if self.stack[-1].zone != Zone.HIDDEN:
+            self.element = self.stack[-1]
             self.texts.append(html.unescape(_OVERLONG_REFERENCE.sub("&#0;", text)) if "&" in text else text)
-            self.zone = inner.zone
-            if inner.in_link:
+            if self.element.in_link:
                 self.link_chars += len(self.texts[-1].strip())
 
-    def tag(self, closing: str, name: str, attributes: str) -> None:
+    def _tag(self, closing: str, name: str, attributes: str) -> None:
         is_block = name not in _INLINE and self.stack[-1].zone != Zone.HIDDEN
         if is_block:
-            self.end_block()
+            self._end_block()
             self.tags.append(f"<{closing}{name}>")
         if closing:
             self._close(name)
@@ -110,21 +155,14 @@ class _Reader:
             enclosing = self.stack[-1].block
             if (is_block and enclosing == "p") or (name == enclosing and name in _CLOSED_BY_SIBLING):
                 self._close(enclosing)
-            outer = self.stack[-1]
-            zone = _zone(name, attributes, outer.zone) if attributes or name in _ZONE_OF_ELEMENT else outer.zone
-            self.stack.append(_Open(name, zone, name if is_block else outer.block, outer.in_link or name == "a"))
-            self.open_counts[name] += 1
-
-    def end_block(self) -> None:
-        if not self.texts:
-            return
-        block, zone = " ".join("".join(self.texts).split()), self.zone
-        if block:
-            is_menu = zone != Zone.ARTICLE and 3 * self.link_chars > 2 * len(block)
-            self.blocks += [" ".join(self.tags), block]
-            self.zones += [Zone.TAGS, Zone.FURNITURE if is_menu else zone]
-            self.tags = []
-        self.texts, self.link_chars = [], 0
+            self._open(name, is_block, {key: text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes.lower())})
+
+    def _open(self, name: str, is_block: bool, values: dict[str, str]) -> None:
+        outer = self.stack[-1]
+        zone = _zone(name, values, outer.zone) if values or name in _ZONE_OF_ELEMENT else outer.zone
+        path = self.paths.setdefault((outer.path, name, values.get("class")), len(self.paths) + 1)
+        self.stack.append(_Open(name, zone, name if is_block else outer.block, outer.in_link or "href" in values, path))
+        self.open_counts[name] += 1
 
     def _close(self, name: str) -> None:
         while self.open_counts[name]:
@@ -133,9 +171,16 @@ class _Reader:
             if closed == name:
                 break
 
+    def _end_block(self) -> None:
+        if self.texts and (text := " ".join("".join(self.texts).split())):
+            is_content = self.element.zone == Zone.ARTICLE or self.element.block == "h1"
+            zone = self.element.zone if is_content or 3 * self.link_chars <= 2 * len(text) else Zone.FURNITURE
+            self.blocks.append(_Block(" ".join(self.tags), text, zone, self.element))
+            self.tags = []
+        self.texts, self.link_chars = [], 0
+
 
-def _zone(name: str, attributes: str, outer: Zone) -> Zone:
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+def _zone(name: str, values: dict[str, str], outer: Zone) -> Zone:
     own = _ZONE_OF_ROLE.get(values.get("role")) or _ZONE_OF_ELEMENT.get(name, outer)
     if Zone.HIDDEN in (own, outer) or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return Zone.HIDDEN
@@ -147,7 +192,7 @@ def _zone(name: str, attributes: str, outer: Zone) -> Zone:
         words = re.split(r"[^a-z0-9]+", label)
         if _LAYOUT_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words):
             return Zone.FURNITURE
-        if "header" in words and outer == Zone.PLAIN:
+        if words in (["header"], ["site", "header"]) and outer == Zone.PLAIN:
             return Zone.FURNITURE
     # Within the main text, a header holds the title and not the banner of the site.
     if name == "header" and outer >= Zone.MAIN:

@@ -30,17 +30,24 @@ def pages(spark, rows):
         ("<nav>n</nav><header>h</header><aside>s</aside><form>f</form>x<footer>e</footer>", ["x"]),
         ('<div id="comments"><article>c</article></div><p class="cookie-notice">n<p>x', ["x"]),
         ('<body class="sidebar"><div class="has-sidebar"><p class="shadow">x', ["x"]),
-        ('<div><a href="/">Home</a> | <a href="/n">News</a></div><p>see <a>this</a> page</p>', ["see this page"]),
-        ("<article><header><h1>t</h1></header><p><a>x</a></p><button>b</button></article>", ["t", "x"]),
+        ('<div><a href=/>Home</a> | <a href=/n>News</a></div><p>see <a href=/>this</a> page</p>', ["see this page"]),
+        ("<article><header><h1>t</h1></header><p><a href=/>x</a></p><button>b</button></article>", ["t", "x"]),
         ('<form><main>x <span class="comment">y</span></main></form>', ["x y"]),
         ("x&#" + "9" * 5000 + ";" + '<a b="' * 50_000, ["x�"]),
+        ("<nav><a href=/>never closed</a><article>x</article>", ["x"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_what_markup_leaves(page, expected):
     assert [block for block, zone in zip(*split_page(page)) if zone >= Zone.PLAIN] == expected
 
 
+def test_without_telling_names_the_article_is_what_stands_with_the_headline(spark):
+    parts = "<div class=k><h1>Title</h1><p>The first half.</div><div class=z>Buy</div><div class=k><p>The rest.</div>"
+    page = f'<div class="w">{parts}<div class="q"><p>A made-up reply.</p></div></div>'
+    assert values(extract_main_text(pages(spark, [(1, "//h", page)])), "text") == ["Title The first half. The rest."]
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 1500])
 def test_unmarked_template_is_found_however_a_host_is_split(spark, no_broadcasts, part_bytes):
     rng, rows, expected = random.Random(6), [], []

@@ -44,7 +44,7 @@ def planted(tmp_path):
     bodies = [(doc, prose(rng, 9)) for doc in (701, 702)]
     copies = [(601, original), (602, f"{original} and more"), next(row for row in clean if row[0] == 9005)]
     leak = (800, f"{prose(rng, 20)} {question.title().replace('É', 'é')}.")
-    with_footers = [*clean, *copies, leak, *((doc, f"{text}\n{FOOTER}") for doc, text in bodies)]
+    with_footers = [*clean, *copies, leak, (700, FOOTER), *((doc, f"{text}\n{FOOTER}") for doc, text in bodies)]
     rows = [(doc, text, None, "web", len(text or "")) for doc, text in [*toxic, unlabelled_toxic, *with_footers]]
     source_dir = write_tables(tmp_path, rows, [(doc, int(doc < 30)) for doc in range(150)], [(1, question)])
     return source_dir, [with_footers, [*clean, *copies, leak, *bodies], [*clean, leak, *bodies], [*clean, *bodies]]
