@@ -8,6 +8,7 @@ from orderloom.silver.audits import (
     silver_row_funnel,
 )
 from orderloom.silver.date_audits import ambiguous_order_dates, parse_order_dates
+from orderloom.silver.drift import silver_load_drift
 from orderloom.silver.masking import silver_masked_export
 from orderloom.silver.orders import silver_orders
 from orderloom.silver.quarantine import silver_quarantine
@@ -23,6 +24,7 @@ __all__ = [
     "recoverable_orders",
     "repeated_order_ids",
     "revenue_reconciliation",
+    "silver_load_drift",
     "silver_masked_export",
     "silver_orders",
     "silver_quarantine",

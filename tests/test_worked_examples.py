@@ -82,6 +82,16 @@ EXPECTED = {
         ("email_tidied", 0, 0.0),
         ("delivery_date_assumed", 0, 0.0),
     ],
+    "silver_load_drift": [
+        ("product_name", 0.2, 0, 0, 1),
+        ("status", 0.25, 1, 1, 1),
+        ("city", 0.25, 1, 1, 0),
+        ("payment_method", 0.4, 0, 0, 1),
+        ("is_refund", 0.05, 0, 0, 0),
+        ("quantity", 0.2, 0, 0, 1),
+        ("amount", 1.0, 3, 4, 5),
+        ("delivery_days", 0.25, 2, 2, 3),
+    ],
     "payment_analysis": [("Card", 2, 20_000, 10_000.0, 0, 0, 0.0), ("Cash", 1, 10_000, 10_000.0, 0, 0, 0.0)],
     "status_summary": [("Delivered", 4, 31_000, 7_750.0, 80.0), ("Cancelled", 1, 400, 400.0, 20.0)],
     "daily_order_backlog": [
