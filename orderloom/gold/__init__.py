@@ -14,6 +14,7 @@ from orderloom.gold.refresh import (
     quality_dashboard,
     status_summary,
 )
+from orderloom.gold.star import gold_star_schema
 
 __all__ = [
     "city_performance",
@@ -24,6 +25,7 @@ __all__ = [
     "daily_sales_incremental",
     "delivery_performance",
     "gold_refresh",
+    "gold_star_schema",
     "monthly_trend",
     "payment_analysis",
     "product_performance",
