@@ -1,6 +1,7 @@
 """Plans: jobs that take data through several layers in order."""
 
+from orderloom.plans.erasure import customer_erasure
 from orderloom.plans.medallion import medallion_catalog_run, medallion_restart, medallion_run
 from orderloom.plans.update import medallion_update
 
-__all__ = ["medallion_catalog_run", "medallion_restart", "medallion_run", "medallion_update"]
+__all__ = ["customer_erasure", "medallion_catalog_run", "medallion_restart", "medallion_run", "medallion_update"]

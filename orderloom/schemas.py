@@ -56,6 +56,10 @@ FEED = T.StructType(
 # One line of an order file that a marketplace dropped in the landing folder.
 LANDING = _schema(line_id=_LONG, file_name=_TEXT, file_format=_TEXT, line_text=_TEXT)
 
+# A registration form as the customer typed it, and a customer's request to be forgotten.
+SIGNUP = _schema(signup_id=_LONG, customer_id=_TEXT, signed_up_at=_INSTANT, full_name=_TEXT, email=_TEXT, phone=_TEXT)
+ERASURE_REQUEST = _schema(request_id=_LONG, customer_id=_TEXT, requested_at=_INSTANT)
+
 # Rows that agree in these columns are one order. The id alone is reused now and then.
 ORDER_KEY = ("order_id", "customer_id", "order_date")
 

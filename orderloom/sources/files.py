@@ -33,6 +33,10 @@ class StoragePath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(location)
 
+    def discard(self) -> None:
+        """Remove a folder that this run made."""
+        self._files.delete(self._path, True)
+
     def discard_at_exit(self) -> None:
         """Have a folder that this run made removed when the application ends."""
         self._files.deleteOnExit(self._path)

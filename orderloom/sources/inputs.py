@@ -1,4 +1,4 @@
-"""The four input tables, each a Parquet file or folder named after it in a source folder."""
+"""The six input tables, each a Parquet file or folder named after it in a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,14 @@ from orderloom.sources.files import StoragePath
 from orderloom.sources.footers import read_conforming
 
 RAW_ORDERS, ORDER_HISTORY, ORDER_FEED, LANDING_LINES = "raw_orders", "order_history", "order_feed", "landing_lines"
+CUSTOMER_SIGNUPS, ERASURE_REQUESTS = "customer_signups", "erasure_requests"
 SCHEMAS = {
     RAW_ORDERS: schemas.BRONZE,
     ORDER_HISTORY: schemas.SILVER,
     ORDER_FEED: schemas.FEED,
     LANDING_LINES: schemas.LANDING,
+    CUSTOMER_SIGNUPS: schemas.SIGNUP,
+    ERASURE_REQUESTS: schemas.ERASURE_REQUEST,
 }
 
 
@@ -21,14 +24,19 @@ def read_declared(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
 
 
+def read_checked(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a table for a job that stores it: refused unless every file has the declared columns and types."""
+    return read_conforming(spark, f"{source_dir}/{name}.parquet", SCHEMAS[name])
+
+
 def checked_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The `raw_orders` for a job that stores them: refused unless every file has the declared columns and types."""
-    return read_conforming(spark, f"{source_dir}/{RAW_ORDERS}.parquet", schemas.BRONZE)
+    """The `raw_orders`, by `read_checked`."""
+    return read_checked(spark, source_dir, RAW_ORDERS)
 
 
 def checked_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The `order_history`, held to its schema in the same way."""
-    return read_conforming(spark, f"{source_dir}/{ORDER_HISTORY}.parquet", schemas.SILVER)
+    """The `order_history`, by `read_checked`."""
+    return read_checked(spark, source_dir, ORDER_HISTORY)
 
 
 def raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ folders make up the table:
     orders/data/write=3f9c.../order_month=2025-01/part-....parquet
     orders/commits/00000002.json
 
-Readers see the old rows or the new ones, never a mix. A table has one writer at a time. Nothing is
-ever deleted; `retired_folders` tells housekeeping what is no longer in use.
+Readers see the old rows or the new ones, never a mix. A table has one writer at a time. No write
+deletes anything; `retired_folders` tells housekeeping what is no longer in use.
 """
 
 import json
@@ -64,6 +64,7 @@ class Table:
         self.location = location
         self.partitioning = partitioning
         self._version_seen = 0
+        self._own_writes: set[str] = set()
 
     def version(self) -> int:
         """The number of completed writes. A stream makes many, so they are listed only once."""
@@ -103,6 +104,13 @@ class Table:
         found = {folder for write in writes for folder in self._partition_folders(write) or [write]}
         return [f"{self.location}/data/{folder}" for folder in sorted(found.difference(self._latest().folders))]
 
+    def discard_own_retired(self) -> None:
+        """Delete the folders that this very object wrote and has since replaced in full, and no others."""
+        in_use = {folder.partition("/")[0] for folder in self._latest().folders}
+        for write in self._own_writes - in_use:
+            StoragePath(self.spark, f"{self.location}/data/{write}").discard()
+        self._own_writes &= in_use
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, or only those of some partitions, whose folders alone are opened."""
         commit = self._latest()
@@ -177,6 +185,7 @@ class Table:
             filed = rows if name in rows.columns else rows.withColumn(name, self.partitioning.value())
             writer = filed.write.partitionBy(name)
         writer.parquet(f"{self.location}/data/{write}")
+        self._own_writes.add(write)
         return self._partition_folders(write) if self.partitioning else [write]
 
     def _partition_folders(self, write: str) -> list[str]:

@@ -85,7 +85,7 @@ def frame(columns: str, rows) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write the four input tables, empty unless given, and return their folder."""
+    """Write all input tables, empty unless given, and return their folder."""
     for name, schema in SCHEMAS.items():
         write_file(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
