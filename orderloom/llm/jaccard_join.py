@@ -99,11 +99,13 @@ class JaccardJoin:
     def _matches_between(self, grouped: DataFrame) -> DataFrame:
         """Prefix matches of sets in different groups. A shingle's largest group is never joined with itself."""
         postings = _postings(grouped, "group")
-        holders = postings.groupBy("shingle", "group").count().groupBy("shingle")
-        tallies = holders.agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
-        contested = staged(tallies.where(F.col("groups") > 1).drop("groups"))
-        postings = lookup(postings, contested, ["shingle"]).withColumn("outside", F.col("group") != F.col("largest"))
-        postings = staged(postings)
+        holders = postings.groupBy("shingle", "group").agg(F.count("*").alias("sets"), F.min("set.size").alias("size"))
+        tallies = holders.groupBy("shingle").agg(
+            F.max_by("group", "sets").alias("largest"), F.min("size").alias("least_size"), F.count("*").alias("groups")
+        )
+        contested = lookup(postings, staged(tallies.where(F.col("groups") > 1)), ["shingle"])
+        hopeful = contested.where(self._can_reach("set", F.col("set.matches"), F.col("least_size")))
+        postings = staged(hopeful.select(*postings.columns, (F.col("group") != F.col("largest")).alias("outside")))
         indexed = _side(postings.where(self._is_indexed()), "a", "outside", F.col("group").alias("a_group"))
         # Every posting meets the outsiders, and an outsider also meets the largest group.
         meets = F.explode(F.when(F.col("outside"), F.lit([True, False])).otherwise(F.lit([True]))).alias("outside")
@@ -151,17 +153,20 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     A prefix has as many hits as its shingles have other holders. Each costs one step to count, and at
     most one in `matches` gives a candidate, which costs as many steps to verify as the set has shingles.
+    Near copies are about equally long, so hits are estimated on the part that counts against an equal set.
     """
-    overlap = F.expr(f"int((size * {percent} + 99) div 100)")
+    least_overlap = F.expr(f"int((size * {percent} + 99) div 100)")
+    equals_overlap = F.expr(f"int((size * {2 * percent} + {99 + percent}) div {100 + percent})")
 
-    def prefix_of(values: str, matches: Column) -> Column:
-        return F.slice(values, 1, F.size(values) - overlap + matches)
+    def prefix_of(values: str, overlap: Column, matches: Column) -> Column:
+        return F.slice(values, 1, F.greatest(F.size(values) - overlap + matches, F.lit(0)))
 
     def cost(matches: Column) -> Column:
-        hits = F.aggregate(prefix_of("frequencies", matches), F.lit(0.0), lambda total, holders: total + holders - 1)
+        frequencies = prefix_of("frequencies", equals_overlap, matches)
+        hits = F.aggregate(frequencies, F.lit(0.0), lambda total, holders: total + holders - 1)
         return F.struct(hits * (1 + F.col("size") / matches), matches.alias("matches"))
 
-    options = F.transform(F.sequence(F.lit(1), F.least(overlap, F.lit(MAX_MATCHES))), cost)
+    options = F.transform(F.sequence(F.lit(1), F.least(least_overlap, F.lit(MAX_MATCHES))), cost)
     # The text that near copies were made from has no shingle to itself, and even its rarest is common.
     typicality = F.when(F.size("shared") < F.col("size"), F.size("shared") / F.col("size"))
     return sets.withColumn("matches", F.array_min(options)["matches"]).select(
@@ -170,7 +175,7 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         "first",
         "shared",
         "matches",
-        prefix_of("shared", F.col("matches")).alias("prefix"),
+        prefix_of("shared", least_overlap, F.col("matches")).alias("prefix"),
         F.size("shared").cast("long").alias("n_shared"),
         F.coalesce(typicality, F.col("frequencies")[0]).alias("typicality"),
     )
