@@ -46,7 +46,8 @@ def unboxed(rows: DataFrame, docs: DataFrame, **results: Column | str) -> DataFr
 
 def row_key() -> Column:
     """What findings are joined back to their rows on. It is never null, and tells texts of the same id apart."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
 def staged(rows: DataFrame) -> DataFrame:

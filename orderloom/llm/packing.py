@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.documents import group_count, staged
+from orderloom.llm.documents import group_count, row_key, staged
 from orderloom.operators.duplicates import repeat_rows
+from orderloom.operators.joins import lookup
 
 # The cost of training on one sequence of each permitted length: a fixed 64 for handling it, 1 for each
 # token, and the square of the length over 65,536 for attention. Per token, 2,048 is the cheapest.
@@ -26,20 +27,21 @@ SEQUENCE_COSTS = {length: 64 + length + length**2 / 65_536 for length in (512, 1
 PIECES_PER_GROUP = 100_000
 
 _PLACEMENTS = (
-    "doc_id long, piece int, first_token long, n_tokens int, sequence_id long, sequence_length int, offset int"
+    "doc_id long, piece int, first_token long, n_tokens int, text_hash long, "
+    "sequence_id long, sequence_length int, offset int"
 )
 
 
-def word_count(text: Column | str = "text") -> Column:
-    """The number of words between ASCII white space, as a length that needs no tokenizer."""
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+def words(text: Column | str = "text") -> Column:
+    """The words between ASCII white space, as tokens that need no tokenizer."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
 
 
-def token_count(tokenizer_file: str, text: Column | str = "text") -> Column:
-    """The number of tokens under a tokenizer in the JSON format of the `tokenizers` package."""
+def token_ids(tokenizer_file: str, text: Column | str = "text") -> Column:
+    """The tokens under a tokenizer in the JSON format of the `tokenizers` package."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
@@ -47,22 +49,22 @@ def token_count(tokenizer_file: str, text: Column | str = "text") -> Column:
         tokenizer.encode_special_tokens = True
         for texts in batches:
             encoded = (tokenizer.encode(one.as_py() or "", add_special_tokens=False) for one in texts)
-            yield pa.array(map(len, encoded), pa.int64())
+            yield pa.array([np.array(one.ids, np.int32) for one in encoded], pa.list_(pa.int32()))
 
-    return F.arrow_udf(count, "long")(F.make_valid_utf8(text))
+    return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(text))
 
 
 def pack_sequences(
     docs: DataFrame,
     costs: Mapping[int, float] = SEQUENCE_COSTS,
-    length: Column | None = None,
+    tokens: Column | None = None,
     pieces_per_group: int = PIECES_PER_GROUP,
 ) -> DataFrame:
     """Place every token of every document in a sequence whose length is one of the keys of `costs`.
 
-    A document's `length` is its `word_count`, unless a column such as `token_count` is given. Only a
-    document that exceeds the longest sequence is cut, into pieces of that length and a rest. Each
-    row of the result is a piece: `doc_id`, `piece` from 0, its `first_token` and `n_tokens`, and its
+    A document's `tokens` are its `words`, unless a column such as `token_ids` is given. Only a document
+    that exceeds the longest sequence is cut, into pieces of that length and a rest. Each row of the
+    result is a piece: `doc_id` and `text_hash`, `piece` from 0, its `first_token` and `n_tokens`, and its
     `offset` in the sequence `sequence_id` of `sequence_length` tokens. Other columns are ignored.
 
     A null or empty text is one piece of no tokens, with a null sequence. Repeated rows and rows
@@ -71,9 +73,9 @@ def pack_sequences(
     if not costs or min(costs) < 1:
         raise ValueError("there must be a permitted sequence length, and all must be positive")
     longest = max(costs)
-    size = F.greatest(word_count() if length is None else length, F.lit(0)).cast("long")
-    sizes = docs.select(F.col("doc_id").cast("long"), size.alias("size"))
-    copies = staged(sizes.groupBy("doc_id", "size").count())
+    size = F.greatest(F.size(words() if tokens is None else tokens), F.lit(0)).cast("long")
+    sizes = docs.select(row_key(), size.alias("size"))
+    copies = staged(sizes.groupBy("row_key", "size").count())
     last_piece = F.expr(f"int(greatest(size - 1, 0) div {longest})")
     groups = group_count(copies, F.col("count") * (last_piece + 1), pieces_per_group)
 
@@ -81,15 +83,16 @@ def pack_sequences(
     numbered = repeat_rows(copies, "count", number="copy")
     first_token = F.col("piece").cast("long") * longest
     pieces = numbered.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))).select(
-        "doc_id",
+        "row_key.doc_id",
         "piece",
         first_token.alias("first_token"),
         F.least(F.col("size") - first_token, F.lit(longest)).cast("int").alias("n_tokens"),
-        F.pmod(F.xxhash64("doc_id", "size", "copy", "piece"), F.lit(groups)).alias("group"),
+        "row_key.text_hash",
+        F.pmod(F.xxhash64("row_key", "copy", "piece"), F.lit(groups)).alias("group"),
     )
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        group = group.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in group.column_names)])
         bins, lengths, offsets = best_fit([size for size in group["n_tokens"].to_pylist() if size], costs)
         ids = bins * groups + group["group"][0].as_py()
         places = {"sequence_id": ids, "sequence_length": lengths.astype(np.int32), "offset": offsets.astype(np.int32)}
@@ -101,6 +104,26 @@ def pack_sequences(
     return pieces.groupBy("group").applyInArrow(pack, _PLACEMENTS)
 
 
+def fill_sequences(docs: DataFrame, pieces: DataFrame, longest: int, tokens: Column | None = None) -> DataFrame:
+    """Carry out a packing whose `longest` permitted length and `tokens` were these.
+
+    Each row is a sequence: `sequence_id`, `sequence_length`, its `tokens` without padding, and the
+    `doc_ids` that begin at its `offsets`.
+    """
+    tokenised = docs.select(row_key(), (words() if tokens is None else tokens).alias("tokens"))
+    firsts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("tokens") - 1, F.lit(0)), F.lit(longest)))
+    cut = tokenised.withColumn("first_token", firsts)
+    contents = cut.withColumn("tokens", F.slice("tokens", F.col("first_token") + 1, longest))
+    placed = pieces.dropna(subset="sequence_id").withColumn("row_key", F.struct("doc_id", "text_hash"))
+    filled = lookup(placed, contents.dropDuplicates(["row_key", "first_token"]), ["row_key", "first_token"])
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
+    return filled.groupBy("sequence_id", "sequence_length").agg(
+        F.flatten(in_order["tokens"]).alias("tokens"),
+        in_order["doc_id"].alias("doc_ids"),
+        in_order["offset"].alias("offsets"),
+    )
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For items in descending order of size: each one's bin, that bin's final capacity, and its offset in it.
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences, token_count
+from orderloom.llm.packing import SEQUENCE_COSTS, best_fit, fill_sequences, pack_sequences, token_ids
 from orderloom.llm.queries import packed_sequences
 from tests.comparing import values
 from tests.llm.corpus import documents, odd_rows, prose, spaced_words
@@ -56,6 +56,16 @@ def test_every_token_is_placed_once_and_nothing_overlaps(spark, pieces_per_group
     assert Counter(again.collect()) == Counter(pieces)
 
 
+def test_sequences_are_filled_with_the_tokens_of_their_pieces(spark):
+    docs = documents(spark, [(1, "a b c d e"), (None, "x y"), (None, "x y"), (None, "p q r"), (2, None)])
+    sequences = fill_sequences(docs, pack_sequences(docs, {2: 3.0, 4: 4.0}), longest=4)
+    assert values(sequences) == [
+        (0, 4, ["a", "b", "c", "d"], [1], [0]),
+        (1, 4, ["p", "q", "r", "e"], [None, 1], [0, 3]),
+        (2, 4, ["x", "y", "x", "y"], [None, None], [0, 2]),
+    ]
+
+
 def test_the_sample_corpus_needs_under_one_percent_padding(spark, large_shop):
     pieces = packed_sequences(spark, large_shop).where("n_tokens > 0").collect()
     lengths = {piece.sequence_id: piece.sequence_length for piece in pieces}
@@ -65,6 +75,6 @@ def test_the_sample_corpus_needs_under_one_percent_padding(spark, large_shop):
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
 def test_lengths_may_come_from_a_tokenizer(spark):
-    length = token_count(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-    pieces = pack_sequences(documents(spark, [(1, "Hello, world!"), (2, None)]), COSTS, length)
+    tokens = token_ids(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    pieces = pack_sequences(documents(spark, [(1, "Hello, world!"), (2, None)]), COSTS, tokens)
     assert values(pieces, "doc_id", "n_tokens") == [(1, 4), (2, 0)]

@@ -57,5 +57,5 @@ def test_no_documents_give_no_rows(spark, result):
 
 def test_packing_ignores_other_columns_and_packs_nothing_into_nothing(spark):
     docs = documents(spark, [(1, "a text")]).withColumns({name: F.lit("x") for name in ("size", "piece", "count")})
-    assert values(pack_sequences(docs)) == [(1, 0, 0, 2, 0, 512, 0)]
+    assert values(pack_sequences(docs).drop("text_hash")) == [(1, 0, 0, 2, 0, 512, 0)]
     assert pack_sequences(documents(spark, [])).isEmpty()
