@@ -31,6 +31,9 @@ PART_BYTES = 4 << 20
 # What a page weighs in its part beside its markup.
 _PAGE_BYTES = 128
 
+# In a part of one or two pages every window would be nominated, so even huge pages are dealt this many to a part.
+_FEWEST_PAGES = 16
+
 _PART = ["host", "part"]
 
 
@@ -62,7 +65,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), par
         F.make_valid_utf8(F.col("html").cast("string")).alias("html"),
         F.lower(F.regexp_extract(F.concat_ws("", "url"), r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)", 1)).alias("host"),
     )
-    n_parts = F.ceil(F.sum(or_zero(F.octet_length("html")) + _PAGE_BYTES) / part_bytes)
+    host_bytes = F.sum(or_zero(F.octet_length("html")) + _PAGE_BYTES)
+    n_parts = F.ceil(F.least(host_bytes / part_bytes, F.count("*") / _FEWEST_PAGES))
     large_hosts = staged(given.groupBy("host").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
     dealt = lookup(given, large_hosts, ["host"], "left").fillna({"n_parts": 1})
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_parts")))
@@ -146,7 +150,7 @@ def _nominate(rule: TemplateRule, pages: pa.Table) -> pa.Table:
     stream = _Stream(pages, rule.window_tokens)
     codes, windows = stream.tokens.codes, stream.windows()
     order, groups = sort_suffixes(codes.view(np.uint8), windows * codes.itemsize, rule.window_tokens * codes.itemsize)
-    needed = max(int(rule.share * len(pages)), 2 if pages["n_parts"][0].as_py() == 1 else 1)
+    needed = max((np.arange(len(pages)) / len(pages) < rule.share).sum(), 2 if pages["n_parts"][0].as_py() == 1 else 1)
     large = np.flatnonzero(np.diff(groups) >= needed)
     starts, ends = groups[large], groups[large + 1]
     classes = ragged.owners(ragged.offsets_of(ends - starts))
