@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom.schemas import SchemaMismatch, conform
 from orderloom.sources.literals import literal_rows
@@ -16,9 +17,8 @@ from orderloom.sources.literals import literal_rows
 
 def read_conforming(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """The declared columns of a table. Raises `SchemaMismatch` if any file lacks one or has it in another type."""
-    table = conform(spark.read.parquet(location), schema)
-    files = table.inputFiles()
-    for file in _one_file_per_layout(spark, files) if len(files) > 1 else []:
+    table = spark.read.schema(schema).parquet(location).select(schema.names)
+    for file in _doubtful_files(spark, table.inputFiles(), to_arrow_schema(schema)):
         path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file))
         try:
             conform(spark.read.option("basePath", location).parquet(path), schema)
@@ -27,22 +27,28 @@ def read_conforming(spark: SparkSession, location: str, schema: T.StructType) ->
     return table
 
 
-def _one_file_per_layout(spark: SparkSession, files: list[str]) -> list[str]:
-    """Read all footers in tasks. A file that PyArrow cannot open counts as a layout of its own, for Spark to judge.
+def _doubtful_files(spark: SparkSession, files: list[str], declared: pa.Schema) -> list[str]:
+    """Read all footers, in tasks if there are several, and name one file of each layout that is not plainly right.
 
-    The functions are nested so that they travel with the task, and executors need not have this package.
+    Spark judges those, and every file that PyArrow cannot open. The functions are nested so that they
+    travel with the task, and executors need not have this package.
     """
 
-    def layout_of(file: str) -> str:
+    def odd_layout(file: str) -> str | None:
         try:
-            columns = pq.read_metadata(re.sub("^s3[an]:", "s3:", file)).schema
+            footer = pq.read_metadata(re.sub("^s3[an]:", "s3:", file)).schema
         except (OSError, pa.ArrowException):
             return file
-        return repr([(column.path, column.physical_type, str(column.logical_type)) for column in columns])
+        types = {column.name: column.type for column in footer.to_arrow_schema()}
+        if all(types.get(column.name) == column.type for column in declared):
+            return None
+        return repr([(column.path, column.physical_type, str(column.logical_type)) for column in footer])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("layout", pa.array(map(layout_of, batch["file"].to_pylist()), pa.string()))
+            yield batch.append_column("layout", pa.array(map(odd_layout, batch["file"].to_pylist()), pa.string()))
 
+    if len(files) < 2:
+        return list(filter(odd_layout, files))
     layouts = literal_rows(spark, zip(files), "file string").mapInArrow(describe, "file string, layout string")
-    return sorted(file for _, file in layouts.groupBy("layout").agg(F.min("file")).collect())
+    return sorted(file for _, file in layouts.dropna().groupBy("layout").agg(F.min("file")).collect())
