@@ -6,6 +6,9 @@ share are at least `percent` of those that either has. Shingles are compared by
 Candidates come from adaptive prefixes (Wang, Li and Feng, 2012). With shingles in one global order,
 linked sets share one shingle within their shortest prefixes, and m shingles within prefixes that are
 m - 1 longer. Each set picks the m with the least estimated cost, and candidates are then verified.
+
+Texts that just miss the threshold share their prefixes too. A bitmap of each set (Sandes, Teodoro and
+Melo, 2020) rules out most such pairs within the join, before they become rows.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import boxed, row_key, staged, unboxed
-from orderloom.llm.shingles import CHUNK_BYTES, ordered_sets
+from orderloom.llm.shingles import BITMAP_WORDS, CHUNK_BYTES, ordered_sets
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import lookup
 
@@ -23,6 +26,9 @@ PERCENT = 80
 
 MAX_MATCHES = 8
 
+# A shingle has one leader for each class of sets whose sizes lie within this ratio.
+_SIZE_CLASS_RATIO = 1.25
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -47,7 +53,7 @@ class JaccardJoin:
         found = staged(ordered_sets(docs, shingle_words, percent, chunk_bytes))
         members = found.withColumn("row_key", F.struct("doc_id", "text_hash"))
         first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "row_key")).alias("first")
-        contents = [F.any_value(name).alias(name) for name in ("shared", "frequencies")]
+        contents = [F.any_value(name).alias(name) for name in ("shared", "frequencies", "bitmap")]
         distinct = members.where(F.size("shared") > 0).groupBy("set_key", "size").agg(first, *contents)
         sets = staged(_with_prefixes(distinct, percent).withColumn("node", F.monotonically_increasing_id()))
         return cls(docs, percent, members.select("row_key", "size", "set_key"), sets)
@@ -73,9 +79,8 @@ class JaccardJoin:
 
         Unlike `components`, this grows with the square of the number of different near copies of a text.
         """
-        postings = _postings(self.sets)
-        matches = _side(postings.where(self._is_indexed()), "a").join(_side(postings, "b"), "shingle")
-        links = self._verified(matches.where(_smaller_first()))
+        postings = _postings(self.sets, "sketch")
+        links = self._verified(self._prefix_matches(postings, postings))
         ids = [F.col(f"{side}_first.row_key.doc_id") for side in "ab"]
         in_order = F.when(F.col("a_first") < F.col("b_first"), F.array(ids)).otherwise(F.array(ids[::-1]))
         return links.select(in_order[0].alias("left_id"), in_order[1].alias("right_id"), "similarity")
@@ -83,12 +88,13 @@ class JaccardJoin:
     def _linked_groups(self) -> DataFrame:
         """The sets with the `group` of their component, found without comparing all near copies of a text.
 
-        First each set is tried against the most typical holder of each prefix shingle, which ties
-        most near copies together in linear time. Then all pairs of different groups are tried.
+        First each set is tried against each prefix shingle's most typical holders of about its size,
+        which ties most near copies together in linear time. Then the different groups are joined.
         """
         postings = _postings(self.sets)
-        leaders = postings.groupBy("shingle").agg(F.max("set").alias("b"))
-        matches = lookup(_side(postings, "a"), leaders, ["shingle"]).where("a.node != b.node")
+        size_class = F.floor(F.log(_SIZE_CLASS_RATIO, "set.size"))
+        leaders = postings.groupBy("shingle", size_class).agg(F.max("set").alias("b")).select("shingle", "b")
+        matches = postings.withColumnRenamed("set", "a").join(leaders, "shingle").where("a.node != b.node")
         roots = connected_components(self._verified(matches).select("node", "parent"))
         bridges = staged(self._verified(self._matches_between(self._grouped(roots))).select("node", "parent"))
         return self._grouped(roots if bridges.isEmpty() else connected_components(bridges.union(roots)))
@@ -98,7 +104,7 @@ class JaccardJoin:
 
     def _matches_between(self, grouped: DataFrame) -> DataFrame:
         """Prefix matches of sets in different groups. A shingle's largest group is never joined with itself."""
-        postings = _postings(grouped, "group")
+        postings = _postings(grouped, "group", "sketch")
         holders = postings.groupBy("shingle", "group").agg(F.count("*").alias("sets"), F.min("set.size").alias("size"))
         tallies = holders.groupBy("shingle").agg(
             F.max_by("group", "sets").alias("largest"), F.min("size").alias("least_size"), F.count("*").alias("groups")
@@ -106,15 +112,25 @@ class JaccardJoin:
         contested = lookup(postings, staged(tallies.where(F.col("groups") > 1)), ["shingle"])
         hopeful = contested.where(self._can_reach("set", F.col("set.matches"), F.col("least_size")))
         postings = staged(hopeful.select(*postings.columns, (F.col("group") != F.col("largest")).alias("outside")))
-        indexed = _side(postings.where(self._is_indexed()), "a", "outside", F.col("group").alias("a_group"))
         # Every posting meets the outsiders, and an outsider also meets the largest group.
-        meets = F.explode(F.when(F.col("outside"), F.lit([True, False])).otherwise(F.lit([True]))).alias("outside")
-        matches = indexed.join(_side(postings, "b", meets, "group"), ["shingle", "outside"])
-        return matches.where((F.col("a_group") != F.col("group")) & _smaller_first())
-
-    def _is_indexed(self) -> Column:
-        """Whether a posting is in the shorter prefix that suffices against sets of at least its own size."""
-        return self._can_reach("set", F.col("set.matches"), F.col("set.size"))
+        meets = F.explode(F.when(F.col("outside"), F.lit([True, False])).otherwise(F.lit([True])))
+        matches = self._prefix_matches(postings, postings.withColumn("outside", meets), "outside")
+        return matches.where("a_group != b_group")
+
+    def _prefix_matches(self, indexed: DataFrame, probing: DataFrame, *more_keys: str) -> DataFrame:
+        """Join postings of a set `a` with those of a larger set `b`, against which a shorter prefix suffices."""
+
+        def side(postings: DataFrame, name: str) -> DataFrame:
+            return postings.withColumnsRenamed({"set": name, "group": f"{name}_group", "sketch": f"{name}_sketch"})
+
+        shorter = indexed.where(self._can_reach("set", F.col("set.matches"), F.col("set.size")))
+        matches = side(shorter, "a").join(side(probing, "b"), ["shingle", *more_keys])
+        bits = [F.expr(f"bit_count(a_sketch.bitmap[{word}] ^ b_sketch.bitmap[{word}])") for word in range(BITMAP_WORDS)]
+        least_difference = sum(bits, F.col("a_sketch.n_own") + F.col("b_sketch.n_own"))
+        return matches.where(
+            (F.struct("a.size", "a.node") < F.struct("b.size", "b.node"))
+            & ((100 + self.percent) * least_difference <= (100 - self.percent) * (F.col("a.size") + F.col("b.size")))
+        )
 
     def _can_reach(self, side: str, matches: Column, other_size: Column) -> Column:
         """Whether enough shingles follow this one for a link, if it is among the first `matches` shared ones."""
@@ -178,6 +194,7 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         prefix_of("shared", least_overlap, F.col("matches")).alias("prefix"),
         F.size("shared").cast("long").alias("n_shared"),
         F.coalesce(typicality, F.col("frequencies")[0]).alias("typicality"),
+        F.struct((F.col("size") - F.size("shared")).alias("n_own"), "bitmap").alias("sketch"),
     )
 
 
@@ -186,11 +203,3 @@ def _postings(sets: DataFrame, *more: str) -> DataFrame:
     rest = (F.col("n_shared") - F.col("place")).alias("rest")
     exploded = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
     return exploded.select("shingle", F.struct("typicality", "node", "size", "matches", rest).alias("set"), *more)
-
-
-def _side(postings: DataFrame, name: str, *more: Column | str) -> DataFrame:
-    return postings.select("shingle", F.col("set").alias(name), *more)
-
-
-def _smaller_first() -> Column:
-    return F.struct("a.size", "a.node") < F.struct("b.size", "b.node")

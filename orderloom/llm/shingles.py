@@ -24,7 +24,12 @@ CHUNK_BYTES = 8 << 20
 # What a row weighs in its chunk beside its text.
 _ROW_BYTES = 32
 
-_SETS = "doc_id long, text_hash long, size long, set_key binary, shared array<long>, frequencies array<int>"
+BITMAP_WORDS = 8
+
+_SETS = (
+    "doc_id long, text_hash long, size long, set_key binary, "
+    "shared array<long>, frequencies array<int>, bitmap array<long>"
+)
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +55,8 @@ def ordered_sets(docs: DataFrame, length: int, percent: int, chunk_bytes: int =
     """One row per distinct `doc_id` and `text_hash`, with the `size` and a 128-bit `set_key` of its shingles.
 
     `shared` lists those that may stand in another document too, rarest first, with their `frequencies`.
-    Both are empty unless that is `percent` of all, since the document can then resemble no other.
+    Each flips one bit of the `bitmap`, so two bitmaps differ in no more bits than the lists do in shingles.
+    These are empty unless that is `percent` of all, since the document can then resemble no other.
     """
     texts = boxed(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     n_chunks = group_count(texts, or_zero(F.octet_length("text")) + _ROW_BYTES, chunk_bytes)
@@ -117,15 +123,19 @@ def _rarest_first(hashes: np.ndarray, offsets: np.ndarray, frequencies: np.ndarr
     sizes, shared = np.diff(offsets), np.flatnonzero(frequencies > 1)
     shared_offsets = np.searchsorted(shared, offsets)
     n_shared = np.diff(shared_offsets)
-    can_link = 100 * n_shared >= percent * sizes
+    can_link = (sizes > 0) & (100 * n_shared >= percent * sizes)
     listed = shared[np.repeat(can_link, n_shared)]
     listed_offsets = ragged.offsets_of(n_shared * can_link)
     # The sort is stable, so equally common shingles stay in the order of their hashes.
     listed = listed[np.argsort(ragged.owners(listed_offsets) << 32 | frequencies[listed], kind="stable")]
+    bits = 64 * BITMAP_WORDS
+    flipped = ragged.owners(ragged.offsets_of(n_shared[can_link])) * bits + hashes[listed] % bits
+    bitmaps = np.packbits(np.bincount(flipped, minlength=can_link.sum() * bits) % 2).view(np.int64)
     set_keys = [xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(offsets.tolist())]
     return {
         "size": sizes,
         "set_key": pa.array(set_keys, pa.binary()),
         "shared": ragged.to_arrow(hashes[listed], listed_offsets),
         "frequencies": ragged.to_arrow(frequencies[listed], listed_offsets),
+        "bitmap": ragged.to_arrow(bitmaps, ragged.offsets_of(can_link * BITMAP_WORDS)),
     }

@@ -71,17 +71,31 @@ def test_links_hold_at_exactly_the_threshold_and_chain(spark):
     assert values(JaccardJoin.of(documents(spark, rows)).deduplicated(), "doc_id") == [1, 4, 5, 7, 7, 8]
 
 
-def test_near_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
-    rng, compared = random.Random(4), []
-    original = prose(rng, 100)
-    rows = [(doc, edited(rng, original, 10**9)) for doc in range(3000)] + [(3000, original)]
-    matches_between = JaccardJoin._matches_between
+@pytest.fixture
+def prefix_matches(monkeypatch):
+    """Records how many rows the join between different groups makes."""
+    counts, matches_between = [], JaccardJoin._matches_between
 
     def counting(join, grouped):
         matches = matches_between(join, grouped)
-        compared.append(matches.count())
+        counts.append(matches.count())
         return matches
 
     monkeypatch.setattr(JaccardJoin, "_matches_between", counting)
+    return counts
+
+
+def test_near_copies_of_one_text_are_not_compared_with_each_other(spark, prefix_matches):
+    rng = random.Random(4)
+    original = prose(rng, 100)
+    rows = [(doc, edited(rng, original, 10**9)) for doc in range(3000)] + [(3000, original)]
     assert set(values(JaccardJoin.of(documents(spark, rows)).components(), "component_id")) == {0}
-    assert compared == [0]
+    assert prefix_matches == [0]
+
+
+def test_texts_that_just_miss_the_threshold_make_few_pairs(spark, prefix_matches):
+    # Each text replaces six of 100 words, and no two the same ones: they share 88 of 112.
+    rows = [(doc, " ".join(f"{'own' if n // 6 == doc else 'w'}{n}" for n in range(100))) for doc in range(16)]
+    join = JaccardJoin.of(documents(spark, rows), shingle_words=1)
+    assert values(join.components(), "component_id") == list(range(16))
+    assert prefix_matches[0] < 16 * 15 // 2
