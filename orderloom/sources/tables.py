@@ -68,13 +68,15 @@ class Table:
 
     def version(self) -> int:
         """The number of completed writes. A stream makes many, so they are listed only once."""
-        if not self._version_seen:
+        version = self._version_seen
+        if not version:
             names = StoragePath(self.spark, f"{self.location}/commits").child_names()
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._version_seen = max(numbers, default=0)
-        while self._commit_file(self._version_seen + 1).exists():
-            self._version_seen += 1
-        return self._version_seen
+            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        # Counted in a local, so that threads which share this object never count one commit twice.
+        while self._commit_file(version + 1).exists():
+            version += 1
+        self._version_seen = version
+        return version
 
     def exists(self) -> bool:
         return self.version() > 0

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators.concurrent import run_concurrently
 from orderloom.sources.files import StoragePath
 from orderloom.sources.scratch import shared_folder, spooled
 from orderloom.sources.tables import Partitioning
@@ -83,3 +84,10 @@ def test_a_cluster_gets_no_machine_local_scratch_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_threads_that_share_a_table_agree_on_its_version(spark, warehouse):
+    table = warehouse.table("silver", "numbers")
+    for version in (1, 2, 3):
+        table.append(spark.range(1))
+        assert run_concurrently(spark, *[table.version] * 12) == [version] * 12
