@@ -70,10 +70,8 @@ def find_segments(texts: pa.Array, min_bytes: int) -> dict[str, np.ndarray]:
     and the `sightings` of the anchor in it. With one sighting, no two windows of the run are equal.
     """
     data, offsets = text_bytes(texts)
-    hashes, width = (data + np.uint64(1)) * MULTIPLIER, 1
-    while 6 * width <= min_bytes:
-        hashes = hashes[:-width] * (MULTIPLIER + np.uint64(2 * width)) + hashes[width:]
-        width *= 2
+    width = 1 << (max(min_bytes // 3, 1).bit_length() - 1)
+    hashes = _substring_hashes(data, width)
     anchors, span, full_span = hashes, 1, min_bytes - width + 1
     while span < full_span:
         step = min(span, full_span - span)
@@ -84,7 +82,8 @@ def find_segments(texts: pa.Array, min_bytes: int) -> dict[str, np.ndarray]:
     lengths = np.diff(changes, append=len(anchors))
     long_runs = np.flatnonzero(lengths > _LONGEST_SEGMENT)
     long_run_cuts = [changes[run] + np.arange(0, lengths[run], _LONGEST_SEGMENT) for run in long_runs]
-    cuts = np.unique(np.concatenate([changes, offsets, np.maximum(window_ends, offsets[:-1]), *long_run_cuts]))
+    cuts = np.sort(np.concatenate([changes, offsets, np.maximum(window_ends, offsets[:-1]), *long_run_cuts]))
+    cuts = cuts[ragged.first_of_run(cuts)]
     text = np.searchsorted(offsets, cuts[:-1], "right") - 1
     within = cuts[:-1] < window_ends[text]
     text, starts, ends = text[within], cuts[:-1][within], cuts[1:][within]
@@ -98,6 +97,18 @@ def find_segments(texts: pa.Array, min_bytes: int) -> dict[str, np.ndarray]:
     }
 
 
+def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` bytes from each position on. The width is a power of two, and is reached by doubling."""
+    covered = min(width, 8)
+    hashes = np.ndarray(max(len(data) - covered + 1, 0), f"<u{covered}", data, strides=(1,)) * MULTIPLIER
+    hashes ^= hashes >> 29
+    while covered < width:
+        wider = hashes[:-covered] * (MULTIPLIER + np.uint64(2 * covered))
+        wider += hashes[covered:]
+        hashes, covered = wider, 2 * covered
+    return hashes
+
+
 def _suspect_segments(texts: DataFrame, min_bytes: int, windows_per_sort: int) -> DataFrame:
     """Per row, the `segments` whose anchor is seen more than once, marked `crowded` if it would swamp a sort."""
 

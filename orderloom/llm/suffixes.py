@@ -1,11 +1,15 @@
 """A suffix array that is ordered only down to a given depth, by a most-significant-digit radix sort."""
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from orderloom.llm import ragged
 
 _DIGIT_BYTES = 8
 
+# Suffixes are compared in full this many at a time, which keeps their copies in the cache.
+_COMPARED_AT_ONCE = 512
+
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes of the bytes `data` that begin at `starts` by their first `depth` bytes.
@@ -13,32 +17,46 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
     Returns indices into `starts` in that order, and the offsets in it of the groups that are equal
     through the whole depth. Every suffix must be that long.
 
-    Each pass reads the next eight bytes as one digit and splits the groups whose members differ in it.
-    A suffix leaves the sort once it is alone, so only repeated ones are read to the full depth.
+    Each pass splits every group by one digit: the first eight bytes after those that all its members
+    share. A group leaves the sort once it has one member, or none that differs within the depth.
     """
-    padded = np.concatenate((data, np.zeros(_DIGIT_BYTES, np.uint8)))
+    padded = np.concatenate((data, np.zeros(depth + _DIGIT_BYTES, np.uint8)))
     digit_at = np.ndarray(len(data), ">u8", padded, strides=(1,))
     order = np.arange(len(starts))
     opens_group = order == 0
-    tied, positions, is_first = order.copy(), starts.copy(), opens_group.copy()
-    for offset in range(0, depth, _DIGIT_BYTES):
-        surplus_bits = 8 * max(offset + _DIGIT_BYTES - depth, 0)
-        digits = digit_at[offset:][positions].astype(np.uint64) >> surplus_bits
-        differs = ragged.first_of_run(digits) & ~is_first
-        if not differs.any():
-            continue
-        groups = np.cumsum(is_first)
-        mixed = np.flatnonzero(np.isin(groups, groups[differs], kind="table"))
-        moved = mixed[_order_within_groups(digits[mixed], groups[mixed])]
-        order[tied[mixed]], positions[mixed], digits[mixed] = order[tied[moved]], positions[moved], digits[moved]
-        is_first |= ragged.first_of_run(digits)
-        opens_group[tied] = is_first
-        accompanied = ~(is_first & np.append(is_first[1:], True))
-        tied, positions, is_first = tied[accompanied], positions[accompanied], is_first[accompanied]
+    tied, groups, shared = order.copy(), np.zeros_like(order), np.zeros_like(order)
+    while len(tied):
+        surplus_bits = 8 * np.maximum(shared + _DIGIT_BYTES - depth, 0)
+        digits = digit_at[starts[order[tied]] + shared] >> surplus_bits.view(np.uint64)
+        moved = _order_within_groups(digits, groups)
+        order[tied] = order[tied[moved]]
+        opens_group[tied] = is_first = ragged.first_of_run(digits[moved], groups)
+
+        tied = tied[np.flatnonzero(~(is_first & np.append(is_first[1:], True)))]
+        firsts = np.flatnonzero(opens_group[tied])
+        with_previous = _shared_with_previous(padded, starts[order[tied]], depth)
+        with_previous[firsts] = depth
+        groups = ragged.owners(np.append(firsts, len(tied)))
+        shared = np.minimum.reduceat(with_previous, firsts)[groups]
+        undecided = np.flatnonzero(shared < depth)
+        tied, groups, shared = tied[undecided], groups[undecided], shared[undecided]
     return order, np.append(np.flatnonzero(opens_group), len(order))
 
 
 def _order_within_groups(digits: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Like `np.lexsort((digits, groups))`, by two sorts of plain integers, which NumPy does much faster."""
     by_digit = np.argsort(digits)
+    if groups[0] == groups[-1]:
+        return by_digit
     return by_digit[np.sort(groups[by_digit] << 32 | np.arange(len(digits))) & 0xFFFFFFFF]
+
+
+def _shared_with_previous(padded: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
+    """How many leading bytes, up to `depth`, each suffix has in common with the one before it."""
+    suffixes, shared = sliding_window_view(padded, depth + 1), np.zeros_like(positions)
+    for first in range(1, len(positions), _COMPARED_AT_ONCE):
+        some = suffixes[positions[first - 1 : first + _COMPARED_AT_ONCE]]
+        differs = some[1:] != some[:-1]
+        differs[:, depth] = True
+        shared[first : first + _COMPARED_AT_ONCE] = differs.argmax(axis=1)
+    return shared
