@@ -122,7 +122,8 @@ def test_a_loop_that_is_left_once_in_a_hundred_times_takes_few_passes(monkeypatc
     moves = frame("state string, next_state string, count long", STUBBORN_LOOPS[shape])
     chances = values(absorption_odds(moves, ["won"]), "p_won")
     assert chances == pytest.approx([1.0] * len({move[0] for move in STUBBORN_LOOPS[shape]}), abs=1e-9)
-    assert len(passes) <= (15 if shape == "ring" else 3)
+    # The ring takes some 82,000 moves to drain, which is 17 doublings.
+    assert len(passes) <= (17 if shape == "ring" else 3)
 
 
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
