@@ -7,7 +7,7 @@ the vocabulary is therefore chosen by a test of association with the label.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +17,18 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import ragged
 from orderloom.llm.block_max import SparseRows
+from orderloom.llm.documents import staged
 from orderloom.llm.texts import NOT_ALPHANUMERIC, SLICE_BYTES, Words, slices
 
 STEM_LETTERS = range(3, 9)
 
-# A term is telling if a G-test finds it tied to the label at about p = 0.00001, and if it is
-# at least this many times as common among texts with the label as among those without.
-MIN_G = 19.5
+# A term is telling if texts with the label use it at least MIN_RATE_RATIO times as often per word as
+# texts without, and a G-test finds that difference at about p = 0.0001.
+MIN_G = 15.1
 MIN_RATE_RATIO = 5
 
-# A cosine cannot tell one stray term from many. So one more term, worth about three others, stands for the rest
-# of the text, and the direction of a vector then shows how much the text has of the telling ones.
-REST_WEIGHT = 12.0
+# No word is empty, so this entry of a tally can count all words.
+_ANY_WORD = ""
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -48,7 +48,7 @@ class TermSpace:
             # The place after the last term counts all documents.
             totals = np.zeros(len(vocabulary) + 1, np.int64)
             for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-                totals += np.bincount(term_counts(texts, vocabulary).terms, minlength=len(totals))
+                totals += np.bincount(term_counts(_words(texts), vocabulary).terms, minlength=len(totals))
                 totals[-1] += len(texts)
             yield pa.record_batch({"term": np.arange(len(totals)), "docs": totals})
 
@@ -63,52 +63,106 @@ class TermSpace:
         return len(self.vocabulary) + 1
 
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of count times inverse document frequency. A text without a term of the vocabulary has none."""
-        counts = term_counts(texts, self.vocabulary)
-        lengths = np.diff(counts.offsets)
-        ends, offsets = counts.offsets[1:][lengths > 0], ragged.offsets_of(lengths + (lengths > 0))
-        terms = np.insert(counts.terms, ends, self.n_terms - 1)
-        weights, text = np.insert(counts.weights * self.idf[counts.terms], ends, REST_WEIGHT), ragged.owners(offsets)
-        return SparseRows(terms, weights / np.sqrt(np.bincount(text, weights**2))[text], offsets)
-
-
-def term_counts(texts: pa.Array, vocabulary: pa.StringArray) -> SparseRows:
+        """Unit vectors of count times inverse document frequency. A text without a term of the vocabulary has none.
+
+        A cosine cannot tell one stray term from many. So one more term stands for the rest of the text, and
+        weighs as much as its words would if all were different. A long text then needs more telling terms.
+        """
+        words = _words(texts)
+        counts = term_counts(words, self.vocabulary)
+        telling = np.flatnonzero(np.diff(counts.offsets))
+        weighted = replace(counts, weights=counts.weights * self.idf[counts.terms])
+        rows = self._with_rest(weighted, telling, np.sqrt(words.counts[telling]))
+        text = ragged.owners(rows.offsets)
+        return replace(rows, weights=rows.weights / np.sqrt(np.bincount(text, rows.weights**2))[text])
+
+    def with_rest_alone(self, vectors: SparseRows, empty_rows: np.ndarray) -> SparseRows:
+        """Give some texts without a telling term the unit vector of the rest, so that a search can find them."""
+        return self._with_rest(vectors, empty_rows, np.ones(len(empty_rows)))
+
+    def _with_rest(self, vectors: SparseRows, rows: np.ndarray, weights: np.ndarray) -> SparseRows:
+        ends, lengths = vectors.offsets[rows + 1], np.diff(vectors.offsets)
+        lengths[rows] += 1
+        terms = np.insert(vectors.terms, ends, self.n_terms - 1)
+        return SparseRows(terms, np.insert(vectors.weights, ends, weights), ragged.offsets_of(lengths))
+
+
+def term_counts(words: Words, vocabulary: pa.StringArray) -> SparseRows:
     """How often each text has each term of the vocabulary."""
-    words, width = Words.of(texts, NOT_ALPHANUMERIC), len(vocabulary) + 1
+    width = len(vocabulary) + 1
     cells = []
     for forms in _forms(words):
         terms = np.asarray(pc.index_in(forms, vocabulary).fill_null(-1))[words.codes]
         hits = np.flatnonzero(terms >= 0)
         cells.append((np.searchsorted(words.offsets, hits, "right") - 1) * width + terms[hits])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return SparseRows(cells % width, counts, np.searchsorted(cells, np.arange(len(texts) + 1) * width))
+    return SparseRows(cells % width, counts, np.searchsorted(cells, np.arange(len(words.offsets)) * width))
 
 
 def telling_terms(examples: DataFrame, max_terms: int) -> pa.StringArray:
-    """The terms most surely tied to a `label` of 1 in examples of `text`, up to `max_terms`."""
+    """The terms most surely tied to a `label` of 1 in examples of `text`, up to `max_terms`.
+
+    The insults of a rare language drown among the examples of a common one. So the test is made a
+    second time, without the examples that the first terms already explain.
+    """
+    usage = staged(_usage(examples))
+    common = _overused(usage, max_terms)
+    unexplained = _usage(examples.where(F.col("label") == 1).where(_lacks_all(common)))
+    usage = staged(unexplained.drop("zeros").join(usage.select("term", "zeros"), "term"))
+    return pa.concat_arrays([common, _overused(usage, max_terms - len(common))])
+
+
+def _usage(examples: DataFrame) -> DataFrame:
+    """For each `term` in two or more texts of label 1: its uses in these, `ones`, and in the others, `zeros`.
+
+    Words come in bursts, so n uses in one text count as 1 + ln n.
+    """
 
     def tally(batches: Batches) -> Batches:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"], 4 * SLICE_BYTES)):
-            words, labels = Words.of(batch["text"], NOT_ALPHANUMERIC), np.asarray(batch["label"])
+            words, labels = _words(batch["text"]), np.asarray(batch["label"])
+            yield _by_label(pa.array([_ANY_WORD]), np.zeros_like(labels), labels, words.counts)
             for forms in map(pc.dictionary_encode, _forms(words)):
                 width = len(forms.dictionary) + 1
-                terms = np.asarray(forms.indices.fill_null(width - 1))[words.codes]
-                cells = np.sort(ragged.owners(words.offsets) * width + terms)
-                text, term = np.divmod(cells[ragged.first_of_run(cells)], width)
-                without, labelled = np.bincount(labels[text] * width + term, minlength=2 * width).reshape(2, -1)[:, :-1]
-                yield pa.record_batch({"term": forms.dictionary, "ones": labelled, "zeros": without})
+                terms = np.asarray(forms.indices.fill_null(-1))[words.codes]
+                cells, uses = np.unique((ragged.owners(words.offsets) * width + terms)[terms >= 0], return_counts=True)
+                text, term = np.divmod(cells, width)
+                # Single floats add up exactly in a double, so the sums do not depend on their order.
+                yield _by_label(forms.dictionary, term, labels[text], (1 + np.log(uses)).astype(np.float32))
+
+    partial = examples.select("text", "label").mapInArrow(tally, "term string, ones double, zeros double, holders long")
+    totals = partial.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("ones", "zeros", "holders")])
+    return totals.where(F.col("holders") > 1).drop("holders")
+
 
-    n_ones, n_zeros = examples.select(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+def _by_label(names: pa.StringArray, terms: np.ndarray, labels: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    zeros, ones = np.bincount(labels * len(names) + terms, uses, 2 * len(names)).astype(float).reshape(2, len(names))
+    holders = np.bincount(terms[labels == 1], minlength=len(names))
+    return pa.record_batch({"term": names, "ones": ones, "zeros": zeros, "holders": holders})
+
+
+def _overused(usage: DataFrame, max_terms: int) -> pa.StringArray:
+    n_ones, n_zeros = usage.where(F.col("term") == _ANY_WORD).select("ones", "zeros").first() or (0, 0)
     if not (n_ones and n_zeros):
         return pa.array([], pa.string())
-    partial = examples.select("text", "label").mapInArrow(tally, "term string, ones long, zeros long")
-    terms = partial.groupBy("term").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
     ones, zeros = F.col("ones"), F.col("zeros")
     gain = _entropy(F.lit(n_ones), F.lit(n_zeros)) - _entropy(ones, zeros) - _entropy(n_ones - ones, n_zeros - zeros)
-    telling = terms.where((2 * gain >= MIN_G) & (ones * n_zeros >= MIN_RATE_RATIO * zeros * n_ones))
+    telling = usage.where((2 * gain >= MIN_G) & (ones * n_zeros >= MIN_RATE_RATIO * zeros * n_ones))
     return telling.orderBy(gain.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
 
+def _lacks_all(vocabulary: pa.StringArray) -> Column:
+    def lacks_all(texts: pa.Array) -> pa.Array:
+        found = [np.diff(term_counts(_words(texts[part]), vocabulary).offsets) for part in slices(texts)]
+        return pa.array(np.concatenate(found) == 0)
+
+    return F.arrow_udf(lacks_all, "boolean")("text")
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words.of(texts, NOT_ALPHANUMERIC)
+
+
 def _forms(words: Words) -> list[pa.StringArray]:
     """Each distinct word in full and as stems such as `idio*`; null where it is too short for the stem."""
     full = pc.utf8_lower(words.vocabulary.cast(pa.string()))

@@ -26,7 +26,7 @@ MAX_TERMS = 1_000
 NEIGHBOURS = 10
 THRESHOLD = 0.5
 
-# One more vote, as from a neighbour at similarity 0.5, is split like the labels. So far neighbours alone sway little.
+# Every text gets one more vote, as from a clean neighbour at similarity 0.5. So far neighbours alone sway little.
 _PRIOR_VOTE = 0.25
 
 _VERDICT = "score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
@@ -64,7 +64,7 @@ class ToxicityModel:
 
     def _toxic_share(self, rows: np.ndarray, similarities: np.ndarray) -> np.ndarray:
         votes, labels = similarities**2, np.append(self.labels, 0)
-        return ((votes * labels[rows]).sum(axis=1) + _PRIOR_VOTE * labels.mean()) / (votes.sum(axis=1) + _PRIOR_VOTE)
+        return (votes * labels[rows]).sum(axis=1) / (votes.sum(axis=1) + _PRIOR_VOTE)
 
 
 def fit_model(
@@ -85,9 +85,11 @@ def fit_model(
     space = TermSpace.of(texts, telling_terms(examples, max_terms))
     table = _example_vectors(examples, space, max_examples)
     (terms, offsets), (weights, _) = ragged.from_arrow(table["terms"]), ragged.from_arrow(table["weights"])
-    vectors = SparseRows(terms, weights, offsets)
-    index = BlockMaxIndex(vectors, space.n_terms)
-    model = ToxicityModel(space, index, table["doc_id"].to_numpy(), table["label"].to_numpy(), neighbours)
+    vectors, is_toxic = SparseRows(terms, weights, offsets), table["label"].to_numpy()
+    # Clean examples without a telling term are all equally near to any text, so only the first few can ever vote.
+    plain = np.flatnonzero((np.diff(offsets) == 0) & (is_toxic == 0))[:neighbours]
+    index = BlockMaxIndex(space.with_rest_alone(vectors, plain), space.n_terms)
+    model = ToxicityModel(space, index, table["doc_id"].to_numpy(), is_toxic, neighbours)
     return model.calibrated(vectors) if model.labels.any() else model
 
 

@@ -8,7 +8,7 @@ import pytest
 from orderloom.llm import ragged
 from orderloom.llm.block_max import BlockMaxIndex, SparseRows
 from orderloom.llm.queries import read_table, toxicity_scores
-from orderloom.llm.terms import REST_WEIGHT
+from orderloom.llm.terms import telling_terms
 from orderloom.llm.toxicity import drop_toxic, fit_model, platt_scaling, score_toxicity
 from orderloom.sources.literals import literal_rows
 from tests.comparing import values
@@ -62,7 +62,8 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, corpus, model)
     assert sorted(model.space.vocabulary.to_pylist()) == sorted(word + stem for word in INSULTS for stem in ("", "*"))
     counts = [Counter(word for word in (text or "").split() if word in INSULTS) for _, text in corpus]
     idf = {word: math.log((len(corpus) + 1) / (sum(word in one for one in counts) + 1)) + 1 for word in INSULTS}
-    vectors = np.array([[one[word] * idf[word] for word in INSULTS] * 2 + [REST_WEIGHT] for one in counts])
+    rests = [math.sqrt(len((text or "").split())) for _, text in corpus]
+    vectors = np.array([[one[word] * idf[word] for word in INSULTS] * 2 + [rest] for one, rest in zip(counts, rests)])
     units = vectors[:400:5] / np.linalg.norm(vectors[:400:5], axis=1)[:, None]
     for row in score_toxicity(documents(spark, corpus[300:400:5]), model).collect():
         cosines = units[:60] @ units[row.doc_id // 5]
@@ -76,6 +77,26 @@ def test_toxic_documents_go_and_all_others_stay(spark, corpus, model):
     assert Counter(values(drop_toxic(documents(spark, corpus), model))) == Counter(clean)
 
 
+def test_stray_terms_weigh_less_the_longer_the_text(spark, model):
+    rng = random.Random(1)
+    rows = [(n_words, f"{prose(rng, n_words)} zog vex nub") for n_words in (40, 40_000)]
+    assert values(drop_toxic(documents(spark, rows), model), "doc_id") == [40_000]
+
+
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    # 'qy' is an insult in 8 of 208 toxic texts. Clean texts use it as well, but seldom and singly.
+    filler = " ".join(["la"] * 30)
+    rows = [(f"{filler} zo", 1)] * 200 + [(f"{filler} qy qy", 1)] * 8 + [(f"{filler} qy", 0)] * 8 + [(filler, 0)] * 400
+    examples = literal_rows(spark, rows, "text string, label int")
+    assert telling_terms(examples, 10).to_pylist() == ["zo", "qy"]
+    assert telling_terms(examples, 1).to_pylist() == ["zo"]
+
+
+def test_one_text_alone_makes_no_term_telling(spark):
+    rows = [("zog " * 500, 1), ("la la", 1), (None, 1), ("", 0), *[("la " * 500, 0)] * 100]
+    assert telling_terms(literal_rows(spark, rows, "text string, label int"), 10).to_pylist() == []
+
+
 def test_the_sample_of_labels_is_bounded(spark, corpus):
     given = labels(spark, [(doc, int(doc % 5 == 0)) for doc in range(400)])
     assert len(fit_model(documents(spark, corpus), given, max_examples=150).labels) == 150
