@@ -107,19 +107,21 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.StringArray:
     """
     usage = staged(_usage(examples))
     common = _overused(usage, max_terms)
-    unexplained = _usage(examples.where(F.col("label") == 1).where(_lacks_all(common)))
+    unexplained = _usage(examples.where(F.col("label") == 1), explained_by=common)
     usage = staged(unexplained.drop("zeros").join(usage.select("term", "zeros"), "term"))
     return pa.concat_arrays([common, _overused(usage, max_terms - len(common))])
 
 
-def _usage(examples: DataFrame) -> DataFrame:
+def _usage(examples: DataFrame, explained_by: pa.StringArray | None = None) -> DataFrame:
     """For each `term` in two or more texts of label 1: its uses in these, `ones`, and in the others, `zeros`.
 
-    Words come in bursts, so n uses in one text count as 1 + ln n.
+    Words come in bursts, so n uses in one text count as 1 + ln n. Texts with a term of `explained_by` are left out.
     """
 
     def tally(batches: Batches) -> Batches:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"], 4 * SLICE_BYTES)):
+            if explained_by is not None:
+                batch = batch.filter(np.diff(term_counts(_words(batch["text"]), explained_by).offsets) == 0)
             words, labels = _words(batch["text"]), np.asarray(batch["label"])
             yield _by_label(pa.array([_ANY_WORD]), np.zeros_like(labels), labels, words.counts)
             for forms in map(pc.dictionary_encode, _forms(words)):
@@ -151,14 +153,6 @@ def _overused(usage: DataFrame, max_terms: int) -> pa.StringArray:
     return telling.orderBy(gain.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
 
-def _lacks_all(vocabulary: pa.StringArray) -> Column:
-    def lacks_all(texts: pa.Array) -> pa.Array:
-        found = [np.diff(term_counts(_words(texts[part]), vocabulary).offsets) for part in slices(texts)]
-        return pa.array(np.concatenate(found) == 0)
-
-    return F.arrow_udf(lacks_all, "boolean")("text")
-
-
 def _words(texts: pa.Array) -> Words:
     return Words.of(texts, NOT_ALPHANUMERIC)
 
