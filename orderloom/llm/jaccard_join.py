@@ -8,7 +8,8 @@ linked sets share one shingle within their shortest prefixes, and m shingles wit
 m - 1 longer. Each set picks the m with the least estimated cost, and candidates are then verified.
 
 Texts that just miss the threshold share their prefixes too. A bitmap of each set (Sandes, Teodoro and
-Melo, 2020) rules out most such pairs within the join, before they become rows.
+Melo, 2020) rules out most such pairs within the join, before they become rows. The holders of a
+shingle that is in very many prefixes are compared tile by tile, in many tasks.
 """
 
 from dataclasses import dataclass
@@ -16,8 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import or_zero
 from orderloom.llm.documents import boxed, row_key, staged, unboxed
 from orderloom.llm.shingles import BITMAP_WORDS, CHUNK_BYTES, ordered_sets
+from orderloom.llm.tiles import TILE_ROWS, tiled_join
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import lookup
 
@@ -43,6 +46,7 @@ class JaccardJoin:
     percent: int
     members: DataFrame
     sets: DataFrame
+    tile_rows: int = TILE_ROWS
 
     @classmethod
     def of(
@@ -79,11 +83,26 @@ class JaccardJoin:
 
         Unlike `components`, this grows with the square of the number of different near copies of a text.
         """
-        postings = _postings(self.sets, "sketch")
-        links = self._verified(self._prefix_matches(postings, postings))
         ids = [F.col(f"{side}_first.row_key.doc_id") for side in "ab"]
         in_order = F.when(F.col("a_first") < F.col("b_first"), F.array(ids)).otherwise(F.array(ids[::-1]))
-        return links.select(in_order[0].alias("left_id"), in_order[1].alias("right_id"), "similarity")
+        return self._links().select(in_order[0].alias("left_id"), in_order[1].alias("right_id"), "similarity")
+
+    def link_counts(self) -> DataFrame:
+        """Add as `n_links` how many other documents each row links with. Repeated rows are one document.
+
+        Exact copies are counted by class and never paired. Beyond that, this costs what `pairs` does.
+        """
+        classes = staged(self.sets.select("set_key", "node").join(self.members.groupBy("set_key").count(), "set_key"))
+        both_ways = self._links().select(F.stack(F.lit(2), "node", "parent", "parent", "node").alias("node", "parent"))
+        reached = both_ways.union(classes.select("node", "node"))
+        weighed = lookup(reached, classes.select(F.col("node").alias("parent"), "count"), ["parent"])
+        by_set = weighed.groupBy("node").agg((F.sum("count") - 1).alias("n_links")).join(classes, "node")
+        verdicts = lookup(self.members, by_set, ["set_key"], "left").select("row_key", "n_links")
+        return unboxed(self._rows_with(verdicts), self.docs, n_links=or_zero("n_links"))
+
+    def _links(self) -> DataFrame:
+        postings = _postings(self.sets, "sketch")
+        return self._verified(self._prefix_matches(postings, postings))
 
     def _linked_groups(self) -> DataFrame:
         """The sets with the `group` of their component, found without comparing all near copies of a text.
@@ -124,7 +143,8 @@ class JaccardJoin:
             return postings.withColumnsRenamed({"set": name, "group": f"{name}_group", "sketch": f"{name}_sketch"})
 
         shorter = indexed.where(self._can_reach("set", F.col("set.matches"), F.col("set.size")))
-        matches = side(shorter, "a").join(side(probing, "b"), ["shingle", *more_keys])
+        keys = ["shingle", *more_keys]
+        matches = tiled_join(side(shorter, "a"), side(probing, "b"), keys, ("a.node", "b.node"), self.tile_rows)
         bits = [F.expr(f"bit_count(a_sketch.bitmap[{word}] ^ b_sketch.bitmap[{word}])") for word in range(BITMAP_WORDS)]
         least_difference = sum(bits, F.col("a_sketch.n_own") + F.col("b_sketch.n_own"))
         return matches.where(
@@ -160,8 +180,10 @@ class JaccardJoin:
         firsts = grouped.groupBy("group").agg(F.min("first")["row_key"].alias("first"))
         by_set = lookup(grouped.select("set_key", "group"), firsts, ["group"])
         by_row = lookup(self.members, by_set, ["set_key"], "left")
-        verdicts = staged(by_row.select("row_key", "size", F.coalesce("first", "row_key").alias("first")))
-        return boxed(self.docs).select("*", row_key()).join(verdicts, "row_key")
+        return self._rows_with(by_row.select("row_key", "size", F.coalesce("first", "row_key").alias("first")))
+
+    def _rows_with(self, verdicts: DataFrame) -> DataFrame:
+        return boxed(self.docs).select("*", row_key()).join(staged(verdicts), "row_key")
 
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:

@@ -1,11 +1,13 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.jaccard_join import JaccardJoin
+from orderloom.llm.tiles import TILE_ROWS
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpus import documents, odd_rows, prose, spaced_words
 
@@ -33,8 +35,8 @@ def edited(rng, text, vocabulary):
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("length", "percent", "vocabulary"), [(5, 80, 5000), (1, 60, 12)])
-def test_agrees_with_comparing_all_pairs(spark, no_broadcasts, length, percent, vocabulary):
+@pytest.mark.parametrize(("length", "percent", "vocabulary", "tile_rows"), [(5, 80, 5000, TILE_ROWS), (1, 60, 12, 5)])
+def test_agrees_with_comparing_all_pairs(spark, no_broadcasts, length, percent, vocabulary, tile_rows):
     rng = random.Random(percent)
     texts = [prose(rng, rng.choice([1, 4, 9, 45, 70, 120, 150, 200]), vocabulary) for _ in range(25)]
     for _ in range(200):
@@ -49,7 +51,7 @@ def test_agrees_with_comparing_all_pairs(spark, no_broadcasts, length, percent,
     def first_of(wanted):
         return least(doc for (doc, _), one in zip(rows, sets) if one in wanted)
 
-    join = JaccardJoin.of(documents(spark, rows), length, percent, chunk_bytes=100_000)
+    join = replace(JaccardJoin.of(documents(spark, rows), length, percent, chunk_bytes=100_000), tile_rows=tile_rows)
     assert Counter(values(join.components(), "doc_id", "n_shingles", "component_id")) == Counter(
         (doc, len(one), first_of(groups[one]) if one else doc) for (doc, _), one in zip(rows, sets)
     )
@@ -58,6 +60,13 @@ def test_agrees_with_comparing_all_pairs(spark, no_broadcasts, length, percent,
     )
     ends = [sorted([first_of({one}), first_of({other})], key=lambda doc: (doc is None, doc)) for one, other, _ in found]
     assert_same_rows(values(join.pairs()), [(*ids, similarity) for ids, (_, _, similarity) in zip(ends, found)])
+    copies = Counter(shingles(text, length) for _, text in set(rows))
+    reach = copies.copy()
+    for one, other, _ in found:
+        reach.update({one: copies[other], other: copies[one]})
+    assert Counter(values(join.link_counts(), "doc_id", "n_links")) == Counter(
+        (doc, reach[one] - 1 if one else 0) for (doc, _), one in zip(rows, sets)
+    )
     assert len(found) > 50 and join.sets.select(F.count_distinct("matches")).first()[0] > 1
 
 

@@ -21,6 +21,7 @@ OPERATORS = {
     "shard": assign_shards,
     "n_hit": lambda docs: find_contamination(docs, docs.withColumnRenamed("doc_id", "item_id")),
     "component_id": lambda docs: JaccardJoin.of(docs).components(),
+    "n_links": lambda docs: JaccardJoin.of(docs).link_counts(),
     "n_dropped": lambda docs: drop_repeated_lines(docs, batches=1),
     "n_removed": remove_repeated_substrings,
 }
