@@ -100,6 +100,10 @@ class Table:
         """The folders of plain Parquet files that make up the table now."""
         return [f"{self.location}/data/{folder}" for folder in self._latest().folders]
 
+    def partitions(self) -> set[str]:
+        """The partitions that have rows now."""
+        return {_partition_of(folder) for folder in self._latest().folders}
+
     def retired_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They may go once no job is using the table."""
         writes = StoragePath(self.spark, f"{self.location}/data").child_names()

@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import MICROS_PER_MINUTE, period_start
+from orderloom.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, period_start, utc_date
 from orderloom.functions.messages import booked_amount, is_insert
 from orderloom.operators.joins import lookup
 from orderloom.operators.upsert import Upsert
 from orderloom.sources import inputs
 from orderloom.sources.scratch import cached
+from orderloom.sources.tables import Partitioning
 from orderloom.sources.warehouse import GOLD, SILVER, Warehouse
-from orderloom.streaming.base import FeedStream, by_utc_day, by_utc_month, unseen_messages
+from orderloom.streaming.base import FeedStream, by_utc_day, unseen_messages
 
 LONGEST_PAUSE_MICROS = 30 * MICROS_PER_MINUTE
 
+# Days are numbered from 1 January 1970, so that their folders can be compared.
+BY_LAST_DAY = Partitioning("last_day", lambda: F.unix_date(utc_date("session_end")))
+
 
 def stream_customer_sessions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn arriving orders into visits to the shop; a customer's visit ends after thirty quiet minutes."""
@@ -29,7 +33,7 @@ class CustomerSessions(FeedStream):
     name = "customer_sessions"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, warehouse.table(GOLD, self.name, by_utc_month("session_month", "session_start")))
+        super().__init__(warehouse, warehouse.table(GOLD, self.name, BY_LAST_DAY))
         self.ledger = warehouse.table(SILVER, f"{self.name}_messages", by_utc_day("changed_date", "changed_at"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -47,16 +51,26 @@ class CustomerSessions(FeedStream):
         self.ledger.compact()
 
     def _extend(self, placed: DataFrame, batch_id: int) -> None:
-        """Redo the stored sessions that the orders reach. Files of sessions that ended long before are skipped."""
-        horizon = placed.agg(F.timestamp_micros(F.unix_micros(F.min("changed_at")) - LONGEST_PAUSE_MICROS)).scalar()
-        is_recent = F.col("session_end") >= horizon
-        stored = self.table.read().where(is_recent)
+        """Redo the stored sessions that the orders reach, and rewrite only the days on which these end."""
+        first, last = placed.select(F.unix_micros(F.min("changed_at")), F.unix_micros(F.max("changed_at"))).first()
+        if first is None:
+            return
+        if not self.table.is_partitioned():
+            self.table.replace(self.table.gathered(self.table.read()), **self.table.notes())
+        stored = self._sessions_during(first - LONGEST_PAUSE_MICROS, last + LONGEST_PAUSE_MICROS)
         spans = placed.groupBy("customer_id").agg(F.min("changed_at").alias("first"), F.max("changed_at").alias("last"))
         in_reach = ~_is_long_pause("session_end", "first") & ~_is_long_pause("last", "session_start")
         near = lookup(stored, spans, ["customer_id"]).where(in_reach).select(stored.columns)
         with cached(near), cached(unite(near.unionByName(bursts(placed)))) as sessions:
             change = Upsert(near.select("customer_id", "session_start"), sessions)
-            change.write_to(self.table, among=is_recent, batch_id=batch_id)
+            days = self.table.partitions_of(near.unionByName(sessions))
+            change.write_to_partitions(self.table, days, batch_id=batch_id)
+
+    def _sessions_during(self, since_micros: int, until_micros: int) -> DataFrame:
+        """The stored sessions that overlap a period. The folders of earlier days are not even opened."""
+        days = {day for day in self.table.partitions() if int(day) >= since_micros // (24 * MICROS_PER_HOUR)}
+        since, until = F.timestamp_micros(F.lit(since_micros)), F.timestamp_micros(F.lit(until_micros))
+        return self.table.read(days).where((F.col("session_end") >= since) & (F.col("session_start") <= until))
 
 
 def bursts(placed: DataFrame) -> DataFrame:

@@ -121,6 +121,31 @@ def test_a_late_order_unites_two_sessions(warehouse):
     assert values(sessions.read(), "order_count", "total_amount") == [(1, 100), (3, 200)]
 
 
+def test_an_order_after_midnight_extends_a_session_and_opens_one_day_of_twenty(warehouse, monkeypatch):
+    sessions, opened, read = CustomerSessions(warehouse), set(), Table.read
+    start = message()["changed_at"]
+    midnights = [day * 24 * 60 - 60 * start.hour - start.minute for day in range(1, 21)]
+    sessions.apply(sessions.prepare(feed(*[message(minute=midnight - 10) for midnight in midnights])), 0)
+
+    def counting_read(table, partitions=None):
+        rows = read(table, partitions)
+        opened.update(file for file in rows.inputFiles() if "last_day=" in file)
+        return rows
+
+    monkeypatch.setattr(Table, "read", counting_read)
+    sessions.apply(sessions.prepare(feed(message(minute=midnights[-1] + 20))), 1)
+    assert len(opened) == 1
+    assert values(sessions.read(), "order_count") == [1] * 19 + [2]
+
+
+def test_sessions_that_were_filed_another_way_are_still_extended(warehouse):
+    sessions = CustomerSessions(warehouse)
+    sessions.apply(sessions.prepare(feed(message(minute=0), message(minute=WEEK))), 0)
+    warehouse.table("gold", sessions.name).replace(sessions.read(), **sessions.table.notes())
+    sessions.apply(sessions.prepare(feed(message(minute=5))), 1)
+    assert values(sessions.read(), "order_count") == [1, 2]
+
+
 def test_an_order_waits_turns_overdue_and_is_closed_by_a_late_message(warehouse, deliver):
     deadlines = OrderDeadlines(warehouse)
     steps = [
