@@ -28,7 +28,7 @@ def brute_force(rows):
     for doc, text in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if keepers.get(key(line), rank(doc)) == rank(doc)]
-        yield doc, "\n".join(kept), len(lines), len(lines) - len(kept)
+        yield doc, None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
 @pytest.mark.parametrize("batches", [1, 5])
