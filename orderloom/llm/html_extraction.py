@@ -5,7 +5,8 @@ which brings together every window of tokens that repeats. Windows on many disti
 blocks that they mostly cover are removed, and the unique runs stay. Repetition cannot expose reader
 comments, rotating adverts or the menu of a host's only page, so what the markup calls such goes too.
 
-A large host is dealt into parts of bounded size. A window on some share of all its pages has at least
+A large host is dealt into parts of bounded size. Copies of a page are spread like any other pages, and
+only the first part that has one counts it. A window on some share of all distinct pages has at least
 that share in one part, so each part's suffix array nominates windows, and all parts then count them.
 """
 
@@ -15,7 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import or_zero
@@ -34,6 +36,9 @@ _PAGE_BYTES = 128
 # In a part of one or two pages every window would be nominated, so even huge pages are dealt this many to a part.
 _FEWEST_PAGES = 16
 
+# Taken off a share of some pages before it is rounded down, which gives the most pages that are below that share.
+_JUST_UNDER = 1e-9
+
 _PART = ["host", "part"]
 
 
@@ -57,7 +62,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), par
     Blocks are joined by one space. `n_template_blocks` counts those removed for being repeated, and
     `n_marked_blocks` those removed on the word of the markup alone. Other columns are ignored.
     Null, empty or textless markup gives an empty text. Pages without a host form one host together.
-    Every copy of a page is returned, but copies in one part count as one page.
+    Every copy of a page is returned, but a host's copies count as one page. No result depends on `part_bytes`.
     """
     given = pages.select(
         "page_id",
@@ -71,22 +76,25 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), par
     dealt = lookup(given, large_hosts, ["host"], "left").fillna({"n_parts": 1})
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_parts")))
     page = f"page_id {given.schema['page_id'].dataType.simpleString()}, url string"
-    columns = f"{page}, host string, n_parts long, part long, blocks array<string>, zones array<byte>"
-    # All three passes read this one shuffle.
+    columns = f"{page}, host string, n_parts long, part long, digest binary, blocks array<string>, zones array<byte>"
+    # All four passes read this one shuffle.
     parts = dealt.mapInArrow(_split_pages, columns).repartition(*_PART).groupBy(_PART)
 
-    def nominate(part: pa.Table) -> pa.Table:
-        return _nominate(rule, part)
-
-    nominees = parts.applyInArrow(nominate, "host string, n_parts long, window long").distinct()
-    counts = parts.cogroup(_to_every_part(nominees)).applyInArrow(
-        lambda part, windows: _count(rule, part, windows),
+    held = parts.applyInArrow(_list_contents, "host string, part long, digest binary")
+    counted = held.groupBy("host", "digest").agg(F.min("part").alias("part"))
+    nominated = parts.cogroup(counted.groupBy(_PART)).applyInArrow(
+        lambda part, own: _nominate(rule, part, own), "host string, n_parts long, window long, lead long"
+    )
+    asked = _to_every_part(_within_reach(rule, nominated, counted)).unionByName(counted, allowMissingColumns=True)
+    counts = parts.cogroup(asked.groupBy(_PART)).applyInArrow(
+        lambda part, own: _count(rule, part, own),
         "host string, n_parts long, window long, holders long, pages long",
     )
     template = counts.groupBy("host", "n_parts", "window").agg(
         F.sum("holders").alias("holders"), (F.sum("holders") / F.sum("pages")).alias("share")
     )
-    texts = parts.cogroup(_to_every_part(template.where(f"holders > 1 AND share >= {rule.share}"))).applyInArrow(
+    template = _to_every_part(template.where(f"holders > 1 AND share >= {rule.share}"))
+    texts = parts.cogroup(template.groupBy(_PART)).applyInArrow(
         lambda part, windows: _extract(rule, part, windows),
         f"{page}, text string, n_template_blocks long, n_marked_blocks long",
     )
@@ -131,36 +139,61 @@ class _Stream:
 def _split_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (whole[part] for whole in batches for part in slices(whole["html"])):
         blocks, zones = zip(*(split_page(page or "") for page in batch["html"].to_pylist()))
-        with_blocks = batch.drop_columns("html").append_column("blocks", pa.array(blocks, pa.list_(pa.string())))
+        digests = pa.array([xxhash.xxh3_128_digest("\n".join(page).encode()) for page in blocks], pa.binary())
+        with_digest = batch.drop_columns("html").append_column("digest", digests)
+        with_blocks = with_digest.append_column("blocks", pa.array(blocks, pa.list_(pa.string())))
         yield with_blocks.append_column("zones", pa.array(zones, pa.list_(pa.int8())))
 
 
-def _to_every_part(by_host: DataFrame) -> GroupedData:
-    return by_host.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).groupBy(_PART)
+def _to_every_part(by_host: DataFrame) -> DataFrame:
+    return by_host.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+
+
+def _one_of_each(pages: pa.Table, digests: pa.Array | pa.ChunkedArray) -> pa.Table:
+    return pages.take(pc.index_in(digests, pages["digest"].combine_chunks()))
+
 
+def _list_contents(part: pa.Table) -> pa.Table:
+    return _one_of_each(part.select([*_PART, "digest"]), part["digest"].unique())
 
-def _distinct(pages: pa.Table) -> pa.Table:
-    contents = pc.binary_join(pages["blocks"], "\n").combine_chunks().dictionary_encode()
-    return pages.take(np.unique(contents.indices, return_index=True)[1])
 
+def _within_reach(rule: TemplateRule, nominated: DataFrame, counted: DataFrame) -> DataFrame:
+    """The nominees that would have the share if they only just missed it in all parts that did not name them.
 
-def _nominate(rule: TemplateRule, pages: pa.Table) -> pa.Table:
-    """The windows that the part's suffix array finds on enough of its pages."""
-    pages = _distinct(pages)
+    A part full of copies counts few pages and nominates all their windows. This keeps those from every other part.
+    """
+    unnoticed = (rule.share * F.col("count") - _JUST_UNDER).cast("long")
+    sizes = counted.groupBy(_PART).count()
+    totals = sizes.groupBy("host").agg(F.sum("count").alias("pages"), F.sum(unnoticed).alias("unnoticed"))
+    leads = nominated.groupBy("host", "n_parts", "window").agg(F.sum("lead").alias("lead"))
+    possible = lookup(leads, totals, ["host"]).where(f"(lead + unnoticed) / pages >= {rule.share}")
+    return possible.select("host", "n_parts", "window")
+
+
+def _nominate(rule: TemplateRule, part: pa.Table, counted: pa.Table) -> pa.Table:
+    """The windows that the part's suffix array finds on enough of the pages that it counts.
+
+    A window's `lead` is the number of its pages beyond those on which it could have gone unnoticed.
+    """
+    pages = _one_of_each(part, counted["digest"])
     stream = _Stream(pages, rule.window_tokens)
     codes, windows = stream.tokens.codes, stream.windows()
     order, groups = sort_suffixes(codes.view(np.uint8), windows * codes.itemsize, rule.window_tokens * codes.itemsize)
-    needed = max((np.arange(len(pages)) / len(pages) < rule.share).sum(), 2 if pages["n_parts"][0].as_py() == 1 else 1)
+    unnoticed = int(rule.share * len(pages) - _JUST_UNDER)
+    needed = max(unnoticed + 1, 2 if part["n_parts"][0].as_py() == 1 else 1)
     large = np.flatnonzero(np.diff(groups) >= needed)
     starts, ends = groups[large], groups[large + 1]
     classes = ragged.owners(ragged.offsets_of(ends - starts))
-    frequent = stream.holders(windows[order[ragged.ranges(starts, ends)]], classes, len(large)) >= needed
+    holders = stream.holders(windows[order[ragged.ranges(starts, ends)]], classes, len(large))
+    frequent = holders >= needed
     nominees = stream.hashes[windows[order[starts[frequent]]]]
-    return pages.select(["host", "n_parts"]).take(np.zeros_like(nominees)).append_column("window", pa.array(nominees))
+    named = part.select(["host", "n_parts"]).take(np.zeros_like(nominees)).append_column("window", pa.array(nominees))
+    return named.append_column("lead", pa.array(holders[frequent] - unnoticed))
 
 
-def _count(rule: TemplateRule, pages: pa.Table, nominees: pa.Table) -> pa.Table:
-    pages = _distinct(pages)
+def _count(rule: TemplateRule, part: pa.Table, asked: pa.Table) -> pa.Table:
+    """Each row of `asked` has either the `digest` of a page that this part counts, or a `window` to look for."""
+    pages, nominees = _one_of_each(part, asked["digest"].drop_null()), asked.filter(asked["window"].is_valid())
     stream = _Stream(pages, rule.window_tokens)
     holders = stream.holders(*stream.occurrences(nominees["window"]), len(nominees))
     counted = nominees.select(["host", "n_parts", "window"]).append_column("holders", pa.array(holders))

@@ -64,6 +64,25 @@ def test_unmarked_template_is_found_however_a_host_is_split(spark, no_broadcasts
     assert values(found, "page_id", "text", "n_template_blocks") == expected
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 1500])
+def test_copies_count_as_one_page_however_a_host_is_split(spark, no_broadcasts, part_bytes):
+    rng = random.Random(10)
+    copied, own = prose(rng, 40), [prose(rng, 40) for _ in range(6)]
+    shapes = {"plain": "<p>{}</p>", "main": "<main>{}</main>", "titled": "<div><h1>{}</h1></div>"}
+    # The session ids are made up. They make the copies differ in URL and markup, but not in what they show.
+    cases = [
+        (f"//{host}.example/?session={copy}", f"<!-- {copy} -->{shape.format(copied)}", copied)
+        for host, shape in shapes.items()
+        for copy in range(100)
+    ]
+    # The legal note is on 3 of 7 distinct pages, so copies that counted twice would hide it.
+    cases += [("//mixed.example", f"<p>{copied}</p>", copied)] * 100
+    cases += [("//mixed.example", f"<p>{text}</p>" + LEGAL * (page < 3), text) for page, text in enumerate(own)]
+    given = pages(spark, [(page, url, markup) for page, (url, markup, _) in enumerate(cases)])
+    found = extract_main_text(given, part_bytes=part_bytes)
+    assert values(found, "page_id", "text") == [(page, text) for page, (_, _, text) in enumerate(cases)]
+
+
 def test_an_article_loses_a_constant_notice_but_not_its_copied_text(spark):
     rng = random.Random(7)
     own, copied = [prose(rng, 40) for _ in range(6)], prose(rng, 40)
