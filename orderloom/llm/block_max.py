@@ -1,6 +1,7 @@
 """Exact nearest neighbours among sparse vectors, by a block-max inverted index (Ding and Suel, 2011)."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -35,7 +36,8 @@ class SparseRows:
 class BlockMaxIndex:
     """Each term's postings, cut into blocks of consecutive rows, with the greatest weight in every block.
 
-    The more alike neighbouring rows are, the more blocks a search can skip.
+    The more alike neighbouring rows are, the more blocks a search can skip. A term takes room only in the
+    blocks that have it, so a large vocabulary costs no more than its postings.
     """
 
     def __init__(self, rows: SparseRows, n_terms: int, block_rows: int = BLOCK_ROWS):
@@ -44,9 +46,12 @@ class BlockMaxIndex:
         cells = rows.terms * self.n_blocks + block
         order = np.argsort(cells, kind="stable")
         self.slots, self.weights = slot[order], rows.weights[order]
-        self.cell_offsets = ragged.offsets_of(np.bincount(cells, minlength=n_terms * self.n_blocks))
-        self.block_max = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.block_max, (rows.terms, block), rows.weights)
+        self.cells, sizes = np.unique(cells, return_counts=True)
+        self.cell_offsets = ragged.offsets_of(sizes)
+        maxima = np.maximum.reduceat(self.weights, self.cell_offsets[:-1])
+        term_offsets = np.searchsorted(self.cells, np.arange(n_terms + 1) * self.n_blocks)
+        # One row for each term, whose entries are blocks.
+        self.block_max = SparseRows(self.cells % self.n_blocks, maxima, term_offsets)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the `k` rows of greatest inner product, ties to the earlier row, and these products.
@@ -62,9 +67,7 @@ class BlockMaxIndex:
 
     def _search_side_by_side(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Every query reads blocks in the order of their bounds, until none can match its k-th best row."""
-        dense = np.zeros((len(queries), len(self.block_max)))
-        dense[ragged.owners(queries.offsets), queries.terms] = queries.weights
-        bounds = dense @ self.block_max * _SLACK
+        bounds = self._bounds(queries) * _SLACK
         best_rows, best = np.full((len(queries), k), -1), np.zeros((len(queries), k))
         live = np.arange(len(queries))
         for blocks in np.argsort(-bounds).T:
@@ -78,11 +81,20 @@ class BlockMaxIndex:
             best_rows[live], best[live] = np.take_along_axis(rows, top, 1), np.take_along_axis(products, top, 1)
         return best_rows, best
 
+    def _bounds(self, queries: SparseRows) -> np.ndarray:
+        """For each query and block, an inner product that no row of the block exceeds."""
+        bounds = np.empty((len(queries), self.n_blocks))
+        for query, (start, end) in enumerate(pairwise(queries.offsets)):
+            maxima = self.block_max.take(queries.terms[start:end])
+            weights = np.repeat(queries.weights[start:end], np.diff(maxima.offsets))
+            bounds[query] = np.bincount(maxima.terms, weights * maxima.weights, self.n_blocks)
+        return bounds
+
     def _block_products(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """The inner products of each query with all rows of one block."""
         query = ragged.owners(queries.offsets)
         cells = queries.terms * self.n_blocks + blocks[query]
-        starts, ends = self.cell_offsets[cells], self.cell_offsets[cells + 1]
+        starts, ends = (self.cell_offsets[np.searchsorted(self.cells, cells, side)] for side in ("left", "right"))
         postings = ragged.ranges(starts, ends)
         targets = np.repeat(query, ends - starts) * self.block_rows + self.slots[postings]
         terms = np.repeat(queries.weights, ends - starts) * self.weights[postings]

@@ -99,17 +99,17 @@ def term_counts(words: Words, vocabulary: pa.StringArray) -> SparseRows:
     return SparseRows(cells % width, counts, np.searchsorted(cells, np.arange(len(words.offsets)) * width))
 
 
-def telling_terms(examples: DataFrame, max_terms: int) -> pa.StringArray:
-    """The terms most surely tied to a `label` of 1 in examples of `text`, up to `max_terms`.
+def telling_terms(examples: DataFrame, max_terms: int | None = None) -> pa.StringArray:
+    """All terms tied to a `label` of 1 in examples of `text`, the surest first, or on request the first `max_terms`.
 
     The insults of a rare language drown among the examples of a common one. So the test is made a
     second time, without the examples that the first terms already explain.
     """
     usage = staged(_usage(examples))
-    common = _overused(usage, max_terms)
+    common = _overused(usage)
     unexplained = _usage(examples.where(F.col("label") == 1), explained_by=common)
     usage = staged(unexplained.drop("zeros").join(usage.select("term", "zeros"), "term"))
-    return pa.concat_arrays([common, _overused(usage, max_terms - len(common))])
+    return pa.concat_arrays([common, _overused(usage)])[:max_terms]
 
 
 def _usage(examples: DataFrame, explained_by: pa.StringArray | None = None) -> DataFrame:
@@ -143,14 +143,14 @@ def _by_label(names: pa.StringArray, terms: np.ndarray, labels: np.ndarray, uses
     return pa.record_batch({"term": names, "ones": ones, "zeros": zeros, "holders": holders})
 
 
-def _overused(usage: DataFrame, max_terms: int) -> pa.StringArray:
+def _overused(usage: DataFrame) -> pa.StringArray:
     n_ones, n_zeros = usage.where(F.col("term") == _ANY_WORD).select("ones", "zeros").first() or (0, 0)
     if not (n_ones and n_zeros):
         return pa.array([], pa.string())
     ones, zeros = F.col("ones"), F.col("zeros")
     gain = _entropy(F.lit(n_ones), F.lit(n_zeros)) - _entropy(ones, zeros) - _entropy(n_ones - ones, n_zeros - zeros)
     telling = usage.where((2 * gain >= MIN_G) & (ones * n_zeros >= MIN_RATE_RATIO * zeros * n_ones))
-    return telling.orderBy(gain.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
+    return telling.orderBy(gain.desc(), "term").toArrow()["term"].combine_chunks()
 
 
 def _words(texts: pa.Array) -> Words:

@@ -19,9 +19,8 @@ from orderloom.llm.documents import boxed, broadcast, staged, unboxed
 from orderloom.llm.terms import TermSpace, telling_terms
 from orderloom.llm.texts import slices
 
-# These two bound the model, which is fitted on one machine and broadcast.
+# This bounds the model, which is fitted on one machine and broadcast.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
 
 NEIGHBOURS = 10
 THRESHOLD = 0.5
@@ -72,13 +71,13 @@ def fit_model(
     labels: DataFrame,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    max_terms: int | None = None,
 ) -> ToxicityModel:
     """Learn from `labels` of `doc_id` and `toxic`, of which up to `max_examples` are drawn by hash.
 
     Document frequencies are counted over all of `docs`. Null labels and labels of unknown documents
     are ignored. Copies of a text are one example, which is toxic if any of their labels says so.
-    Without a toxic example, every text scores 0.
+    Every telling term is kept unless `max_terms` is given. Without a toxic example, every text scores 0.
     """
     texts = boxed(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
     examples = staged(_draw_examples(texts, labels, max_examples))

@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -58,6 +59,13 @@ def test_blocks_that_cannot_compete_are_skipped(monkeypatch):
     assert read == [9]
 
 
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    rows = SparseRows(np.arange(20_000), np.ones(20_000), np.arange(20_001))
+    index = BlockMaxIndex(rows, 20_000)
+    assert index.search(rows.take(np.array([19_999])), 2)[0].tolist() == [[19_999, -1]]
+    assert len(pickle.dumps(index)) // len(rows) < 100
+
+
 def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, corpus, model):
     assert sorted(model.space.vocabulary.to_pylist()) == sorted(word + stem for word in INSULTS for stem in ("", "*"))
     counts = [Counter(word for word in (text or "").split() if word in INSULTS) for _, text in corpus]
@@ -92,6 +100,19 @@ def test_a_rare_language_is_learned_beside_a_common_one(spark):
     assert telling_terms(examples, 1).to_pylist() == ["zo"]
 
 
+def test_no_insult_is_lost_among_many(spark):
+    # 200 made-up insults give 1,400 terms with their stems. Only the second test finds the rare 'qy'.
+    insults = [f"{number:03d}zogvex" for number in range(200)]
+    filler = " ".join(["la"] * 30)
+    examples = [(f"{word} {word} {word}", 1) for word in insults] * 5
+    examples += [("qy qy", 1)] * 8 + [("qy", 0)] * 8 + [("", 0)] * 2000
+    docs = documents(spark, [(doc, f"{filler} {words}" + "." * doc) for doc, (words, _) in enumerate(examples)])
+    model = fit_model(docs, labels(spark, [(doc, label) for doc, (_, label) in enumerate(examples)]))
+    unseen = [(doc, f"{filler} {word} {word} {word}") for doc, word in enumerate(["la", *insults, "qy"])]
+    assert values(drop_toxic(documents(spark, unseen), model), "doc_id") == [0]
+    assert len(model.space.vocabulary) == 1401 and model.space.vocabulary[-1].as_py() == "qy"
+
+
 def test_one_text_alone_makes_no_term_telling(spark):
     rows = [("zog " * 500, 1), ("la la", 1), (None, 1), ("", 0), *[("la " * 500, 0)] * 100]
     assert telling_terms(literal_rows(spark, rows, "text string, label int"), 10).to_pylist() == []
