@@ -4,6 +4,7 @@ A page is a stream of words and tags. The streams of a host are concatenated and
 which brings together every window of tokens that repeats. Windows on many distinct pages are template,
 blocks that they mostly cover are removed, and the unique runs stay. Repetition cannot expose reader
 comments, rotating adverts or the menu of a host's only page, so what the markup calls such goes too.
+Each layout or language of a host may have a template of its own, so windows are also counted per layout.
 
 A large host is dealt into parts of bounded size. Copies of a page are spread like any other pages, and
 only the first part that has one counts it. A window on some share of all distinct pages has at least
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import or_zero
 from orderloom.llm import ragged
 from orderloom.llm.documents import staged
-from orderloom.llm.markup import Zone, split_page
+from orderloom.llm.markup import Zone, read_page
 from orderloom.llm.suffixes import sort_suffixes
 from orderloom.llm.texts import Words, slices, window_hashes
 from orderloom.operators.joins import lookup
@@ -39,13 +40,20 @@ _FEWEST_PAGES = 16
 # Taken off a share of some pages before it is rounded down, which gives the most pages that are below that share.
 _JUST_UNDER = 1e-9
 
+# Beside its own layout every page has this one, which stands for its whole host.
+_ANY_LAYOUT = 0
+
 _PART = ["host", "part"]
+_LAYOUT = ["host", "layout"]
 
 
 @dataclass(frozen=True)
 class TemplateRule:
     """A window of `window_tokens` is template if it is on `share` of a host's pages, and on two at least.
 
+    It is also template for one layout if it is on `share` of the host's pages of that layout, and on
+    `layout_pages` at least. Near copies share a layout, so a page that would lose most of its text this way keeps it.
+
     Articles quote and copy each other. So within a marked article it takes `article_share` and
     `article_pages`, and if most of the article would go, none of it does.
     """
@@ -54,6 +62,7 @@ class TemplateRule:
     share: float = 0.4
     article_share: float = 0.8
     article_pages: int = 5
+    layout_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), part_bytes: int = PART_BYTES) -> DataFrame:
@@ -76,25 +85,29 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), par
     dealt = lookup(given, large_hosts, ["host"], "left").fillna({"n_parts": 1})
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_parts")))
     page = f"page_id {given.schema['page_id'].dataType.simpleString()}, url string"
-    columns = f"{page}, host string, n_parts long, part long, digest binary, blocks array<string>, zones array<byte>"
-    # All four passes read this one shuffle.
+    contents = "digest binary, layout long, blocks array<string>, zones array<byte>"
+    columns = f"{page}, host string, n_parts long, part long, {contents}"
+    # All passes read this one shuffle.
     parts = dealt.mapInArrow(_split_pages, columns).repartition(*_PART).groupBy(_PART)
 
-    held = parts.applyInArrow(_list_contents, "host string, part long, digest binary")
-    counted = held.groupBy("host", "digest").agg(F.min("part").alias("part"))
+    held = parts.applyInArrow(_list_contents, "host string, part long, digest binary, layout long")
+    counted = _counted_pages(rule, held)
     nominated = parts.cogroup(counted.groupBy(_PART)).applyInArrow(
-        lambda part, own: _nominate(rule, part, own), "host string, n_parts long, window long, lead long"
+        lambda part, own: pa.concat_tables(_nominate(rule, part, rows) for rows in _by_layout(own)),
+        "host string, layout long, window long, lead long",
     )
-    asked = _to_every_part(_within_reach(rule, nominated, counted)).unionByName(counted, allowMissingColumns=True)
-    counts = parts.cogroup(asked.groupBy(_PART)).applyInArrow(
-        lambda part, own: _count(rule, part, own),
-        "host string, n_parts long, window long, holders long, pages long",
+    nominees = _to_their_parts(_within_reach(rule, nominated, counted), counted)
+    counts = parts.cogroup(nominees.unionByName(counted, allowMissingColumns=True).groupBy(_PART)).applyInArrow(
+        lambda part, asked: pa.concat_tables(_count(rule, part, rows) for rows in _by_layout(asked)),
+        "host string, layout long, window long, holders long, pages long",
     )
-    template = counts.groupBy("host", "n_parts", "window").agg(
+    template = counts.groupBy(*_LAYOUT, "window").agg(
         F.sum("holders").alias("holders"), (F.sum("holders") / F.sum("pages")).alias("share")
     )
-    template = _to_every_part(template.where(f"holders > 1 AND share >= {rule.share}"))
-    texts = parts.cogroup(template.groupBy(_PART)).applyInArrow(
+    fewest = F.when(F.col("layout") == _ANY_LAYOUT, 2).otherwise(rule.layout_pages)
+    template = template.where((F.col("holders") >= fewest) & (F.col("share") >= rule.share))
+    shown = held.withColumn("layout", F.explode(F.array(F.lit(_ANY_LAYOUT), "layout")))
+    texts = parts.cogroup(_to_their_parts(template, shown).groupBy(_PART)).applyInArrow(
         lambda part, windows: _extract(rule, part, windows),
         f"{page}, text string, n_template_blocks long, n_marked_blocks long",
     )
@@ -138,15 +151,33 @@ class _Stream:
 
 def _split_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (whole[part] for whole in batches for part in slices(whole["html"])):
-        blocks, zones = zip(*(split_page(page or "") for page in batch["html"].to_pylist()))
+        blocks, zones, layouts = zip(*(read_page(page or "") for page in batch["html"].to_pylist()))
         digests = pa.array([xxhash.xxh3_128_digest("\n".join(page).encode()) for page in blocks], pa.binary())
-        with_digest = batch.drop_columns("html").append_column("digest", digests)
-        with_blocks = with_digest.append_column("blocks", pa.array(blocks, pa.list_(pa.string())))
+        hashes = np.array([xxhash.xxh3_64_intdigest(layout.encode()) for layout in layouts], np.uint64).view(np.int64)
+        named = batch.drop_columns("html").append_column("digest", digests).append_column("layout", pa.array(hashes))
+        with_blocks = named.append_column("blocks", pa.array(blocks, pa.list_(pa.string())))
         yield with_blocks.append_column("zones", pa.array(zones, pa.list_(pa.int8())))
 
 
-def _to_every_part(by_host: DataFrame) -> DataFrame:
-    return by_host.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+def _counted_pages(rule: TemplateRule, held: DataFrame) -> DataFrame:
+    """The part that counts each distinct page: for its host, and again for a layout that could add to the template."""
+    distinct = held.groupBy("host", "digest").agg(F.min("part").alias("part"), F.min("layout").alias("layout"))
+    sizes = distinct.groupBy(_LAYOUT).agg(F.count("part").alias("pages"))
+    sizes = lookup(sizes, sizes.groupBy("host").agg(F.sum("pages").alias("host_pages")), ["host"])
+    own = F.when(F.col("pages").between(rule.layout_pages, F.col("host_pages") - 1), F.col("layout"))
+    layouts = F.array_compact(F.array(F.lit(_ANY_LAYOUT), own))
+    return lookup(distinct, sizes, _LAYOUT).select(*_PART, "digest", F.explode(layouts).alias("layout"))
+
+
+def _to_their_parts(windows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each window once for every part that has pages of its layout."""
+    places = pages.groupBy(_LAYOUT).agg(F.collect_set("part").alias("parts"))
+    return lookup(windows, places, _LAYOUT).select(*windows.columns, F.explode("parts").alias("part"))
+
+
+def _by_layout(rows: pa.Table) -> list[pa.Table]:
+    """The rows of each layout. No rows give one empty table."""
+    return [rows.filter(pc.equal(rows["layout"], layout)) for layout in rows["layout"].unique()] or [rows]
 
 
 def _one_of_each(pages: pa.Table, digests: pa.Array | pa.ChunkedArray) -> pa.Table:
@@ -154,7 +185,7 @@ def _one_of_each(pages: pa.Table, digests: pa.Array | pa.ChunkedArray) -> pa.Tab
 
 
 def _list_contents(part: pa.Table) -> pa.Table:
-    return _one_of_each(part.select([*_PART, "digest"]), part["digest"].unique())
+    return part.group_by([*_PART, "digest", "layout"], use_threads=False).aggregate([])
 
 
 def _within_reach(rule: TemplateRule, nominated: DataFrame, counted: DataFrame) -> DataFrame:
@@ -163,15 +194,15 @@ def _within_reach(rule: TemplateRule, nominated: DataFrame, counted: DataFrame)
     A part full of copies counts few pages and nominates all their windows. This keeps those from every other part.
     """
     unnoticed = (rule.share * F.col("count") - _JUST_UNDER).cast("long")
-    sizes = counted.groupBy(_PART).count()
-    totals = sizes.groupBy("host").agg(F.sum("count").alias("pages"), F.sum(unnoticed).alias("unnoticed"))
-    leads = nominated.groupBy("host", "n_parts", "window").agg(F.sum("lead").alias("lead"))
-    possible = lookup(leads, totals, ["host"]).where(f"(lead + unnoticed) / pages >= {rule.share}")
-    return possible.select("host", "n_parts", "window")
+    sizes = counted.groupBy(*_LAYOUT, "part").count()
+    totals = sizes.groupBy(_LAYOUT).agg(F.sum("count").alias("pages"), F.sum(unnoticed).alias("unnoticed"))
+    leads = nominated.groupBy(*_LAYOUT, "window").agg(F.sum("lead").alias("lead"))
+    possible = lookup(leads, totals, _LAYOUT).where(f"(lead + unnoticed) / pages >= {rule.share}")
+    return possible.select(*_LAYOUT, "window")
 
 
 def _nominate(rule: TemplateRule, part: pa.Table, counted: pa.Table) -> pa.Table:
-    """The windows that the part's suffix array finds on enough of the pages that it counts.
+    """The windows that the part's suffix array finds on enough of the pages that it counts for one layout.
 
     A window's `lead` is the number of its pages beyond those on which it could have gone unnoticed.
     """
@@ -187,7 +218,7 @@ def _nominate(rule: TemplateRule, part: pa.Table, counted: pa.Table) -> pa.Table
     holders = stream.holders(windows[order[ragged.ranges(starts, ends)]], classes, len(large))
     frequent = holders >= needed
     nominees = stream.hashes[windows[order[starts[frequent]]]]
-    named = part.select(["host", "n_parts"]).take(np.zeros_like(nominees)).append_column("window", pa.array(nominees))
+    named = counted.select(_LAYOUT).take(np.zeros_like(nominees)).append_column("window", pa.array(nominees))
     return named.append_column("lead", pa.array(holders[frequent] - unnoticed))
 
 
@@ -196,24 +227,46 @@ def _count(rule: TemplateRule, part: pa.Table, asked: pa.Table) -> pa.Table:
     pages, nominees = _one_of_each(part, asked["digest"].drop_null()), asked.filter(asked["window"].is_valid())
     stream = _Stream(pages, rule.window_tokens)
     holders = stream.holders(*stream.occurrences(nominees["window"]), len(nominees))
-    counted = nominees.select(["host", "n_parts", "window"]).append_column("holders", pa.array(holders))
+    counted = nominees.select([*_LAYOUT, "window"]).append_column("holders", pa.array(holders))
     return counted.append_column("pages", pa.array(np.full(len(nominees), len(pages))))
 
 
-def _extract(rule: TemplateRule, pages: pa.Table, template: pa.Table) -> pa.Table:
-    stream = _Stream(pages, rule.window_tokens)
+def _extract(rule: TemplateRule, part: pa.Table, template: pa.Table) -> pa.Table:
+    def of(layout: int | pa.Scalar) -> pa.Table:
+        return template.filter(pc.equal(template["layout"], layout))
+
+    has_own = pc.is_in(part["layout"], template["layout"].unique())
+    groups = [(pages, of(pages["layout"][0])) for pages in _by_layout(part.filter(has_own)) if len(pages)]
+    groups.append((part.filter(pc.invert(has_own)), template[:0]))
+    return pa.concat_tables(_main_texts(rule, pages, of(_ANY_LAYOUT), own) for pages, own in groups if len(pages))
+
+
+def _repeated(rule: TemplateRule, stream: _Stream, template: pa.Table) -> np.ndarray:
+    """Whether each block belongs to the template."""
     zones, offsets, page = stream.zones, stream.block_offsets, ragged.owners(stream.block_offsets)
     certain = template.filter((pc.field("share") >= rule.article_share) & (pc.field("holders") >= rule.article_pages))
     in_article, surely_repeated = zones == Zone.ARTICLE, stream.mostly_covered(certain["window"])
     article_tokens = stream.tokens.counts * in_article
     is_copy = 2 * ragged.sums(article_tokens * surely_repeated, offsets) > ragged.sums(article_tokens, offsets)
     repeated = np.where(in_article, surely_repeated & ~is_copy[page], stream.mostly_covered(template["window"]))
-    repeated &= zones != Zone.TAGS
+    return repeated & (zones != Zone.TAGS)
+
+
+def _main_texts(rule: TemplateRule, pages: pa.Table, of_host: pa.Table, of_layout: pa.Table) -> pa.Table:
+    stream = _Stream(pages, rule.window_tokens)
+    zones, offsets, page = stream.zones, stream.block_offsets, ragged.owners(stream.block_offsets)
+    repeated = _repeated(rule, stream, of_host)
 
     # Where a page marks its main text, everything outside the mark goes.
     best_zone = np.full(len(pages), Zone.PLAIN, zones.dtype)
     np.maximum.at(best_zone, page, zones * ~repeated)
     kept = ~repeated & (zones == best_zone[page])
+
+    if len(of_layout):
+        in_layout, kept_tokens = _repeated(rule, stream, of_layout), stream.tokens.counts * kept
+        is_near_copy = 2 * ragged.sums(kept_tokens * in_layout, offsets) > ragged.sums(kept_tokens, offsets)
+        repeated |= in_layout & ~is_near_copy[page]
+        kept &= ~repeated
     texts = ragged.to_arrow(stream.blocks.filter(kept).combine_chunks(), ragged.offsets_of(kept)[offsets])
     return pa.table(
         {

@@ -27,6 +27,10 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 
+# A page's layout is told by these elements, down to this depth within its body.
+_CONTAINERS = frozenset("article aside body div footer header html main nav section table".split())
+_LAYOUT_DEPTH = 2
+
 # What elements, ARIA roles, and the words of a class or id say about their content.
 _ZONE_OF_ELEMENT = {
     **dict.fromkeys("audio button canvas datalist object select svg template video".split(), Zone.HIDDEN),
@@ -59,6 +63,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _ARTICLE_START = re.compile(r"<article[\s>]", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+# In a class such as `post-4711`, the number names the page and not its layout.
+_SERIAL_NUMBER = re.compile(r"\d{2,}")
 
 
 class _Open(NamedTuple):
@@ -83,7 +89,13 @@ def split_page(page: str) -> tuple[list[str], list[Zone]]:
 
     Before each block, and after the last, stands one of zone `TAGS` that names the tags in between.
     """
+    return read_page(page)[:2]
+
+
+def read_page(page: str) -> tuple[list[str], list[Zone], str]:
+    """What `split_page` gives, and the page's layout: the names, classes and languages of its outer containers."""
     reader = _Reader(page)
+    layout = "\n".join(sorted(reader.containers))
     if reader.best_zone() < Zone.PLAIN and (article := _ARTICLE_START.search(page)):
         # A form around the whole page, or a menu that was never closed, has swallowed the article.
         reader = _Reader(page[article.start() :])
@@ -92,7 +104,7 @@ def split_page(page: str) -> tuple[list[str], list[Zone]]:
     for block in reader.blocks:
         texts += [block.tags_before, block.text]
         zones += [Zone.TAGS, Zone.TITLED if block.element.path in titled and block.zone >= Zone.PLAIN else block.zone]
-    return [*texts, " ".join(reader.tags)], [*zones, Zone.TAGS]
+    return [*texts, " ".join(reader.tags)], [*zones, Zone.TAGS], layout
 
 
 class _Reader:
@@ -100,6 +112,7 @@ class _Reader:
 
     def __init__(self, page: str):
         self.blocks: list[_Block] = []
+        self.containers: set[str] = set()
         self.paths: dict[tuple[int, str, str | None], int] = {}
         self.stack, self.open_counts = [_Open("", Zone.PLAIN, "", False, 0)], Counter()
         self.tags, self.texts, self.element, self.link_chars = [], [], self.stack[0], 0
@@ -161,6 +174,11 @@ class _Reader:
         outer = self.stack[-1]
         zone = _zone(name, values, outer.zone) if values or name in _ZONE_OF_ELEMENT else outer.zone
         path = self.paths.setdefault((outer.path, name, values.get("class")), len(self.paths) + 1)
+        if name in _CONTAINERS and outer.zone == Zone.PLAIN:
+            depth = len(self.stack) - self.open_counts["html"] - self.open_counts["body"]
+            if depth <= _LAYOUT_DEPTH:
+                classes = _SERIAL_NUMBER.sub("", values.get("class", ""))
+                self.containers.add(f"{depth} {name} {classes} {values.get('lang', '')}")
         self.stack.append(_Open(name, zone, name if is_block else outer.block, outer.in_link or "href" in values, path))
         self.open_counts[name] += 1
 

@@ -83,6 +83,25 @@ def test_copies_count_as_one_page_however_a_host_is_split(spark, no_broadcasts,
     assert values(found, "page_id", "text") == [(page, text) for page, (_, _, text) in enumerate(cases)]
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 1500])
+def test_each_layout_and_language_loses_its_own_template(spark, no_broadcasts, part_bytes):
+    rng, cases = random.Random(11), []
+    for host, frame in {"skins": '<div class="{} post-{}">', "languages": '<html lang="{}" id="{}"><body>'}.items():
+        # Each banner is on a third of its host's pages at most, and each quotation on a third of its layout's.
+        for name in ("en", "de", "fr"):
+            banner, quote = prose(rng, 10), prose(rng, 10)
+            for page in range(100, 130):
+                article = [prose(rng, 40), *[quote] * (page < 110)]
+                body = "".join(f"<p>{block}</p>" for block in [banner, *article])
+                cases.append((f"//{host}.example", frame.format(name, page) + body, " ".join(article)))
+    # Near copies with a layout to themselves keep their text.
+    copied = prose(rng, 40)
+    cases += [("//skins.example", f"<section><p>{copied}<p>{copy}", f"{copied} {copy}") for copy in range(12)]
+    given = pages(spark, [(page, url, markup) for page, (url, markup, _) in enumerate(cases)])
+    found = extract_main_text(given, part_bytes=part_bytes)
+    assert values(found, "page_id", "text") == [(page, text) for page, (_, _, text) in enumerate(cases)]
+
+
 def test_an_article_loses_a_constant_notice_but_not_its_copied_text(spark):
     rng = random.Random(7)
     own, copied = [prose(rng, 40) for _ in range(6)], prose(rng, 40)
