@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import having_key, lookup
+from orderloom.operators.sieve import Sieve
 from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import spooled
 
@@ -31,11 +32,20 @@ def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Finding them shuffles eight bytes per row, so costlier steps need only see the few that repeat.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    repeated = spooled(hashed.groupBy("_hash").count().where(F.col("count") > 1))
+    repeated = spooled(_repeated_hashes(rows, keys))
+    suspects, _ = Sieve(repeated.select("_hash")).split(rows.withColumn("_hash", F.xxhash64(*keys)), F.col("_hash"))
     largest = repeated.where(F.col("count") > COPIES_PER_BATCH).orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
     hot = F.col("_hash").isin([key["_hash"] for key in largest]) if largest else None
-    return having_key(hashed, repeated.select("_hash"), hot).drop("_hash")
+    return having_key(suspects, repeated.select("_hash"), hot).drop("_hash")
+
+
+def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur more than once, and those whose key surely does not. Only hashes are shuffled."""
+    return Sieve(_repeated_hashes(rows, keys).select("_hash")).split(rows, F.xxhash64(*keys))
+
+
+def _repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash")).count().where(F.col("count") > 1)
 
 
 def tally_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

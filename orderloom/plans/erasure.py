@@ -17,7 +17,8 @@ from orderloom.functions.contacts import digits_of, is_email, is_phone, tidy_ema
 from orderloom.gold.refresh import MARTS, Mart
 from orderloom.operators.concurrent import run_concurrently
 from orderloom.operators.joins import having_key, lookup
-from orderloom.silver.orders import cleanse, silver_table
+from orderloom.operators.sieve import Sieve
+from orderloom.silver.orders import cleanse_sifted, silver_table
 from orderloom.silver.quarantine import quarantine_table, rejected, surplus_copies
 from orderloom.sources import inputs
 from orderloom.sources.scratch import spooled
@@ -53,15 +54,25 @@ def customer_erasure(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def erase(tables: Mapping[str, Table], requests: DataFrame) -> None:
-    """Rewrite each table without the requesters' contacts. All are searched before the first one changes."""
+    """Rewrite each table without the requesters' contacts. All are searched before the first one changes.
+
+    Only rows that a sieve catches enter the exact joins, so no table is shuffled whole once the requesters
+    or their contacts are too many to broadcast.
+    """
     requesters = spooled(requests.select("customer_id").dropna().distinct())
     everyone = reduce(DataFrame.union, [table.read().select("customer_id", *PLACEHOLDERS) for table in tables.values()])
-    contacts = spooled(having_key(everyone, requesters).withColumns(_fingerprints()).drop(*everyone.columns).distinct())
-
-    def rewrite(table: Table) -> None:
-        table.replace(table.gathered(_erased(table.read(), requesters, contacts)), **table.notes())
-
-    run_concurrently(requests.sparkSession, *[partial(rewrite, table) for table in tables.values()])
+    account, traces = F.xxhash64("customer_id"), _traces()
+    accounts = requesters.select(account)
+    suspects, _ = Sieve(accounts).split(everyone, account)
+    valid_traces = {f"{name}_trace": F.when(F.isnotnull(f"{name}_hash"), trace) for name, trace in traces.items()}
+    theirs = having_key(suspects, requesters).withColumns(_fingerprints()).withColumns(valid_traces)
+    contacts = spooled(theirs.drop(*everyone.columns).distinct())
+    wanted = Sieve(reduce(DataFrame.union, [contacts.select(name) for name in valid_traces], accounts))
+
+    # One table at a time, since each rewrite builds several broadcasts.
+    for table in tables.values():
+        caught, untouched = wanted.split(table.read(), account, *traces.values())
+        table.replace(table.gathered(untouched.unionByName(_erased(caught, requesters, contacts))), **table.notes())
 
 
 def _fingerprints() -> dict[str, Column]:
@@ -73,6 +84,11 @@ def _fingerprints() -> dict[str, Column]:
     }
 
 
+def _traces() -> dict[str, Column]:
+    """What contacts are sifted by: cheaper than the fingerprints, and equal whenever those are."""
+    return {"email": F.xxhash64(tidy_email(F.col("email"))), "phone": F.xxhash64(digits_of(F.col("phone")))}
+
+
 def _erased(rows: DataFrame, requesters: DataFrame, contacts: DataFrame) -> DataFrame:
     asked = requesters.withColumn("asked", F.lit(True))
     marked = lookup(rows.withColumns(_fingerprints()), asked, ["customer_id"], "left")
@@ -94,7 +110,7 @@ def _stored_tables(warehouse: Warehouse, source_dir: str) -> dict[str, Table]:
     raw = inputs.checked_export(warehouse.spark, source_dir)
     contents = {
         "bronze_orders": (bronze_table(warehouse), raw),
-        "silver_orders": (silver_table(warehouse), cleanse(raw)),
+        "silver_orders": (silver_table(warehouse), cleanse_sifted(raw)),
         "silver_quarantine": (quarantine_table(warehouse), rejected(raw).unionByName(surplus_copies(raw))),
         "order_history": copy_of(SILVER, inputs.ORDER_HISTORY),
         "order_feed": copy_of(BRONZE, inputs.ORDER_FEED),
@@ -106,8 +122,9 @@ def _stored_tables(warehouse: Warehouse, source_dir: str) -> dict[str, Table]:
 
 def _mart_totals(tables: Mapping[str, Table]) -> list[tuple]:
     """The row count and control total of each mart, over cleansed bronze, silver and the history together."""
-    sources = [cleanse(tables["bronze_orders"].read()), tables["silver_orders"].read(), tables["order_history"].read()]
-    orders = spooled(reduce(DataFrame.unionByName, sources).drop(*PLACEHOLDERS))
+    cleansed = spooled(cleanse_sifted(tables["bronze_orders"].read()).drop(*PLACEHOLDERS))
+    stored = [tables[name].read().drop(*PLACEHOLDERS) for name in ("silver_orders", "order_history")]
+    orders = reduce(DataFrame.unionByName, stored, cleansed)
 
     def totals(mart: Mart) -> tuple:
         return tuple(mart.build(orders).agg(F.count("*"), F.sum(mart.control_column)).first())

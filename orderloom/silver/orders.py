@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.cleansing import audit_columns, cleansed_columns, is_admitted
-from orderloom.operators.duplicates import one_per_key
+from orderloom.operators.duplicates import one_per_key, split_by_repeats
 from orderloom.schemas import ORDER_KEY
 from orderloom.sources import inputs
 from orderloom.sources.tables import BY_ORDER_MONTH, Table
@@ -46,6 +46,15 @@ def cleanse(raw: DataFrame) -> DataFrame:
     return as_silver(one_per_key(raw.where(is_admitted()), ORDER_KEY))
 
 
+def cleanse_sifted(raw: DataFrame) -> DataFrame:
+    """The rows of `cleanse`, for which only orders that may have a copy are shuffled.
+
+    In return `raw` is read three times, the first at once, so it should be a stored table.
+    """
+    suspects, single = split_by_repeats(raw, ORDER_KEY)
+    return cleanse(suspects).unionByName(as_silver(single.where(is_admitted())))
+
+
 def as_silver(admitted: DataFrame) -> DataFrame:
     """The seventeen silver columns of raw orders that passed the checks."""
     return admitted.select(*cleansed_columns().values()).withColumns(audit_columns())

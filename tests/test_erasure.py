@@ -1,10 +1,12 @@
 """Forgetting customers. All names and contacts are made up."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from orderloom.plans import customer_erasure
+from orderloom.session import temporary_setting
 from tests.comparing import values
 from tests.rows import NOON, message, raw_order, silver_order, write_tables
 
@@ -39,6 +41,30 @@ def test_contacts_go_wherever_they_stand_and_from_every_file(spark, warehouse, t
     assert not [secret for secret in ("ann@", "ANN@", "Ann Example", "000000001", "000000007") if secret in stored]
 
 
+def shuffled_bytes(spark) -> int:
+    """What the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_unaffected_rows_are_not_shuffled_when_the_requests_are_too_many_to_broadcast(spark, warehouse, tmp_path):
+    # Emails so long and random that one shuffle of their rows would outweigh all other shuffles.
+    draw = random.Random(1)
+    emails = [f"{draw.randbytes(2000).hex()}@shop.example" for _ in range(500)]
+    others = [raw_order(customer_id="bob", email=email, phone=BOB["phone"]) for email in emails]
+    source_dir = write_tables(
+        tmp_path / "source",
+        raw_orders=[raw_order("A"), raw_order("A"), raw_order("B", customer_id="guest"), *others],
+        erasure_requests=[{"customer_id": "ann", "requested_at": NOON}],
+    )
+    before = shuffled_bytes(spark)
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        stored = customer_erasure(spark, source_dir, warehouse.location)
+    assert shuffled_bytes(spark) - before < sum(map(len, emails)) / 10
+    assert values(stored, "email") == sorted(2 * [*emails, NO_EMAIL, NO_EMAIL, NO_EMAIL])
+
+
 def test_a_table_discards_only_what_it_wrote_itself(spark, warehouse):
     warehouse.table("silver", "numbers").replace(spark.range(1))
     table = warehouse.table("silver", "numbers")
