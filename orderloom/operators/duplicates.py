@@ -27,21 +27,35 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], C
     return picked.select([name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
-def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_repeated_key(rows: DataFrame, keys: Sequence[str], repeated: DataFrame | None = None) -> DataFrame:
     """All rows whose key occurs more than once, and the rare other one whose key has the same hash.
 
     Finding them shuffles eight bytes per row, so costlier steps need only see the few that repeat.
+    A caller that has the result of `find_repeats` passes it as `repeated`.
     """
-    repeated = spooled(_repeated_hashes(rows, keys))
+    if repeated is None:
+        repeated = find_repeats(rows, keys)
     suspects, _ = Sieve(repeated.select("_hash")).split(rows.withColumn("_hash", F.xxhash64(*keys)), F.col("_hash"))
     largest = repeated.where(F.col("count") > COPIES_PER_BATCH).orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
     hot = F.col("_hash").isin([key["_hash"] for key in largest]) if largest else None
     return having_key(suspects, repeated.select("_hash"), hot).drop("_hash")
 
 
-def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may occur more than once, and those whose key surely does not. Only hashes are shuffled."""
-    return Sieve(_repeated_hashes(rows, keys).select("_hash")).split(rows, F.xxhash64(*keys))
+def split_by_repeats(
+    rows: DataFrame, keys: Sequence[str], repeated: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur more than once, and those whose key surely does not. Only hashes are shuffled.
+
+    A caller that has the result of `find_repeats` passes it as `repeated`.
+    """
+    if repeated is None:
+        repeated = _repeated_hashes(rows, keys)
+    return Sieve(repeated.select("_hash")).split(rows, F.xxhash64(*keys))
+
+
+def find_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash and count of each key that occurs more than once, spooled so that several steps can share them."""
+    return spooled(_repeated_hashes(rows, keys))
 
 
 def _repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

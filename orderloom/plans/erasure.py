@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from orderloom.bronze.export import bronze_table
 from orderloom.functions.contacts import digits_of, is_email, is_phone, tidy_email
+from orderloom.functions.orders import is_sale
 from orderloom.gold.refresh import MARTS, Mart
 from orderloom.operators.concurrent import run_concurrently
+from orderloom.operators.duplicates import find_repeats
 from orderloom.operators.joins import having_key, lookup
 from orderloom.operators.sieve import Sieve
+from orderloom.schemas import ORDER_KEY
 from orderloom.silver.orders import cleanse_sifted, silver_table
 from orderloom.silver.quarantine import quarantine_table, rejected, surplus_copies
 from orderloom.sources import inputs
@@ -29,6 +32,16 @@ ERASED = "erased"
 PLACEHOLDERS = {"email": "erased@erased.invalid", "phone": "000000000000"}
 SHOWN_COLUMNS = ("order_id", "customer_id", "amount", "full_name", "email", "phone")
 
+# Marts whose row count and control total follow from the amounts summed by status, refund flag and this column.
+SUBTOTAL_COLUMNS = {
+    "daily_sales": "order_date",
+    "monthly_trend": "order_date",
+    "status_summary": "order_date",
+    "product_performance": "product_name",
+    "city_performance": "city",
+    "payment_analysis": "payment_method",
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -38,9 +51,9 @@ def customer_erasure(spark: SparkSession, source_dir: str, output_dir: str | Non
     The unerased files that this run wrote are deleted. Those of earlier runs are named in a warning.
     """
     tables = _stored_tables(Warehouse(spark, output_dir), source_dir)
-    totals = _mart_totals(tables)
+    totals = _mart_totals(_orders_before(tables))
     erase(tables, inputs.read_declared(spark, source_dir, inputs.ERASURE_REQUESTS))
-    if _mart_totals(tables) != totals:
+    if _mart_totals(_orders_after(tables)) != totals:
         raise ValueError("erasing contacts has changed the marts; the versions before it are kept")
     for table in tables.values():
         table.discard_own_retired()
@@ -68,11 +81,12 @@ def erase(tables: Mapping[str, Table], requests: DataFrame) -> None:
     theirs = having_key(suspects, requesters).withColumns(_fingerprints()).withColumns(valid_traces)
     contacts = spooled(theirs.drop(*everyone.columns).distinct())
     wanted = Sieve(reduce(DataFrame.union, [contacts.select(name) for name in valid_traces], accounts))
+    listed = {name: spooled(contacts.select(f"{name}_hash").dropna().distinct()) for name in PLACEHOLDERS}
 
     # One table at a time, since each rewrite builds several broadcasts.
     for table in tables.values():
         caught, untouched = wanted.split(table.read(), account, *traces.values())
-        table.replace(table.gathered(untouched.unionByName(_erased(caught, requesters, contacts))), **table.notes())
+        table.replace(table.gathered(untouched.unionByName(_erased(caught, requesters, listed))), **table.notes())
 
 
 def _fingerprints() -> dict[str, Column]:
@@ -89,7 +103,7 @@ def _traces() -> dict[str, Column]:
     return {"email": F.xxhash64(tidy_email(F.col("email"))), "phone": F.xxhash64(digits_of(F.col("phone")))}
 
 
-def _erased(rows: DataFrame, requesters: DataFrame, contacts: DataFrame) -> DataFrame:
+def _erased(rows: DataFrame, requesters: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:
     asked = requesters.withColumn("asked", F.lit(True))
     marked = lookup(rows.withColumns(_fingerprints()), asked, ["customer_id"], "left")
     blanked = {
@@ -97,8 +111,7 @@ def _erased(rows: DataFrame, requesters: DataFrame, contacts: DataFrame) -> Data
         for name in {"full_name", *PLACEHOLDERS}.intersection(rows.columns)
     }
     for name, placeholder in PLACEHOLDERS.items():
-        listed = contacts.select(f"{name}_hash", F.lit(placeholder).alias(f"new_{name}")).dropna().distinct()
-        marked = lookup(marked, listed, [f"{name}_hash"], "left")
+        marked = lookup(marked, listed[name].withColumn(f"new_{name}", F.lit(placeholder)), [f"{name}_hash"], "left")
         blanked[name] = F.coalesce(f"new_{name}", blanked[name])
     return marked.withColumns(blanked).select(rows.columns)
 
@@ -108,10 +121,11 @@ def _stored_tables(warehouse: Warehouse, source_dir: str) -> dict[str, Table]:
         return warehouse.table(layer, name), inputs.read_checked(warehouse.spark, source_dir, name)
 
     raw = inputs.checked_export(warehouse.spark, source_dir)
+    repeated = find_repeats(raw, ORDER_KEY)
     contents = {
         "bronze_orders": (bronze_table(warehouse), raw),
-        "silver_orders": (silver_table(warehouse), cleanse_sifted(raw)),
-        "silver_quarantine": (quarantine_table(warehouse), rejected(raw).unionByName(surplus_copies(raw))),
+        "silver_orders": (silver_table(warehouse), cleanse_sifted(raw, repeated)),
+        "silver_quarantine": (quarantine_table(warehouse), rejected(raw).unionByName(surplus_copies(raw, repeated))),
         "order_history": copy_of(SILVER, inputs.ORDER_HISTORY),
         "order_feed": copy_of(BRONZE, inputs.ORDER_FEED),
         "customer_signups": copy_of(BRONZE, inputs.CUSTOMER_SIGNUPS),
@@ -120,13 +134,40 @@ def _stored_tables(warehouse: Warehouse, source_dir: str) -> dict[str, Table]:
     return {name: table for name, (table, _) in contents.items()}
 
 
-def _mart_totals(tables: Mapping[str, Table]) -> list[tuple]:
-    """The row count and control total of each mart, over cleansed bronze, silver and the history together."""
+def _orders_before(tables: Mapping[str, Table]) -> DataFrame:
+    """Cleansed bronze, silver and the history together. Silver was just made from bronze, so it stands for both."""
+    twice = tables["silver_orders"].read().withColumn("layer", F.explode(F.lit([BRONZE, SILVER]))).drop("layer")
+    return twice.unionByName(tables["order_history"].read()).drop(*PLACEHOLDERS)
+
+
+def _orders_after(tables: Mapping[str, Table]) -> DataFrame:
+    """The same three, with bronze cleansed anew: its placeholders must admit the orders that its contacts did."""
     cleansed = spooled(cleanse_sifted(tables["bronze_orders"].read()).drop(*PLACEHOLDERS))
     stored = [tables[name].read().drop(*PLACEHOLDERS) for name in ("silver_orders", "order_history")]
-    orders = reduce(DataFrame.unionByName, stored, cleansed)
+    return reduce(DataFrame.unionByName, stored, cleansed)
+
+
+def _mart_totals(orders: DataFrame) -> list[tuple]:
+    """The row count and control total of each mart. Only marts that count orders or follow customers read them all."""
+    subtotals = _subtotals(orders)
 
     def totals(mart: Mart) -> tuple:
-        return tuple(mart.build(orders).agg(F.count("*"), F.sum(mart.control_column)).first())
+        built = mart.build(subtotals.get(mart.name, orders))
+        return tuple(built.agg(F.count("*"), F.sum(mart.control_column)).first())
 
     return run_concurrently(orders.sparkSession, *[partial(totals, mart) for mart in MARTS])
+
+
+def _subtotals(orders: DataFrame) -> dict[str, DataFrame]:
+    """For each mart in `SUBTOTAL_COLUMNS`, a few rows that give it the same totals as the orders. One scan makes all.
+
+    Columns that its totals do not depend on are null, so the rows are no good for a mart's other figures.
+    """
+    shared, columns = ["status", "is_refund"], sorted(set(SUBTOTAL_COLUMNS.values()))
+    # Orders that are no sale count by their status alone.
+    keyed = orders.withColumns({column: F.when(is_sale(), F.col(column)) for column in columns})
+    grouped = keyed.groupingSets([[*shared, column] for column in columns], *shared, *columns)
+    flags = [(F.grouping(column) == 0).alias(f"by_{column}") for column in columns]
+    sums = spooled(grouped.agg(F.sum("amount").alias("amount"), *flags))
+    unused = {name: F.lit(None).cast(kind) for name, kind in orders.dtypes if name not in sums.columns}
+    return {mart: sums.where(f"by_{column}").withColumns(unused) for mart, column in SUBTOTAL_COLUMNS.items()}

@@ -46,12 +46,13 @@ def cleanse(raw: DataFrame) -> DataFrame:
     return as_silver(one_per_key(raw.where(is_admitted()), ORDER_KEY))
 
 
-def cleanse_sifted(raw: DataFrame) -> DataFrame:
+def cleanse_sifted(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """The rows of `cleanse`, for which only orders that may have a copy are shuffled.
 
     In return `raw` is read three times, the first at once, so it should be a stored table.
+    Passing its `find_repeats` by `ORDER_KEY` as `repeated` saves that first reading.
     """
-    suspects, single = split_by_repeats(raw, ORDER_KEY)
+    suspects, single = split_by_repeats(raw, ORDER_KEY, repeated)
     return cleanse(suspects).unionByName(as_silver(single.where(is_admitted())))
 
 

@@ -42,9 +42,12 @@ def cleanse_with_quarantine(raw: DataFrame, warehouse: AnyWarehouse) -> None:
     )
 
 
-def surplus_copies(raw: DataFrame) -> DataFrame:
-    """The rows that pass all checks and are dropped because another row of their order is kept."""
-    tallied = tally_copies(with_repeated_key(raw, ORDER_KEY).where(is_admitted()), ORDER_KEY)
+def surplus_copies(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The rows that pass all checks and are dropped because another row of their order is kept.
+
+    Passing the `find_repeats` of `raw` by `ORDER_KEY` as `repeated` saves one reading of it.
+    """
+    tallied = tally_copies(with_repeated_key(raw, ORDER_KEY, repeated).where(is_admitted()), ORDER_KEY)
     return repeat_rows(tallied, "surplus").withColumn("reject_reason", F.lit(DUPLICATE))
 
 

@@ -4,11 +4,16 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from orderloom.plans import customer_erasure
+from orderloom.gold.refresh import MARTS
+from orderloom.plans import customer_erasure, erasure
 from orderloom.session import temporary_setting
+from orderloom.sources import inputs
 from tests.comparing import values
-from tests.rows import NOON, message, raw_order, silver_order, write_tables
+from tests.counters import counted
+from tests.rows import NOON, history, message, raw_order, silver_order, write_tables
 
 NO_EMAIL, NO_PHONE = "erased@erased.invalid", "000000000000"
 BOB = {"email": "bob@shop.example", "phone": "+999000000002"}
@@ -65,6 +70,42 @@ def test_unaffected_rows_are_not_shuffled_when_the_requests_are_too_many_to_broa
     assert values(stored, "email") == sorted(2 * [*emails, NO_EMAIL, NO_EMAIL, NO_EMAIL])
 
 
+def test_the_orders_are_not_read_anew_for_every_mart(spark, warehouse, tmp_path):
+    others = [raw_order(customer_id="bob", **BOB) for _ in range(1000)]
+    odd = [*[raw_order("A", customer_id=None)] * 3, *[raw_order(None, email="", phone=None)] * 2]
+    source_dir = write_tables(
+        tmp_path / "source", raw_orders=odd + others, erasure_requests=[{"customer_id": "ann", "requested_at": NOON}]
+    )
+    with counted(spark) as work:
+        stored = customer_erasure(spark, source_dir, warehouse.location)
+    # Storing takes six passes, erasing bronze and silver six, and the two checks five and thirteen.
+    assert work.rows_read < 31 * len(others)
+    assert values(stored.where("email != 'bob@shop.example'"), "table_name", "order_id", "email") == [
+        *[("bronze_orders", None, "erased")] * 2,
+        *[("bronze_orders", "A", "ann@shop.example")] * 3,
+        ("silver_orders", "A", "ann@shop.example"),
+        *[("silver_quarantine", None, "erased")] * 2,
+        *[("silver_quarantine", "A", "ann@shop.example")] * 2,
+    ]
+
+
+def test_the_checked_totals_are_those_of_the_marts_built_in_full(spark, any_shop):
+    orders = inputs.order_history(spark, any_shop)
+    if not orders.isEmpty():
+        orders = orders.union(history(*[silver_order() | {name: None} for name in orders.columns]))
+    full = [tuple(mart.build(orders).agg(F.count("*"), F.sum(mart.control_column)).first()) for mart in MARTS]
+    assert erasure._mart_totals(orders) == full
+
+
+def test_a_placeholder_that_cleansing_rejects_stops_the_job(spark, warehouse, tmp_path, monkeypatch):
+    source_dir = write_tables(
+        tmp_path / "source", raw_orders=[raw_order()], erasure_requests=[{"customer_id": "ann", "requested_at": NOON}]
+    )
+    monkeypatch.setitem(erasure.PLACEHOLDERS, "phone", "none")
+    with pytest.raises(ValueError, match="changed the marts"):
+        customer_erasure(spark, source_dir, warehouse.location)
+
+
 def test_a_table_discards_only_what_it_wrote_itself(spark, warehouse):
     warehouse.table("silver", "numbers").replace(spark.range(1))
     table = warehouse.table("silver", "numbers")
