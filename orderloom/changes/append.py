silver_append_new_orders: sift rows before matching them

Symptom: silver_append_new_orders shuffled 466 MB to load 62 MB of input.
Evidence: Duplicate removal moved the whole export (167 MB) although few keys repeat, and the lookup of 11,498 late orders moved 642,000 stored keys twice (22 MB).
Fix: A Bloom filter of capped size now lets only rows whose key may have a match into these two steps; the other new rows go straight to being filed by month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 919 s, shuffle 4.78 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.48 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3716 -> 3149 s, shuffle 28.96 -> 17.08 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 8.87 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 1033 -> 1002 s, shuffle 4.72 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.47 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 369 -> 252 MB.

@@ -7,8 +7,9 @@ from orderloom.functions.cleansing import is_admitted
 from orderloom.functions.dates import label_of_month_number, month_number, read_order_date
 from orderloom.functions.numbers import or_zero
 from orderloom.functions.orders import latest_order_date
-from orderloom.operators.duplicates import one_per_key
+from orderloom.operators.duplicates import one_per_key, split_by_repeats
 from orderloom.operators.joins import having_key
+from orderloom.operators.sieve import Sieve
 from orderloom.schemas import ORDER_KEY
 from orderloom.silver.orders import as_silver, monthly_silver_table
 from orderloom.sources import inputs
@@ -16,6 +17,9 @@ from orderloom.sources.scratch import spooled
 from orderloom.sources.tables import Table
 from orderloom.sources.warehouse import Warehouse
 
+# Among the rows of one order, the least standing wins.
+STORED, ADMITTED, REJECTED = range(3)
+
 
 def silver_append_new_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the export's orders that silver lacks, each under its own month, and report on every month."""
@@ -26,14 +30,18 @@ def silver_append_new_orders(spark: SparkSession, source_dir: str, output_dir: s
 def append_new_orders(raw: DataFrame, table: Table) -> DataFrame:
     """Cleanse and append the raw orders whose id, customer and date are not stored, and report by month.
 
-    A stored order enters duplicate removal as a bare key that beats its copies in the export. So one
-    shuffle of the export does both, and a second gathers each month into few files.
+    A stored order enters duplicate removal as a bare key that beats its copies in the export. Only rows
+    whose key may repeat are shuffled for that. The others move once, to gather each month into few files.
+    `raw` is read four times, twice of them in full, so it should be a stored table.
     """
-    before, admitted = table.read(), raw.where(is_admitted())
-    skipped = spooled(_stored_already(admitted, table))
-    blockers = skipped.select(F.lit(False), "order_id", "customer_id", "date_text").toDF("is_new", *ORDER_KEY)
-    rivals = blockers.unionByName(admitted.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    table.append(table.gathered(as_silver(one_per_key(rivals, ORDER_KEY).where("is_new"))))
+    before = table.read()
+    skipped = spooled(_stored_already(raw.where(is_admitted()), table))
+    blockers = skipped.select(F.lit(STORED), "order_id", "customer_id", "date_text").toDF("standing", *ORDER_KEY)
+    # Bad rows are ranked and not dropped, so that the search for repeats needs only the key columns.
+    exported = raw.withColumn("standing", F.when(is_admitted(), ADMITTED).otherwise(REJECTED))
+    rivals, single = split_by_repeats(blockers.unionByName(exported, allowMissingColumns=True), ORDER_KEY)
+    new = one_per_key(rivals, ORDER_KEY).unionByName(single).where(F.col("standing") == ADMITTED)
+    table.append(table.gathered(as_silver(new)))
     return _load_report(before, skipped, table.read())
 
 
@@ -41,11 +49,14 @@ def _stored_already(admitted: DataFrame, table: Table) -> DataFrame:
     """The key and raw `date_text` of each offered order that is stored.
 
     Orders dated after the table's last day cannot be, and only the months of the others are searched.
+    A sieve keeps the stored keys that nobody offers out of the join.
     """
     text = F.col("order_date")
     keys = admitted.select(*ORDER_KEY).withColumns({"date_text": text, "order_date": read_order_date(text)})
     offered = spooled(keys.where(F.col("order_date") <= latest_order_date(table.read())).distinct())
-    return having_key(offered, table.read(table.partitions_of(offered)).select(*ORDER_KEY).distinct())
+    stored, key_hash = table.read(table.partitions_of(offered)).select(*ORDER_KEY), F.xxhash64(*ORDER_KEY)
+    suspects, _ = Sieve(offered.select(key_hash)).split(stored, key_hash)
+    return having_key(offered, suspects.distinct())
 
 
 def _load_report(before: DataFrame, skipped: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Merges and appends: who wins, what is left alone, and that repeating one changes nothing."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -11,9 +12,16 @@ from orderloom.session import temporary_setting
 from orderloom.silver.orders import monthly_silver_table, silver_table
 from orderloom.sources import inputs
 from tests.comparing import assert_same_table, values
+from tests.counters import counted
 from tests.rows import export, feed, history, message, raw_order, silver_order
 
 
+def bulky_names(count: int) -> list[str]:
+    """Product names made up so long and random that a shuffle of their rows outweighs all other shuffles."""
+    draw = random.Random(1)
+    return [draw.randbytes(2000).hex() for _ in range(count)]
+
+
 def test_latest_usable_message_wins_and_other_months_keep_their_files(warehouse):
     twice = silver_order("twice", "2024-02-01")
     stored = history(silver_order("quiet"), twice, twice, silver_order("gone", "2024-03-01"))
@@ -56,6 +64,43 @@ def test_append_skips_stored_orders_and_rewrites_no_file(warehouse):
     assert stored_folders < set(table.folders())
 
 
+def test_append_bears_with_null_keys_copies_bad_rows_and_an_empty_export(warehouse):
+    stored = [silver_order("held", customer_id=None)] * 2 + [silver_order("spoilt"), silver_order("")]
+    table = monthly_silver_table(warehouse, history(*stored))
+    assert values(append_new_orders(export(), table)) == [("2024-01", 4, 0, 0, 4, 400)]
+    # The broken contacts and dates are made up.
+    raw = export(
+        *[raw_order("held", customer_id=None, order_date=day) for day in ("2024-01-15", "2024-01-15", "2024/01/15")],
+        raw_order("held", customer_id="", order_date="2024-01-15", amount=1),
+        raw_order("spoilt", order_date="2024-01-15", phone=None),
+        raw_order("", order_date="2024-01-15"),
+        raw_order("copied", customer_id=None, amount=2, email="none"),
+        *[raw_order("copied", customer_id=None, amount=amount) for amount in (4, 3, 3)],
+        *[raw_order(None), raw_order("undated", order_date=None)] * 2,
+        raw_order("misdated", order_date="soon"),
+        {},
+    )
+    assert values(append_new_orders(raw, table)) == [("2024-01", 4, 1, 3, 5, 401), ("2025-01", 0, 1, 0, 1, 3)]
+    assert values(table.read().where("amount < 100"), "order_id", "amount") == [("copied", 3), ("held", 1)]
+
+
+def test_append_shuffles_an_order_without_a_copy_only_once(spark, warehouse):
+    names = bulky_names(300)
+    table = monthly_silver_table(warehouse, history(silver_order()))
+    with counted(spark) as work:
+        report = append_new_orders(export(*[raw_order(product_name=name) for name in names]), table)
+    assert work.bytes_shuffled < 1.3 * sum(map(len, names))
+    assert values(report, "rows_added") == [0, 300]
+
+
+def test_append_shuffles_no_stored_key_that_is_not_offered(spark, warehouse):
+    table = monthly_silver_table(warehouse, history(*[silver_order(str(number)) for number in range(1000)]))
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), counted(spark) as work:
+        report = append_new_orders(export(raw_order("7", order_date="2024-01-15")), table)
+    assert work.rows_shuffled < 100
+    assert values(report, "rows_added", "rows_skipped") == [(0, 1)]
+
+
 def test_a_load_writes_one_file_per_small_month_however_many_tasks_it_has(spark, warehouse):
     days = [f"2024-{1 + number % 4:02d}-10" for number in range(120)]
     with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
