silver_change_log: shuffle whole rows only for matched ids

Symptom: silver_change_log shuffled 194 MB to compare 44 MB of input.
Evidence: All 1,156,900 stored rows (126 MB) and all new rows (18 MB) were shuffled in full, though only 33,338 stored ids had a change to be compared with.
Fix: A Bloom filter of the matched ids, capped in size, drops the other rows before those shuffles; the exact joins and the salting of hot ids stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 506 s, shuffle 1.99 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 172 MB; at 6 GB of input CPU 1570 -> 1321 s, shuffle 12.09 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.70 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 565 -> 456 s, shuffle 1.87 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -9,6 +9,7 @@ from orderloom.functions.messages import MESSAGE_ORDER, is_delete
 from orderloom.operators.concurrent import run_concurrently
 from orderloom.operators.duplicates import one_per_key
 from orderloom.operators.joins import is_hot_key, lookup
+from orderloom.operators.sieve import Sieve
 from orderloom.operators.upsert import Upsert
 from orderloom.silver.orders import as_silver, monthly_silver_table
 from orderloom.sources import inputs
@@ -52,14 +53,16 @@ def change_log(stored: DataFrame, change: Upsert) -> DataFrame:
     """One row per order id whose rows the change adds, removes or alters, audit columns aside.
 
     The merged table is never built. Ids are matched first, and only the stored rows that go are
-    then compared with their successors.
+    then compared with their successors. A sieve of those ids keeps all other rows out of the shuffles for that.
     """
     compared = [name for name in schemas.ORDER_COLUMNS if name != "order_id"]
-    new_rows = change.rows.select("order_id", F.struct(*compared).alias("new"))
-    stored_ids = change.displaced(stored.select("order_id")).distinct()
-    successors = spooled(stored_ids.join(new_rows, "order_id", "left"))
+    stored_ids, id_hash = spooled(change.displaced(stored.select("order_id")).distinct()), F.xxhash64("order_id")
+    matched = Sieve(stored_ids.select(id_hash))
+    old_rows, _ = matched.split(stored, id_hash)
+    new_rows, _ = matched.split(change.rows.select("order_id", F.struct(*compared).alias("new")), id_hash)
+    successors = stored_ids.join(new_rows, "order_id", "left")
     differences = [(F.col("new").isNotNull() & ~F.col(c).eqNullSafe(F.col("new")[c])).alias(c) for c in compared]
-    going = lookup(stored, successors, ["order_id"], hot=change.hot).select(
+    going = lookup(old_rows, successors, ["order_id"], hot=change.hot).select(
         "order_id", F.lit(True).alias("is_old"), (-F.col("amount").cast("long")).alias("delta"), *differences
     )
     coming = change.rows.select("order_id", F.lit(True).alias("is_new"), F.col("amount").alias("delta"))

@@ -50,6 +50,44 @@ def test_change_log_ignores_a_message_that_changes_nothing():
     ]
 
 
+def test_change_log_bears_with_null_ids_null_values_copies_and_empty_tables():
+    day = "2025-01-15"
+    stored = history(
+        *[silver_order(order_id, day) for order_id in (None, "", "quiet", "gone", "gone", "reused")],
+        silver_order("reused", day, customer_id="bob", amount=None),
+        *[silver_order(order_id, day, product_name=None) for order_id in ("still null", "named")],
+    )
+    messages = feed(
+        message(None, amount=1),
+        message(None, "delete"),
+        message("", customer_id=None),
+        *[message("gone", "delete"), message("fresh", amount=None)] * 2,
+        message("never stored", "delete"),
+        message("reused"),
+        message("still null", product_name=None),
+        message("named"),
+    )
+    assert values(change_log(stored, feed_upsert(messages, stored))) == [
+        ("", "changed", 1, 1, 0, "customer_id"),
+        ("fresh", "added", 0, 1, 0, ""),
+        ("gone", "removed", 2, 0, -200, ""),
+        ("named", "changed", 1, 1, 0, "product_name"),
+        ("reused", "changed", 2, 1, 0, "customer_id,amount"),
+    ]
+    assert values(change_log(stored, feed_upsert(feed(), stored))) == []
+    assert values(change_log(history(), feed_upsert(feed(message("A")), history()))) == [("A", "added", 0, 1, 100, "")]
+
+
+def test_change_log_shuffles_whole_rows_only_for_orders_on_both_sides(spark):
+    names = bulky_names(300)
+    stored = history(silver_order("moved", "2025-01-15"), *[silver_order(product_name=name) for name in names])
+    change = feed_upsert(feed(message("moved", city="Weston"), *[message(product_name=name) for name in names]), stored)
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), counted(spark) as work:
+        changes = values(change_log(stored, change), "change_kind", "changed_columns")
+    assert work.bytes_shuffled < sum(map(len, names)) / 10
+    assert changes == [*[("added", "")] * 300, ("changed", "city")]
+
+
 def test_append_skips_stored_orders_and_rewrites_no_file(warehouse):
     table = monthly_silver_table(warehouse, history(silver_order("A", customer_id=None)))
     stored_folders = set(table.folders())
